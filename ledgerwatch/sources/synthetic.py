@@ -1,0 +1,129 @@
+"""A labelled ledger of any size with planted fraud patterns, for trying the jobs without real payments.
+
+Every field is a function of the row's id and the seed, so the table is the same on any cluster.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerwatch.functions.draws import uniform
+from ledgerwatch.functions.numeric import flag, round_even
+from ledgerwatch.functions.signals import MERCHANT_TYPES, is_online_merchant
+from ledgerwatch.functions.temporal import add_seconds, time_literal
+from ledgerwatch.functions.text import format_id
+from ledgerwatch.schemas import TRANSACTION
+
+# The period covered, and the customer numbers in use.
+FIRST_TIME = "2024-01-01 00:00:00"
+PERIOD_SECONDS = 365 * 24 * 3600
+FIRST_CUSTOMER = 1000
+DEFAULT_CUSTOMERS = 1001
+
+# Legitimate amounts are lognormal and capped; countries occur in these percentages.
+LEGIT_LOG_MEAN, LEGIT_LOG_STD, LEGIT_AMOUNT_CAP = 4.0, 0.8, 3000.0
+COUNTRY_PERCENT = {"IN": 60, "GB": 10, "US": 8, "DE": 5, "IE": 5, "NL": 5, "AE": 4, "SG": 3}
+
+# Where fraud takes place.
+FRAUD_MERCHANT_TYPES = ("Online_Shopping", "Electronics", "ATM_Withdrawal", "Travel_Booking")
+HOME_COUNTRY = "IN"
+FRAUD_FOREIGN_COUNTRIES = ("AE", "SG", "US", "GB")
+
+
+@dataclass(frozen=True)
+class FraudPattern:
+    min_amount: float
+    max_amount: float
+    first_hour: int
+    last_hour: int
+    foreign_share: float
+
+
+# The equally likely kinds of fraud.
+FRAUD_PATTERNS = {
+    "high_amount": FraudPattern(2000.0, 9000.0, 8, 20, 0.0),
+    "odd_hour": FraudPattern(500.0, 3000.0, 0, 4, 0.0),
+    "foreign": FraudPattern(300.0, 5000.0, 0, 23, 1.0),
+    "velocity": FraudPattern(100.0, 800.0, 0, 23, 0.5),
+}
+
+
+def synthetic_ledger(
+    spark: SparkSession, n_legit: int = 9700, n_fraud: int = 300, *, n_customers: int = DEFAULT_CUSTOMERS, seed: int = 42
+) -> DataFrame:
+    """Exactly ``n_legit`` legitimate and ``n_fraud`` fraud transactions."""
+    legit = legitimate_rows(spark, n_legit, n_customers=n_customers, seed=seed)
+    return legit.unionByName(fraud_rows(spark, n_fraud, n_customers=n_customers, seed=seed))
+
+
+def legitimate_rows(spark: SparkSession, n: int, *, n_customers: int = DEFAULT_CUSTOMERS, seed: int = 42) -> DataFrame:
+    """Everyday spending at any merchant, with stored fields that agree with the time."""
+    dice = _Dice(seed)
+    spend = F.exp(dice.normal("amount") * LEGIT_LOG_STD + LEGIT_LOG_MEAN)
+    merchant = dice.choice("merchant", MERCHANT_TYPES)
+    fields = {
+        "amount": F.least(round_even(spend, 2), F.lit(LEGIT_AMOUNT_CAP)),
+        "merchant_type": merchant,
+        "country": dice.choice("country", [code for code, share in COUNTRY_PERCENT.items() for _ in range(share)]),
+        "hour_of_day": F.hour("transaction_dt"),
+        "is_online": is_online_merchant(merchant),
+        "is_foreign": F.lit(0),
+        "is_fraud": F.lit(0),
+    }
+    return _blank_rows(spark, n, "TXN", n_customers, dice).withColumns(fields).select(*TRANSACTION)
+
+
+def fraud_rows(spark: SparkSession, n: int, *, n_customers: int = DEFAULT_CUSTOMERS, seed: int = 42) -> DataFrame:
+    """Online fraud at risky merchants. The stored hour follows the pattern, not the time."""
+    dice = _Dice(seed)
+
+    def of_pattern(trait: str) -> Column:
+        return dice.choice("pattern", [getattr(pattern, trait) for pattern in FRAUD_PATTERNS.values()])
+
+    abroad = dice.fraction("abroad") < of_pattern("foreign_share")
+    fields = {
+        "amount": round_even(dice.between("amount", of_pattern("min_amount"), of_pattern("max_amount")), 2),
+        "merchant_type": dice.choice("merchant", FRAUD_MERCHANT_TYPES),
+        "country": F.when(abroad, dice.choice("country", FRAUD_FOREIGN_COUNTRIES)).otherwise(HOME_COUNTRY),
+        "hour_of_day": dice.integer("hour", of_pattern("first_hour"), of_pattern("last_hour")),
+        "is_online": F.lit(1),
+        "is_foreign": flag(abroad),
+        "is_fraud": F.lit(1),
+    }
+    return _blank_rows(spark, n, "TXN_F", n_customers, dice).withColumns(fields).select(*TRANSACTION)
+
+
+@dataclass(frozen=True)
+class _Dice:
+    """Independent draws per transaction id, one for each field name."""
+
+    seed: int
+
+    def fraction(self, field: str) -> Column:
+        return uniform("transaction_id", self.seed, field)
+
+    def between(self, field: str, low: Column | float, high: Column | float) -> Column:
+        return self.fraction(field) * (high - low) + low
+
+    def integer(self, field: str, first: Column | int, last: Column | int) -> Column:
+        return (F.floor(self.fraction(field) * (last - first + 1)) + first).cast("int")
+
+    def choice(self, field: str, options: Sequence[object]) -> Column:
+        return F.element_at(F.lit(list(options)), self.integer(field, 1, len(options)))
+
+    def normal(self, field: str) -> Column:
+        """A standard normal draw by the Box-Muller transform."""
+        radius = F.sqrt(F.log1p(-self.fraction(f"{field} radius")) * -2)
+        return radius * F.cos(self.fraction(f"{field} angle") * math.tau)
+
+
+def _blank_rows(spark: SparkSession, n: int, id_prefix: str, n_customers: int, dice: _Dice) -> DataFrame:
+    time = add_seconds(time_literal(FIRST_TIME), dice.integer("time", 0, PERIOD_SECONDS))
+    customer = dice.integer("customer", FIRST_CUSTOMER, FIRST_CUSTOMER + n_customers - 1)
+    ids = spark.range(n).select(format_id(id_prefix, F.col("id"), 6).alias("transaction_id"))
+    return ids.withColumns(
+        {"customer_id": format_id("CUST", customer, 4), "transaction_dt": time, "day_of_week": F.weekday(time)}
+    )
