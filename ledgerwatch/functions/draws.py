@@ -6,6 +6,8 @@ Unlike ``rand``, a draw does not change with partitioning or when a lost task is
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SEED = 42
+
 
 def draw(key: Column | str, seed: int, purpose: str) -> Column:
     """A uniformly distributed 64-bit integer. Draws for different purposes are independent."""

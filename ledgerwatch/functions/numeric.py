@@ -38,17 +38,3 @@ def flag(condition: Column) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole``, null when ``whole`` is 0."""
     return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
-
-
-def count_below(edges: Column, n_edges: int, value: Column, *, inclusive: bool = False) -> Column:
-    """How many of the ``n_edges`` sorted ``edges`` lie below ``value``, or at it if ``inclusive``.
-
-    The search is binary, so thousands of edges cost a dozen comparisons per row.
-    """
-
-    def advance(passed: Column, step: Column) -> Column:
-        edge = F.try_element_at(edges, passed + step)
-        return F.when(edge <= value if inclusive else edge < value, passed + step).otherwise(passed)
-
-    steps = [1 << bit for bit in reversed(range(n_edges.bit_length()))]
-    return F.aggregate(F.lit(steps), F.lit(0), advance) if steps else F.lit(0)

@@ -9,23 +9,28 @@ from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SECOND_MICROS = 1_000_000
-DAY_MICROS = 24 * 3600 * SECOND_MICROS
+HOUR_MICROS = 3600 * SECOND_MICROS
+DAY_MICROS = 24 * HOUR_MICROS
 
 _TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(18, 6)")
+def micros_between(start: Column, end: Column) -> Column:
+    """Signed microseconds from ``start`` to ``end``."""
+    gap = end - start
+    seconds = gap.cast("bigint")
+    fraction = gap - F.expr("INTERVAL 1 SECOND") * seconds
+    return seconds * SECOND_MICROS + (fraction * SECOND_MICROS).cast("bigint")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """Signed seconds from ``start`` to ``end``, fractions kept."""
-    return _exact_seconds(start, end).cast("double")
+    return micros_between(start, end) / SECOND_MICROS
 
 
 def epoch_micros(time: Column) -> Column:
     """Microseconds since 1970-01-01 00:00:00."""
-    return (_exact_seconds(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time) * SECOND_MICROS).cast("bigint")
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time)
 
 
 def add_seconds(time: Column, seconds: Column | int) -> Column:

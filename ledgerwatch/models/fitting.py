@@ -6,28 +6,47 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.draws import SEED
 from ledgerwatch.functions.text import quoted
 from ledgerwatch.models import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FOREST
 from ledgerwatch.models.bundles import Bundle, LogisticBundle, Term, TreeBundle
 from ledgerwatch.models.scaling import fit_scaler, scaled_columns
 from ledgerwatch.operators.features import MODEL_FEATURES
-from ledgerwatch.operators.sampling import SEED, class_weights
+from ledgerwatch.operators.sampling import class_weights
 from ledgerwatch.session import map_concurrently
 from ledgerwatch.sources.storage import checkpoint
 
 # A fit runs hundreds of short stages, so tasks must be worth starting, yet small enough to stay in memory.
-_MIN_TASK_ROWS = 10_000
+_MIN_TASK_ROWS = 6_000
 _MAX_TASK_ROWS = 1_000_000
 
 _CHECKPOINT_INTERVAL = 10
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    """The classifiers' hyperparameters. Trees choose their splits among ``bins`` quantiles of each feature."""
+
+    logistic_iterations: int = 1000
+    forest_trees: int = 100
+    forest_depth: int = 12
+    forest_bins: int = 32
+    boosting_stages: int = 100
+    boosting_rate: float = 0.1
+    boosting_depth: int = 4
+    boosting_bins: int = 128
+    seed: int = SEED
+
+
+DEFAULT_SETTINGS = ModelSettings()
+
+
 class MissingClassError(ValueError):
     """The training rows are not a mix of legitimate and fraud transactions."""
 
@@ -66,7 +85,7 @@ class TrainingSet:
         return self.rows.select("label", weight.alias("weight"), vector.alias("features"))
 
 
-def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticBundle:
+def fit_logistic(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> LogisticBundle:
     """Class-balanced logistic regression on standardised features.
 
     It minimises the weighted sum of log losses plus half the squared weights. MLlib averages the losses instead,
@@ -74,7 +93,7 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticB
     """
     scaler = fit_scaler(training.rows, training.features)
     learner = LogisticRegression(
-        maxIter=max_iterations, regParam=1 / training.n_rows, standardization=False, weightCol="weight"
+        maxIter=settings.logistic_iterations, regParam=1 / training.n_rows, standardization=False, weightCol="weight"
     )
     model = learner.fit(training.examples(scaled_columns(scaler)))
     weights = model.coefficients.toArray().tolist()
@@ -82,36 +101,41 @@ def fit_logistic(training: TrainingSet, max_iterations: int = 1000) -> LogisticB
     return LogisticBundle(LOGISTIC_REGRESSION, model.intercept, terms)
 
 
-def fit_random_forest(training: TrainingSet, n_trees: int = 100, max_depth: int = 12) -> TreeBundle:
+def fit_random_forest(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> TreeBundle:
     """Class-balanced random forest on bootstrap samples."""
     learner = RandomForestClassifier(
-        numTrees=n_trees,
-        maxDepth=max_depth,
+        numTrees=settings.forest_trees,
+        maxDepth=settings.forest_depth,
+        maxBins=settings.forest_bins,
         impurity="gini",
         featureSubsetStrategy="sqrt",
         bootstrap=True,
         weightCol="weight",
-        seed=SEED,
+        seed=settings.seed,
+        cacheNodeIds=True,
+        checkpointInterval=_CHECKPOINT_INTERVAL,
     )
-    return TreeBundle(RANDOM_FOREST, training.features, Pipeline(stages=[learner]).fit(training.examples()))
+    forest = learner.fit(training.examples())
+    # The training summary holds the session, which cannot be sent to executors once it has used an Observation.
+    forest._java_obj.setSummary(training.rows.sparkSession._jvm.scala.Option.empty())
+    return TreeBundle(RANDOM_FOREST, training.features, PipelineModel([forest]))
 
 
-def fit_gradient_boosting(
-    training: TrainingSet, n_stages: int = 100, learning_rate: float = 0.1, max_depth: int = 4
-) -> TreeBundle:
+def fit_gradient_boosting(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> TreeBundle:
     """Gradient-boosted trees for log loss, without class weights."""
     learner = GBTClassifier(
-        maxIter=n_stages,
-        stepSize=learning_rate,
-        maxDepth=max_depth,
-        seed=SEED,
+        maxIter=settings.boosting_stages,
+        stepSize=settings.boosting_rate,
+        maxDepth=settings.boosting_depth,
+        maxBins=settings.boosting_bins,
+        seed=settings.seed,
         checkpointInterval=_CHECKPOINT_INTERVAL,
     )
-    return TreeBundle(GRADIENT_BOOSTING, training.features, Pipeline(stages=[learner]).fit(training.examples()))
+    return TreeBundle(GRADIENT_BOOSTING, training.features, PipelineModel([learner.fit(training.examples())]))
 
 
-def fit_all(training: TrainingSet) -> dict[str, Bundle]:
+def fit_all(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -> dict[str, Bundle]:
     """Fit the three classifiers side by side on the same rows."""
     fits = (fit_logistic, fit_random_forest, fit_gradient_boosting)
-    bundles = map_concurrently(training.rows.sparkSession, lambda fit: fit(training), fits)
+    bundles = map_concurrently(training.rows.sparkSession, lambda fit: fit(training, settings), fits)
     return {bundle.name: bundle for bundle in bundles}

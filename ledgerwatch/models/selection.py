@@ -10,7 +10,7 @@ from ledgerwatch.functions.decisions import decision
 from ledgerwatch.functions.text import quoted
 from ledgerwatch.models import RANDOM_FOREST
 from ledgerwatch.models.bundles import Bundle, TreeBundle
-from ledgerwatch.models.fitting import TrainingSet, fit_all
+from ledgerwatch.models.fitting import DEFAULT_SETTINGS, ModelSettings, TrainingSet, fit_all
 from ledgerwatch.operators import classification, ranking
 from ledgerwatch.operators.features import feature_matrix, feature_table
 from ledgerwatch.operators.ordering import top_ranked
@@ -50,16 +50,16 @@ def top_importances(importances: DataFrame, n: int = 15) -> DataFrame:
     return ranked.select("importance_rank", "feature", "importance")
 
 
-def train_and_select(ledger: DataFrame, output_dir: str) -> Selection:
+def train_and_select(ledger: DataFrame, output_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Selection:
     """Fit all models on one stratified split, write their evaluation, and save the one with the best test AUC."""
     spark = ledger.sparkSession
     features = stage(feature_table(ledger), "features")
     matrix = feature_matrix(features, split=stratified_split(features))
-    bundles = fit_all(training_rows(matrix))
+    training = training_rows(matrix)
+    bundles = fit_all(training, settings)
 
     scores = write_table(holdout_scores(matrix, bundles.values()), f"{output_dir}/test_scores")
-    n_train = matrix.where("split = 'train'").count()
-    comparison = write_table(_comparison(scores, n_train), f"{output_dir}/model_comparison")
+    comparison = write_table(_comparison(scores, training.n_rows), f"{output_dir}/model_comparison")
     winner = bundles[comparison.where("is_best = 1").first().model]
     write_tables(spark, _evaluation_tables(scores, winner, bundles[RANDOM_FOREST]), output_dir)
 

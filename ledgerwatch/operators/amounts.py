@@ -26,8 +26,8 @@ def amount_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 def ranked_amounts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``n_below``, the group's rows with a smaller amount, and the group's ``n_total`` and ``total_cents``."""
     measures = {
-        "n_below": Running(Fold.SUM, "n", Reach.PREVIOUS_ROW),
-        "n_total": Running(Fold.SUM, "n", Reach.LAST_ROW),
+        "n_below": Running(Fold.SUM, F.col("n"), Reach.PREVIOUS_ROW),
+        "n_total": Running(Fold.SUM, F.col("n"), Reach.LAST_ROW),
         "total_cents": Running(Fold.SUM, cents(F.col("amount")) * F.col("n"), Reach.LAST_ROW),
     }
     return with_running(counts, measures, keys=keys, order=["amount"])

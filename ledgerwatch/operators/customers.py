@@ -2,7 +2,7 @@
 
 Ordinary customers take one shuffle on ``customer_id`` and plain windows. The few busy ones never meet in one
 task: their lookups are broadcast and their histories are accumulated slice by slice. Both routes give the same
-values, so ``spark.ledgerwatch.busyCustomerRows`` only ever changes the speed of a job.
+values, so the choice between them only ever changes the speed of a job.
 """
 
 from __future__ import annotations
@@ -13,11 +13,15 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.temporal import epoch_micros
-from ledgerwatch.operators.ordering import Fold, Reach, Running, slice_count, with_running
+from ledgerwatch.functions.temporal import HOUR_MICROS, epoch_micros
+from ledgerwatch.functions.text import quoted
+from ledgerwatch.operators.ordering import Fold, Reach, Running, with_running
+from ledgerwatch.session import shuffle_partitions
 
+# Set this to treat exactly the customers with more rows as busy, in place of the rule in ``busy_customers``.
 BUSY_ROWS_SETTING = "spark.ledgerwatch.busyCustomerRows"
-DEFAULT_BUSY_ROWS = 50_000
+
+_MIN_BUSY_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -34,14 +38,17 @@ class Past:
 
 
 def busy_customers(rows: DataFrame) -> list[str | None]:
-    """The customers with too many rows for one task.
+    """The customers with more rows than an average shuffle partition holds, unless one task handles those easily.
 
-    The list is no longer than ``slice_count``. A customer who misses a full list has fewer rows than every one
-    on it, which is a fraction of an average shuffle partition.
+    There are fewer such customers than shuffle partitions, whatever the size of the table.
     """
-    limit = int(rows.sparkSession.conf.get(BUSY_ROWS_SETTING, str(DEFAULT_BUSY_ROWS)))
-    large = rows.groupBy("customer_id").count().where(F.col("count") > limit)
-    return [row.customer_id for row in large.orderBy(F.desc("count")).limit(slice_count(rows)).collect()]
+    spark = rows.sparkSession
+    partitions = shuffle_partitions(spark)
+    configured = spark.conf.get(BUSY_ROWS_SETTING, None)
+    sizes = rows.groupBy("customer_id").agg(F.expr("count(*) AS n_rows"))
+    largest = sizes.where(f"n_rows > {int(configured or _MIN_BUSY_ROWS)}").orderBy(F.desc("n_rows")).take(partitions)
+    fair_share = rows.count() / partitions if largest and configured is None else 0
+    return [customer for customer, n_rows in largest if n_rows > fair_share]
 
 
 @dataclass(frozen=True)
@@ -54,12 +61,13 @@ class CustomerRows:
 
     @classmethod
     def split(cls, rows: DataFrame) -> CustomerRows:
+        """``rows`` is read more than once, so pass a stored or cached table if it is costly to compute."""
         customers = busy_customers(rows)
         if not customers:
             return cls(rows, None, F.lit(False))
         customer = F.col("customer_id")
-        is_busy = customer.isin([name for name in customers if name is not None])
-        is_busy = customer.isNull() | is_busy if None in customers else customer.isNotNull() & is_busy
+        listed = customer.isin([name for name in customers if name is not None])
+        is_busy = customer.isNull() | listed if None in customers else customer.isNotNull() & listed
         return cls(rows.where(~is_busy), rows.where(is_busy), is_busy)
 
     def route(
@@ -75,32 +83,31 @@ class CustomerRows:
             lambda rows: rows.join(F.broadcast(lookup.where(self.is_busy)), "customer_id", "left"),
         )
 
+    def with_history(
+        self,
+        past: Mapping[str, Past],
+        totals: Mapping[str, Column] | None = None,
+        *,
+        time: str = "transaction_dt",
+        tiebreak: str = "transaction_id",
+    ) -> CustomerRows:
+        """Add measures of each row's ``past``, and ``totals``: aggregates over all rows of its customer."""
+        at = epoch_micros(F.col(time))
+        return self.route(
+            lambda rows: _history_by_window(rows.withColumn("_at", at), tiebreak, past, totals or {}).drop("_at"),
+            lambda rows: _history_by_slices(rows.withColumn("_at", at), tiebreak, past, totals or {}).drop("_at"),
+        )
+
     def rows(self) -> DataFrame:
         """Both parts as one table again."""
         return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy)
 
 
-def with_history(
-    customers: CustomerRows,
-    past: Mapping[str, Past],
-    totals: Mapping[str, Column] | None = None,
-    *,
-    time: str = "transaction_dt",
-    tiebreak: str = "transaction_id",
+def _history_by_window(
+    rows: DataFrame, tiebreak: str, past: Mapping[str, Past], totals: Mapping[str, Column]
 ) -> DataFrame:
-    """Add measures of each row's ``past``, and ``totals``: aggregates over all rows of its customer."""
-    totals = totals or {}
-    position = {"_at": epoch_micros(F.col(time)), "_tiebreak": F.col(tiebreak)}
-    routed = customers.route(
-        lambda rows: _history_by_window(rows.withColumns(position), past, totals),
-        lambda rows: _history_by_slices(rows.withColumns(position), past, totals),
-    )
-    return routed.rows().drop(*position)
-
-
-def _history_by_window(rows: DataFrame, past: Mapping[str, Past], totals: Mapping[str, Column]) -> DataFrame:
     """Every frame starts at the customer's first row, so each grows in one pass over a single sort."""
-    by_row = Window.partitionBy("customer_id").orderBy("_at", "_tiebreak")
+    by_row = Window.partitionBy("customer_id").orderBy("_at", tiebreak)
     by_time = Window.partitionBy("customer_id").orderBy("_at")
 
     def frame(measure: Past) -> WindowSpec:
@@ -114,30 +121,42 @@ def _history_by_window(rows: DataFrame, past: Mapping[str, Past], totals: Mappin
     return rows.withColumns(columns).fillna(0, [name for name, measure in past.items() if measure.fold is Fold.SUM])
 
 
-def _history_by_slices(rows: DataFrame, past: Mapping[str, Past], totals: Mapping[str, Column]) -> DataFrame:
+def _history_by_slices(
+    rows: DataFrame, tiebreak: str, past: Mapping[str, Past], totals: Mapping[str, Column]
+) -> DataFrame:
     """Turn frames bounded by time into running aggregates, which can be cut anywhere, even inside a tie.
 
-    For each age, a row leaves a narrow marker at the instant it reaches that age. Markers sort ahead of rows
-    at the same instant, so the markers before a row are exactly the rows that are old enough for it.
+    For each age, a row leaves a marker, empty but for its values, at the instant it reaches that age. Markers sort
+    ahead of rows at the same instant, so the markers before a row are exactly the rows that are old enough for it.
     """
-
-    def values_at(age: int | None) -> list[Column]:
-        return [measure.value.alias(f"_{name}_value") for name, measure in past.items() if measure.min_age == age]
-
-    events = rows.select("*", F.lit(True).alias("_is_row"), *values_at(None))
-    for age in sorted({measure.min_age for measure in past.values()} - {None}):
-        markers = rows.select(
-            "customer_id", (rows["_at"] + age).alias("_at"), "_tiebreak", F.lit(False).alias("_is_row"), *values_at(age)
-        )
-        events = events.unionByName(markers, allowMissingColumns=True)
-    running = {name: Running(measure.fold, f"_{name}_value", Reach.PREVIOUS_ROW) for name, measure in past.items()}
-    history = (
-        with_running(events, running, keys=["customer_id"], order=["_at", "_is_row", "_tiebreak"])
-        .where("_is_row")
-        .drop("_is_row", *(measure.value for measure in running.values()))
+    ages = list(dict.fromkeys([None, *(measure.min_age for measure in past.values())]))
+    copies = rows.withColumn("_age", F.explode(F.lit(ages).cast("array<bigint>")))
+    values = (
+        F.when(copies["_age"].eqNullSafe(measure.min_age), measure.value).alias(name) for name, measure in past.items()
     )
+    payload = (quoted(name) for name in rows.columns if name not in ("customer_id", "_at", tiebreak))
+    events = copies.select(
+        "customer_id",
+        F.expr("_at + coalesce(_age, 0) AS _at"),
+        F.expr("_age IS NULL AS _is_row"),
+        tiebreak,
+        *values,
+        *(F.expr(f"if(_age IS NULL, {name}, NULL) AS {name}") for name in payload),
+    )
+    running = {name: Running(measure.fold, F.col(name), Reach.PREVIOUS_ROW) for name, measure in past.items()}
+    order = ["_at", "_is_row", tiebreak]
+    history = with_running(events, running, keys=["customer_id"], order=order, slices=_hourly_slices(rows))
+    history = history.where("_is_row").drop("_is_row")
     if not totals:
         return history
-    per_customer = rows.groupBy("customer_id").agg(*(aggregate.alias(name) for name, aggregate in totals.items()))
-    per_customer = per_customer.withColumnRenamed("customer_id", "_customer")
+    per_customer = rows.groupBy(F.expr("customer_id AS _customer")).agg(
+        *(aggregate.alias(name) for name, aggregate in totals.items())
+    )
     return history.join(F.broadcast(per_customer), F.expr("customer_id <=> _customer")).drop("_customer")
+
+
+def _hourly_slices(rows: DataFrame) -> Column | None:
+    """Clock hours are the cheapest slices. If one is too full, return None so that finer cuts are sampled."""
+    hour = F.expr(f"_at div {HOUR_MICROS}")
+    fullest, total = rows.groupBy("customer_id", hour).count().selectExpr("max(count)", "sum(count)").first()
+    return hour if fullest <= max(_MIN_BUSY_ROWS, total / shuffle_partitions(rows.sparkSession)) else None

@@ -9,7 +9,7 @@ from ledgerwatch.functions import signals
 from ledgerwatch.functions.numeric import cents
 from ledgerwatch.functions.temporal import DAY_MICROS
 from ledgerwatch.functions.text import quoted
-from ledgerwatch.operators.customers import CustomerRows, Past, with_history
+from ledgerwatch.operators.customers import CustomerRows, Past
 from ledgerwatch.operators.ledger import labelled
 from ledgerwatch.operators.ordering import Fold, top_ranked
 
@@ -66,7 +66,7 @@ def feature_table(
         past["_n_visible"] = _rows_aged(0)
     else:
         totals["_n_visible"] = F.count(F.lit(1))
-    history = with_history(CustomerRows.split(ledger), past, totals)
+    history = CustomerRows.split(ledger).with_history(past, totals).rows()
     mean = F.expr("_mean_cents / 100")
     std = F.expr("CASE WHEN _std IS NULL THEN 1D WHEN _lowest = _highest THEN 0D ELSE _std END")
     return _derive_features(history, ledger.columns, mean, std, vocabulary)
@@ -88,7 +88,7 @@ def point_in_time_table(ledger: DataFrame, *, vocabulary: Sequence[str] = signal
         "_sum": Past(Fold.SUM, exact, min_age=1),
         "_sum_squares": Past(Fold.SUM, exact * exact, min_age=1),
     }
-    history = with_history(CustomerRows.split(ledger), past)
+    history = CustomerRows.split(ledger).with_history(past).rows()
     history = history.withColumn("_spread", F.expr("double(n_prior * _sum_squares - _sum * _sum)"))
     varies = F.expr("_spread > 0")
     mean = F.when(varies, F.expr("double(_sum) / n_prior")).otherwise(signals.NEW_CUSTOMER_MEAN)
@@ -99,11 +99,8 @@ def point_in_time_table(ledger: DataFrame, *, vocabulary: Sequence[str] = signal
 def trailing_velocity(ledger: DataFrame) -> DataFrame:
     """Split ``txn_count_24h`` into the rows of the trailing 24 hours and those that lie in the future."""
     ids = ["transaction_id", "customer_id", "transaction_dt"]
-    history = with_history(
-        CustomerRows.split(ledger.select(*ids)),
-        {"n_so_far": _rows_aged(0), "n_expired": _rows_aged(DAY_MICROS)},
-        {"n_txns": F.count(F.lit(1))},
-    )
+    past = {"n_so_far": _rows_aged(0), "n_expired": _rows_aged(DAY_MICROS)}
+    history = CustomerRows.split(ledger.select(*ids)).with_history(past, {"n_txns": F.count(F.lit(1))}).rows()
     return history.selectExpr(*ids, "n_so_far - n_expired AS trailing_count", "n_txns - n_so_far AS later_count")
 
 

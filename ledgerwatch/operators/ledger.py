@@ -1,14 +1,16 @@
 """Keeping the ledger: merging deliveries into it, ordering it and auditing its stored fields."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import is_finite, round_even
 from ledgerwatch.functions.signals import is_online_merchant
 from ledgerwatch.functions.temporal import format_time
 from ledgerwatch.functions.text import format_id
-from ledgerwatch.operators.ordering import even_slices, top_ranked, with_position
+from ledgerwatch.operators.customers import CustomerRows, Past
+from ledgerwatch.operators.ordering import Fold, Reach, Running, top_ranked, with_running
 from ledgerwatch.schemas import TRANSACTION
+from ledgerwatch.sources.storage import checkpoint, stage
 
 _FIELDS = [name for name in TRANSACTION if name != "transaction_id"]
 
@@ -26,8 +28,8 @@ def latest_versions(delivered: DataFrame) -> DataFrame:
 
 def merge_transactions(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     """Replace or add whole transactions by id; ``outcome`` is 'inserted', 'updated' or 'unchanged'."""
-    stored = ledger.select("transaction_id", F.struct(*_FIELDS).alias("stored"))
-    delivered = updates.select("transaction_id", F.struct(*_FIELDS).alias("delivered"))
+    stored = ledger.select("transaction_id", _as_struct("stored"))
+    delivered = updates.select("transaction_id", _as_struct("delivered"))
     merged = stored.join(delivered, "transaction_id", "full").selectExpr(
         "transaction_id",
         "coalesce(delivered, stored) AS merged",
@@ -43,12 +45,13 @@ def affected_histories(ledger: DataFrame, updates: DataFrame) -> DataFrame:
 
     A transaction that moves to another customer affects both; one that is sent again unchanged affects nobody.
     """
-    stored = ledger.select("transaction_id", F.struct(*_FIELDS).alias("stored"))
-    replaced = stored.join(updates, "transaction_id", "left_semi")
-    changes = updates.join(replaced, "transaction_id", "left").where(~F.struct(*_FIELDS).eqNullSafe(F.col("stored")))
-    customers = changes.selectExpr("explode(array(customer_id, stored.customer_id)) AS customer_id").distinct()
-    merged = ledger.join(updates, "transaction_id", "left_anti").unionByName(updates)
-    return merged.join(customers, "customer_id", "left_semi").select(*TRANSACTION)
+    replaced = ledger.join(updates, "transaction_id", "left_semi").select("transaction_id", _as_struct("stored"))
+    differs = ~F.struct(*_FIELDS).eqNullSafe(F.col("stored"))
+    # Staged tables have a known size, so while deliveries are small the ledger is filtered without a shuffle.
+    changes = stage(updates.join(replaced, "transaction_id", "left").where(differs), "changes")
+    both = changes.selectExpr("explode(array(customer_id, stored.customer_id)) AS customer_id", "true AS affected")
+    earlier = CustomerRows.split(ledger).left_join(stage(both.distinct(), "customers")).rows().where("affected")
+    return earlier.join(changes, "transaction_id", "left_anti").select(*TRANSACTION).union(changes.select(*TRANSACTION))
 
 
 def first_booked(ledger: DataFrame, n: int = 100) -> DataFrame:
@@ -57,13 +60,15 @@ def first_booked(ledger: DataFrame, n: int = 100) -> DataFrame:
 
 
 def customer_time_order(ledger: DataFrame) -> DataFrame:
-    """Each row's place, from 0, in the ledger sorted by customer and time, and among its customer's rows."""
-    order = ["customer_id", "transaction_dt", "transaction_id"]
+    """Each row's place, from 0, in the ledger sorted by customer and time, and among its customer's rows.
+
+    Only the customers are put in a global order. A row's place is where its customer starts plus its own offset.
+    """
     rows = ledger.select("transaction_id", "customer_id", "transaction_dt", "amount")
-    slices = even_slices(rows, order)
-    placed = with_position(rows, "row_pos", order=order, slices=slices)
-    placed = with_position(placed, "customer_pos", keys=order[:1], order=order[1:], slices=slices)
-    return placed.selectExpr(*rows.columns, "row_pos - 1 AS row_pos", "customer_pos - 1 AS customer_pos")
+    sizes = checkpoint(rows.groupBy("customer_id").count())
+    starts = with_running(sizes, {"start": Running(Fold.SUM, F.col("count"), Reach.PREVIOUS_ROW)}, order=["customer_id"])
+    placed = CustomerRows.split(rows).with_history({"customer_pos": Past(Fold.SUM, F.lit(1))}).left_join(starts)
+    return placed.rows().selectExpr(*rows.columns, "start + customer_pos AS row_pos", "customer_pos")
 
 
 def stored_field_audit(ledger: DataFrame) -> DataFrame:
@@ -95,3 +100,7 @@ def from_events(events: DataFrame, amount_cap: float = 3000.0) -> DataFrame:
         F.hour(time).alias("hour_of_day"),
         F.weekday(time).alias("day_of_week"),
     )
+
+
+def _as_struct(name: str) -> Column:
+    return F.struct(*_FIELDS).alias(name)

@@ -19,7 +19,7 @@ from ledgerwatch.sources.storage import checkpoint
 def totals_every(scored: DataFrame, n: int = 20) -> DataFrame:
     """The running totals of scored messages, in arrival order, at every ``n``-th of them."""
     decisions = checkpoint(scored.select("received_at", "message_id", "is_fraud"))
-    measures = {"processed": Running(Fold.SUM, F.lit(1)), "flagged": Running(Fold.SUM, "is_fraud")}
+    measures = {"processed": Running(Fold.SUM, F.lit(1)), "flagged": Running(Fold.SUM, F.col("is_fraud"))}
     return (
         with_running(decisions, measures, order=["received_at", "message_id"])
         .where(F.col("processed") % n == 0)

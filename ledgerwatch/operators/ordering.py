@@ -1,27 +1,27 @@
 """Running totals and row positions over groups of any size.
 
-A plain window sorts each group in one task. Here the order is cut into slices of about equal size. Every slice
-is accumulated on its own and then combined with the totals of the slices before it, so the only step that sees
-a whole group sees one row per slice.
+A plain window sorts each group in one task. Here the order is cut into slices of about equal size. Each slice is
+accumulated on its own, starting from one extra row that carries the total of the slices before it. The only step
+that sees a whole group sees one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.numeric import count_below
 from ledgerwatch.session import shuffle_partitions
 
 _MIN_SLICE_ROWS = 1_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 20
+_SLICES_PER_PARTITION = 8
+_SAMPLES_PER_SLICE = 8
+_MAX_SLICES = 1 << 17
 
 
 class Fold(Enum):
-    """An aggregate whose results over two slices can be merged. Nulls are skipped, as in SQL."""
+    """An aggregate that can be applied again to its own partial results. Nulls are skipped, as in SQL."""
 
     SUM = "sum"
     MIN = "min"
@@ -30,11 +30,6 @@ class Fold(Enum):
     def of(self, value: Column | str) -> Column:
         return F.call_function(self.value, value)
 
-    def merge(self, left: Column, right: Column) -> Column:
-        if self is Fold.SUM:
-            return F.coalesce(left + right, left, right)
-        return F.least(left, right) if self is Fold.MIN else F.greatest(left, right)
-
 
 class Reach(Enum):
     """The last row that a running aggregate covers, counted from the current one."""
@@ -49,30 +44,13 @@ class Running:
     """``fold(value)`` from the first row of the group up to ``reach``. A sum over nothing is 0."""
 
     fold: Fold
-    value: Column | str
+    value: Column
     reach: Reach = Reach.CURRENT_ROW
 
 
 def slice_count(rows: DataFrame) -> int:
     """Enough slices to load all shuffle partitions evenly once the slices are hashed onto them."""
-    return _SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-
-
-def even_slices(rows: DataFrame, order: Sequence[str]) -> Column | None:
-    """A slice number that never falls along ``order``; None if the rows are too few to cut.
-
-    The cuts come from a small sample and are fixed as literals. They decide how work is shared, never a result.
-    """
-    n_rows = rows.count()
-    n_slices = min(slice_count(rows), n_rows // _MIN_SLICE_ROWS)
-    if n_slices < 2:
-        return None
-    n_samples = n_slices * _SAMPLES_PER_SLICE
-    keys = rows.select(*order)
-    sample = keys.sample(n_samples / n_rows, seed=0).orderBy(*order).limit(2 * n_samples)
-    cuts = [row[0] for row in sample.select(F.to_json(F.struct(*order))).collect()][::_SAMPLES_PER_SLICE]
-    edges = F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{keys.schema.simpleString()}>")
-    return count_below(F.sort_array(edges), len(cuts), F.struct(*order))
+    return min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
 
 
 def with_running(
@@ -88,12 +66,11 @@ def with_running(
     ``slices`` may give a slice number that never falls along ``order``; without it the rows are sampled for one.
     ``rows`` is read more than once, so pass a stored table or a checkpoint if it is costly to compute.
     """
-    if slices is None:
-        slices = even_slices(rows, [*keys, *order])
-    if slices is None:
-        accumulated = _accumulate(rows, measures, keys, order)
+    valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
+    sliced = _with_sampled_slice(valued, [*keys, *order]) if slices is None else valued.withColumn("_slice", slices)
+    if sliced is None:
+        accumulated = _accumulate(valued, measures, keys, order)
     else:
-        sliced = rows.withColumn("_slice", F.struct(*keys, slices.alias("_number")))
         accumulated = _accumulate_slices(sliced, measures, keys, order)
     return accumulated.fillna(0, [name for name, measure in measures.items() if measure.fold is Fold.SUM])
 
@@ -110,15 +87,40 @@ def top_ranked(rows: DataFrame, n: int, name: str, order: Sequence[Column | str]
     return rows.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)) + (first - 1))
 
 
+def _with_sampled_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
+    """Add ``_slice``, the number of sampled cuts below the row; None if the rows are too few to be worth cutting.
+
+    The cuts are fixed as a literal, so every scan and every retried task agrees on them. They decide how the work
+    is shared and have no effect on a result.
+    """
+    n_rows = rows.count()
+    n_slices = min(slice_count(rows), n_rows // _MIN_SLICE_ROWS)
+    if n_slices < 2:
+        return None
+    n_samples = n_slices * _SAMPLES_PER_SLICE
+    keys = rows.select(*order)
+    sample = keys.sample(n_samples / n_rows, seed=0).orderBy(*order).limit(2 * n_samples)
+    cuts = [row[0] for row in sample.select(F.to_json(F.struct(*order))).collect()][::_SAMPLES_PER_SLICE]
+    edges = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{keys.schema.simpleString()}>"))
+
+    # A binary search with one projection per step, which unlike a lambda function stays in generated code.
+    sliced = rows.withColumns({"_key": F.struct(*order), "_slice": F.lit(0)})
+    key = F.col("_key")
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = F.expr(f"_slice + {1 << bit}")
+        passed = F.when(F.try_element_at(edges, further) < key, further).otherwise(F.expr("_slice"))
+        sliced = sliced.withColumn("_slice", passed)
+    return sliced.drop("_key")
+
+
 def _accumulate(
-    rows: DataFrame, measures: Mapping[str, Running], keys: Sequence[str], order: Sequence[str]
+    valued: DataFrame, measures: Mapping[str, Running], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
+    """Replace the column named after each measure by its running aggregate."""
     window = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumns(
+    return valued.withColumns(
         {
-            name: measure.fold.of(measure.value).over(
-                window.rowsBetween(Window.unboundedPreceding, measure.reach.value)
-            )
+            name: measure.fold.of(name).over(window.rowsBetween(Window.unboundedPreceding, measure.reach.value))
             for name, measure in measures.items()
         }
     )
@@ -127,19 +129,16 @@ def _accumulate(
 def _accumulate_slices(
     sliced: DataFrame, measures: Mapping[str, Running], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    growing = {name: measure for name, measure in measures.items() if measure.reach is not Reach.LAST_ROW}
-    slice_totals = sliced.groupBy("_slice").agg(
-        *(measure.fold.of(measure.value).alias(name) for name, measure in measures.items())
-    )
-    across_slices = {
-        name: Running(measure.fold, name, Reach.PREVIOUS_ROW if name in growing else Reach.LAST_ROW)
+    overall = [name for name, measure in measures.items() if measure.reach is Reach.LAST_ROW]
+    carried = {
+        name: measure if name in overall else replace(measure, reach=Reach.PREVIOUS_ROW)
         for name, measure in measures.items()
     }
-    carried = _accumulate(slice_totals, across_slices, [f"_slice.{key}" for key in keys], ["_slice._number"])
-    carry = {name: f"_carried_{name}" for name in growing}
-    return (
-        _accumulate(sliced, growing, ["_slice"], order)
-        .join(carried.withColumnsRenamed(carry), "_slice")
-        .withColumns({name: measure.fold.merge(F.col(carry[name]), F.col(name)) for name, measure in growing.items()})
-        .drop("_slice", *carry.values())
+    slice_totals = sliced.groupBy("_slice", *keys).agg(
+        *(measure.fold.of(name).alias(name) for name, measure in measures.items())
     )
+    carry_rows = _accumulate(slice_totals, carried, keys, ["_slice"]).withColumn("_is_data", F.lit(False))
+    # A carry row already holds all of an overall total, so the data rows add nothing to it.
+    data_rows = sliced.drop(*overall).withColumn("_is_data", F.lit(True))
+    seeded = data_rows.unionByName(carry_rows, allowMissingColumns=True)
+    return _accumulate(seeded, measures, ["_slice", *keys], ["_is_data", *order]).where("_is_data").drop("_slice", "_is_data")

@@ -1,7 +1,7 @@
 """Where the fraud is: class balance, fraud rates by segment, and correlations."""
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.numeric import flag, percent
 from ledgerwatch.functions.signals import LAST_NIGHT_HOUR, is_night
 from ledgerwatch.functions.temporal import month_start
-from ledgerwatch.functions.text import quoted
 from ledgerwatch.operators import amounts
 from ledgerwatch.operators.ledger import labelled
 from ledgerwatch.operators.ordering import with_position
+from ledgerwatch.session import small_table
 from ledgerwatch.sources.storage import checkpoint
 
 HIGH_RISK_PERCENT = 5.0
-CORRELATED_COLUMNS = ("amount", "hour_of_day", "day_of_week", "is_online", "is_foreign", "is_fraud")
+CODED_COLUMNS = ("hour_of_day", "day_of_week", "is_online", "is_foreign", "is_fraud")
 
 # The slices of the ledger that the profile reports on. Hours are the stored ones.
 SEGMENTS = {
@@ -124,32 +124,37 @@ def key_findings(ledger: DataFrame) -> DataFrame:
     )
 
 
-def correlation_matrix(rows: DataFrame, columns: Sequence[str] = CORRELATED_COLUMNS) -> DataFrame:
-    """Pearson ``r`` for each ordered pair of columns over the ``n`` rows that have both, from one scan.
+def correlation_matrix(rows: DataFrame, measure: str = "amount", codes: Sequence[str] = CODED_COLUMNS) -> DataFrame:
+    """Pearson ``r`` for each ordered pair of columns, over the ``n`` rows that have both; null for a constant column.
 
-    ``r`` is null where a column is constant, which is told from its extremes and not from a rounded variance.
+    The ``codes`` have few distinct values, so the one scan of ``rows`` only gathers the moments of ``measure`` for
+    each combination of them. All pairs are then worked out on those cells.
     """
-
-    def cell(first: str, second: str) -> Column:
-        a, b = quoted(first), quoted(second)
-        varies = " AND ".join(
-            f"min({x}) FILTER (WHERE {y} IS NOT NULL) < max({x}) FILTER (WHERE {y} IS NOT NULL)"
-            for x, y in ((a, b), (b, a))
-        )
-        r = "1D" if a == b else f"corr({a}, {b})"
-        return F.struct(
-            F.lit([first, second]).alias("pair"),
-            F.expr(f"count({a}, {b}) AS n"),
-            F.expr(f"if({varies}, {r}, NULL) AS r"),
+    cells = checkpoint(
+        rows.groupBy(*codes, F.isnull(measure)).agg(
+            F.expr("count(*) AS n"),
+            F.expr(f"(avg({measure}) AS mean, var_pop({measure}) AS var, min({measure}) AS lo, max({measure}) AS hi) m"),
         )
-
-    cells = F.array(*(cell(first, second) for first, second in combinations_with_replacement(columns, 2)))
-    return (
-        rows.agg(cells.alias("cells"))
-        .selectExpr("inline(cells)")
-        .selectExpr("explode(array_distinct(array(pair, reverse(pair)))) AS pair", "n", "r")
-        .selectExpr("pair[0] AS column_a", "pair[1] AS column_b", "n", "r")
     )
+    moments = {measure: "m"} | {x: f"(double({x}) AS mean, 0D AS var, double({x}) AS lo, double({x}) AS hi)" for x in codes}
+    pairs = (
+        cells.selectExpr("n", f"map({', '.join(f'{name!r}, {value}' for name, value in moments.items())}) AS columns")
+        .selectExpr("*", "explode(columns) AS (column_a, a)")
+        .selectExpr("n", "column_a", "a", "explode(columns) AS (column_b, b)")
+        .where("a.mean IS NOT NULL AND b.mean IS NOT NULL")
+    )
+    pair = ["column_a", "column_b"]
+    means = pairs.groupBy(*pair).agg(*(F.expr(f"sum(n * {x}.mean) / sum(n) AS mean_{x}") for x in "ab"))
+    squares_a, squares_b = (f"sum(n * ({x}.var + pow({x}.mean - mean_{x}, 2)))" for x in "ab")
+    r = f"try_divide(sum(n * (a.mean - mean_a) * (b.mean - mean_b)), sqrt({squares_a} * {squares_b}))"
+    varies = "min(a.lo) < max(a.hi) AND min(b.lo) < max(b.hi)"
+    measured = (
+        pairs.join(F.broadcast(means), pair)
+        .groupBy(*pair)
+        .agg(F.expr("sum(n) AS n"), F.expr(f"CASE WHEN {varies} THEN if(column_a = column_b, 1D, {r}) END AS r"))
+    )
+    every_pair = small_table(rows.sparkSession, product(moments, repeat=2), dict.fromkeys(pair, "string"))
+    return every_pair.join(F.broadcast(measured), pair, "left").fillna(0, "n")
 
 
 def profile_figures(ledger: DataFrame) -> DataFrame:

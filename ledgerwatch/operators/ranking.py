@@ -43,10 +43,10 @@ def threshold_counts(
 ) -> DataFrame:
     """To class counts per group and distinct ``score``, add ``tp`` and ``fp`` for flagging from that score up."""
     measures = {
-        "fraud_below": Running(Fold.SUM, "n_fraud", Reach.PREVIOUS_ROW),
-        "legit_below": Running(Fold.SUM, "n_legit", Reach.PREVIOUS_ROW),
-        "all_fraud": Running(Fold.SUM, "n_fraud", Reach.LAST_ROW),
-        "all_legit": Running(Fold.SUM, "n_legit", Reach.LAST_ROW),
+        "fraud_below": Running(Fold.SUM, F.col("n_fraud"), Reach.PREVIOUS_ROW),
+        "legit_below": Running(Fold.SUM, F.col("n_legit"), Reach.PREVIOUS_ROW),
+        "all_fraud": Running(Fold.SUM, F.col("n_fraud"), Reach.LAST_ROW),
+        "all_legit": Running(Fold.SUM, F.col("n_legit"), Reach.LAST_ROW),
         **(more or {}),
     }
     ranked = with_running(checkpoint(levels), measures, keys=keys, order=["score"])
@@ -147,18 +147,18 @@ def metrics_by_merchant(scores: DataFrame, ledger: DataFrame, threshold: float =
 
 def feature_separation(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's mean per class, and its AUC when used as a score on its own."""
-    values = matrix.unpivot("label", [quoted(name) for name in names], "feature", "score")
+    values = matrix.select("label", F.posexplode(F.array(*map(quoted, names))).alias("place", "score"))
     separation = (
-        threshold_counts(class_counts_by(values, "feature", "score"), ["feature"])
-        .groupBy("feature")
+        threshold_counts(class_counts_by(values, "place", "score"), ["place"])
+        .groupBy("place")
         .agg(
             F.expr("try_divide(sum(score * n_legit), sum(n_legit)) AS mean_legit"),
             F.expr("try_divide(sum(score * n_fraud), sum(n_fraud)) AS mean_fraud"),
             F.expr(f"{_AUC} AS auc"),
         )
     )
-    features = matrix.sparkSession.tvf.explode(F.lit(list(names))).toDF("feature")
-    return features.join(F.broadcast(separation), "feature", "left")
+    features = matrix.sparkSession.tvf.posexplode(F.lit(list(names))).toDF("place", "feature")
+    return features.join(F.broadcast(separation), "place", "left").drop("place")
 
 
 def approx_model_metrics(scores: DataFrame, auc_error: float = 0.005, precision_error: float = 0.01) -> DataFrame:

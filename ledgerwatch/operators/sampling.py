@@ -8,12 +8,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.draws import draw
+from ledgerwatch.functions.draws import SEED, draw
 from ledgerwatch.functions.temporal import time_literal
 from ledgerwatch.operators.ledger import labelled
 from ledgerwatch.operators.ordering import slice_count, with_position
 
-SEED = 42
 TEST_SHARE = 0.2
 
 # The split counts draws by their leading bits: at most 1,024 buckets for each of the two classes.

@@ -1,18 +1,29 @@
 """Customer baselines that extreme payments do not inflate, by iterated sigma clipping."""
 
-from functools import reduce
+import itertools
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import cents
-from ledgerwatch.operators.baselines import sample_std
 from ledgerwatch.operators.customers import CustomerRows
-from ledgerwatch.sources.storage import cached, checkpoint
+from ledgerwatch.session import small_table
+from ledgerwatch.sources.storage import checkpoint
 
 # Widens the limit just enough that rounding cannot drop an amount that lies exactly on it.
 _SLACK = 1 + 1e-12
 
+_RANGE = {"customer_id": "string", "low": "double", "high": "double"}
+_SETTLED = {
+    "customer_id": "string",
+    "n_amounts": "bigint",
+    "n_kept": "bigint",
+    "n_passes": "int",
+    "mean": "double",
+    "std": "double",
+}
+
 
 def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Per customer, drop all amounts more than ``deviations`` from the mean, and repeat until none is.
@@ -67,26 +78,47 @@ def _trim_in_rows(spend: DataFrame, limit: float) -> DataFrame:
 
 
 def _trim_by_passes(spend: DataFrame, limit: float) -> DataFrame:
-    """Busy customers: one distributed aggregate per pass, against one broadcast row of bounds per customer."""
-    figures = [
-        F.expr("count(*) AS n_kept"),
-        F.expr("avg(cents) AS mean"),
-        sample_std("cents").alias("std"),
-        F.expr("min(cents) AS lowest"),
-        F.expr("max(cents) AS highest"),
-    ]
-    drops_more = F.expr(f"coalesce(greatest(highest - mean, mean - lowest) > std * {limit!r}D, false)")
-    stays = F.expr(f"cents BETWEEN lowest AND highest AND abs(cents - mean) <= std * {limit!r}D")
-    with cached(spend):
-        first = spend.groupBy("customer_id").agg(F.expr("count(*) AS n_amounts"), F.expr("0 AS n_passes"), *figures)
-        passes = [checkpoint(first)]
-        while not (unsettled := passes[-1].where(drops_more)).isEmpty():
-            kept = spend.join(F.broadcast(unsettled), "customer_id").where(stays)
-            following = kept.groupBy("customer_id", "n_amounts", F.expr("n_passes + 1 AS n_passes")).agg(*figures)
-            passes.append(checkpoint(following))
-    return reduce(DataFrame.unionByName, passes).where(~drops_more).drop("lowest", "highest")
-
-
-def _bind(value: Column, body) -> Column:
+    """Busy customers: count each distinct amount once, then run one small aggregate per pass over those counts.
+
+    What is kept is always a range of amounts, so a pass needs and returns one row per busy customer.
+    """
+    spark = spend.sparkSession
+    counts = checkpoint(spend.groupBy("customer_id", "cents").agg(F.expr("count(*) AS n")))
+    latest = _describe_counts(counts)
+    n_amounts = {row.customer_id: row.n_kept for row in latest}
+    settled = []
+    for n_passes in itertools.count():
+        ranges = []
+        for row in latest:
+            reach = (row.std or 0.0) * limit
+            low, high = max(row.lowest, row.mean - reach), min(row.highest, row.mean + reach)
+            if (low, high) == (row.lowest, row.highest) or row.lowest == row.highest:
+                settled.append((row.customer_id, n_amounts[row.customer_id], row.n_kept, n_passes, row.mean, row.std))
+            else:
+                ranges.append((row.customer_id, low, high))
+        if not ranges:
+            return small_table(spark, settled, _SETTLED)
+        kept = counts.join(F.broadcast(small_table(spark, ranges, _RANGE)), "customer_id")
+        latest = _describe_counts(kept.where("cents BETWEEN low AND high"))
+
+
+def _describe_counts(counts: DataFrame) -> list[Row]:
+    """The spread is summed in decimals, since a sum of squares cancels badly in doubles."""
+    spread = "double(sum(n) * sum(n * exact * exact) - sum(n * exact) * sum(n * exact))"
+    return (
+        counts.withColumn("exact", F.expr("cast(cents AS decimal(20, 2))"))
+        .groupBy("customer_id")
+        .agg(
+            F.expr("sum(n) AS n_kept"),
+            F.expr("sum(n * cents) / sum(n) AS mean"),
+            F.expr(f"sqrt(try_divide({spread} / sum(n), sum(n) - 1)) AS std"),
+            F.expr("min(cents) AS lowest"),
+            F.expr("max(cents) AS highest"),
+        )
+        .collect()
+    )
+
+
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -9,12 +9,16 @@ from ledgerwatch.sources.storage import cached, output_folder, write_table, writ
 from ledgerwatch.sources.tables import EVENTS, read_ledger, read_table
 
 
+def write_ingested(judged: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Split any validated lines into the tables ``transactions`` and ``quarantine``, replacing an earlier load."""
+    with cached(judged):
+        outputs = {"transactions": csv_lines.valid_lines(judged), "quarantine": csv_lines.rejected_lines(judged)}
+        return write_tables(judged.sparkSession, outputs, folder)
+
+
 def ingest_transaction_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV lines into the typed table ``transactions``; bad lines go to ``quarantine``."""
-    folder = output_folder(spark, output_dir, "ingest")
-    with cached(judged_lines(spark, data_dir)) as judged:
-        outputs = {"transactions": csv_lines.valid_lines(judged), "quarantine": csv_lines.rejected_lines(judged)}
-        return write_tables(spark, outputs, folder)["transactions"]
+    return write_ingested(judged_lines(spark, data_dir), output_folder(spark, output_dir, "ingest"))["transactions"]
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

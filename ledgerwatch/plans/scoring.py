@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.decisions import THRESHOLD
 from ledgerwatch.models.bundles import INPUTS, Bundle, all_bundles
 from ledgerwatch.operators import scoring
 from ledgerwatch.operators.features import feature_table
@@ -17,10 +18,10 @@ from ledgerwatch.sources.topics import DEFAULT_TOPIC, FolderTopic, publish
 log = logging.getLogger(__name__)
 
 
-def write_scored(transactions: DataFrame, bundle: Bundle, path: str, **options: float) -> DataFrame:
+def write_scored(transactions: DataFrame, bundle: Bundle, path: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score any transaction table without a topic, store every record, and log how many were flagged."""
     counts = Observation()
-    records = scoring.score_transactions(transactions, bundle, **options).select(*scoring.SCORED_RECORD)
+    records = scoring.score_transactions(transactions, bundle, threshold).select(*scoring.SCORED_RECORD)
     stored = write_table(records.observe(counts, *scoring.alert_counts()), path)
     log.info("Scored %(processed)d transactions and flagged %(flagged)d", counts.get)
     return stored

@@ -1,18 +1,17 @@
 """Jobs that split the ledger, fit classifiers on it and save them."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.models import fitting, scaling, selection
 from ledgerwatch.models.bundles import INPUTS, Bundle, load_bundle
+from ledgerwatch.models.fitting import DEFAULT_SETTINGS, ModelSettings
 from ledgerwatch.operators import ranking, sampling
 from ledgerwatch.operators.features import MODEL_FEATURES, feature_matrix, feature_table, point_in_time_table
 from ledgerwatch.operators.ledger import labelled
 from ledgerwatch.operators.scoring import with_history_inputs, with_prediction, with_serving_inputs
 from ledgerwatch.session import small_table
-from ledgerwatch.sources.storage import output_folder, stage, write_table
+from ledgerwatch.sources.storage import checkpoint, output_folder, stage, write_table
 from ledgerwatch.sources.tables import read_ledger
 
 # Jobs that split by time train on the transactions before this instant and test on the rest.
@@ -37,30 +36,38 @@ def standard_scale(
 ) -> DataFrame:
     """Standardise the features of all labelled rows by the training period's statistics, saved as ``scaler``."""
     features = feature_table(read_ledger(spark, data_dir))
-    matrix = stage(feature_matrix(features, split=sampling.time_split(test_from)), "matrix")
+    matrix = checkpoint(feature_matrix(features, split=sampling.time_split(test_from)))
     scaler = scaling.fit_scaler(matrix.where("split = 'train'"), MODEL_FEATURES)
     write_table(scaling.scaler_table(spark, scaler), f"{output_folder(spark, output_dir, 'scaling')}/scaler")
     return matrix.select("transaction_id", "split", *scaling.scaled_columns(scaler))
 
 
-def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_logistic(spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit the logistic regression on the training rows and score all labelled rows."""
-    return _fit_and_predict(_split_matrix(read_ledger(spark, data_dir)), fitting.fit_logistic)
+    matrix = _split_matrix(read_ledger(spark, data_dir))
+    return _predictions(matrix, fitting.fit_logistic(selection.training_rows(matrix), settings))
 
 
-def fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_random_forest(spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fit the random forest on the training rows and score all labelled rows."""
-    return _fit_and_predict(_split_matrix(read_ledger(spark, data_dir)), fitting.fit_random_forest)
+    matrix = _split_matrix(read_ledger(spark, data_dir))
+    return _predictions(matrix, fitting.fit_random_forest(selection.training_rows(matrix), settings))
 
 
-def fit_gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_gradient_boosting(
+    spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit the boosted trees on the training rows and score all labelled rows."""
-    return _fit_and_predict(_split_matrix(read_ledger(spark, data_dir)), fitting.fit_gradient_boosting)
+    matrix = _split_matrix(read_ledger(spark, data_dir))
+    return _predictions(matrix, fitting.fit_gradient_boosting(selection.training_rows(matrix), settings))
 
 
-def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_feature_importances(
+    spark: SparkSession, data_dir: str, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """List the 15 features on which the random forest leans most."""
-    forest = fitting.fit_random_forest(selection.training_rows(_split_matrix(read_ledger(spark, data_dir))))
+    matrix = _split_matrix(read_ledger(spark, data_dir))
+    forest = fitting.fit_random_forest(selection.training_rows(matrix), settings)
     return selection.top_importances(forest.importances(spark))
 
 
@@ -79,18 +86,23 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str |
     return small_table(spark, bundle.coefficients(), _COEFFICIENT)
 
 
-def train_and_select(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_select(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train all three classifiers, compare them on the same test rows, and save the best as ``bundle``."""
     folder = output_folder(spark, output_dir, "training")
-    return selection.train_and_select(read_ledger(spark, data_dir), folder).comparison
+    return selection.train_and_select(read_ledger(spark, data_dir), folder, settings).comparison
 
 
-def score_unlabelled_backlog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def score_unlabelled_backlog(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Score the transactions under review with the best model, reloaded from storage and given full history.
 
     ``score_before_save`` comes from the model as trained, to show that saving lost nothing.
     """
-    run = selection.train_and_select(read_ledger(spark, data_dir), output_folder(spark, output_dir, "training"))
+    folder = output_folder(spark, output_dir, "training")
+    run = selection.train_and_select(read_ledger(spark, data_dir), folder, settings)
     reloaded = load_bundle(spark, run.winner_path)
     backlog = with_history_inputs(run.features.where("is_fraud IS NULL"))
     return with_prediction(run.winner.score(backlog, "score_before_save"), reloaded).select(
@@ -105,24 +117,31 @@ def score_unlabelled_backlog(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def out_of_time_backtest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_from: str = TEST_PERIOD_START
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    test_from: str = TEST_PERIOD_START,
+    settings: ModelSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train on earlier months and score later ones, with features that never look ahead; also writes ``metrics``."""
     folder = output_folder(spark, output_dir, "backtest")
     features = point_in_time_table(read_ledger(spark, data_dir))
     matrix = stage(feature_matrix(features, split=sampling.time_split(test_from)), "matrix")
-    bundles = fitting.fit_all(selection.training_rows(matrix))
+    bundles = fitting.fit_all(selection.training_rows(matrix), settings)
     scores = write_table(selection.holdout_scores(matrix, bundles.values()), f"{folder}/test_scores")
     write_table(ranking.model_metrics(scores), f"{folder}/metrics")
     return scores
 
 
-def fit_serving_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_serving_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit boosted trees on the history-free inputs that the stream scorer builds, and save them as ``bundle``."""
     ledger = read_ledger(spark, data_dir)
     features = with_serving_inputs(labelled(ledger)).select("transaction_id", "is_fraud", f"{INPUTS}.*")
     matrix = feature_matrix(features, split=sampling.stratified_split(ledger))
-    bundle = fitting.fit_gradient_boosting(selection.training_rows(matrix))
+    bundle = fitting.fit_gradient_boosting(selection.training_rows(matrix), settings)
     bundle.save(spark, f"{output_folder(spark, output_dir, 'serving')}/bundle")
     return _predictions(matrix, bundle)
 
@@ -131,9 +150,6 @@ def _split_matrix(ledger: DataFrame) -> DataFrame:
     return stage(feature_matrix(feature_table(ledger), split=sampling.stratified_split(ledger)), "matrix")
 
 
-def _fit_and_predict(matrix: DataFrame, fit: Callable[[fitting.TrainingSet], Bundle]) -> DataFrame:
-    return _predictions(matrix, fit(selection.training_rows(matrix)))
-
-
 def _predictions(matrix: DataFrame, bundle: Bundle) -> DataFrame:
-    return with_prediction(with_history_inputs(matrix), bundle).select("transaction_id", "label", "split", "score", "pred")
+    predicted = with_prediction(with_history_inputs(matrix), bundle)
+    return predicted.select("transaction_id", "label", "split", "score", "pred")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.models.bundles import load_bundle
+from ledgerwatch.models.fitting import DEFAULT_SETTINGS, ModelSettings
 from ledgerwatch.models.selection import train_and_select
 from ledgerwatch.plans.profiling import write_profile
 from ledgerwatch.plans.scoring import write_scored
@@ -15,14 +16,14 @@ from ledgerwatch.streaming.runner import StreamJob
 from ledgerwatch.streaming.scoring import message_scorer, scored_table, start_scorer
 
 
-def run_all_stages(transactions: DataFrame, folder: str) -> DataFrame:
+def run_all_stages(transactions: DataFrame, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Export, profile, train on and score any transaction table. A stage that fails stops the later ones."""
     spark = transactions.sparkSession
     write_dataset(transactions, f"{folder}/dataset")
     # The later stages make a dozen narrow scans, so the CSV is parsed only once.
     dataset = stage(read_dataset(spark, f"{folder}/dataset"), "dataset")
     profile = write_profile(dataset, f"{folder}/profile")
-    training = train_and_select(dataset, f"{folder}/training")
+    training = train_and_select(dataset, f"{folder}/training", settings)
     bundle = load_bundle(spark, training.winner_path)
     scored = write_scored(dataset, bundle, f"{folder}/scored")
 
@@ -43,12 +44,16 @@ def run_all_stages(transactions: DataFrame, folder: str) -> DataFrame:
     return write_table(summary, f"{folder}/summary")
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def end_to_end_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Run every batch stage on the ledger, and summarise the run in one row."""
-    return run_all_stages(read_ledger(spark, data_dir), output_folder(spark, output_dir, "run"))
+    return run_all_stages(read_ledger(spark, data_dir), output_folder(spark, output_dir, "run"), settings)
 
 
-def live_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def live_scoring_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train a model, publish the ledger, and score the published stream with the saved model.
 
     Run again on the same ``output_dir`` after the messages were published, it only resumes the scorer.
@@ -57,7 +62,7 @@ def live_scoring_run(spark: SparkSession, data_dir: str, output_dir: str | None
     topic = FolderTopic(f"{folder}/{DEFAULT_TOPIC}")
     if topic.read(spark).isEmpty():
         ledger = read_ledger(spark, data_dir)
-        train_and_select(ledger, f"{folder}/training")
+        train_and_select(ledger, f"{folder}/training", settings)
         publish(ledger, topic)
     job = StreamJob(f"{folder}/scorer")
     scorer = message_scorer(load_bundle(spark, f"{folder}/training/bundle"))

@@ -76,7 +76,7 @@ class UpsertTable:
         if n_earlier == 0:
             self._log.append(rows, batch_id)
         elif n_earlier % self.snapshot_every == 0:
-            self._log.append(self._apply(self.read(batch_id), changes.withColumn("batch_id", F.lit(batch_id))), batch_id)
+            self._log.append(self._apply(self.read(batch_id), changes), batch_id)
         else:
             self._log.append(changes, batch_id)
 
@@ -97,11 +97,15 @@ class UpsertTable:
     def _read(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         batch_ids = self._log.batch_ids(before)
         current = batch_ids[(len(batch_ids) - 1) // self.snapshot_every * self.snapshot_every :]
-        snapshot = narrow(self._log.read_batches(current[:1]).drop("batch_id"))
-        return self._apply(snapshot, narrow(self._log.read_batches(current[1:]))) if current[1:] else snapshot
+        snapshot = narrow(self._log.read_batches(current[:1])).drop("batch_id")
+        if len(current) == 1:
+            return snapshot
+        changes = narrow(self._log.read_batches(current[1:]))
+        if len(current) > 2:
+            newest = F.max("batch_id").over(Window.partitionBy(*self.keys))
+            changes = changes.withColumn("_newest", newest).where("batch_id = _newest")
+        return self._apply(snapshot, changes)
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("batch_id"), "_removed")
-        latest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1 AND NOT _removed")
         untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
-        return latest.drop("_age", "_removed", "batch_id").unionByName(untouched)
+        return changes.where("NOT _removed").select(*snapshot.columns).unionByName(untouched)

@@ -8,10 +8,12 @@ from ledgerwatch.functions.temporal import TIME_FORMAT
 from ledgerwatch.schemas import TRANSACTION, ddl
 from ledgerwatch.sources.storage import exists, is_complete
 
-# RFC 4180 quoting, with outer spaces kept.
+# RFC 4180: a quote is escaped by doubling it, and no other character is special.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
+    **QUOTING,
     "header": True,
-    "escape": '"',
     "timestampNTZFormat": TIME_FORMAT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.temporal import parse_time
 from ledgerwatch.operators.ordering import with_position
 from ledgerwatch.schemas import CSV_LINE, TRANSACTION, ddl
+from ledgerwatch.sources.csv_dataset import QUOTING
 from ledgerwatch.sources.storage import checkpoint
 
 HEADER = ",".join(TRANSACTION)
@@ -50,7 +51,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """
     line = F.col("line_text")
     as_text = ddl(dict.fromkeys(TRANSACTION, "string"))
-    fields = F.when(line.rlike(_LAYOUT), F.from_csv(line, as_text, {"escape": '"'}))
+    fields = F.when(line.rlike(_LAYOUT), F.from_csv(line, as_text, QUOTING))
     # Filters are not pushed through a generator, so each line is split once however the result is used.
     typed = lines.select(*CSV_LINE, F.explode(F.array(fields)).alias("text")).withColumns(
         {name: _typed_field(name) for name in TRANSACTION}

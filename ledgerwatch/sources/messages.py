@@ -1,5 +1,9 @@
 """Transactions as JSON messages: encoding for the topic, and strict decoding of whatever arrives on it."""
 
+import operator
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +12,15 @@ from ledgerwatch.schemas import ENVELOPE, MESSAGE, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
-# For each column type, the JSON values that may fill it, as ``schema_of_variant`` names them. VOID is JSON null.
-_ACCEPTED = {
-    "string": "IN ('STRING', 'VOID')",
-    "int": "IN ('BIGINT', 'VOID')",
-    "double": "RLIKE '^(DECIMAL|BIGINT|DOUBLE|VOID)'",
-}
+# For each column type, the JSON values that may fill it, as ``schema_of_variant`` names them.
+_ACCEPTED = {"string": "^STRING", "int": "^BIGINT", "double": "^(DECIMAL|BIGINT|DOUBLE)"}
+
+# To fill a string, ``from_json`` turns any other JSON value into text. This test passes every text that can come of
+# an object, an array, a boolean or a number; an infinite number comes in quotes.
+_MAY_BE_COERCED = """
+    left({0}, 1) IN ('{{', '[', '"') OR {0} IN ('true', 'false')
+    OR (left({0}, 1) BETWEEN '-' AND '9' AND NOT contains({0}, ' '))
+"""
 
 # ``from_json`` stops after the first value and ignores the rest. Nothing can follow an object whose only closing
 # brace comes last. Otherwise, only blanks can follow a value that fits whole in both an array and an object.
@@ -36,14 +43,12 @@ def encode_messages(transactions: DataFrame, *, keep_time: bool = False) -> Data
 def judge_messages(envelopes: DataFrame) -> DataFrame:
     """Decode a table or stream of deliveries, giving a ``reason`` for each one that cannot be scored.
 
-    The reason is 'empty', 'not_object' or 'wrong_type', and null for a valid message. Fields are read as variants
-    first, which keeps their JSON types, so nothing is coerced. Only rejected messages keep their payload.
+    The reason is 'empty', 'not_object' or 'wrong_type', and null for a valid message. Nothing is coerced, other
+    keys are ignored, and of a repeated key the last counts. Only rejected messages keep their payload.
     """
-    schema = ddl(dict.fromkeys(MESSAGE, "variant") | {"_broken": "string"})
     # Filters are not pushed through a generator, so each step runs once however the result is used.
-    parsed = envelopes.select(*ENVELOPE, F.explode(F.array(F.from_json("payload", schema, _STRICT_JSON))).alias("json"))
-    typed = parsed.selectExpr("*", *(f"try_cast(json.{name} AS {kind}) AS {name}" for name, kind in MESSAGE.items()))
-    judged = typed.select(*ENVELOPE, *MESSAGE, F.explode(F.array(_reject_reason())).alias("reason"))
+    parsed = envelopes.select(*ENVELOPE, F.inline(F.array(_parse(MESSAGE))))
+    judged = parsed.select(*ENVELOPE, *MESSAGE, F.explode(F.array(_reject_reason())).alias("reason"))
     return judged.withColumns(
         {"payload": F.expr("if(reason IS NULL, NULL, payload)"), "event_time": parse_time(F.col("transaction_dt"))}
     )
@@ -64,19 +69,33 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     return valid_messages(judge_messages(envelopes))
 
 
+def _parse(fields: Mapping[str, str]) -> Column:
+    """The given fields, and ``_broken``, which is not null if the syntax is bad or a value does not convert."""
+    return F.from_json("payload", ddl({**fields, "_broken": "string"}), _STRICT_JSON)
+
+
 def _reject_reason() -> Column:
-    misfits = [f"schema_of_variant(json.{name}) NOT {_ACCEPTED[kind]}" for name, kind in MESSAGE.items()]
-    misfits += [
-        f"({name} IS NULL AND schema_of_variant(json.{name}) = 'BIGINT')"
-        for name, kind in MESSAGE.items()
-        if kind == "int"
-    ]
-    misfits.append("abs(amount) = double('inf')")
-    # A variant cannot hold an object with a repeated key, so a failed parse is tried again without any field.
-    is_json = F.from_json("payload", "_broken string", _STRICT_JSON)["_broken"].isNull()
+    """The typed parse settles nearly every message. Only one that it leaves in doubt is parsed again."""
+    coerced = (_MAY_BE_COERCED.format(name) for name, kind in MESSAGE.items() if kind == "string")
+    in_doubt = F.expr(" OR ".join(["_broken IS NOT NULL", *coerced]))
+    misfit = F.exists(F.array(_parse(dict.fromkeys(MESSAGE, "variant"))), _has_misfit)
     return (
         F.when(F.expr("payload IS NULL OR payload = ''"), "empty")
         .when(F.expr(f"NOT ({_IS_ONE_VALUE})"), "not_object")
-        .when(F.expr("json._broken IS NOT NULL"), F.when(is_json, "wrong_type").otherwise("not_object"))
-        .when(F.expr(" OR ".join(misfits)), "wrong_type")
+        .when(F.expr("_broken IS NOT NULL") & _parse({})["_broken"].isNotNull(), "not_object")
+        .when(F.expr("abs(amount) = double('inf')") | in_doubt & misfit, "wrong_type")
     )
+
+
+def _has_misfit(variants: Column) -> Column:
+    """Whether a field holds a JSON value of the wrong type, which a variant, unlike a string, still knows."""
+
+    def misfit_as(kind: str) -> Column:
+        values = F.array(*(variants[name] for name in MESSAGE if MESSAGE[name] == kind))
+        return F.exists(
+            F.filter(values, lambda value: F.schema_of_variant(value) != "VOID"),
+            lambda value: ~F.schema_of_variant(value).rlike(_ACCEPTED[kind]) | F.isnull(value.try_cast(kind)),
+        )
+
+    # Well-formed JSON only fails as a variant when a field holds an object with a repeated key.
+    return reduce(operator.or_, map(misfit_as, _ACCEPTED), variants["_broken"].isNotNull())

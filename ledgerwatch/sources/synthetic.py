@@ -10,13 +10,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.draws import uniform
+from ledgerwatch.functions.draws import SEED, uniform
 from ledgerwatch.functions.numeric import flag, round_even
 from ledgerwatch.functions.signals import MERCHANT_TYPES, is_online_merchant
 from ledgerwatch.functions.temporal import add_seconds, time_literal
 from ledgerwatch.functions.text import format_id
 from ledgerwatch.schemas import TRANSACTION
 
+DEFAULT_LEGIT_ROWS = 9700
+DEFAULT_FRAUD_ROWS = 300
+
 # The period covered, and the customer numbers in use.
 FIRST_TIME = "2024-01-01 00:00:00"
 PERIOD_SECONDS = 365 * 24 * 3600
@@ -52,14 +55,19 @@ FRAUD_PATTERNS = {
 
 
 def synthetic_ledger(
-    spark: SparkSession, n_legit: int = 9700, n_fraud: int = 300, *, n_customers: int = DEFAULT_CUSTOMERS, seed: int = 42
+    spark: SparkSession,
+    n_legit: int = DEFAULT_LEGIT_ROWS,
+    n_fraud: int = DEFAULT_FRAUD_ROWS,
+    *,
+    n_customers: int = DEFAULT_CUSTOMERS,
+    seed: int = SEED,
 ) -> DataFrame:
     """Exactly ``n_legit`` legitimate and ``n_fraud`` fraud transactions."""
-    legit = legitimate_rows(spark, n_legit, n_customers=n_customers, seed=seed)
-    return legit.unionByName(fraud_rows(spark, n_fraud, n_customers=n_customers, seed=seed))
+    legit = legitimate_rows(spark, n_legit, n_customers, seed)
+    return legit.unionByName(fraud_rows(spark, n_fraud, n_customers, seed))
 
 
-def legitimate_rows(spark: SparkSession, n: int, *, n_customers: int = DEFAULT_CUSTOMERS, seed: int = 42) -> DataFrame:
+def legitimate_rows(spark: SparkSession, n: int, n_customers: int = DEFAULT_CUSTOMERS, seed: int = SEED) -> DataFrame:
     """Everyday spending at any merchant, with stored fields that agree with the time."""
     dice = _Dice(seed)
     spend = F.exp(dice.normal("amount") * LEGIT_LOG_STD + LEGIT_LOG_MEAN)
@@ -76,7 +84,7 @@ def legitimate_rows(spark: SparkSession, n: int, *, n_customers: int = DEFAULT_C
     return _blank_rows(spark, n, "TXN", n_customers, dice).withColumns(fields).select(*TRANSACTION)
 
 
-def fraud_rows(spark: SparkSession, n: int, *, n_customers: int = DEFAULT_CUSTOMERS, seed: int = 42) -> DataFrame:
+def fraud_rows(spark: SparkSession, n: int, n_customers: int = DEFAULT_CUSTOMERS, seed: int = SEED) -> DataFrame:
     """Online fraud at risky merchants. The stored hour follows the pattern, not the time."""
     dice = _Dice(seed)
 

@@ -6,6 +6,7 @@ Both take a ``payload`` column and deliver ``message_id``, ``received_at`` and `
 from dataclasses import dataclass
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ _KAFKA_PARTITION_BITS = 16
 
 
 class Topic(Protocol):
+    def is_available(self, spark: SparkSession) -> bool:
+        """Whether this session has anything to subscribe to."""
+
     def send(self, payloads: DataFrame) -> None:
         """Add the messages to the topic; all are delivered on return."""
 
@@ -33,6 +37,9 @@ class FolderTopic:
     path: str
     max_files_per_batch: int | None = None
 
+    def is_available(self, spark: SparkSession) -> bool:
+        return exists(spark, self.path)
+
     def send(self, payloads: DataFrame) -> None:
         last_id = self.read(payloads.sparkSession).agg(F.max("message_id")).first()[0] or 0
         self.deliver(
@@ -82,6 +89,16 @@ class KafkaTopic:
             "groupIdPrefix": "fraud-scorer",
         }
 
+    def is_available(self, spark: SparkSession) -> bool:
+        """Whether the connector is installed. A broker that is down shows up as an error of the running query."""
+        try:
+            self.subscribe(spark)
+        except AnalysisException as error:
+            if "Failed to find data source" not in str(error):
+                raise
+            return False
+        return True
+
     def send(self, payloads: DataFrame) -> None:
         payloads.selectExpr("payload AS value").write.format("kafka").options(**self.writer_options()).save()
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.signals import hours_since
 from ledgerwatch.functions.temporal import DAY_MICROS, time_literal
-from ledgerwatch.operators.customers import CustomerRows, Past, with_history
+from ledgerwatch.operators.customers import CustomerRows, Past
 from ledgerwatch.operators.ordering import Fold
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.messages import decode_messages
@@ -60,7 +60,7 @@ def _velocity(timeline: DataFrame) -> DataFrame:
         "n_before": Past(Fold.SUM, F.col("n")),
         "n_expired": Past(Fold.SUM, F.col("n"), DAY_MICROS),
     }
-    history = with_history(CustomerRows.split(timeline), past, time="received_at", tiebreak="message_id")
+    history = CustomerRows.split(timeline).with_history(past, time="received_at", tiebreak="message_id").rows()
     return history.where("message_id IS NOT NULL").select(
         *_ARRIVAL,
         hours_since(F.col("previous"), F.col("received_at")).alias("hours_since_last_txn"),
