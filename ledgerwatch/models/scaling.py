@@ -4,9 +4,12 @@ MLlib's ``StandardScaler`` divides by the sample deviation and works on vectors.
 deviation and stays a plain column expression, so a saved scaler is a few numbers that any engine can apply.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +31,15 @@ class Scaling:
 
 def fit_scaler(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling]:
     """Each feature's mean and population deviation, in one pass. A constant feature keeps a scale of 1."""
-    moments = (f"array(avg({x}), stddev_pop({x}), min({x}), max({x}))" for x in map(quoted, names))
+    summarizer = Summarizer.metrics("count", "mean", "variance", "min", "max")
+    # Grouping by a constant gives no row for no input, where the summarizer would fail.
+    found = training.groupBy(F.lit(True)).agg(summarizer.summary(array_to_vector(F.array(*map(quoted, names))))).first()
+    if found is None:
+        return dict.fromkeys(names, Scaling(0.0, 1.0))
+    n, *vectors = found[1]
     return {
-        name: Scaling(lowest or 0.0, 1.0) if lowest == highest else Scaling(mean, deviation)
-        for name, (mean, deviation, lowest, highest) in zip(names, training.selectExpr(*moments).first())
+        name: Scaling(lowest, 1.0) if lowest == highest else Scaling(mean, math.sqrt(variance * (n - 1) / n))
+        for name, mean, variance, lowest, highest in zip(names, *(vector.toArray().tolist() for vector in vectors))
     }
 
 

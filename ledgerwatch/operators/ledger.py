@@ -27,17 +27,20 @@ def latest_versions(delivered: DataFrame) -> DataFrame:
 
 
 def merge_transactions(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace or add whole transactions by id; ``outcome`` is 'inserted', 'updated' or 'unchanged'."""
+    """Replace or add whole transactions by id; ``outcome`` is 'inserted', 'updated' or 'unchanged'.
+
+    A full outer join would always shuffle the ledger. These joins do not while the stored ``updates`` are small.
+    """
     stored = ledger.select("transaction_id", _as_struct("stored"))
     delivered = updates.select("transaction_id", _as_struct("delivered"))
-    merged = stored.join(delivered, "transaction_id", "full").selectExpr(
+    kept = stored.join(delivered, "transaction_id", "left").selectExpr(
         "transaction_id",
         "coalesce(delivered, stored) AS merged",
-        """CASE WHEN stored IS NULL THEN 'inserted'
-                WHEN delivered IS NULL OR delivered <=> stored THEN 'unchanged'
-                ELSE 'updated' END AS outcome""",
+        "if(delivered IS NULL OR delivered <=> stored, 'unchanged', 'updated') AS outcome",
     )
-    return merged.select("transaction_id", "merged.*", "outcome")
+    known = ledger.select("transaction_id").join(updates, "transaction_id", "left_semi")
+    inserted = updates.join(known, "transaction_id", "left_anti").select(*TRANSACTION, F.lit("inserted"))
+    return kept.select("transaction_id", "merged.*", "outcome").union(inserted)
 
 
 def affected_histories(ledger: DataFrame, updates: DataFrame) -> DataFrame:

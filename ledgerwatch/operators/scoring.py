@@ -1,6 +1,7 @@
 """Scoring transactions and messages. Everything here works on one row at a time, on tables and streams alike."""
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,4 +97,6 @@ def align_to_bundles(rows: DataFrame, bundles: Sequence[LogisticBundle]) -> Data
 
 
 def _as_inputs(values: Sequence[Column | str], names: Sequence[str]) -> Column:
-    return F.struct(*values).cast(f"struct<{', '.join(f'{quoted(name)}: double' for name in names)}>")
+    """Fields are cast one by one. A cast of the whole struct would be copied into every filter on a score."""
+    fields = ((F.lit(name), F.call_function("double", value)) for name, value in zip(names, values))
+    return F.named_struct(*chain.from_iterable(fields))

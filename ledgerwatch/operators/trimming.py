@@ -1,41 +1,39 @@
 """Customer baselines that extreme payments do not inflate, by iterated sigma clipping."""
 
-import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import cents
-from ledgerwatch.operators.customers import CustomerRows
-from ledgerwatch.session import small_table
 from ledgerwatch.sources.storage import checkpoint
 
 # Widens the limit just enough that rounding cannot drop an amount that lies exactly on it.
 _SLACK = 1 + 1e-12
 
-_RANGE = {"customer_id": "string", "low": "double", "high": "double"}
-_SETTLED = {
-    "customer_id": "string",
-    "n_amounts": "bigint",
-    "n_kept": "bigint",
-    "n_passes": "int",
-    "mean": "double",
-    "std": "double",
-}
+_PASSES_PER_CHECKPOINT = 6
+_MAX_BROADCAST_CUSTOMERS = 200_000
 
 
-def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
+def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0, max_array_size: int = 50_000) -> DataFrame:
     """Per customer, drop all amounts more than ``deviations`` from the mean, and repeat until none is.
 
     Returns the amounts kept and dropped, the passes that dropped something, and the final mean and deviation.
+    A customer with up to ``max_array_size`` amounts is trimmed inside one row, after a single shuffle. Larger
+    customers are never gathered: each pass is a distributed aggregate over their distinct amounts.
     """
     spend = ledger.where("amount IS NOT NULL").select("customer_id", cents(F.col("amount")).alias("cents"))
     limit = deviations * _SLACK
-    settled = CustomerRows.split(spend).route(
-        lambda rows: _trim_in_rows(rows, limit), lambda rows: _trim_by_passes(rows, limit)
-    )
-    return settled.rows().selectExpr(
+    large = checkpoint(spend.groupBy("customer_id").count().where(F.col("count") > max_array_size))
+    n_large = large.count()
+    if n_large:
+        hint = "broadcast" if n_large <= _MAX_BROADCAST_CUSTOMERS else "merge"
+        small_spend, large_spend = (spend.join(large.hint(hint), "customer_id", how) for how in ("anti", "semi"))
+        parts = [_trim_in_rows(small_spend, limit), *_trim_by_passes(large_spend, limit, hint)]
+    else:
+        parts = [_trim_in_rows(spend, limit)]
+    return reduce(DataFrame.unionByName, parts).selectExpr(
         "customer_id",
         "n_kept",
         "n_amounts - n_kept AS n_dropped",
@@ -46,79 +44,70 @@ def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0) -> DataFrame:
 
 
 def _trim_in_rows(spend: DataFrame, limit: float) -> DataFrame:
-    """Ordinary customers: their amounts fit in an array, so all passes run inside one row after one shuffle."""
-
-    def describe(values: Column) -> Column:
-        n = F.size(values)
-
-        def with_std(mean: Column) -> Column:
-            squares = F.aggregate(values, F.lit(0.0), lambda total, x: total + (x - mean) * (x - mean))
-            return F.struct(values.alias("kept"), mean.alias("mean"), F.sqrt(F.try_divide(squares, n - 1)).alias("std"))
+    """Fold over each customer's array; the state is the description ``now`` and the amounts ``near`` its mean."""
 
-        return _bind(F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, x: total + x), n), with_std)
-
-    def state(values: Column, n_passes: Column) -> Column:
+    def state(amounts: Column, n_passes: Column) -> Column:
         def clip(now: Column) -> Column:
-            near = F.filter(now.kept, lambda x: F.coalesce(F.abs(x - now["mean"]) <= now.std * limit, F.lit(True)))
+            near = F.filter(amounts, lambda x: F.coalesce(F.abs(x - now["mean"]) <= now.std * limit, F.lit(True)))
             return F.struct(now.alias("now"), near.alias("near"), n_passes.alias("n_passes"))
 
-        return _bind(describe(values), clip)
+        return _bind(_describe_array(amounts), clip)
 
     def next_pass(last: Column, _: Column) -> Column:
-        return F.when(F.size(last.near) == F.size(last.now.kept), last).otherwise(state(last.near, last.n_passes + 1))
+        return F.when(F.size(last.near) == last.now.n_kept, last).otherwise(state(last.near, last.n_passes + 1))
 
     # Every pass but the last drops an amount, so one step per amount is always enough.
     final = F.aggregate("amounts", state(F.col("amounts"), F.lit(0)), next_pass)
     return (
         spend.groupBy("customer_id")
-        .agg(F.expr("sort_array(collect_list(cents)) AS amounts"))
-        .select("customer_id", F.expr("bigint(size(amounts)) AS n_amounts"), F.inline(F.array(final)))
-        .selectExpr("customer_id", "n_amounts", "bigint(size(now.kept)) AS n_kept", "n_passes", "now.mean", "now.std")
+        .agg(F.expr("sort_array(collect_list(cents)) AS amounts"), F.expr("count(*) AS n_amounts"))
+        .select("customer_id", "n_amounts", F.inline(F.array(final)))
+        .select("customer_id", "n_amounts", "n_passes", "now.*")
     )
 
 
-def _trim_by_passes(spend: DataFrame, limit: float) -> DataFrame:
-    """Busy customers: count each distinct amount once, then run one small aggregate per pass over those counts.
+def _describe_array(amounts: Column) -> Column:
+    n = F.size(amounts).cast("bigint")
 
-    What is kept is always a range of amounts, so a pass needs and returns one row per busy customer.
-    """
-    spark = spend.sparkSession
-    counts = checkpoint(spend.groupBy("customer_id", "cents").agg(F.expr("count(*) AS n")))
-    latest = _describe_counts(counts)
-    n_amounts = {row.customer_id: row.n_kept for row in latest}
-    settled = []
-    for n_passes in itertools.count():
-        ranges = []
-        for row in latest:
-            reach = (row.std or 0.0) * limit
-            low, high = max(row.lowest, row.mean - reach), min(row.highest, row.mean + reach)
-            if (low, high) == (row.lowest, row.highest) or row.lowest == row.highest:
-                settled.append((row.customer_id, n_amounts[row.customer_id], row.n_kept, n_passes, row.mean, row.std))
-            else:
-                ranges.append((row.customer_id, low, high))
-        if not ranges:
-            return small_table(spark, settled, _SETTLED)
-        kept = counts.join(F.broadcast(small_table(spark, ranges, _RANGE)), "customer_id")
-        latest = _describe_counts(kept.where("cents BETWEEN low AND high"))
-
-
-def _describe_counts(counts: DataFrame) -> list[Row]:
-    """The spread is summed in decimals, since a sum of squares cancels badly in doubles."""
-    spread = "double(sum(n) * sum(n * exact * exact) - sum(n * exact) * sum(n * exact))"
-    return (
-        counts.withColumn("exact", F.expr("cast(cents AS decimal(20, 2))"))
-        .groupBy("customer_id")
-        .agg(
-            F.expr("sum(n) AS n_kept"),
-            F.expr("sum(n * cents) / sum(n) AS mean"),
-            F.expr(f"sqrt(try_divide({spread} / sum(n), sum(n) - 1)) AS std"),
-            F.expr("min(cents) AS lowest"),
-            F.expr("max(cents) AS highest"),
-        )
-        .collect()
-    )
+    def around(mean: Column) -> Column:
+        squares = F.aggregate(amounts, F.lit(0.0), lambda total, x: total + F.pow(x - mean, 2))
+        return F.struct(n.alias("n_kept"), mean.alias("mean"), F.sqrt(F.try_divide(squares, n - 1)).alias("std"))
+
+    return F.aggregate(amounts, F.lit(0.0), lambda total, x: total + x, lambda total: around(F.try_divide(total, n)))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def _trim_by_passes(spend: DataFrame, limit: float, hint: str) -> Iterator[DataFrame]:
+    """Yield customers as they settle. What is kept is always a range of amounts, so the state is one row each."""
+    counts = checkpoint(spend.groupBy("customer_id", "cents").agg(F.expr("count(*) AS n")))
+    drops = f"(lowest < highest AND greatest(highest - mean, mean - lowest) > std * {limit!r}D)"
+    stays = f"cents BETWEEN lowest AND highest AND (NOT {drops} OR abs(cents - mean) <= std * {limit!r}D)"
+
+    state = counts.groupBy("customer_id").agg(F.expr("sum(n) AS n_amounts"), F.expr("0 AS n_passes"), *_describe_counts())
+    while True:
+        for _ in range(_PASSES_PER_CHECKPOINT):
+            kept = counts.join(state.hint(hint), "customer_id").where(stays)
+            passes = F.expr(f"n_passes + int({drops}) AS n_passes")
+            state = kept.groupBy("customer_id", "n_amounts", passes).agg(*_describe_counts())
+        state = checkpoint(state)
+        yield state.where(f"NOT {drops}").drop("lowest", "highest")
+        state = state.where(drops)
+        if state.isEmpty():
+            return
+
+
+def _describe_counts() -> list[Column]:
+    """Aggregates over counted amounts. The spread is summed in decimals, since it cancels badly in doubles."""
+    exact = "cast(bigint(cents) AS decimal(18, 0))"
+    spread = f"double(sum(n) * sum(n * {exact} * {exact}) - sum(n * {exact}) * sum(n * {exact}))"
+    return [
+        F.expr("sum(n) AS n_kept"),
+        F.expr("sum(n * cents) / sum(n) AS mean"),
+        F.expr(f"sqrt(try_divide({spread} / sum(n), sum(n) - 1)) AS std"),
+        F.expr("min(cents) AS lowest"),
+        F.expr("max(cents) AS highest"),
+    ]

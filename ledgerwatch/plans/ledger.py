@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators import ledger, sampling
 from ledgerwatch.plans.inputs import judged_lines
 from ledgerwatch.sources import csv_dataset, csv_lines
-from ledgerwatch.sources.storage import cached, output_folder, write_table, write_tables
+from ledgerwatch.sources.storage import cached, output_folder, stage, write_table, write_tables
 from ledgerwatch.sources.tables import EVENTS, read_ledger, read_table
 
 
@@ -33,7 +33,7 @@ def upsert_csv_drops(spark: SparkSession, data_dir: str, output_dir: str | None
     The result is written to ``ledger`` and the stored ledger is only read, so the merge can always be repeated.
     """
     folder = output_folder(spark, output_dir, "upsert")
-    updates = ledger.latest_versions(ingest_transaction_csv(spark, data_dir, folder))
+    updates = stage(ledger.latest_versions(ingest_transaction_csv(spark, data_dir, folder)), "updates")
     return write_table(ledger.merge_transactions(read_ledger(spark, data_dir), updates), f"{folder}/ledger")
 
 

@@ -28,10 +28,13 @@ def write_scored(transactions: DataFrame, bundle: Bundle, path: str, threshold:
 
 
 def publish_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish the ledger as label-free JSON messages to a folder topic, and return the topic as read back."""
+    """Publish the ledger as label-free JSON messages to a folder topic, and return them as read back."""
+    ledger = read_ledger(spark, data_dir)
     topic = FolderTopic(f"{output_folder(spark, output_dir, 'topics')}/{DEFAULT_TOPIC}")
-    log.info("Published %d messages to %s", publish(read_ledger(spark, data_dir), topic), topic.path)
-    return topic.read(spark).select(F.inline(F.array(F.from_json("payload", ddl(MESSAGE)))), "payload")
+    first_id = topic.next_id(spark)
+    log.info("Published %d messages to %s", publish(ledger, topic), topic.path)
+    sent = topic.read(spark).where(F.col("message_id") >= first_id)
+    return sent.select(F.inline(F.array(F.from_json("payload", ddl(MESSAGE)))), "payload")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

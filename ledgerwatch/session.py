@@ -16,6 +16,11 @@ Result = TypeVar("Result")
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The ids that a stream has seen outgrow executor memory; RocksDB keeps them on local disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression costs more than many small jobs do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.sources.storage import matching_paths
+from ledgerwatch.sources.storage import matching_paths, write_table
 
 # The number under which a table's starting content is written, ahead of a stream's batch 0.
 INITIAL_BATCH = -1
@@ -23,9 +23,9 @@ class AppendTable:
     spark: SparkSession
     path: str
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return it as read back: cheap to use again, and of a size that the optimiser knows."""
+        return write_table(rows, f"{self.path}/batch_id={batch_id}")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The completely written batches, in order."""
@@ -49,36 +49,37 @@ class AppendTable:
         return self.read_batches(self.batch_ids()[-1:]).drop("batch_id")
 
 
-@dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per key, to which a batch writes only the rows that it changes.
 
-    The first batch and every ``snapshot_every``-th after it hold the whole table, so a read never has more than
-    that many batches of changes to apply. Key columns must not be null.
+    It is the newest folder under ``snapshots`` with the later folders under ``changes`` applied. After
+    ``max_changes`` of those the next batch writes a snapshot, from which on the older folders are no longer read.
+    Key columns must not be null.
     """
 
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    snapshot_every: int = 50
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 50) -> None:
+        self._snapshots = AppendTable(spark, f"{path}/snapshots")
+        self._changes = AppendTable(spark, f"{path}/changes")
+        self._keys = list(keys)
+        self._max_changes = max_changes
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been written yet."""
-        return not self._log.batch_ids(before)
+        return not self._snapshots.batch_ids(before)
 
     def upsert(self, rows: DataFrame, batch_id: int, *, removed: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, and delete the keys in ``removed`` that are not among them."""
         changes = rows.withColumn("_removed", F.lit(False))
         if removed is not None:
-            tombstones = removed.select(*self.keys, F.lit(True).alias("_removed"))
+            tombstones = removed.select(*self._keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        n_earlier = len(self._log.batch_ids(batch_id))
-        if n_earlier == 0:
-            self._log.append(rows, batch_id)
-        elif n_earlier % self.snapshot_every == 0:
-            self._log.append(self._apply(self.read(batch_id), changes), batch_id)
+        snapshot_ids, change_ids = self._current_batches(batch_id)
+        if not snapshot_ids:
+            self._snapshots.append(rows, batch_id)
+        elif len(change_ids) >= self._max_changes:
+            self._snapshots.append(self._apply(self.read(batch_id), changes), batch_id)
         else:
-            self._log.append(changes, batch_id)
+            self._changes.append(changes, batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
@@ -86,26 +87,26 @@ class UpsertTable:
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but only the rows that match ``wanted`` on the key columns that it has."""
-        shared = [key for key in self.keys if key in wanted.columns]
+        shared = [key for key in self._keys if key in wanted.columns]
         keys = wanted.select(*shared).distinct()
         return self._read(before, lambda stored: stored.join(keys, shared, "left_semi"))
 
-    @property
-    def _log(self) -> AppendTable:
-        return AppendTable(self.spark, self.path)
+    def _current_batches(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The newest snapshot, if there is one, and the batches of changes after it."""
+        newest = self._snapshots.batch_ids(before)[-1:]
+        return newest, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > newest[0]]
 
     def _read(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        batch_ids = self._log.batch_ids(before)
-        current = batch_ids[(len(batch_ids) - 1) // self.snapshot_every * self.snapshot_every :]
-        snapshot = narrow(self._log.read_batches(current[:1])).drop("batch_id")
-        if len(current) == 1:
+        snapshot_ids, change_ids = self._current_batches(before)
+        snapshot = narrow(self._snapshots.read_batches(snapshot_ids)).drop("batch_id")
+        if not change_ids:
             return snapshot
-        changes = narrow(self._log.read_batches(current[1:]))
-        if len(current) > 2:
-            newest = F.max("batch_id").over(Window.partitionBy(*self.keys))
+        changes = narrow(self._changes.read_batches(change_ids))
+        if len(change_ids) > 1:
+            newest = F.max("batch_id").over(Window.partitionBy(*self._keys))
             changes = changes.withColumn("_newest", newest).where("batch_id = _newest")
         return self._apply(snapshot, changes)
 
     def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = snapshot.join(changes.select(*self.keys), list(self.keys), "left_anti")
+        untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
         return changes.where("NOT _removed").select(*snapshot.columns).unionByName(untouched)

@@ -74,7 +74,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier run's table, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -41,14 +41,14 @@ class FolderTopic:
         return exists(spark, self.path)
 
     def send(self, payloads: DataFrame) -> None:
-        last_id = self.read(payloads.sparkSession).agg(F.max("message_id")).first()[0] or 0
-        self.deliver(
-            payloads.select(
-                (F.monotonically_increasing_id() + (last_id + 1)).alias("message_id"),
-                F.localtimestamp().alias("received_at"),
-                "payload",
-            )
-        )
+        message_id = F.monotonically_increasing_id() + self.next_id(payloads.sparkSession)
+        self.deliver(payloads.withColumns({"message_id": message_id, "received_at": F.localtimestamp()}))
+
+    def next_id(self, spark: SparkSession) -> int:
+        """The id from which the next send numbers its messages. The folder takes one sender at a time."""
+        if not self.is_available(spark):
+            return 0
+        return self.read(spark).selectExpr("coalesce(max(message_id) + 1, 0)").first()[0]
 
     def deliver(self, envelopes: DataFrame) -> None:
         """Add deliveries that already have ids and arrival times, as when restoring an archive."""

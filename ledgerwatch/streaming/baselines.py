@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerwatch.operators.baselines import customer_baseline, merge_baselines
 from ledgerwatch.sources.batch_tables import INITIAL_BATCH, UpsertTable
 from ledgerwatch.sources.messages import decode_messages
-from ledgerwatch.sources.storage import cached
 from ledgerwatch.streaming.deduplication import first_deliveries
 from ledgerwatch.streaming.runner import StreamJob
 
@@ -20,16 +19,17 @@ def start_baseline_updates(envelopes: DataFrame, ledger: DataFrame, job: StreamJ
 
     A transaction is taken from its first delivery. Only the customers of a micro-batch are read and rewritten.
     """
-    table = baseline_table(ledger.sparkSession, job)
+    spark = ledger.sparkSession
+    table = baseline_table(spark, job)
     if table.is_empty():
         table.upsert(_counted_baseline(ledger, n_added="0L"), INITIAL_BATCH)
 
-    def handle(firsts: DataFrame, batch_id: int) -> None:
-        with cached(firsts):
-            booked = ledger.select("transaction_id").join(firsts, "transaction_id", "left_semi")
-            added = firsts.where("customer_id IS NOT NULL").join(booked, "transaction_id", "left_anti")
-            with cached(_counted_baseline(added, n_added="n_txns")) as news:
-                table.upsert(merge_baselines(news.unionByName(table.rows_for(news, batch_id))), batch_id)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        firsts = AppendTable(spark, job.path("first_deliveries")).append(batch, batch_id)
+        booked = ledger.select("transaction_id").join(firsts, "transaction_id", "left_semi")
+        added = firsts.where("customer_id IS NOT NULL").join(booked, "transaction_id", "left_anti")
+        additions = AppendTable(spark, job.path("additions")).append(_counted_baseline(added, "n_txns"), batch_id)
+        table.upsert(merge_baselines(additions.unionByName(table.rows_for(additions, batch_id))), batch_id)
 
     identified = decode_messages(envelopes).where("transaction_id IS NOT NULL")
     return job.start(first_deliveries(identified, ["customer_id", "amount"]), handle, "update")

@@ -29,8 +29,7 @@ def start_velocity_bursts(envelopes: DataFrame, job: StreamJob, max_gap: int = M
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sightings, runs = AppendTable(spark, job.path("sightings")), _runs_table(spark, job)
-        sightings.append(batch, batch_id)
-        new = sightings.read_batches([batch_id])
+        new = sightings.append(batch, batch_id)
         if runs.is_empty(batch_id):
             runs.upsert(message_runs(new, max_gap), batch_id)
             return

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.temporal import seconds_between, time_literal
 from ledgerwatch.sources.batch_tables import AppendTable
-from ledgerwatch.sources.storage import cached
 from ledgerwatch.streaming.runner import StreamJob
 from ledgerwatch.streaming.scoring import scored_table
 
@@ -44,9 +43,7 @@ def latency_monitor(spark: SparkSession, job: StreamJob, goal_seconds: float = G
     def record(batch_id: int) -> None:
         now = time_literal(spark.sql("SELECT string(localtimestamp())").first()[0])
         records = scored_table(spark, job).read_batches([batch_id])
-        with cached(latency_summary(records, now, goal_seconds)) as summary:
-            latency_table(spark, job).append(summary, batch_id)
-            row = summary.first()
+        row = latency_table(spark, job).append(latency_summary(records, now, goal_seconds), batch_id).first()
         if row.n_within_goal < row.n_scored:
             late = row.n_scored - row.n_within_goal
             log.warning("Batch %d: %d of %d messages took over %.1f s.", batch_id, late, row.n_scored, goal_seconds)

@@ -13,7 +13,6 @@ from ledgerwatch.operators.classification import CELLS, confusion_cells
 from ledgerwatch.operators.scoring import alert_counts, score_transactions
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.messages import decode_messages, judge_messages
-from ledgerwatch.sources.storage import cached
 from ledgerwatch.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -39,9 +38,8 @@ def start_alert_totals(envelopes: DataFrame, bundle: Bundle, job: StreamJob) ->
     totals = decisions.agg(*alert_counts(), F.expr("count(reason) AS rejected"))
 
     def report(row: DataFrame, batch_id: int) -> None:
-        with cached(row):
-            totals_history(row.sparkSession, job).append(row, batch_id)
-            log.info("Totals after batch %d: %s", batch_id, row.first().asDict())
+        stored = totals_history(row.sparkSession, job).append(row, batch_id)
+        log.info("Totals after batch %d: %s", batch_id, stored.first().asDict())
 
     return job.start(totals.select("processed", "flagged", "rejected", "flagged_pct"), report, "complete")
 
@@ -61,18 +59,19 @@ def start_alert_outcomes(envelopes: DataFrame, ledger: DataFrame, bundle: Bundle
         "to_date(received_at) AS received_date", "transaction_id", "pred"
     )
     labels = ledger.selectExpr("transaction_id", "is_fraud AS label")
+    table = outcomes_table(ledger.sparkSession, job)
+    decision_log = AppendTable(ledger.sparkSession, job.path("decisions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        table = outcomes_table(batch.sparkSession, job)
         # Counting first leaves a few rows per id for the join, however often one id or no id was sent.
-        with cached(batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n"))) as counted:
-            checked = counted.join(labels.join(counted, "transaction_id", "left_semi"), "transaction_id", "left")
-            days = checked.groupBy("received_date").agg(
-                *confusion_cells("n"), F.expr("sum(if(label IS NULL, n, 0)) AS n_unknown")
-            )
-            if not table.is_empty(batch_id):
-                days = days.unionByName(table.rows_for(counted, batch_id).select(*days.columns))
-            table.upsert(_summed_outcomes(days), batch_id)
+        counted = decision_log.append(batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n")), batch_id)
+        checked = counted.join(labels.join(counted, "transaction_id", "left_semi"), "transaction_id", "left")
+        days = checked.groupBy("received_date").agg(
+            *confusion_cells("n"), F.expr("sum(if(label IS NULL, n, 0)) AS n_unknown")
+        )
+        if not table.is_empty(batch_id):
+            days = days.unionByName(table.rows_for(counted, batch_id).select(*days.columns))
+        table.upsert(_summed_outcomes(days), batch_id)
 
     return job.start(decisions, handle)
 

@@ -71,8 +71,8 @@ def test_point_in_time_baseline_equals_a_scan_of_the_earlier_rows(spark):
     assert_same_rows(rows_of(table.select(columns)), map(expected, rows))
 
 
-@pytest.mark.usefixtures("either_route")
-def test_trimming_equals_exact_arithmetic(spark):
+@pytest.mark.parametrize("max_array_size", [0, 50, 50_000])
+def test_trimming_equals_exact_arithmetic(spark, max_array_size):
     rng = random.Random(11)
     amounts = {f"C{n}": [round(rng.lognormvariate(4, 1.2), 2) for _ in range(5 * n + 1)] for n in range(20)}
     amounts |= {
@@ -93,7 +93,8 @@ def test_trimming_equals_exact_arithmetic(spark):
         std = statistics.stdev(kept) if len(kept) > 1 else None
         return customer, len(kept), len(amounts[customer]) - len(kept), n_passes, float(statistics.mean(kept)), std
 
-    assert_same_rows(rows_of(trimmed_baseline(spending(spark, amounts | {"blank": [None]}))), map(expected, amounts))
+    trimmed = trimmed_baseline(spending(spark, amounts | {"blank": [None]}), max_array_size=max_array_size)
+    assert_same_rows(rows_of(trimmed), map(expected, amounts))
 
 
 def test_merged_baselines_equal_the_baseline_of_all_rows(spark):

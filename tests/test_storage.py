@@ -36,7 +36,7 @@ def test_repeated_batch_replaces_itself_and_an_unfinished_one_is_invisible(spark
 
 
 def test_upserts_and_removals_act_like_a_dict_across_snapshots(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
+    table, expected = UpsertTable(spark, str(tmp_path), ["key"], max_changes=2), {}
     batches = [({"a": 1, "b": 1}, ""), ({"b": 2, "c": 2}, "ab"), ({"a": 3}, "c"), ({"d": None}, "b"), ({}, ""), ({"a": 6}, "")]
     for batch_id, (values, removed) in enumerate(batches):
         table.upsert(entries(spark, values), batch_id, removed=entries(spark, dict.fromkeys(removed)))

@@ -36,10 +36,11 @@ def stopping_after_each_write() -> Iterator[None]:
     append, stopped = AppendTable.append, set()
 
     def append_and_stop(table, rows, batch_id):
-        append(table, rows, batch_id)
+        stored = append(table, rows, batch_id)
         if batch_id == 1 and table.path not in stopped:
             stopped.add(table.path)
             raise OSError("simulated stop")
+        return stored
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(AppendTable, "append", append_and_stop)
