@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.operators.baselines import customer_baseline, merge_baselines
-from ledgerwatch.sources.batch_tables import INITIAL_BATCH, UpsertTable
+from ledgerwatch.sources.batch_tables import INITIAL_BATCH, AppendTable, UpsertTable
 from ledgerwatch.sources.messages import decode_messages
 from ledgerwatch.streaming.deduplication import first_deliveries
 from ledgerwatch.streaming.runner import StreamJob
