@@ -24,7 +24,7 @@ from ledgerwatch.plans.workflows import run_all_stages
 from ledgerwatch.schemas import TRANSACTION, ddl
 from ledgerwatch.session import build_session
 from ledgerwatch.sources import csv_dataset, synthetic, topics
-from ledgerwatch.sources.csv_lines import judge_lines, read_delivered_files
+from ledgerwatch.sources.csv_lines import read_delivered_files, validate_lines
 from ledgerwatch.sources.storage import exists, write_table
 from ledgerwatch.streaming.latency import latency_monitor
 from ledgerwatch.streaming.runner import StreamJob
@@ -42,7 +42,7 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate delivered CSV files into a typed table and a quarantine."""
-    tables = write_ingested(judge_lines(read_delivered_files(spark, args.files)), f"{args.workdir}/ingest")
+    tables = write_ingested(validate_lines(read_delivered_files(spark, args.files)), f"{args.workdir}/ingest")
     log.info("Loaded %d lines and rejected %d", tables["transactions"].count(), tables["quarantine"].count())
 
 
@@ -60,7 +60,7 @@ def features(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and compare the three classifiers, and save the best."""
-    run = train_and_select(_transactions(spark, args), f"{args.workdir}/training", _settings(args))
+    run = train_and_select(_transactions(spark, args), f"{args.workdir}/training", _model_settings(args))
     run.comparison.show(truncate=False)
 
 
@@ -90,15 +90,18 @@ def score(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Write the dataset, profile it, train on it and score it."""
     rows = _transactions(spark, args) if args.input else shuffled(synthetic.synthetic_ledger(spark))
-    run_all_stages(rows, args.workdir, _settings(args)).show(truncate=False, vertical=True)
+    run_all_stages(rows, args.workdir, _model_settings(args)).show(truncate=False, vertical=True)
 
 
 def job(spark: SparkSession, args: Namespace) -> None:
     """Run one ready-made job on a folder of input tables."""
+    if args.save and exists(spark, args.save):
+        raise FileExistsError(f"{args.save} already exists; --save needs a new folder.")
     chosen = catalog.jobs()[args.name]
     result = chosen(spark, args.data, args.output) if catalog.writes_tables(chosen) else chosen(spark, args.data)
     if args.save:
-        result = write_table(result, args.save)
+        result.write.parquet(args.save)
+        result = spark.read.parquet(args.save)
     result.show(args.show, truncate=40)
 
 
@@ -111,8 +114,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
-        args.action(build_session(args.master), args)
-    except (FileNotFoundError, MissingClassError) as error:
+        args.action(build_session(args.master, dict(args.conf)), args)
+    except (FileExistsError, FileNotFoundError, MissingClassError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -134,13 +137,21 @@ def _topic(args: Namespace) -> topics.Topic:
     return topics.FolderTopic(f"{args.workdir}/topics/{args.topic}")
 
 
-def _settings(args: Namespace) -> ModelSettings:
+def _model_settings(args: Namespace) -> ModelSettings:
     return ModelSettings(forest_trees=args.trees, boosting_stages=args.stages)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ledgerwatch", description="Fraud analytics for payment ledgers on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or all local cores")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made jobs.")
 
@@ -182,6 +193,6 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=catalog.jobs(), metavar="NAME", help="a name shown by the list command")
     options.add_argument("--data", required=True, help="folder of input tables")
     options.add_argument("--output", help="folder for the tables that the job itself writes")
-    options.add_argument("--save", help="also store the job's result here, as Parquet")
+    options.add_argument("--save", help="also store the job's result as Parquet, in this new folder")
     options.add_argument("--show", type=int, default=20, help="rows of the result to print")
     return parser

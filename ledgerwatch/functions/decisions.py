@@ -19,4 +19,5 @@ def decision(probability: Column, threshold: float = THRESHOLD) -> Column:
 
 
 def alert_text(flagged: Column) -> Column:
+    """The alert for a decision of 1, and the clearance otherwise."""
     return F.when(flagged == 1, ALERT_TEXT).otherwise(CLEAR_TEXT)

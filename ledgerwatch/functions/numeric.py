@@ -1,4 +1,4 @@
-"""Rounding, ratios, flags and searches on numeric columns."""
+"""Rounding, exact money sums, ratios and flags."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -43,18 +43,22 @@ _ROUNDING_NOISE = 1e-15
 
 
 def is_weekend(day_of_week: Column) -> Column:
+    """1 from Saturday on."""
     return flag(day_of_week >= FIRST_WEEKEND_DAY)
 
 
 def is_night(hour_of_day: Column) -> Column:
+    """1 from midnight to 04:59."""
     return flag(hour_of_day.between(0, LAST_NIGHT_HOUR))
 
 
 def is_business_hour(hour_of_day: Column) -> Column:
+    """1 from 09:00 to 17:59, on any day."""
     return flag(hour_of_day.between(*BUSINESS_HOURS))
 
 
 def is_online_merchant(merchant_type: Column) -> Column:
+    """1 for the merchant types that are paid online."""
     return flag(merchant_type.isin(*ONLINE_MERCHANT_TYPES))
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 SECOND_MICROS = 1_000_000
-HOUR_MICROS = 3600 * SECOND_MICROS
+MINUTE_MICROS = 60 * SECOND_MICROS
+HOUR_MICROS = 60 * MINUTE_MICROS
 DAY_MICROS = 24 * HOUR_MICROS
 
 _TIME_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"

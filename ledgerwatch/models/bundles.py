@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import quoted
@@ -35,6 +35,8 @@ def aligned_inputs(rows: DataFrame, names: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Term:
+    """One feature of a logistic model: its weight, and how it is standardised before being weighted."""
+
     feature: str
     weight: float
     scaling: Scaling = Scaling()
@@ -50,23 +52,27 @@ class LogisticBundle:
 
     @property
     def features(self) -> list[str]:
+        """The input names in the model's order."""
         return [term.feature for term in self.terms]
 
     @property
     def has_scaler(self) -> bool:
+        """Whether any input is standardised."""
         return any(term.scaling != Scaling() for term in self.terms)
 
     def scaled_inputs(self, rows: DataFrame) -> list[str]:
-        return [term.scaling.sql(value) for term, value in zip(self.terms, aligned_inputs(rows, self.features))]
+        """SQL for the standardised inputs in the model's order."""
+        inputs = aligned_inputs(rows, self.features)
+        return [term.scaling.sql(value) for term, value in zip(self.terms, inputs, strict=True)]
 
-    def probability(self, rows: DataFrame) -> Column:
-        weighted = (f"{term.weight!r}D * {value}" for term, value in zip(self.terms, self.scaled_inputs(rows)))
-        log_odds = " + ".join([f"{self.intercept!r}D", *weighted])
-        return F.expr(f"1 / (1 + exp(-({log_odds})))")
+    def contributions(self, rows: DataFrame) -> list[str]:
+        """SQL for what each input adds to the log-odds."""
+        return [f"{term.weight!r}D * {value}" for term, value in zip(self.terms, self.scaled_inputs(rows), strict=True)]
 
     def score(self, rows: DataFrame, output: str = "score") -> DataFrame:
         """Add the fraud probability to a table or stream."""
-        return rows.withColumn(output, self.probability(rows))
+        log_odds = " + ".join([f"{self.intercept!r}D", *self.contributions(rows)])
+        return rows.withColumn(output, F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
     def coefficients(self) -> list[tuple[str, float | None, float | None, float]]:
         """Feature, mean, scale and weight of every term, and last the intercept."""
@@ -74,6 +80,7 @@ class LogisticBundle:
         return [*terms, ("intercept", None, None, self.intercept)]
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the bundle at ``path``, in place of an earlier one."""
         features = [
             {"name": term.feature, "weight": term.weight, "mean": term.scaling.mean, "scale": term.scaling.scale}
             for term in self.terms
@@ -102,6 +109,7 @@ class TreeBundle:
         return small_table(spark, zip(self.features, shares), {"feature": "string", "importance": "double"})
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the bundle at ``path``, in place of an earlier one."""
         features = [{"name": name} for name in self.features]
         write_table(small_table(spark, [(self.name, None, features)], MODEL_BUNDLE), path)
         self.model.save(f"{path}/{_TREES_FOLDER}")

@@ -49,5 +49,6 @@ def scaled_columns(scaler: Mapping[str, Scaling]) -> list[Column]:
 
 
 def scaler_table(spark: SparkSession, scaler: Mapping[str, Scaling]) -> DataFrame:
+    """A scaler as one row per feature, ready to be saved."""
     rows = [(name, scaling.mean, scaling.scale) for name, scaling in scaler.items()]
     return small_table(spark, rows, {"feature": "string", "mean": "double", "scale": "double"})

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.decisions import decision
 from ledgerwatch.functions.text import quoted
 from ledgerwatch.models import RANDOM_FOREST
-from ledgerwatch.models.bundles import Bundle, TreeBundle
+from ledgerwatch.models.bundles import Bundle
 from ledgerwatch.models.fitting import DEFAULT_SETTINGS, ModelSettings, TrainingSet, fit_all
 from ledgerwatch.operators import classification, ranking
 from ledgerwatch.operators.features import feature_matrix, feature_table
@@ -21,12 +21,14 @@ from ledgerwatch.sources.storage import stage, write_table, write_tables
 
 @dataclass(frozen=True)
 class Selection:
-    """What a training run leaves behind."""
+    """What a training run leaves behind. The three tables are stored, so they are cheap to read again."""
 
+    bundles: Mapping[str, Bundle]
     winner: Bundle
     winner_path: str
-    comparison: DataFrame
     features: DataFrame
+    test_scores: DataFrame
+    comparison: DataFrame
 
 
 def training_rows(matrix: DataFrame) -> TrainingSet:
@@ -50,9 +52,11 @@ def top_importances(importances: DataFrame, n: int = 15) -> DataFrame:
     return ranked.select("importance_rank", "feature", "importance")
 
 
-def train_and_select(ledger: DataFrame, output_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Selection:
-    """Fit all models on one stratified split, write their evaluation, and save the one with the best test AUC."""
-    spark = ledger.sparkSession
+def select_best(ledger: DataFrame, output_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Selection:
+    """Fit all models on one stratified split, and save the one with the best test AUC as ``bundle``.
+
+    The evidence for the choice is written beside it, as ``test_scores`` and ``model_comparison``.
+    """
     features = stage(feature_table(ledger), "features")
     matrix = feature_matrix(features, split=stratified_split(features))
     training = training_rows(matrix)
@@ -60,23 +64,35 @@ def train_and_select(ledger: DataFrame, output_dir: str, settings: ModelSettings
 
     scores = write_table(holdout_scores(matrix, bundles.values()), f"{output_dir}/test_scores")
     comparison = write_table(_comparison(scores, training.n_rows), f"{output_dir}/model_comparison")
-    winner = bundles[comparison.where("is_best = 1").first().model]
-    write_tables(spark, _evaluation_tables(scores, winner, bundles[RANDOM_FOREST]), output_dir)
+    winner, winner_path = bundles[comparison.where("is_best = 1").first().model], f"{output_dir}/bundle"
+    winner.save(ledger.sparkSession, winner_path)
+    return Selection(bundles, winner, winner_path, features, scores, comparison)
+
 
-    winner_path = f"{output_dir}/bundle"
-    winner.save(spark, winner_path)
-    return Selection(winner, winner_path, comparison, features)
+def train_and_select(ledger: DataFrame, output_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Selection:
+    """``select_best``, and the tables for a review: all curves, the winner's errors and the forest's main features."""
+    spark, run = ledger.sparkSession, select_best(ledger, output_dir, settings)
+    winning_scores = run.test_scores.where(F.col("model") == run.winner.name)
+    reports = {
+        "roc_curve": lambda: ranking.roc_curve(run.test_scores),
+        "precision_recall_curve": lambda: ranking.precision_recall_curve(run.test_scores),
+        "classification_report": lambda: classification.classification_report(winning_scores),
+        "confusion_matrix": lambda: classification.confusion_matrix(winning_scores),
+        "feature_importances": lambda: top_importances(run.bundles[RANDOM_FOREST].importances(spark)),
+    }
+    write_tables(spark, reports, output_dir)
+    return run
 
 
 def _comparison(scores: DataFrame, n_train: int) -> DataFrame:
     return (
         ranking.model_comparison(scores)
         .join(classification.confusion_matrix(scores), "model")
-        .selectExpr(
+        .select(
             "model",
-            f"{n_train}L AS n_train",
-            "n AS n_test",
-            "n_fraud AS test_fraud",
+            F.lit(n_train).cast("bigint").alias("n_train"),
+            F.col("n").alias("n_test"),
+            F.col("n_fraud").alias("test_fraud"),
             "auc",
             "avg_precision",
             "f1_fraud",
@@ -84,14 +100,3 @@ def _comparison(scores: DataFrame, n_train: int) -> DataFrame:
             "is_best",
         )
     )
-
-
-def _evaluation_tables(scores: DataFrame, winner: Bundle, forest: TreeBundle) -> Mapping[str, DataFrame]:
-    winning = scores.where(F.col("model") == winner.name)
-    return {
-        "roc_curve": ranking.roc_curve(scores),
-        "precision_recall_curve": ranking.precision_recall_curve(scores),
-        "classification_report": classification.classification_report(winning),
-        "confusion_matrix": classification.confusion_matrix(winning),
-        "feature_importances": top_importances(forest.importances(scores.sparkSession)),
-    }

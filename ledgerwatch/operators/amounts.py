@@ -1,4 +1,8 @@
-"""How amounts are distributed in each class: exact and approximate quartiles, box plots and histograms."""
+"""How amounts are distributed in each class: exact and approximate quartiles, box plots and histograms.
+
+Spark's exact ``percentile`` gathers a class's amounts in one task. Here equal amounts are counted first, and the
+distinct ones are ranked slice by slice.
+"""
 
 from collections.abc import Sequence
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import cents, round_even
 from ledgerwatch.operators.baselines import sample_std
+from ledgerwatch.operators.condensing import COPIES, condensed, count_where
 from ledgerwatch.operators.ledger import labelled
 from ledgerwatch.operators.ordering import Fold, Reach, Running, with_running
 from ledgerwatch.sources.storage import checkpoint
@@ -20,32 +25,38 @@ _FENCE_TOLERANCE = 1e-6
 
 def amount_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``n`` rows per group and distinct non-null amount: all that exact order statistics need, from one scan."""
-    return checkpoint(rows.where("amount IS NOT NULL").groupBy(*keys, "amount").agg(F.expr("count(*) AS n")))
+    return checkpoint(condensed(rows.where("amount IS NOT NULL"), *keys, "amount").withColumnRenamed(COPIES, "n"))
 
 
 def ranked_amounts(counts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``n_below``, the group's rows with a smaller amount, and the group's ``n_total`` and ``total_cents``."""
+    """Add ``n_below``, the group's rows with a smaller amount, and the group's ``n_total`` and ``total_cents``.
+
+    Slices widen with the square root of the amount. Amounts are whole cents, so both the number of slices and the
+    distinct amounts in one depend on the largest amount alone, and not on the number of rows.
+    """
+    amount, n = F.col("amount"), F.col("n")
     measures = {
-        "n_below": Running(Fold.SUM, F.col("n"), Reach.PREVIOUS_ROW),
-        "n_total": Running(Fold.SUM, F.col("n"), Reach.LAST_ROW),
-        "total_cents": Running(Fold.SUM, cents(F.col("amount")) * F.col("n"), Reach.LAST_ROW),
+        "n_below": Running(Fold.SUM, n, Reach.PREVIOUS_ROW),
+        "n_total": Running(Fold.SUM, n, Reach.LAST_ROW),
+        "total_cents": Running(Fold.SUM, cents(amount) * n, Reach.LAST_ROW),
     }
-    return with_running(counts, measures, keys=keys, order=["amount"])
+    slices = F.floor(F.signum(amount) * F.sqrt(F.abs(amount)))
+    return with_running(counts, measures, keys=keys, order=["amount"], slices=slices)
 
 
-def amount_at(rank: str) -> Column:
-    """Aggregate over ``ranked_amounts``: the amount at a rank counted from 0, given as SQL over ``n_total``."""
-    return F.expr(f"max(amount) FILTER (WHERE n_below <= {rank})")
+def amount_at(rank: Column) -> Column:
+    """Aggregate over ``ranked_amounts``: the amount at a rank counted from 0, which may depend on ``n_total``."""
+    return F.max(F.when(F.col("n_below") <= rank, F.col("amount")))
 
 
 def amount_summary(ledger: DataFrame, digits: int | None = None) -> DataFrame:
     """Per class: count, mean, sample deviation, extremes and exact, linearly interpolated quartiles."""
     ranked = ranked_amounts(amount_counts(labelled(ledger), ["is_fraud"]), ["is_fraud"])
     figures = {
-        "mean_amount": F.expr("any_value(mean)"),
+        "mean_amount": F.any_value("mean"),
         "std_amount": F.expr("sqrt(try_divide(sum(n * pow(amount - mean, 2)), sum(n) - 1))"),
         "min_amount": F.min("amount"),
-        **_quartiles(),
+        **{name: _quantile(share) for name, share in QUARTILES.items()},
         "max_amount": F.max("amount"),
     }
     if digits is not None:
@@ -53,38 +64,38 @@ def amount_summary(ledger: DataFrame, digits: int | None = None) -> DataFrame:
     return (
         ranked.withColumn("mean", F.expr("total_cents / n_total / 100"))
         .groupBy("is_fraud")
-        .agg(F.expr("sum(n) AS n"), *(figure.alias(name) for name, figure in figures.items()))
+        .agg(F.sum("n").alias("n"), *(figure.alias(name) for name, figure in figures.items()))
     )
 
 
 def approx_amount_summary(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """``amount_summary`` in one pass, with quartiles that are off by at most ``1 / accuracy`` in rank."""
+    """``amount_summary`` of a plain ledger in one pass, with quartiles off by at most ``1 / accuracy`` in rank."""
     summary = (
         labelled(ledger)
         .where("amount IS NOT NULL")
         .groupBy("is_fraud")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(amount) AS mean_amount"),
+            F.count("amount").alias("n"),
+            F.avg("amount").alias("mean_amount"),
             sample_std("amount").alias("std_amount"),
-            F.expr("min(amount) AS min_amount"),
+            F.min("amount").alias("min_amount"),
             F.percentile_approx("amount", list(QUARTILES.values()), accuracy).alias("quartiles"),
-            F.expr("max(amount) AS max_amount"),
+            F.max("amount").alias("max_amount"),
         )
     )
-    quartiles = (f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-    return summary.selectExpr("is_fraud", "n", "mean_amount", "std_amount", "min_amount", *quartiles, "max_amount")
+    quartiles = (F.col("quartiles")[place].alias(name) for place, name in enumerate(QUARTILES))
+    return summary.select("is_fraud", "n", "mean_amount", "std_amount", "min_amount", *quartiles, "max_amount")
 
 
 def box_stats(ledger: DataFrame, limit: float = BOX_AMOUNT_LIMIT) -> DataFrame:
     """Per class: the box, whiskers at the furthest amounts within 1.5 box lengths, and the counts beyond them."""
     counts = amount_counts(_boxed(ledger, limit), ["is_fraud"])
     return (
-        _with_side(counts, counts)
+        _with_side(counts, _boxes(counts))
         .groupBy("is_fraud")
         .agg(
-            F.expr("sum(n) AS n"),
-            *(F.expr(f"any_value({name}) AS {name}") for name in QUARTILES),
+            F.sum("n").alias("n"),
+            *(F.any_value(name).alias(name) for name in QUARTILES),
             F.expr("least(min(q1), min(amount) FILTER (WHERE side IS NULL)) AS whisker_low"),
             F.expr("greatest(max(q3), max(amount) FILTER (WHERE side IS NULL)) AS whisker_high"),
             F.expr("sum(if(side = 'low', n, 0)) AS n_low"),
@@ -96,64 +107,65 @@ def box_stats(ledger: DataFrame, limit: float = BOX_AMOUNT_LIMIT) -> DataFrame:
 def outliers(ledger: DataFrame, limit: float = BOX_AMOUNT_LIMIT) -> DataFrame:
     """The transactions beyond the whiskers of ``box_stats``, with the ``side`` and the ``fence`` they pass."""
     rows = _boxed(ledger, limit)
-    beyond = _with_side(rows, amount_counts(rows, ["is_fraud"])).where("side IS NOT NULL")
+    beyond = _with_side(rows, _boxes(amount_counts(rows, ["is_fraud"]))).where("side IS NOT NULL")
     fence = "if(side = 'low', low_fence, high_fence) AS fence"
     return beyond.selectExpr("transaction_id", "customer_id", "is_fraud", "amount", "side", fence)
 
 
 def histogram(ledger: DataFrame, bins: int = 50) -> DataFrame:
-    """Equal-width bins over each class's own range, empty ones too, with counts and densities."""
-    rows = labelled(ledger).where("amount IS NOT NULL").select("is_fraud", "amount")
-    margin = "if(min(amount) = max(amount), 0.5D, 0D)"
+    """Equal-width bins over each class's own range, empty ones too, with counts and densities.
+
+    The two broadcast tables have one row per class, and one per class and bin.
+    """
+    rows = labelled(ledger).where("amount IS NOT NULL")
+    lowest, highest = F.min("amount"), F.max("amount")
+    margin = F.when(lowest == highest, 0.5).otherwise(0.0)
     ranges = checkpoint(
         rows.groupBy("is_fraud")
-        .agg(
-            F.expr(f"min(amount) - {margin} AS lowest"),
-            F.expr(f"max(amount) + {margin} AS highest"),
-            F.expr("count(*) AS n_total"),
-        )
-        .withColumn("width", F.expr(f"(highest - lowest) / {bins}"))
+        .agg((lowest - margin).alias("lowest"), (highest + margin).alias("highest"), count_where(rows).alias("n_total"))
+        .withColumn("width", F.expr("highest - lowest") / bins)
     )
     # Dividing by the width can land one bin off for an amount on an edge, so the guess is checked against the edges.
-    checked = "guess - int(amount < lowest + guess * width) + int(amount >= lowest + (guess + 1) * width)"
+    checked = F.expr("guess - int(amount < lowest + guess * width) + int(amount >= lowest + (guess + 1) * width)")
     counts = (
         rows.join(F.broadcast(ranges), "is_fraud")
         .withColumn("guess", F.expr("int(try_divide(amount - lowest, width))"))
-        .groupBy("is_fraud", F.expr(f"least({checked}, {bins - 1}) AS bin"))
-        .count()
+        .groupBy("is_fraud", F.least(checked, F.lit(bins - 1)).alias("bin"))
+        .agg(count_where(rows).alias("n"))
     )
-    every_bin = ranges.selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin")
+    every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return every_bin.join(F.broadcast(counts), ["is_fraud", "bin"], "left").selectExpr(
         "is_fraud",
         "bin",
         "lowest + bin * width AS lo",
         f"if(bin = {bins - 1}, highest, lowest + (bin + 1) * width) AS hi",
-        "coalesce(count, 0) AS n",
-        "try_divide(coalesce(count, 0), n_total * width) AS density",
+        "coalesce(n, 0) AS n",
+        "try_divide(coalesce(n, 0), n_total * width) AS density",
     )
 
 
-def _quartiles() -> dict[str, Column]:
-    def interpolated(share: float) -> Column:
-        position = f"{share}D * (n_total - 1)"
-        lower, upper = amount_at(f"floor({position})"), amount_at(f"ceil({position})")
-        return lower + (upper - lower) * F.expr(f"any_value({position} - floor({position}))")
-
-    return {name: interpolated(share) for name, share in QUARTILES.items()}
+def _quantile(share: float) -> Column:
+    position = (F.col("n_total") - 1) * share
+    lower, upper = amount_at(F.floor(position)), amount_at(F.ceil(position))
+    return lower + (upper - lower) * F.any_value(position - F.floor(position))
 
 
 def _boxed(ledger: DataFrame, limit: float) -> DataFrame:
     return labelled(ledger).where(F.col("amount") < limit)
 
 
-def _with_side(rows: DataFrame, counts: DataFrame) -> DataFrame:
-    """Attach the class's box and fences, one row for each of two classes, and the ``side`` an amount is out on."""
-    boxes = (
+def _boxes(counts: DataFrame) -> DataFrame:
+    """The quartiles and fences: one row for each of the two classes."""
+    return (
         ranked_amounts(counts, ["is_fraud"])
         .groupBy("is_fraud")
-        .agg(*(quartile.alias(name) for name, quartile in _quartiles().items()))
+        .agg(*(_quantile(share).alias(name) for name, share in QUARTILES.items()))
         .selectExpr("*", "q1 - 1.5D * (q3 - q1) AS low_fence", "q3 + 1.5D * (q3 - q1) AS high_fence")
     )
-    side = f"""CASE WHEN low_fence - amount > {_FENCE_TOLERANCE}D THEN 'low'
-                    WHEN amount - high_fence > {_FENCE_TOLERANCE}D THEN 'high' END"""
-    return rows.join(F.broadcast(boxes), "is_fraud").withColumn("side", F.expr(side))
+
+
+def _with_side(rows: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Attach the class's box, and the ``side`` on which the amount lies outside its fences, if any."""
+    too_low, too_high = F.expr("low_fence - amount"), F.expr("amount - high_fence")
+    side = F.when(too_low > _FENCE_TOLERANCE, "low").when(too_high > _FENCE_TOLERANCE, "high")
+    return rows.join(F.broadcast(boxes), "is_fraud").withColumn("side", side)

@@ -56,7 +56,7 @@ def attach_baseline(transactions: DataFrame, baseline: DataFrame) -> DataFrame:
     amount, mean, std = F.col("amount"), F.col("cust_mean_amount"), F.expr("coalesce(cust_std_amount, 1D)")
     return (
         CustomerRows.split(transactions)
-        .left_join(lookup)
+        .join(lookup)
         .rows()
         .select(
             *transactions.columns,

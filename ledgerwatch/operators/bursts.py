@@ -1,15 +1,18 @@
 """Velocity attacks: runs of transactions that follow each other closely.
 
-Time is cut into slots as long as the allowed gap, so all rows of a slot belong to one run. Rows are aggregated
-per slot before anything is sorted, which bounds a customer's window by the calendar (52,704 slots in a leap year)
-however many rows the customer has.
+An ordinary customer's rows are sorted as they are. A busy customer's time is first cut into slots as long as the
+allowed gap, so all rows of a slot belong to one run. Only the slots are sorted, and the calendar bounds their
+number (52,704 in a leap year) however many rows the customer has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.numeric import money_total
+from ledgerwatch.functions.numeric import flag, money_total
 from ledgerwatch.functions.temporal import SECOND_MICROS, add_seconds, epoch_micros
+from ledgerwatch.operators.customers import CustomerRows
 
 MAX_GAP_SECONDS = 600
 MIN_BURST_TXNS = 3
@@ -17,49 +20,64 @@ MIN_BURST_TXNS = 3
 
 def velocity_bursts(ledger: DataFrame, max_gap: int = MAX_GAP_SECONDS, min_txns: int = MIN_BURST_TXNS) -> DataFrame:
     """Each customer's runs of at least ``min_txns`` rows with gaps of at most ``max_gap`` seconds."""
-    slots = ledger.groupBy("customer_id", _slot("transaction_dt", max_gap)).agg(
-        *_span("transaction_dt", "transaction_dt"),
-        F.expr("count(*) AS n_txns"),
-        F.expr("count_if(is_fraud = 1) AS n_fraud"),
-        money_total(F.col("amount")).alias("amount_total"),
-    )
-    runs = (
-        _with_run(slots, max_gap)
-        .groupBy("customer_id", "run")
-        .agg(
-            *_span("burst_start", "burst_end"),
-            F.expr("sum(n_txns) AS n_txns"),
-            F.expr("sum(n_fraud) AS n_fraud"),
-            money_total(F.col("amount_total")).alias("amount_total"),
-        )
-    )
-    return runs.where(F.col("n_txns") >= min_txns).drop("run")
-
-
-def message_runs(sightings: DataFrame, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
-    """All runs, however short, of messages by ``event_time``; ``n_txns`` counts each transaction id once."""
-    slotted = sightings.select("customer_id", "transaction_id", "event_time", _slot("event_time", max_gap))
-    per_id = slotted.groupBy("customer_id", "slot", "transaction_id").agg(*_span("event_time", "event_time"))
-    slots = slotted.groupBy("customer_id", "slot").agg(*_span("event_time", "event_time"))
-    return (
-        per_id.join(_with_run(slots, max_gap).select("customer_id", "slot", "run"), ["customer_id", "slot"])
-        .groupBy("customer_id", "run")
-        .agg(*_span("burst_start", "burst_end"), F.expr("count(DISTINCT transaction_id) AS n_txns"))
-        .drop("run")
+    singles = ledger.select(
+        "customer_id",
+        *_instant("transaction_dt"),
+        F.lit(1).alias("n_txns"),
+        flag(F.col("is_fraud") == 1).alias("n_fraud"),
+        F.col("amount").alias("amount_total"),
     )
+    merged = [
+        *_whole_span(),
+        F.sum("n_txns").alias("n_txns"),
+        F.sum("n_fraud").alias("n_fraud"),
+        money_total(F.col("amount_total")).alias("amount_total"),
+    ]
+
+    def merge_into_runs(spans: DataFrame) -> DataFrame:
+        return _with_run(spans, max_gap).groupBy("customer_id", "run").agg(*merged).drop("run")
+
+    def merge_by_way_of_slots(spans: DataFrame) -> DataFrame:
+        return merge_into_runs(spans.groupBy("customer_id", _slot(max_gap).alias("slot")).agg(*merged))
+
+    runs = CustomerRows.split(singles).route(merge_into_runs, merge_by_way_of_slots).rows()
+    return runs.where(F.col("n_txns") >= min_txns)
+
+
+def message_runs(sightings: DataFrame, max_gap: int = MAX_GAP_SECONDS, more: Sequence[Column] = ()) -> DataFrame:
+    """All runs, however short, of messages by ``event_time``: their distinct ``n_txns`` and ``more`` aggregates."""
+
+    def describe_runs(numbered: DataFrame) -> DataFrame:
+        n_txns = F.count_distinct("transaction_id").alias("n_txns")
+        return numbered.groupBy("customer_id", "run").agg(*_whole_span(), n_txns, *more).drop("run")
+
+    def number_by_way_of_slots(singles: DataFrame) -> DataFrame:
+        key = ["customer_id", "slot"]
+        slotted = singles.withColumn("slot", _slot(max_gap))
+        runs = _with_run(slotted.groupBy(key).agg(*_whole_span()), max_gap).select(*key, "run")
+        without_repeats = slotted.groupBy(slotted.drop("burst_start", "burst_end").columns).agg(*_whole_span())
+        return without_repeats.join(runs, key)
+
+    customers = CustomerRows.split(sightings.select("*", *_instant("event_time")).drop("event_time"))
+    numbered = customers.route(lambda singles: _with_run(singles, max_gap), number_by_way_of_slots)
+    return numbered.route(describe_runs, describe_runs).rows()
+
+
+def _instant(time: str) -> list[Column]:
+    return [F.col(time).alias("burst_start"), F.col(time).alias("burst_end")]
 
 
-def _slot(time: str, seconds: int) -> Column:
-    micros = epoch_micros(F.col(time))
-    return (micros - F.pmod(micros, F.lit(seconds * SECOND_MICROS))).alias("slot")
+def _whole_span() -> list[Column]:
+    return [F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end")]
 
 
-def _span(first: str, last: str) -> list[Column]:
-    return [F.expr(f"min({first}) AS burst_start"), F.expr(f"max({last}) AS burst_end")]
+def _slot(seconds: int) -> Column:
+    micros = epoch_micros(F.col("burst_start"))
+    return micros - F.pmod(micros, F.lit(seconds * SECOND_MICROS))
 
 
-def _with_run(slots: DataFrame, max_gap: int) -> DataFrame:
-    """Number each customer's runs: a slot opens a new one if it starts too long after the previous slot ended."""
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
+def _with_run(spans: DataFrame, max_gap: int) -> DataFrame:
+    """Number each customer's runs: a span opens a new one if it starts too long after the previous span ended."""
+    in_order = Window.partitionBy("customer_id").orderBy("burst_start")
     opens = F.col("burst_start") > add_seconds(F.lag("burst_end").over(in_order), max_gap)
-    return slots.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
+    return spans.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))

@@ -59,6 +59,20 @@ def classification_report(scores: DataFrame, threshold: float = THRESHOLD) -> Da
     return report.selectExpr("model", "inline(items)")
 
 
+def calibration(scores: DataFrame, bins: int = 10) -> DataFrame:
+    """Per model and equally wide band of scores: the mean score beside the share of rows that really were fraud.
+
+    The two agree if scores can be read as probabilities. Class weights push the scores well above that share.
+    """
+    band = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    return (
+        scores.dropna(subset=["label", "score"])
+        .groupBy("model", band.alias("bin"))
+        .agg(F.count("*").alias("n"), F.sum("label").alias("n_fraud"), F.avg("score").alias("mean_score"))
+        .withColumn("fraud_share", F.col("n_fraud") / F.col("n"))
+    )
+
+
 def amount_sweep(scores: DataFrame, ledger: DataFrame, step_percent: int = 5) -> DataFrame:
     """Per model and threshold in percent: fraud money caught and missed, and legitimate money held up.
 

@@ -2,7 +2,7 @@
 
 Ordinary customers take one shuffle on ``customer_id`` and plain windows. The few busy ones never meet in one
 task: their lookups are broadcast and their histories are accumulated slice by slice. Both routes give the same
-values, so the choice between them only ever changes the speed of a job.
+values, so the choice between them only ever changes the speed of a job, and can rest on a sample.
 """
 
 from __future__ import annotations
@@ -13,16 +13,20 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.temporal import HOUR_MICROS, epoch_micros
+from ledgerwatch.functions.temporal import HOUR_MICROS, MINUTE_MICROS, epoch_micros
 from ledgerwatch.functions.text import quoted
 from ledgerwatch.operators.ordering import Fold, Reach, Running, with_running
 from ledgerwatch.session import shuffle_partitions
 
-# Set this to treat exactly the customers with more rows as busy, in place of the rule in ``busy_customers``.
+# The number of rows above which a customer is busy. Unless set, it is what an average shuffle partition holds.
 BUSY_ROWS_SETTING = "spark.ledgerwatch.busyCustomerRows"
 
+# One task handles this many rows in less time than it takes to share them out.
 _MIN_BUSY_ROWS = 50_000
 
+# A group just large enough to matter is expected to have this many rows in a sample, which sizes it to about 3%.
+_SAMPLED_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Past:
@@ -37,50 +41,46 @@ class Past:
     min_age: int | None = None
 
 
-def busy_customers(rows: DataFrame) -> list[str | None]:
-    """The customers with more rows than an average shuffle partition holds, unless one task handles those easily.
-
-    There are fewer such customers than shuffle partitions, whatever the size of the table.
-    """
-    spark = rows.sparkSession
-    partitions = shuffle_partitions(spark)
-    configured = spark.conf.get(BUSY_ROWS_SETTING, None)
-    sizes = rows.groupBy("customer_id").agg(F.expr("count(*) AS n_rows"))
-    largest = sizes.where(f"n_rows > {int(configured or _MIN_BUSY_ROWS)}").orderBy(F.desc("n_rows")).take(partitions)
-    fair_share = rows.count() / partitions if largest and configured is None else 0
-    return [customer for customer, n_rows in largest if n_rows > fair_share]
+def crowded_values(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """The values of ``key`` on more than about ``max_rows`` rows, with their ``count`` in the sample that shows it."""
+    fraction = min(1.0, _SAMPLED_ROWS / max(max_rows, 1))
+    sampled = rows.select(key).sample(fraction, seed=0).groupBy(key).count()
+    return sampled.where(F.col("count") > max_rows * fraction)
 
 
 @dataclass(frozen=True)
 class CustomerRows:
-    """Rows with a ``customer_id``, split into those of ordinary and of busy customers."""
+    """Rows with a ``customer_id``, split into those of ordinary customers and those of the ``busy_ids``."""
 
     ordinary: DataFrame
     busy: DataFrame | None
-    is_busy: Column
+    busy_ids: list[str | None]
+    max_task_rows: int
 
     @classmethod
     def split(cls, rows: DataFrame) -> CustomerRows:
-        """``rows`` is read more than once, so pass a stored or cached table if it is costly to compute."""
-        customers = busy_customers(rows)
-        if not customers:
-            return cls(rows, None, F.lit(False))
-        customer = F.col("customer_id")
-        listed = customer.isin([name for name in customers if name is not None])
-        is_busy = customer.isNull() | listed if None in customers else customer.isNotNull() & listed
-        return cls(rows.where(~is_busy), rows.where(is_busy), is_busy)
-
-    def route(
-        self, ordinary: Callable[[DataFrame], DataFrame], busy: Callable[[DataFrame], DataFrame]
-    ) -> CustomerRows:
+        """Find the busy customers, of whom there are no more than shuffle partitions however large the table is.
+
+        ``rows`` is read more than once, so pass a stored or cached table if it is costly to compute.
+        """
+        spark, n_rows = rows.sparkSession, rows.count()
+        n_tasks = shuffle_partitions(spark)
+        limit = int(spark.conf.get(BUSY_ROWS_SETTING, None) or max(_MIN_BUSY_ROWS, n_rows // n_tasks))
+        crowded = crowded_values(rows, "customer_id", limit).orderBy(F.desc("count"))
+        ids = [row.customer_id for row in crowded.take(n_tasks)] if n_rows > limit else []
+        if not ids:
+            return cls(rows, None, ids, limit)
+        return cls(rows.where(~_is_one_of(ids)), rows.where(_is_one_of(ids)), ids, limit)
+
+    def route(self, ordinary: Callable[[DataFrame], DataFrame], busy: Callable[[DataFrame], DataFrame]) -> CustomerRows:
         """Transform each part by the plan that suits it."""
         return replace(self, ordinary=ordinary(self.ordinary), busy=None if self.busy is None else busy(self.busy))
 
-    def left_join(self, lookup: DataFrame) -> CustomerRows:
-        """Attach the columns of a table that has at most one row per customer."""
+    def join(self, lookup: DataFrame, how: str = "left") -> CustomerRows:
+        """Join a table with at most one row per customer. Only its rows for the ``busy_ids`` are broadcast."""
         return self.route(
-            lambda rows: rows.join(lookup, "customer_id", "left"),
-            lambda rows: rows.join(F.broadcast(lookup.where(self.is_busy)), "customer_id", "left"),
+            lambda rows: rows.join(lookup, "customer_id", how),
+            lambda rows: rows.join(F.broadcast(lookup.where(_is_one_of(self.busy_ids))), "customer_id", how),
         )
 
     def with_history(
@@ -93,16 +93,28 @@ class CustomerRows:
     ) -> CustomerRows:
         """Add measures of each row's ``past``, and ``totals``: aggregates over all rows of its customer."""
         at = epoch_micros(F.col(time))
-        return self.route(
-            lambda rows: _history_by_window(rows.withColumn("_at", at), tiebreak, past, totals or {}).drop("_at"),
-            lambda rows: _history_by_slices(rows.withColumn("_at", at), tiebreak, past, totals or {}).drop("_at"),
-        )
+
+        def ordinary(rows: DataFrame) -> DataFrame:
+            return _history_by_window(rows.withColumn("_at", at), tiebreak, past, totals or {}).drop("_at")
+
+        def busy(rows: DataFrame) -> DataFrame:
+            history = _history_by_slices(rows.withColumn("_at", at), tiebreak, past, self.max_task_rows).drop("_at")
+            return _with_totals(history, rows, totals) if totals else history
+
+        return self.route(ordinary, busy)
 
     def rows(self) -> DataFrame:
         """Both parts as one table again."""
         return self.ordinary if self.busy is None else self.ordinary.unionByName(self.busy)
 
 
+def _is_one_of(ids: list[str | None]) -> Column:
+    """Never null, so that it and its negation share out all rows. Messages without a customer can be busy too."""
+    customer = F.col("customer_id")
+    listed = customer.isin([name for name in ids if name is not None])
+    return (customer.isNull() | listed) if None in ids else (customer.isNotNull() & listed)
+
+
 def _history_by_window(
     rows: DataFrame, tiebreak: str, past: Mapping[str, Past], totals: Mapping[str, Column]
 ) -> DataFrame:
@@ -121,42 +133,45 @@ def _history_by_window(
     return rows.withColumns(columns).fillna(0, [name for name, measure in past.items() if measure.fold is Fold.SUM])
 
 
-def _history_by_slices(
-    rows: DataFrame, tiebreak: str, past: Mapping[str, Past], totals: Mapping[str, Column]
-) -> DataFrame:
+def _history_by_slices(rows: DataFrame, tiebreak: str, past: Mapping[str, Past], max_task_rows: int) -> DataFrame:
     """Turn frames bounded by time into running aggregates, which can be cut anywhere, even inside a tie.
 
     For each age, a row leaves a marker, empty but for its values, at the instant it reaches that age. Markers sort
     ahead of rows at the same instant, so the markers before a row are exactly the rows that are old enough for it.
     """
     ages = list(dict.fromkeys([None, *(measure.min_age for measure in past.values())]))
-    copies = rows.withColumn("_age", F.explode(F.lit(ages).cast("array<bigint>")))
-    values = (
-        F.when(copies["_age"].eqNullSafe(measure.min_age), measure.value).alias(name) for name, measure in past.items()
-    )
-    payload = (quoted(name) for name in rows.columns if name not in ("customer_id", "_at", tiebreak))
-    events = copies.select(
+    age = F.col("_age")
+    values = (F.when(age.eqNullSafe(measure.min_age), measure.value).alias(name) for name, measure in past.items())
+    other_columns = (quoted(name) for name in rows.columns if name not in ("customer_id", "_at"))
+    events = rows.withColumn("_age", F.explode(F.lit(ages).cast("array<bigint>"))).select(
         "customer_id",
         F.expr("_at + coalesce(_age, 0) AS _at"),
-        F.expr("_age IS NULL AS _is_row"),
-        tiebreak,
+        age.isNull().alias("_is_row"),
         *values,
-        *(F.expr(f"if(_age IS NULL, {name}, NULL) AS {name}") for name in payload),
+        *(F.expr(f"if(_age IS NULL, {name}, NULL) AS {name}") for name in other_columns),
     )
-    running = {name: Running(measure.fold, F.col(name), Reach.PREVIOUS_ROW) for name, measure in past.items()}
-    order = ["_at", "_is_row", tiebreak]
-    history = with_running(events, running, keys=["customer_id"], order=order, slices=_hourly_slices(rows))
-    history = history.where("_is_row").drop("_is_row")
-    if not totals:
-        return history
-    per_customer = rows.groupBy(F.expr("customer_id AS _customer")).agg(
-        *(aggregate.alias(name) for name, aggregate in totals.items())
+    history = with_running(
+        events,
+        {name: Running(measure.fold, F.col(name), Reach.PREVIOUS_ROW) for name, measure in past.items()},
+        keys=["customer_id"],
+        order=["_at", "_is_row", tiebreak],
+        slices=_clock_slices(rows, max_task_rows),
     )
-    return history.join(F.broadcast(per_customer), F.expr("customer_id <=> _customer")).drop("_customer")
+    return history.where("_is_row").drop("_is_row")
 
 
-def _hourly_slices(rows: DataFrame) -> Column | None:
-    """Clock hours are the cheapest slices. If one is too full, return None so that finer cuts are sampled."""
-    hour = F.expr(f"_at div {HOUR_MICROS}")
-    fullest, total = rows.groupBy("customer_id", hour).count().selectExpr("max(count)", "sum(count)").first()
-    return hour if fullest <= max(_MIN_BUSY_ROWS, total / shuffle_partitions(rows.sparkSession)) else None
+def _clock_slices(rows: DataFrame, max_task_rows: int) -> Column | None:
+    """Clock hours or minutes, which are the cheapest slices; None if even a minute can be too much for one task."""
+    for length in (HOUR_MICROS, MINUTE_MICROS):
+        slices = F.expr(f"_at div {length}")
+        if crowded_values(rows.withColumn("_slice", slices), "_slice", max_task_rows).isEmpty():
+            return slices
+    return None
+
+
+def _with_totals(history: DataFrame, busy_rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Aggregate to one row per busy customer, and broadcast those."""
+    per_customer = busy_rows.groupBy(F.col("customer_id").alias("_customer")).agg(
+        *(aggregate.alias(name) for name, aggregate in totals.items())
+    )
+    return history.join(F.broadcast(per_customer), F.expr("customer_id <=> _customer")).drop("_customer")

@@ -10,14 +10,15 @@ from ledgerwatch.functions.text import format_id
 from ledgerwatch.operators.customers import CustomerRows, Past
 from ledgerwatch.operators.ordering import Fold, Reach, Running, top_ranked, with_running
 from ledgerwatch.schemas import TRANSACTION
-from ledgerwatch.sources.storage import checkpoint, stage
+
+IS_LABELLED = "is_fraud IN (0, 1)"
 
 _FIELDS = [name for name in TRANSACTION if name != "transaction_id"]
 
 
 def labelled(rows: DataFrame) -> DataFrame:
     """The rows known to be legitimate or fraud; the others are still under review."""
-    return rows.where("is_fraud IN (0, 1)")
+    return rows.where(IS_LABELLED)
 
 
 def latest_versions(delivered: DataFrame) -> DataFrame:
@@ -43,18 +44,14 @@ def merge_transactions(ledger: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.select("transaction_id", "merged.*", "outcome").union(inserted)
 
 
-def affected_histories(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """All transactions, after the merge, of the customers whose history ``updates`` really changes.
-
-    A transaction that moves to another customer affects both; one that is sent again unchanged affects nobody.
-    """
+def real_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``updates`` that are new or differ from the ledger's row, with that row's ``previous_customer_id``."""
     replaced = ledger.join(updates, "transaction_id", "left_semi").select("transaction_id", _as_struct("stored"))
-    differs = ~F.struct(*_FIELDS).eqNullSafe(F.col("stored"))
-    # Staged tables have a known size, so while deliveries are small the ledger is filtered without a shuffle.
-    changes = stage(updates.join(replaced, "transaction_id", "left").where(differs), "changes")
-    both = changes.selectExpr("explode(array(customer_id, stored.customer_id)) AS customer_id", "true AS affected")
-    earlier = CustomerRows.split(ledger).left_join(stage(both.distinct(), "customers")).rows().where("affected")
-    return earlier.join(changes, "transaction_id", "left_anti").select(*TRANSACTION).union(changes.select(*TRANSACTION))
+    return (
+        updates.join(replaced, "transaction_id", "left")
+        .where(~F.struct(*_FIELDS).eqNullSafe(F.col("stored")))
+        .select(*TRANSACTION, F.col("stored.customer_id").alias("previous_customer_id"))
+    )
 
 
 def first_booked(ledger: DataFrame, n: int = 100) -> DataFrame:
@@ -68,9 +65,9 @@ def customer_time_order(ledger: DataFrame) -> DataFrame:
     Only the customers are put in a global order. A row's place is where its customer starts plus its own offset.
     """
     rows = ledger.select("transaction_id", "customer_id", "transaction_dt", "amount")
-    sizes = checkpoint(rows.groupBy("customer_id").count())
-    starts = with_running(sizes, {"start": Running(Fold.SUM, F.col("count"), Reach.PREVIOUS_ROW)}, order=["customer_id"])
-    placed = CustomerRows.split(rows).with_history({"customer_pos": Past(Fold.SUM, F.lit(1))}).left_join(starts)
+    rows_before = Running(Fold.SUM, F.col("count"), Reach.PREVIOUS_ROW)
+    starts = with_running(rows.groupBy("customer_id").count(), {"start": rows_before}, order=["customer_id"])
+    placed = CustomerRows.split(rows).with_history({"customer_pos": Past(Fold.SUM, F.lit(1))}).join(starts)
     return placed.rows().selectExpr(*rows.columns, "start + customer_pos AS row_pos", "customer_pos")
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.numeric import percent
 from ledgerwatch.functions.signals import DEFAULT_MERCHANT_RISK, MERCHANT_PREFIX
 from ledgerwatch.operators.ordering import with_position
-from ledgerwatch.sources.storage import checkpoint
 
 
 def with_rating(transactions: DataFrame, ratings: DataFrame, default: float = DEFAULT_MERCHANT_RISK) -> DataFrame:
@@ -38,8 +37,8 @@ def rating_review(ledger: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def learn_vocabulary(ledger: DataFrame) -> DataFrame:
     """Every distinct non-null merchant type with its ``merchant_index`` in code point order and its feature name."""
-    types = checkpoint(ledger.select("merchant_type").where("merchant_type IS NOT NULL").distinct())
-    return with_position(types, "position", order=["merchant_type"]).selectExpr(
+    types = ledger.select("merchant_type").where("merchant_type IS NOT NULL").distinct()
+    return with_position(types.orderBy("merchant_type"), "position").selectExpr(
         "merchant_type", "int(position - 1) AS merchant_index", f"'{MERCHANT_PREFIX}' || merchant_type AS feature_name"
     )
 

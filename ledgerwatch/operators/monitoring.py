@@ -1,29 +1,23 @@
-"""Checks on live scoring: alert volumes, review queues, model changes, deliveries and drift."""
+"""Checks on the topic and its alerts: running volumes, review queues, deliveries and drift."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.decisions import THRESHOLD
-from ledgerwatch.functions.numeric import money_total, percent
+from ledgerwatch.functions.numeric import flag, money_total, percent
 from ledgerwatch.functions.temporal import seconds_between, time_literal
-from ledgerwatch.models.bundles import LIVE_MODEL, Bundle
 from ledgerwatch.operators.amounts import amount_at, amount_counts, ranked_amounts
-from ledgerwatch.operators.features import feature_table
 from ledgerwatch.operators.ordering import Fold, Running, with_running
-from ledgerwatch.operators.scoring import with_history_inputs, with_prediction, with_serving_inputs
-from ledgerwatch.sources.storage import checkpoint
+from ledgerwatch.session import small_table
+from ledgerwatch.sources.storage import cached
 
 
 def totals_every(scored: DataFrame, n: int = 20) -> DataFrame:
     """The running totals of scored messages, in arrival order, at every ``n``-th of them."""
-    decisions = checkpoint(scored.select("received_at", "message_id", "is_fraud"))
     measures = {"processed": Running(Fold.SUM, F.lit(1)), "flagged": Running(Fold.SUM, F.col("is_fraud"))}
-    return (
-        with_running(decisions, measures, order=["received_at", "message_id"])
-        .where(F.col("processed") % n == 0)
-        .select("processed", "message_id", "flagged", percent("flagged", "processed").alias("flagged_pct"))
+    with cached(scored.select("received_at", "message_id", "is_fraud")) as decisions:
+        totals = with_running(decisions, measures, order=["received_at", "message_id"])
+    return totals.where(F.col("processed") % n == 0).select(
+        "processed", "message_id", "flagged", percent("flagged", "processed").alias("flagged_pct")
     )
 
 
@@ -48,47 +42,6 @@ def review_queue(scored: DataFrame, length: int = 5) -> DataFrame:
     return queue.where(F.col("queue_pos") <= length)
 
 
-def serving_skew(ledger: DataFrame, bundle: Bundle) -> DataFrame:
-    """Score every transaction with and without its customer's history, and count each pair of decisions."""
-    served = with_prediction(with_serving_inputs(ledger), bundle).selectExpr(
-        *ledger.columns, "score AS serving_score", "pred AS serving_pred"
-    )
-    return (
-        with_prediction(with_history_inputs(feature_table(served)), bundle)
-        .groupBy(F.expr("pred AS history_pred"), "serving_pred")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr("count_if(is_fraud = 1) AS n_fraud"),
-            F.expr("count_if(is_fraud = 0) AS n_legit"),
-            F.expr("avg(abs(score - serving_score)) AS mean_abs_gap"),
-            F.expr("max(abs(score - serving_score)) AS max_abs_gap"),
-        )
-    )
-
-
-def shadow_comparison(
-    messages: DataFrame, bundles: Sequence[Bundle], incumbent: str = LIVE_MODEL, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Replay messages through all bundles in one pass, counting the alerts each gains and loses on the incumbent."""
-    scored = with_serving_inputs(messages)
-    score_of = {bundle.name: f"score_{place}" for place, bundle in enumerate(bundles)}
-    for bundle in bundles:
-        scored = bundle.score(scored, score_of[bundle.name])
-    flags = {name: f"({score} >= {threshold!r}D)" for name, score in score_of.items()}
-
-    def tally(name: str) -> Column:
-        return F.struct(
-            F.lit(name).alias("model_name"),
-            F.expr("count(*) AS processed"),
-            F.expr(f"count_if({flags[name]}) AS flagged"),
-            F.expr(f"count_if({flags[name]} AND NOT {flags[incumbent]}) AS gained"),
-            F.expr(f"count_if({flags[incumbent]} AND NOT {flags[name]}) AS lost"),
-            F.expr(f"avg({score_of[name]}) AS mean_prob"),
-        )
-
-    return scored.agg(F.array(*map(tally, score_of)).alias("tallies")).selectExpr("inline(tallies)")
-
-
 def reconcile_deliveries(ledger: DataFrame, messages: DataFrame, publishing_began: str) -> DataFrame:
     """Match the ledger with the topic: each transaction is 'lost', 'unbooked', 'repeated' or 'delivered'.
 
@@ -125,16 +78,18 @@ def reconcile_deliveries(ledger: DataFrame, messages: DataFrame, publishing_bega
 def amount_drift(ledger: DataFrame, messages: DataFrame, bins: int = 10) -> DataFrame:
     """Ledger and topic amounts per exact ledger quantile; ``drift_term`` sums to the population stability index."""
     booked = amount_counts(ledger)
-    ranks = (f"div({k} * n_total + {bins - 1}, {bins}) - 1" for k in range(1, bins))
+    ranks = (F.expr(f"div({k} * n_total + {bins - 1}, {bins}) - 1") for k in range(1, bins))
     edges = ranked_amounts(booked).agg(*map(amount_at, ranks)).first()
-    bin_number = " + ".join(["0", *(f"int(amount > {edge!r}D)" for edge in edges if edge is not None)])
-    sent = messages.where("amount IS NOT NULL")
+    bin_number = sum(flag(F.col("amount") > F.lit(edge)) for edge in edges).alias("bin")
+    sent = messages.where("amount IS NOT NULL").select(bin_number, F.lit(1).alias("n_topic"))
+    every_bin = small_table(ledger.sparkSession, [[number] for number in range(bins)], {"bin": "int"})
     counts = (
-        booked.selectExpr(f"{bin_number} AS bin", "n AS n_ledger", "0 AS n_topic")
-        .union(sent.selectExpr(bin_number, "0", "1"))
-        .union(ledger.sparkSession.range(bins, numPartitions=1).selectExpr("int(id)", "0", "0"))
+        booked.select(bin_number, F.col("n").alias("n_ledger"))
+        .unionByName(sent, allowMissingColumns=True)
+        .unionByName(every_bin, allowMissingColumns=True)
         .groupBy("bin")
-        .agg(F.expr("sum(n_ledger) AS n_ledger"), F.expr("sum(n_topic) AS n_topic"))
+        .agg(F.sum("n_ledger").alias("n_ledger"), F.sum("n_topic").alias("n_topic"))
+        .fillna(0)
     )
     shares = counts.selectExpr(
         "*", "try_divide(n_ledger, sum(n_ledger) OVER ()) AS old", "try_divide(n_topic, sum(n_topic) OVER ()) AS new"

@@ -1,8 +1,8 @@
 """Running totals and row positions over groups of any size.
 
-A plain window sorts each group in one task. Here the order is cut into slices of about equal size. Each slice is
-accumulated on its own, starting from one extra row that carries the total of the slices before it. The only step
-that sees a whole group sees one row per slice.
+A plain window sorts each group in one task. Here the order is cut into slices. Each slice is accumulated on its
+own, starting from one extra row that carries the total of the slices before it. The only step that sees a whole
+group sees one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,11 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.session import shuffle_partitions
-
-_MIN_SLICE_ROWS = 1_000
-_SLICES_PER_PARTITION = 8
-_SAMPLES_PER_SLICE = 8
-_MAX_SLICES = 1 << 17
+from ledgerwatch.sources.storage import checkpoint
 
 
 class Fold(Enum):
@@ -28,6 +24,7 @@ class Fold(Enum):
     MAX = "max"
 
     def of(self, value: Column | str) -> Column:
+        """This aggregate over ``value``."""
         return F.call_function(self.value, value)
 
 
@@ -48,11 +45,6 @@ class Running:
     reach: Reach = Reach.CURRENT_ROW
 
 
-def slice_count(rows: DataFrame) -> int:
-    """Enough slices to load all shuffle partitions evenly once the slices are hashed onto them."""
-    return min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
-
-
 def with_running(
     rows: DataFrame,
     measures: Mapping[str, Running],
@@ -61,25 +53,38 @@ def with_running(
     keys: Sequence[str] = (),
     slices: Column | None = None,
 ) -> DataFrame:
-    """Add one column per measure, accumulated within ``keys`` in ascending ``order``.
+    """Add one column per measure, accumulated within ``keys`` in ascending ``order``. ``rows`` is read twice.
 
-    ``slices`` may give a slice number that never falls along ``order``; without it the rows are sampled for one.
-    ``rows`` is read more than once, so pass a stored table or a checkpoint if it is costly to compute.
+    The slices are the partitions of a range shuffle, fixed by a checkpoint so that retried tasks agree on them.
+    To save both, pass as ``slices`` a whole number that never falls along ``order`` and shares the rows out well.
     """
-    valued = rows.withColumns({name: measure.value for name, measure in measures.items()})
-    sliced = _with_sampled_slice(valued, [*keys, *order]) if slices is None else valued.withColumn("_slice", slices)
-    if sliced is None:
-        accumulated = _accumulate(valued, measures, keys, order)
+    if slices is None:
+        sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     else:
-        accumulated = _accumulate_slices(sliced, measures, keys, order)
-    return accumulated.fillna(0, [name for name, measure in measures.items() if measure.fold is Fold.SUM])
+        sliced = rows.withColumn("_slice", slices)
+    valued = sliced.withColumns({name: measure.value for name, measure in measures.items()})
 
+    # A carry row already holds all of a total that reaches the last row, so the data rows must not add to it.
+    data_rows = valued.drop(*(name for name, measure in measures.items() if measure.reach is Reach.LAST_ROW))
+    seeded = data_rows.withColumn("_is_data", F.lit(True)).unionByName(
+        _carry_rows(valued, measures, keys).withColumn("_is_data", F.lit(False)), allowMissingColumns=True
+    )
+    accumulated = _accumulate(_dealt_to_tasks(seeded), measures, ["_slice", "_task", *keys], ["_is_data", *order])
+    sums = [name for name, measure in measures.items() if measure.fold is Fold.SUM]
+    return accumulated.where("_is_data").drop("_slice", "_task", "_is_data").fillna(0, sums)
 
-def with_position(
-    rows: DataFrame, name: str, *, order: Sequence[str], keys: Sequence[str] = (), slices: Column | None = None
-) -> DataFrame:
-    """Number the rows of each group from 1, without gaps. ``order`` must not tie."""
-    return with_running(rows, {name: Running(Fold.SUM, F.lit(1))}, order=order, keys=keys, slices=slices)
+
+def with_position(rows: DataFrame, name: str, blocks: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 1 in the order in which they lie, as after ``orderBy``, without shuffling them.
+
+    Rows read from files lie in whole blocks, but the blocks in any order. ``blocks`` then names the columns that
+    identify a block and give it its place. What is sorted and broadcast here is one row per task and block.
+    """
+    marked = checkpoint(rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
+    block = [*blocks, "_task"]
+    last_position = F.sum(F.count("_id")).over(Window.orderBy(*block))
+    shifts = marked.groupBy(*block).agg((last_position - F.max("_id")).alias("_shift"))
+    return marked.join(F.broadcast(shifts), block).select(*rows.columns, F.expr("_id + _shift").alias(name))
 
 
 def top_ranked(rows: DataFrame, n: int, name: str, order: Sequence[Column | str], first: int = 1) -> DataFrame:
@@ -87,30 +92,22 @@ def top_ranked(rows: DataFrame, n: int, name: str, order: Sequence[Column | str]
     return rows.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)) + (first - 1))
 
 
-def _with_sampled_slice(rows: DataFrame, order: Sequence[str]) -> DataFrame | None:
-    """Add ``_slice``, the number of sampled cuts below the row; None if the rows are too few to be worth cutting.
+def _carry_rows(valued: DataFrame, measures: Mapping[str, Running], keys: Sequence[str]) -> DataFrame:
+    """One row per group and slice, holding what the rows of that slice cannot see for themselves."""
+    totals = valued.groupBy("_slice", *keys).agg(
+        *(measure.fold.of(name).alias(name) for name, measure in measures.items())
+    )
+    carried = {
+        name: measure if measure.reach is Reach.LAST_ROW else replace(measure, reach=Reach.PREVIOUS_ROW)
+        for name, measure in measures.items()
+    }
+    return _accumulate(totals, carried, keys, ["_slice"])
 
-    The cuts are fixed as a literal, so every scan and every retried task agrees on them. They decide how the work
-    is shared and have no effect on a result.
-    """
-    n_rows = rows.count()
-    n_slices = min(slice_count(rows), n_rows // _MIN_SLICE_ROWS)
-    if n_slices < 2:
-        return None
-    n_samples = n_slices * _SAMPLES_PER_SLICE
-    keys = rows.select(*order)
-    sample = keys.sample(n_samples / n_rows, seed=0).orderBy(*order).limit(2 * n_samples)
-    cuts = [row[0] for row in sample.select(F.to_json(F.struct(*order))).collect()][::_SAMPLES_PER_SLICE]
-    edges = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{keys.schema.simpleString()}>"))
-
-    # A binary search with one projection per step, which unlike a lambda function stays in generated code.
-    sliced = rows.withColumns({"_key": F.struct(*order), "_slice": F.lit(0)})
-    key = F.col("_key")
-    for bit in reversed(range(len(cuts).bit_length())):
-        further = F.expr(f"_slice + {1 << bit}")
-        passed = F.when(F.try_element_at(edges, further) < key, further).otherwise(F.expr("_slice"))
-        sliced = sliced.withColumn("_slice", passed)
-    return sliced.drop("_key")
+
+def _dealt_to_tasks(sliced: DataFrame) -> DataFrame:
+    """Deal the slices out in turn. Hashing them would leave some tasks with several and others with none."""
+    n_tasks = shuffle_partitions(sliced.sparkSession)
+    return sliced.withColumn("_task", F.expr(f"int(pmod(_slice, {n_tasks}))")).repartitionById(n_tasks, "_task")
 
 
 def _accumulate(
@@ -124,21 +121,3 @@ def _accumulate(
             for name, measure in measures.items()
         }
     )
-
-
-def _accumulate_slices(
-    sliced: DataFrame, measures: Mapping[str, Running], keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
-    overall = [name for name, measure in measures.items() if measure.reach is Reach.LAST_ROW]
-    carried = {
-        name: measure if name in overall else replace(measure, reach=Reach.PREVIOUS_ROW)
-        for name, measure in measures.items()
-    }
-    slice_totals = sliced.groupBy("_slice", *keys).agg(
-        *(measure.fold.of(name).alias(name) for name, measure in measures.items())
-    )
-    carry_rows = _accumulate(slice_totals, carried, keys, ["_slice"]).withColumn("_is_data", F.lit(False))
-    # A carry row already holds all of an overall total, so the data rows add nothing to it.
-    data_rows = sliced.drop(*overall).withColumn("_is_data", F.lit(True))
-    seeded = data_rows.unionByName(carry_rows, allowMissingColumns=True)
-    return _accumulate(seeded, measures, ["_slice", *keys], ["_is_data", *order]).where("_is_data").drop("_slice", "_is_data")

@@ -1,7 +1,4 @@
-"""Where the fraud is: class balance, fraud rates by segment, and correlations."""
-
-from collections.abc import Sequence
-from itertools import product
+"""Where the fraud is: class balance and fraud rates by segment."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,14 +6,12 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.numeric import flag, percent
 from ledgerwatch.functions.signals import LAST_NIGHT_HOUR, is_night
 from ledgerwatch.functions.temporal import month_start
-from ledgerwatch.operators import amounts
-from ledgerwatch.operators.ledger import labelled
+from ledgerwatch.operators.condensing import copies, count_where
+from ledgerwatch.operators.ledger import IS_LABELLED, labelled
 from ledgerwatch.operators.ordering import with_position
-from ledgerwatch.session import small_table
 from ledgerwatch.sources.storage import checkpoint
 
 HIGH_RISK_PERCENT = 5.0
-CODED_COLUMNS = ("hour_of_day", "day_of_week", "is_online", "is_foreign", "is_fraud")
 
 # The slices of the ledger that the profile reports on. Hours are the stored ones.
 SEGMENTS = {
@@ -28,6 +23,17 @@ SEGMENTS = {
     "foreign": "is_foreign = 1",
 }
 
+# The profile's names for the columns of an amount summary.
+_AMOUNT_FIGURES = {
+    "mean": "mean_amount",
+    "std": "std_amount",
+    "min": "min_amount",
+    "q1": "q1",
+    "median": "median",
+    "q3": "q3",
+    "max": "max_amount",
+}
+
 # A sketch of 2^14 hashes counts exactly up to that many customers, and to within about 0.8% beyond.
 _SKETCH_SIZE_BITS = 14
 
@@ -40,7 +46,7 @@ def segment(ledger: DataFrame, name: str) -> DataFrame:
 def table_shape(rows: DataFrame) -> DataFrame:
     """One row: how many rows and columns a table has, and the column names in order."""
     return rows.agg(
-        F.expr("count(*) AS n_rows"),
+        F.count("*").alias("n_rows"),
         F.lit(len(rows.columns)).alias("n_columns"),
         F.lit(",".join(rows.columns)).alias("column_names"),
     )
@@ -48,12 +54,12 @@ def table_shape(rows: DataFrame) -> DataFrame:
 
 def class_counts(ledger: DataFrame) -> DataFrame:
     """Rows per label, largest class first."""
-    return labelled(ledger).groupBy("is_fraud").agg(F.expr("count(*) AS n")).orderBy(F.desc("n"), "is_fraud")
+    return labelled(ledger).groupBy("is_fraud").agg(count_where(ledger).alias("n")).orderBy(F.desc("n"), "is_fraud")
 
 
 def fraud_rates(ledger: DataFrame, *by: Column | str) -> DataFrame:
     """Labelled rows, fraud rows and the fraud rate in percent for each group."""
-    counts = labelled(ledger).groupBy(*by).agg(F.expr("count(*) AS n_labelled"), F.expr("sum(is_fraud) AS n_fraud"))
+    counts = labelled(ledger).groupBy(*by).agg(count_where(ledger).alias("n_labelled"), _size(ledger, "fraud"))
     return counts.withColumn("fraud_rate", percent("n_fraud", "n_labelled"))
 
 
@@ -67,9 +73,8 @@ def fraud_rate_by_merchant(ledger: DataFrame, high_risk_percent: float = HIGH_RI
     """Merchant types ranked from the lowest fraud rate, marking those strictly above ``high_risk_percent``."""
     rates = fraud_rates(ledger.where("merchant_type IS NOT NULL"), "merchant_type")
     marked = rates.withColumn("high_risk", flag(F.col("fraud_rate") > high_risk_percent))
-    return with_position(checkpoint(marked), "rate_rank", order=["fraud_rate", "merchant_type"]).withColumn(
-        "rate_rank", F.expr("int(rate_rank)")
-    )
+    ranked = with_position(marked.orderBy("fraud_rate", "merchant_type"), "rate_rank")
+    return ranked.withColumn("rate_rank", F.col("rate_rank").cast("int"))
 
 
 def risk_segments(ledger: DataFrame) -> DataFrame:
@@ -83,33 +88,35 @@ def risk_segments(ledger: DataFrame) -> DataFrame:
 
 def foreign_crosstab(ledger: DataFrame) -> DataFrame:
     """Legitimate and fraud rows among domestic and foreign transactions."""
-    return labelled(ledger).where("is_foreign IS NOT NULL").groupBy("is_foreign").agg(*_class_sizes())
+    rows = labelled(ledger).where("is_foreign IS NOT NULL")
+    return rows.groupBy("is_foreign").agg(_size(rows, "legit"), _size(rows, "fraud"))
 
 
 def monthly_class_balance(ledger: DataFrame) -> DataFrame:
     """Class sizes, the unlabelled backlog, the fraud rate and each class's mean amount per calendar month."""
     return ledger.groupBy(month_start(F.col("transaction_dt")).alias("month_start")).agg(
-        *_class_sizes(),
-        F.expr("count(*) - count_if(is_fraud IN (0, 1)) AS n_unlabelled"),
-        _fraud_rate("all").alias("fraud_rate"),
-        _mean_amount("legit").alias("mean_legit_amount"),
-        _mean_amount("fraud").alias("mean_fraud_amount"),
+        _size(ledger, "legit"),
+        _size(ledger, "fraud"),
+        (count_where(ledger) - count_where(ledger, IS_LABELLED)).alias("n_unlabelled"),
+        _fraud_rate(ledger, "all").alias("fraud_rate"),
+        _mean_amount(ledger, "legit"),
+        _mean_amount(ledger, "fraud"),
     )
 
 
 def approx_defrauded_customers(ledger: DataFrame) -> DataFrame:
     """Estimated distinct paying and defrauded customers per month and merchant type, from fixed-size sketches."""
 
-    def distinct(customer: str) -> Column:
-        return F.theta_sketch_estimate(F.theta_sketch_agg(F.expr(customer), _SKETCH_SIZE_BITS))
+    def distinct(customer: Column) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(customer, _SKETCH_SIZE_BITS))
 
     return (
         ledger.where("merchant_type IS NOT NULL")
         .groupBy(month_start(F.col("transaction_dt")).alias("month_start"), "merchant_type")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            distinct("customer_id").alias("customers"),
-            distinct("if(is_fraud = 1, customer_id, NULL)").alias("defrauded_customers"),
+            count_where(ledger).alias("n_rows"),
+            distinct(F.col("customer_id")).alias("customers"),
+            distinct(F.when(F.col("is_fraud") == 1, F.col("customer_id"))).alias("defrauded_customers"),
         )
     )
 
@@ -117,84 +124,46 @@ def approx_defrauded_customers(ledger: DataFrame) -> DataFrame:
 def key_findings(ledger: DataFrame) -> DataFrame:
     """One row: each class's mean amount, and the fraud rate overall, at night, by day and abroad."""
     return ledger.agg(
-        _mean_amount("fraud").alias("mean_fraud_amount"),
-        _mean_amount("legit").alias("mean_legit_amount"),
-        _fraud_rate("all").alias("fraud_rate"),
-        *(_fraud_rate(name).alias(f"{name}_fraud_rate") for name in ("night", "day", "foreign")),
-    )
-
-
-def correlation_matrix(rows: DataFrame, measure: str = "amount", codes: Sequence[str] = CODED_COLUMNS) -> DataFrame:
-    """Pearson ``r`` for each ordered pair of columns, over the ``n`` rows that have both; null for a constant column.
-
-    The ``codes`` have few distinct values, so the one scan of ``rows`` only gathers the moments of ``measure`` for
-    each combination of them. All pairs are then worked out on those cells.
-    """
-    cells = checkpoint(
-        rows.groupBy(*codes, F.isnull(measure)).agg(
-            F.expr("count(*) AS n"),
-            F.expr(f"(avg({measure}) AS mean, var_pop({measure}) AS var, min({measure}) AS lo, max({measure}) AS hi) m"),
-        )
-    )
-    moments = {measure: "m"} | {x: f"(double({x}) AS mean, 0D AS var, double({x}) AS lo, double({x}) AS hi)" for x in codes}
-    pairs = (
-        cells.selectExpr("n", f"map({', '.join(f'{name!r}, {value}' for name, value in moments.items())}) AS columns")
-        .selectExpr("*", "explode(columns) AS (column_a, a)")
-        .selectExpr("n", "column_a", "a", "explode(columns) AS (column_b, b)")
-        .where("a.mean IS NOT NULL AND b.mean IS NOT NULL")
-    )
-    pair = ["column_a", "column_b"]
-    means = pairs.groupBy(*pair).agg(*(F.expr(f"sum(n * {x}.mean) / sum(n) AS mean_{x}") for x in "ab"))
-    squares_a, squares_b = (f"sum(n * ({x}.var + pow({x}.mean - mean_{x}, 2)))" for x in "ab")
-    r = f"try_divide(sum(n * (a.mean - mean_a) * (b.mean - mean_b)), sqrt({squares_a} * {squares_b}))"
-    varies = "min(a.lo) < max(a.hi) AND min(b.lo) < max(b.hi)"
-    measured = (
-        pairs.join(F.broadcast(means), pair)
-        .groupBy(*pair)
-        .agg(F.expr("sum(n) AS n"), F.expr(f"CASE WHEN {varies} THEN if(column_a = column_b, 1D, {r}) END AS r"))
+        _mean_amount(ledger, "fraud"),
+        _mean_amount(ledger, "legit"),
+        _fraud_rate(ledger, "all").alias("fraud_rate"),
+        *(_fraud_rate(ledger, name).alias(f"{name}_fraud_rate") for name in ("night", "day", "foreign")),
     )
-    every_pair = small_table(rows.sparkSession, product(moments, repeat=2), dict.fromkeys(pair, "string"))
-    return every_pair.join(F.broadcast(measured), pair, "left").fillna(0, "n")
 
 
-def profile_figures(ledger: DataFrame) -> DataFrame:
+def profile_figures(ledger: DataFrame, amount_summary: DataFrame, n_columns: int) -> DataFrame:
     """The ledger's headline numbers as ``segment``, ``metric`` and ``figure``; always the same 24 rows."""
-    statistics = {
-        "mean": "mean_amount",
-        "std": "std_amount",
-        "min": "min_amount",
-        "q1": "q1",
-        "median": "median",
-        "q3": "q3",
-        "max": "max_amount",
-    }
-    from_rows = {("all", "columns"): F.lit(len(ledger.columns)), ("all", "rows"): F.expr("count(*)")}
-    from_rows |= {(name, "fraud_rate"): _fraud_rate(name) for name in ("all", "night", "day", "foreign")}
+    from_rows = {("all", "columns"): F.lit(n_columns), ("all", "rows"): count_where(ledger)}
+    from_rows |= {(name, "fraud_rate"): _fraud_rate(ledger, name) for name in ("all", "night", "day", "foreign")}
     from_summary = {}
     for name in ("legit", "fraud"):
-        from_rows[name, "rows"] = _within(name, "count(*)")
-        from_rows[name, "count"] = _within(name, "count(amount)")
-        from_summary |= {(name, metric): _within(name, f"max({column})") for metric, column in statistics.items()}
-    return _as_figures(ledger, from_rows).unionByName(_as_figures(amounts.amount_summary(ledger), from_summary))
+        in_class = F.expr(SEGMENTS[name])
+        from_rows[name, "rows"] = count_where(ledger, SEGMENTS[name])
+        from_summary[name, "count"] = F.coalesce(F.max(F.when(in_class, F.col("n"))), F.lit(0))
+        for metric, column in _AMOUNT_FIGURES.items():
+            from_summary[name, metric] = F.max(F.when(in_class, F.col(column)))
+    return _as_figures(ledger, from_rows).unionByName(_as_figures(amount_summary, from_summary))
 
 
-def _within(segment_name: str, aggregate: str) -> Column:
-    return F.expr(f"{aggregate} FILTER (WHERE {SEGMENTS[segment_name]})")
+def _size(rows: DataFrame, segment_name: str) -> Column:
+    return count_where(rows, SEGMENTS[segment_name]).alias(f"n_{segment_name}")
 
 
-def _class_sizes() -> list[Column]:
-    return [_within(name, "count(*)").alias(f"n_{name}") for name in ("legit", "fraud")]
+def _mean_amount(rows: DataFrame, segment_name: str) -> Column:
+    condition = f"{SEGMENTS[segment_name]} AND amount IS NOT NULL"
+    total = F.sum(F.when(F.expr(condition), F.col("amount") * copies(rows)))
+    return F.try_divide(total, count_where(rows, condition)).alias(f"mean_{segment_name}_amount")
 
 
-def _mean_amount(segment_name: str) -> Column:
-    return _within(segment_name, "avg(amount)")
-
-
-def _fraud_rate(segment_name: str) -> Column:
-    return _within(segment_name, "avg(CASE is_fraud WHEN 1 THEN 100D WHEN 0 THEN 0D END)")
+def _fraud_rate(rows: DataFrame, segment_name: str) -> Column:
+    inside = SEGMENTS[segment_name]
+    return percent(count_where(rows, f"{inside} AND is_fraud = 1"), count_where(rows, f"{inside} AND {IS_LABELLED}"))
 
 
 def _as_figures(rows: DataFrame, aggregates: dict[tuple[str, str], Column]) -> DataFrame:
-    named = (aggregate.cast("double").alias(":".join(label)) for label, aggregate in aggregates.items())
-    figures = rows.agg(*named).unpivot([], None, "label", "figure")
-    return figures.selectExpr("split_part(label, ':', 1) AS segment", "split_part(label, ':', 2) AS metric", "figure")
+    """Compute all aggregates in one pass, and give each a row."""
+    figures = (
+        F.struct(F.lit(name).alias("segment"), F.lit(metric).alias("metric"), aggregate.cast("double").alias("figure"))
+        for (name, metric), aggregate in aggregates.items()
+    )
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -49,7 +49,7 @@ def threshold_counts(
         "all_legit": Running(Fold.SUM, F.col("n_legit"), Reach.LAST_ROW),
         **(more or {}),
     }
-    ranked = with_running(checkpoint(levels), measures, keys=keys, order=["score"])
+    ranked = with_running(levels, measures, keys=keys, order=["score"])
     return ranked.selectExpr("*", "all_fraud - fraud_below AS tp", "all_legit - legit_below AS fp")
 
 

@@ -2,16 +2,19 @@
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.draws import SEED, draw
 from ledgerwatch.functions.temporal import time_literal
+from ledgerwatch.operators.condensing import COPIES, condensed, count_where
 from ledgerwatch.operators.ledger import labelled
-from ledgerwatch.operators.ordering import slice_count, with_position
+from ledgerwatch.operators.ordering import Fold, Running, with_running
+from ledgerwatch.session import shuffle_partitions, small_table
+from ledgerwatch.sources.storage import checkpoint
 
 TEST_SHARE = 0.2
 
@@ -27,8 +30,7 @@ def shuffled(transactions: DataFrame, seed: int = SEED) -> DataFrame:
 def with_shuffle_position(transactions: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``shuffle_pos``, each row's place from 1 in the order of ``shuffled``."""
     drawn = transactions.withColumn("_draw", draw("transaction_id", seed, "shuffle"))
-    slices = _leading_bits(slice_count(transactions).bit_length())
-    return with_position(drawn, "shuffle_pos", order=["_draw", "transaction_id"], slices=slices).drop("_draw")
+    return _with_drawn_rank(drawn, "shuffle_pos").drop("_draw")
 
 
 def holdout_sizes(class_sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:
@@ -48,26 +50,21 @@ def stratified_split(ledger: DataFrame, test_share: float = TEST_SHARE, seed: in
     """
     lot = draw("transaction_id", seed, "split")
     drawn = labelled(ledger).select("is_fraud", lot.alias("_draw"), "transaction_id")
-    drawn = drawn.withColumn("bucket", _leading_bits(_BUCKET_BITS))
-    places = _last_test_places(sorted(drawn.groupBy("is_fraud", "bucket").count().collect()), test_share)
-
     is_test = F.lit(False)
-    if places:
-        buckets = ", ".join(f"({label}, {bucket}L)" for label, (bucket, _) in places.items())
-        ranks = ", ".join(f"({label}, {rank}L)" for label, (_, rank) in places.items())
-        ranked = with_position(
-            drawn.where(f"(is_fraud, bucket) IN ({buckets})"),
-            "rank",
-            keys=["is_fraud"],
-            order=["_draw", "transaction_id"],
-            slices=_leading_bits(_BUCKET_BITS + slice_count(ledger).bit_length()),
-        )
-        for last in ranked.where(f"(is_fraud, rank) IN ({ranks})").collect():
-            not_later = (lot < last["_draw"]) | (lot == last["_draw"]) & (F.col("transaction_id") <= last.transaction_id)
-            is_test |= (F.col("is_fraud") == last.is_fraud) & not_later
+    for label, last_draw, last_id in _last_test_rows(drawn, test_share):
+        not_later = (lot < last_draw) | ((lot == last_draw) & (F.col("transaction_id") <= last_id))
+        is_test |= (F.col("is_fraud") == label) & not_later
     return F.when(is_test, "test").otherwise("train")
 
 
+def training_labels(ledger: DataFrame, test_share: float = TEST_SHARE) -> DataFrame:
+    """The ``label`` column of a stratified split's training rows, condensed. Their counts need no draw."""
+    sizes = dict(condensed(labelled(ledger), "is_fraud").collect())
+    held_out = holdout_sizes(sizes, test_share)
+    left = [(label, n_rows - held_out[label]) for label, n_rows in sizes.items() if n_rows > held_out[label]]
+    return small_table(ledger.sparkSession, left, {"label": "int", COPIES: "bigint"})
+
+
 def time_split(test_from: str) -> Column:
     """An expression that says 'train' for transactions before the time ``test_from``, and 'test' from then on."""
     return F.when(F.col("transaction_dt") < time_literal(test_from), "train").otherwise("test")
@@ -75,24 +72,39 @@ def time_split(test_from: str) -> Column:
 
 def class_weights(training: DataFrame) -> DataFrame:
     """Per ``label`` that occurs, in order: its rows and the weight that gives every class the same total."""
-    sizes = training.groupBy("label").agg(F.expr("count(*) AS n_train"))
+    sizes = training.groupBy("label").agg(count_where(training).alias("n_train"))
     return sizes.withColumn("weight", F.avg("n_train").over(Window.partitionBy()) / F.col("n_train")).orderBy("label")
 
 
 def _leading_bits(bits: int) -> Column:
-    """Draws are uniform, so their leading bits cut the drawn order into even slices without sampling."""
+    """Draws are uniform, so their leading bits cut the drawn order into even parts without sampling."""
     return F.shiftright("_draw", 64 - bits)
 
 
-def _last_test_places(histogram: list[tuple[int, int, int]], test_share: float) -> dict[int, tuple[int, int]]:
-    """From sorted (label, bucket, rows): per label, the bucket of its last test row and that row's rank in it."""
+def _with_drawn_rank(drawn: DataFrame, name: str, keys: Sequence[str] = (), shared_bits: int = 0) -> DataFrame:
+    """Number each group's rows from 1 by their draws, of which the first ``shared_bits`` are all the same."""
+    slices = _leading_bits(shared_bits + shuffle_partitions(drawn.sparkSession).bit_length())
+    rank = {name: Running(Fold.SUM, F.lit(1))}
+    return with_running(drawn, rank, keys=keys, order=["_draw", "transaction_id"], slices=slices)
+
+
+def _last_test_rows(drawn: DataFrame, test_share: float) -> list[Row]:
+    """For each class that has test rows, the row of ``drawn`` that is the last of them."""
+    bucketed = drawn.withColumn("bucket", _leading_bits(_BUCKET_BITS))
+    places = _last_test_places(sorted(bucketed.groupBy("is_fraud", "bucket").count().collect()), test_share)
+    wanted = small_table(drawn.sparkSession, places, {"is_fraud": "int", "bucket": "bigint", "last_rank": "bigint"})
+    candidates = checkpoint(bucketed.join(F.broadcast(wanted), ["is_fraud", "bucket"]))
+    ranked = _with_drawn_rank(candidates, "rank", ["is_fraud"], _BUCKET_BITS)
+    return ranked.where("rank = last_rank").select(drawn.columns).collect()
+
+
+def _last_test_places(histogram: list[tuple[int, int, int]], test_share: float) -> Iterator[tuple[int, int, int]]:
+    """From sorted (label, bucket, rows): each label, the bucket of its last test row and that row's rank in it."""
     sizes = Counter()
     for label, _, n_rows in histogram:
         sizes[label] += n_rows
-    wanted = holdout_sizes(sizes, test_share)
-    places = {}
+    still_wanted = holdout_sizes(sizes, test_share)
     for label, bucket, n_rows in histogram:
-        if 0 < wanted[label] <= n_rows:
-            places[label] = (bucket, wanted[label])
-        wanted[label] -= n_rows
-    return places
+        if 0 < still_wanted[label] <= n_rows:
+            yield label, bucket, still_wanted[label]
+        still_wanted[label] -= n_rows

@@ -1,4 +1,8 @@
-"""Customer baselines that extreme payments do not inflate, by iterated sigma clipping."""
+"""Customer baselines that extreme payments do not inflate, by iterated sigma clipping.
+
+What a customer keeps is always a range of amounts. So the state between passes is one struct, ``kept``, with the
+count ``n``, the ``mean``, the ``std`` and the ``lowest`` and ``highest`` of the amounts still kept, in cents.
+"""
 
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -7,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import cents
+from ledgerwatch.operators.customers import crowded_values
 from ledgerwatch.sources.storage import checkpoint
 
 # Widens the limit just enough that rounding cannot drop an amount that lies exactly on it.
 _SLACK = 1 + 1e-12
 
-_PASSES_PER_CHECKPOINT = 6
+_PASSES_PER_CHECKPOINT = 4
 _MAX_BROADCAST_CUSTOMERS = 200_000
 
 
@@ -20,60 +25,74 @@ def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0, max_array_size:
     """Per customer, drop all amounts more than ``deviations`` from the mean, and repeat until none is.
 
     Returns the amounts kept and dropped, the passes that dropped something, and the final mean and deviation.
-    A customer with up to ``max_array_size`` amounts is trimmed inside one row, after a single shuffle. Larger
+    A customer with up to about ``max_array_size`` amounts is trimmed inside one row, after a single shuffle. Larger
     customers are never gathered: each pass is a distributed aggregate over their distinct amounts.
     """
+    if deviations < 1:
+        raise ValueError("A limit below one deviation could drop all amounts of a customer.")
     spend = ledger.where("amount IS NOT NULL").select("customer_id", cents(F.col("amount")).alias("cents"))
     limit = deviations * _SLACK
-    large = checkpoint(spend.groupBy("customer_id").count().where(F.col("count") > max_array_size))
-    n_large = large.count()
-    if n_large:
+    large = checkpoint(crowded_values(spend, "customer_id", max_array_size))
+    if n_large := large.count():
         hint = "broadcast" if n_large <= _MAX_BROADCAST_CUSTOMERS else "merge"
-        small_spend, large_spend = (spend.join(large.hint(hint), "customer_id", how) for how in ("anti", "semi"))
+        small_spend = spend.join(large.hint(hint), "customer_id", "left_anti")
+        large_spend = spend.join(large.hint(hint), "customer_id", "left_semi")
         parts = [_trim_in_rows(small_spend, limit), *_trim_by_passes(large_spend, limit, hint)]
     else:
         parts = [_trim_in_rows(spend, limit)]
     return reduce(DataFrame.unionByName, parts).selectExpr(
         "customer_id",
-        "n_kept",
-        "n_amounts - n_kept AS n_dropped",
+        "kept.n AS n_kept",
+        "n_amounts - kept.n AS n_dropped",
         "n_passes AS n_rounds",
-        "mean / 100 AS cust_mean_amount",
-        "std / 100 AS cust_std_amount",
+        "kept.mean / 100 AS cust_mean_amount",
+        "kept.std / 100 AS cust_std_amount",
     )
 
 
-def _trim_in_rows(spend: DataFrame, limit: float) -> DataFrame:
-    """Fold over each customer's array; the state is the description ``now`` and the amounts ``near`` its mean."""
+def _description(**figures: Column) -> Column:
+    return F.struct(*(figures[name].alias(name) for name in ("n", "mean", "std", "lowest", "highest")))
+
+
+def _has_outliers(kept: Column, limit: float) -> Column:
+    furthest = F.greatest(kept["highest"] - kept["mean"], kept["mean"] - kept["lowest"])
+    return (kept["lowest"] < kept["highest"]) & (furthest > kept["std"] * limit)
+
+
+def _survives(amount: Column, kept: Column, limit: float) -> Column:
+    return amount.between(kept["lowest"], kept["highest"]) & (
+        (F.abs(amount - kept["mean"]) <= kept["std"] * limit) | (kept["lowest"] == kept["highest"])
+    )
+
 
-    def state(amounts: Column, n_passes: Column) -> Column:
-        def clip(now: Column) -> Column:
-            near = F.filter(amounts, lambda x: F.coalesce(F.abs(x - now["mean"]) <= now.std * limit, F.lit(True)))
-            return F.struct(now.alias("now"), near.alias("near"), n_passes.alias("n_passes"))
+def _trim_in_rows(spend: DataFrame, limit: float) -> DataFrame:
+    """Run the passes as a fold over each customer's amounts. All but the last drop one, so that is enough steps."""
 
-        return _bind(_describe_array(amounts), clip)
+    def state(kept: Column, n_passes: Column) -> Column:
+        return F.struct(kept.alias("kept"), n_passes.alias("n_passes"))
 
     def next_pass(last: Column, _: Column) -> Column:
-        return F.when(F.size(last.near) == last.now.n_kept, last).otherwise(state(last.near, last.n_passes + 1))
+        survivors = F.filter("amounts", lambda amount: _survives(amount, last["kept"], limit))
+        trimmed = state(_bind(survivors, _describe_sorted), last["n_passes"] + 1)
+        return F.when(_has_outliers(last["kept"], limit), trimmed).otherwise(last)
 
-    # Every pass but the last drops an amount, so one step per amount is always enough.
-    final = F.aggregate("amounts", state(F.col("amounts"), F.lit(0)), next_pass)
+    final = F.aggregate("amounts", state(_describe_sorted(F.col("amounts")), F.lit(0)), next_pass)
     return (
         spend.groupBy("customer_id")
-        .agg(F.expr("sort_array(collect_list(cents)) AS amounts"), F.expr("count(*) AS n_amounts"))
+        .agg(F.sort_array(F.collect_list("cents")).alias("amounts"), F.count("cents").alias("n_amounts"))
         .select("customer_id", "n_amounts", F.inline(F.array(final)))
-        .select("customer_id", "n_amounts", "n_passes", "now.*")
     )
 
 
-def _describe_array(amounts: Column) -> Column:
+def _describe_sorted(amounts: Column) -> Column:
     n = F.size(amounts).cast("bigint")
 
-    def around(mean: Column) -> Column:
-        squares = F.aggregate(amounts, F.lit(0.0), lambda total, x: total + F.pow(x - mean, 2))
-        return F.struct(n.alias("n_kept"), mean.alias("mean"), F.sqrt(F.try_divide(squares, n - 1)).alias("std"))
+    def given_mean(mean: Column) -> Column:
+        squares = F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + (amount - mean) * (amount - mean))
+        std = F.sqrt(F.try_divide(squares, n - 1))
+        return _description(n=n, mean=mean, std=std, lowest=amounts[0], highest=F.element_at(amounts, -1))
 
-    return F.aggregate(amounts, F.lit(0.0), lambda total, x: total + x, lambda total: around(F.try_divide(total, n)))
+    return _bind(F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount) / n, given_mean)
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -82,32 +101,31 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _trim_by_passes(spend: DataFrame, limit: float, hint: str) -> Iterator[DataFrame]:
-    """Yield customers as they settle. What is kept is always a range of amounts, so the state is one row each."""
-    counts = checkpoint(spend.groupBy("customer_id", "cents").agg(F.expr("count(*) AS n")))
-    drops = f"(lowest < highest AND greatest(highest - mean, mean - lowest) > std * {limit!r}D)"
-    stays = f"cents BETWEEN lowest AND highest AND (NOT {drops} OR abs(cents - mean) <= std * {limit!r}D)"
-
-    state = counts.groupBy("customer_id").agg(F.expr("sum(n) AS n_amounts"), F.expr("0 AS n_passes"), *_describe_counts())
+    """Join each customer's state to their distinct amounts once per pass, and yield customers as they settle."""
+    # The spread is a difference of large sums, which cancels badly in doubles; decimals keep it exact.
+    exact = F.col("cents").cast("decimal(18, 0)")
+    counts = spend.groupBy("customer_id", F.rint("cents").alias("cents")).agg(F.count("*").alias("n"))
+    counts = checkpoint(counts.withColumns({"total": exact * F.col("n"), "squares": exact * exact * F.col("n")}))
+
+    n, total, kept = F.sum("n"), F.sum("total"), F.col("kept")
+    spread = (n * F.sum("squares") - total * total).cast("double")
+    description = _description(
+        n=n,
+        mean=total.cast("double") / n,
+        std=F.sqrt(F.try_divide(spread / n, n - 1)),
+        lowest=F.min("cents"),
+        highest=F.max("cents"),
+    ).alias("kept")
+    unsettled, survives = _has_outliers(kept, limit), _survives(F.col("cents"), kept, limit)
+    n_passes = (F.col("n_passes") + unsettled.cast("int")).alias("n_passes")
+
+    state = counts.groupBy("customer_id").agg(n.alias("n_amounts"), F.lit(0).alias("n_passes"), description)
     while True:
         for _ in range(_PASSES_PER_CHECKPOINT):
-            kept = counts.join(state.hint(hint), "customer_id").where(stays)
-            passes = F.expr(f"n_passes + int({drops}) AS n_passes")
-            state = kept.groupBy("customer_id", "n_amounts", passes).agg(*_describe_counts())
+            survivors = counts.join(state.hint(hint), "customer_id").where(survives)
+            state = survivors.groupBy("customer_id", "n_amounts", n_passes).agg(description)
         state = checkpoint(state)
-        yield state.where(f"NOT {drops}").drop("lowest", "highest")
-        state = state.where(drops)
+        yield state.where(~unsettled)
+        state = state.where(unsettled)
         if state.isEmpty():
             return
-
-
-def _describe_counts() -> list[Column]:
-    """Aggregates over counted amounts. The spread is summed in decimals, since it cancels badly in doubles."""
-    exact = "cast(bigint(cents) AS decimal(18, 0))"
-    spread = f"double(sum(n) * sum(n * {exact} * {exact}) - sum(n * {exact}) * sum(n * {exact}))"
-    return [
-        F.expr("sum(n) AS n_kept"),
-        F.expr("sum(n * cents) / sum(n) AS mean"),
-        F.expr(f"sqrt(try_divide({spread} / sum(n), sum(n) - 1)) AS std"),
-        F.expr("min(cents) AS lowest"),
-        F.expr("max(cents) AS highest"),
-    ]

@@ -26,6 +26,7 @@ def jobs() -> dict[str, Job]:
 
 
 def writes_tables(job: Job) -> bool:
+    """Whether a job takes a folder for tables of its own."""
     return "output_dir" in inspect.signature(job).parameters
 
 

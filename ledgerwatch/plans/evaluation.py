@@ -1,4 +1,4 @@
-"""Jobs that judge models by their logged hold-out scores."""
+"""Jobs that assess models by their logged hold-out scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +36,11 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.precision_recall_curve(_scores(spark, data_dir))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether each model's scores can be read as probabilities of fraud."""
+    return classification.calibration(_scores(spark, data_dir))
+
+
 def tune_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest two alert thresholds per model: one that catches 90% of fraud, and one with the best F1."""
     return ranking.tuned_thresholds(_scores(spark, data_dir))

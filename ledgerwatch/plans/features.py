@@ -5,10 +5,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import baselines, bursts, features, merchants, ranking, trimming
-from ledgerwatch.operators.ledger import affected_histories, latest_versions
-from ledgerwatch.plans.inputs import judged_lines
+from ledgerwatch.operators.ledger import latest_versions
+from ledgerwatch.operators.refresh import StoredFeatures
+from ledgerwatch.plans.inputs import checked_lines
 from ledgerwatch.plans.ledger import ingest_transaction_csv
-from ledgerwatch.sources.batch_tables import INITIAL_BATCH, UpsertTable
 from ledgerwatch.sources.csv_lines import valid_lines
 from ledgerwatch.sources.storage import checkpoint, output_folder, stage, write_table
 from ledgerwatch.sources.tables import MERCHANT_RATINGS, read_ledger, read_table
@@ -56,13 +56,10 @@ def refresh_feature_table(spark: SparkSession, data_dir: str, output_dir: str |
     the deliveries change are computed and written again.
     """
     folder = output_folder(spark, output_dir, "refresh")
-    ledger = read_ledger(spark, data_dir)
-    table = UpsertTable(spark, f"{folder}/features", ["transaction_id"])
-    if table.is_empty():
-        table.upsert(features.feature_table(ledger), INITIAL_BATCH)
-    updates = stage(latest_versions(ingest_transaction_csv(spark, data_dir, folder)), "updates")
-    table.upsert(features.feature_table(stage(affected_histories(ledger, updates), "histories")), INITIAL_BATCH + 1)
-    return table.read()
+    stored = StoredFeatures(spark, f"{folder}/features")
+    stored.build_if_missing(read_ledger(spark, data_dir))
+    stored.refresh(stage(latest_versions(ingest_transaction_csv(spark, data_dir, folder)), "updates"))
+    return stored.read()
 
 
 def trailing_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +90,7 @@ def trimmed_customer_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attach_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure newly delivered transactions against the baselines of the ledger as it stands."""
-    delivered = valid_lines(judged_lines(spark, data_dir)).select("line_id", "transaction_id", "customer_id", "amount")
+    delivered = valid_lines(checked_lines(spark, data_dir)).select("line_id", "transaction_id", "customer_id", "amount")
     return baselines.attach_baseline(checkpoint(delivered), baselines.customer_baseline(read_ledger(spark, data_dir)))
 
 

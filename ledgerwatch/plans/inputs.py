@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.models.bundles import LogisticBundle, named_bundle
 from ledgerwatch.sources import tables
-from ledgerwatch.sources.csv_lines import judge_lines
+from ledgerwatch.sources.csv_lines import validate_lines
 from ledgerwatch.sources.messages import decode_messages
 
 
@@ -13,14 +13,14 @@ def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(tables.read_table(spark, data_dir, tables.MESSAGES, spread=True))
 
 
-def topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_stream(spark: SparkSession, data_dir: str, *, whole_backlog: bool = False) -> DataFrame:
     """The archived topic as a stream of raw deliveries."""
-    return tables.stream_table(spark, data_dir, tables.MESSAGES, spread=True)
+    return tables.stream_table(spark, data_dir, tables.MESSAGES, whole_backlog=whole_backlog)
 
 
-def judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def checked_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered CSV lines, validated."""
-    return judge_lines(tables.read_table(spark, data_dir, tables.CSV_LINES, spread=True))
+    return validate_lines(tables.read_table(spark, data_dir, tables.CSV_LINES, spread=True))
 
 
 def live_bundle(spark: SparkSession, data_dir: str) -> LogisticBundle:

@@ -3,27 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.operators import ledger, sampling
-from ledgerwatch.plans.inputs import judged_lines
+from ledgerwatch.plans.inputs import checked_lines
 from ledgerwatch.sources import csv_dataset, csv_lines
-from ledgerwatch.sources.storage import cached, output_folder, stage, write_table, write_tables
+from ledgerwatch.sources.storage import cached, output_folder, stage, write_table
 from ledgerwatch.sources.tables import EVENTS, read_ledger, read_table
 
 
-def write_ingested(judged: DataFrame, folder: str) -> dict[str, DataFrame]:
+def write_ingested(checked: DataFrame, folder: str) -> dict[str, DataFrame]:
     """Split any validated lines into the tables ``transactions`` and ``quarantine``, replacing an earlier load."""
-    with cached(judged):
-        outputs = {"transactions": csv_lines.valid_lines(judged), "quarantine": csv_lines.rejected_lines(judged)}
-        return write_tables(judged.sparkSession, outputs, folder)
+    with cached(checked):
+        return {
+            "transactions": write_table(csv_lines.valid_lines(checked), f"{folder}/transactions"),
+            "quarantine": write_table(csv_lines.rejected_lines(checked), f"{folder}/quarantine"),
+        }
 
 
 def ingest_transaction_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load delivered CSV lines into the typed table ``transactions``; bad lines go to ``quarantine``."""
-    return write_ingested(judged_lines(spark, data_dir), output_folder(spark, output_dir, "ingest"))["transactions"]
+    return write_ingested(checked_lines(spark, data_dir), output_folder(spark, output_dir, "ingest"))["transactions"]
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the delivered lines that fail validation to ``quarantine``, each with the reason, for their senders."""
-    rejected = csv_lines.rejected_lines(judged_lines(spark, data_dir))
+    rejected = csv_lines.rejected_lines(checked_lines(spark, data_dir))
     return write_table(rejected, f"{output_folder(spark, output_dir, 'ingest')}/quarantine")
 
 

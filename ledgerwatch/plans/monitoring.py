@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.models.bundles import all_bundles
-from ledgerwatch.operators import monitoring
+from ledgerwatch.operators import model_audits, monitoring
 from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.plans.inputs import live_bundle, topic_messages
 from ledgerwatch.sources.tables import MODEL_BUNDLES, read_ledger, read_table
@@ -22,15 +22,25 @@ def daily_review_queue(spark: SparkSession, data_dir: str, *, length: int = 5) -
     return monitoring.review_queue(_scored_messages(spark, data_dir), length)
 
 
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell analysts which three features did most to raise each alert."""
+    return model_audits.alert_reasons(topic_messages(spark, data_dir), live_bundle(spark, data_dir))
+
+
+def fraud_pattern_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which kinds of fraud the live model misses: high amounts, odd hours, foreign use or rapid payments."""
+    return model_audits.pattern_recall(read_ledger(spark, data_dir), live_bundle(spark, data_dir))
+
+
 def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the decisions that flip because live scoring assumes a history instead of looking it up."""
-    return monitoring.serving_skew(read_ledger(spark, data_dir), live_bundle(spark, data_dir))
+    return model_audits.serving_skew(read_ledger(spark, data_dir), live_bundle(spark, data_dir))
 
 
 def shadow_score_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the alerts would change if another saved model replaced the live one."""
     bundles = all_bundles(read_table(spark, data_dir, MODEL_BUNDLES))
-    return monitoring.shadow_comparison(topic_messages(spark, data_dir), bundles)
+    return model_audits.shadow_comparison(topic_messages(spark, data_dir), bundles)
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str, *, since: str = PUBLISHING_BEGAN) -> DataFrame:

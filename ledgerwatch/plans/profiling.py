@@ -4,33 +4,39 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import amounts, merchants, profiling
+from ledgerwatch.operators import amounts, correlation, merchants, profiling
+from ledgerwatch.operators.condensing import condensed
 from ledgerwatch.session import map_concurrently
-from ledgerwatch.sources.storage import output_folder, write_table
+from ledgerwatch.sources.storage import checkpoint, output_folder, write_tables
 from ledgerwatch.sources.tables import MERCHANT_RATINGS, read_ledger, read_table
 
 log = logging.getLogger(__name__)
 
-PROFILE_TABLES = {
-    "figures": profiling.profile_figures,
-    "table_shape": profiling.table_shape,
-    "class_counts": profiling.class_counts,
-    "amount_histogram": amounts.histogram,
-    "fraud_rate_by_hour": profiling.fraud_rate_by_hour,
-    "fraud_rate_by_merchant": profiling.fraud_rate_by_merchant,
-    "amount_box_stats": amounts.box_stats,
-    "foreign_crosstab": profiling.foreign_crosstab,
-    "correlation_matrix": profiling.correlation_matrix,
-}
-
 
 def write_profile(ledger: DataFrame, folder: str) -> dict[str, DataFrame]:
-    """Write all ``PROFILE_TABLES`` of any transaction table, replacing an earlier report."""
+    """Write the profile of any transaction table as one table per chart, replacing an earlier report.
+
+    The ledger is condensed once by segment and once by amount, and all tables but the correlations come from those.
+    """
     log.info("Profiling the columns %s", ", ".join(ledger.columns))
-    stored = map_concurrently(
-        ledger.sparkSession, lambda name: write_table(PROFILE_TABLES[name](ledger), f"{folder}/{name}"), PROFILE_TABLES
+    spark, n_columns = ledger.sparkSession, len(ledger.columns)
+    by_segment, by_amount = map_concurrently(
+        spark,
+        lambda columns: checkpoint(condensed(ledger, "is_fraud", *columns)),
+        [("hour_of_day", "merchant_type", "is_foreign"), ("amount",)],
     )
-    return dict(zip(PROFILE_TABLES, stored))
+    reports = {
+        "figures": lambda: profiling.profile_figures(by_segment, amounts.amount_summary(by_amount), n_columns),
+        "table_shape": lambda: profiling.table_shape(ledger),
+        "class_counts": lambda: profiling.class_counts(by_segment),
+        "amount_histogram": lambda: amounts.histogram(by_amount),
+        "fraud_rate_by_hour": lambda: profiling.fraud_rate_by_hour(by_segment),
+        "fraud_rate_by_merchant": lambda: profiling.fraud_rate_by_merchant(by_segment),
+        "amount_box_stats": lambda: amounts.box_stats(by_amount),
+        "foreign_crosstab": lambda: profiling.foreign_crosstab(by_segment),
+        "correlation_matrix": lambda: correlation.correlation_matrix(ledger),
+    }
+    return write_tables(spark, reports, folder)
 
 
 def profile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +101,7 @@ def foreign_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the ledger's numeric columns, the label among them."""
-    return profiling.correlation_matrix(read_ledger(spark, data_dir))
+    return correlation.correlation_matrix(read_ledger(spark, data_dir))
 
 
 def monthly_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def definition_names() -> list[str]:
+    """The names of all statements, among them the building blocks that are not jobs."""
     return sorted(entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
 
 

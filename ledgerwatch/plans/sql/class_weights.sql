@@ -3,7 +3,8 @@ WITH sizes AS (
         (2 * n_test * n_fraud + n) // nullif(2 * n, 0) AS test_fraud
     FROM bank_transactions
 ), training AS (
-    SELECT unnest([0, 1]) AS label, unnest([n - n_fraud - (n_test - test_fraud), n_fraud - test_fraud])::BIGINT AS n_train
+    SELECT unnest([0, 1]) AS label,
+        unnest([n - n_fraud - (n_test - test_fraud), n_fraud - test_fraud])::BIGINT AS n_train
     FROM sizes
 )
 SELECT label, n_train, sum(n_train) OVER () / (count(*) OVER () * n_train) AS weight FROM training WHERE n_train > 0

@@ -1,4 +1,4 @@
--- uses: judged_messages
+-- uses: checked_messages
 SELECT message_id, received_at, f[1] ->> '$' AS transaction_id, f[2] ->> '$' AS customer_id,
     f[3] ->> '$' AS transaction_dt, try_cast(f[6] AS DOUBLE) AS amount,
     f[4] ->> '$' AS merchant_type, f[5] ->> '$' AS country,
@@ -7,5 +7,5 @@ SELECT message_id, received_at, f[1] ->> '$' AS transaction_id, f[2] ->> '$' AS
     CASE WHEN length(transaction_dt) = 19 AND try_cast(transaction_dt AS TIMESTAMP)::VARCHAR = transaction_dt
         THEN try_cast(transaction_dt AS TIMESTAMP)
     END AS event_time
-FROM judged_messages
+FROM checked_messages
 WHERE reason IS NULL

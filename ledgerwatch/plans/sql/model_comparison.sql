@@ -1,6 +1,7 @@
 WITH ranked AS (
     SELECT *,
-        rank() OVER (PARTITION BY model ORDER BY score) + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS midrank,
+        rank() OVER (PARTITION BY model ORDER BY score)
+            + (count(*) OVER (PARTITION BY model, score) - 1) / 2 AS midrank,
         avg(label) OVER (PARTITION BY model ORDER BY score DESC) AS precision_here
     FROM logged_scores
     WHERE label IS NOT NULL AND score IS NOT NULL

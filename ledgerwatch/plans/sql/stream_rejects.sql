@@ -1,2 +1,2 @@
--- uses: judged_messages
-SELECT message_id, received_at, payload, reason FROM judged_messages WHERE reason IS NOT NULL
+-- uses: checked_messages
+SELECT message_id, received_at, payload, reason FROM checked_messages WHERE reason IS NOT NULL

@@ -32,7 +32,8 @@ def stream_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 def stream_score_once(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score only the first delivery of each transaction, so that retries raise no second alert."""
     job = StreamJob(output_folder(spark, output_dir, "once-scorer"))
-    scoring.start_once_scorer(topic_stream(spark, data_dir), live_bundle(spark, data_dir), job).awaitTermination()
+    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
+    scoring.start_once_scorer(envelopes, live_bundle(spark, data_dir), job).awaitTermination()
     records = scoring.scored_table(spark, job).read()
     return records.select("message_id", "transaction_id", "customer_id", "amount", "fraud_prob", "is_fraud")
 
@@ -66,33 +67,37 @@ def stream_alert_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each day's live precision and recall, by the ledger's labels."""
     job = StreamJob(output_folder(spark, output_dir, "outcomes"))
     ledger, bundle = read_ledger(spark, data_dir), live_bundle(spark, data_dir)
-    totals.start_alert_outcomes(topic_stream(spark, data_dir), ledger, bundle, job).awaitTermination()
+    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
+    totals.start_alert_outcomes(envelopes, ledger, bundle, job).awaitTermination()
     return totals.outcomes_table(spark, job).read()
 
 
 def stream_velocity_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each message its real gap and 24-hour count as it arrives."""
     job = StreamJob(output_folder(spark, output_dir, "velocity"))
-    velocity.start_velocity_features(topic_stream(spark, data_dir), job).awaitTermination()
+    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
+    velocity.start_velocity_features(envelopes, job).awaitTermination()
     return velocity.velocity_table(spark, job).read()
 
 
 def stream_velocity_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spot runs of rapid payments on the topic, however late or often their messages arrive."""
     job = StreamJob(output_folder(spark, output_dir, "bursts"))
-    bursts.start_velocity_bursts(topic_stream(spark, data_dir), job).awaitTermination()
+    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
+    bursts.start_velocity_bursts(envelopes, job).awaitTermination()
     return bursts.read_bursts(spark, job)
 
 
 def stream_customer_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fold the topic's new transactions into the ledger's customer baselines."""
     job = StreamJob(output_folder(spark, output_dir, "baselines"))
-    baselines.start_baseline_updates(topic_stream(spark, data_dir), read_ledger(spark, data_dir), job).awaitTermination()
+    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
+    baselines.start_baseline_updates(envelopes, read_ledger(spark, data_dir), job).awaitTermination()
     return baselines.baseline_table(spark, job).read()
 
 
 def stream_ingest_csv_drops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load CSV lines as they are delivered, and account for every line of every file."""
     job = StreamJob(output_folder(spark, output_dir, "csv-stream"))
-    ingest.start_csv_ingest(stream_table(spark, data_dir, CSV_LINES, spread=True), job).awaitTermination()
+    ingest.start_csv_ingest(stream_table(spark, data_dir, CSV_LINES), job).awaitTermination()
     return ingest.load_account(spark, job)

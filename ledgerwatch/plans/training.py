@@ -28,7 +28,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the weights that make rare fraud count as much as legitimate rows in training."""
-    return sampling.class_weights(stratified_split(spark, data_dir).where("split = 'train'"))
+    return sampling.class_weights(sampling.training_labels(read_ledger(spark, data_dir)))
 
 
 def standard_scale(
@@ -102,7 +102,7 @@ def score_unlabelled_backlog(
     ``score_before_save`` comes from the model as trained, to show that saving lost nothing.
     """
     folder = output_folder(spark, output_dir, "training")
-    run = selection.train_and_select(read_ledger(spark, data_dir), folder, settings)
+    run = selection.select_best(read_ledger(spark, data_dir), folder, settings)
     reloaded = load_bundle(spark, run.winner_path)
     backlog = with_history_inputs(run.features.where("is_fraud IS NULL"))
     return with_prediction(run.winner.score(backlog, "score_before_save"), reloaded).select(

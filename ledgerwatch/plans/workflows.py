@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.models.bundles import load_bundle
 from ledgerwatch.models.fitting import DEFAULT_SETTINGS, ModelSettings
-from ledgerwatch.models.selection import train_and_select
+from ledgerwatch.models.selection import select_best, train_and_select
 from ledgerwatch.plans.profiling import write_profile
 from ledgerwatch.plans.scoring import write_scored
 from ledgerwatch.sources.csv_dataset import read_dataset, write_dataset
@@ -62,7 +62,7 @@ def live_scoring_run(
     topic = FolderTopic(f"{folder}/{DEFAULT_TOPIC}")
     if topic.read(spark).isEmpty():
         ledger = read_ledger(spark, data_dir)
-        train_and_select(ledger, f"{folder}/training", settings)
+        select_best(ledger, f"{folder}/training", settings)
         publish(ledger, topic)
     job = StreamJob(f"{folder}/scorer")
     scorer = message_scorer(load_bundle(spark, f"{folder}/training/bundle"))

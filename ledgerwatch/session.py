@@ -16,6 +16,9 @@ Result = TypeVar("Result")
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Spark then drops a checkpoint of its own once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The ids that a stream has seen outgrow executor memory; RocksDB keeps them on local disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,12 +37,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    before_coalescing = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(before_coalescing or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: Mapping[str, str]) -> DataFrame:
     """A few rows, such as a model's coefficients, as a one-partition table that needs no Python worker to read."""
-    records = json.dumps([dict(zip(columns, row)) for row in rows])
+    records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
     return spark.tvf.inline(F.from_json(F.lit(records), f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"}))
 
 

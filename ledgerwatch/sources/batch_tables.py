@@ -4,10 +4,10 @@ Each batch has a folder of its own. Writing a batch again replaces that folder,
 stop neither loses nor doubles rows, and readers only see batches whose write ran to its end.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.sources.storage import matching_paths, write_table
@@ -50,16 +50,16 @@ class AppendTable:
 
 
 class UpsertTable:
-    """A table with one row per key, to which a batch writes only the rows that it changes.
+    """A table in which a batch replaces all rows of the keys that it touches, and writes only those.
 
-    It is the newest folder under ``snapshots`` with the later folders under ``changes`` applied. After
-    ``max_changes`` of those the next batch writes a snapshot, from which on the older folders are no longer read.
-    Key columns must not be null.
+    A batch stores its ``rows`` and then the ``keys`` that they replace; it counts once both are there. Readers apply
+    the batches to the newest of the ``snapshots``. After ``max_changes`` batches the next one also writes a new
+    snapshot, from which on the older folders are no longer read. Key columns must not be null.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 50) -> None:
+        self._spark, self._path = spark, path
         self._snapshots = AppendTable(spark, f"{path}/snapshots")
-        self._changes = AppendTable(spark, f"{path}/changes")
         self._keys = list(keys)
         self._max_changes = max_changes
 
@@ -67,46 +67,58 @@ class UpsertTable:
         """Whether no batch has been written yet."""
         return not self._snapshots.batch_ids(before)
 
+    def next_batch_id(self) -> int:
+        """The number for a batch that does not come from a stream."""
+        return max(self._current_batches(), default=INITIAL_BATCH - 1) + 1
+
     def upsert(self, rows: DataFrame, batch_id: int, *, removed: DataFrame | None = None) -> None:
-        """Insert or replace ``rows``, and delete the keys in ``removed`` that are not among them."""
-        changes = rows.withColumn("_removed", F.lit(False))
-        if removed is not None:
-            tombstones = removed.select(*self._keys, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        snapshot_ids, change_ids = self._current_batches(batch_id)
-        if not snapshot_ids:
+        """Put ``rows`` in place of the stored rows that share a key with them or with ``removed``."""
+        earlier = self._current_batches(batch_id)
+        if not earlier:
             self._snapshots.append(rows, batch_id)
-        elif len(change_ids) >= self._max_changes:
-            self._snapshots.append(self._apply(self.read(batch_id), changes), batch_id)
-        else:
-            self._changes.append(changes, batch_id)
+            return
+        new_rows, replaced_keys = self._changes_after(earlier[0])
+        keys = new_rows.append(rows, batch_id).select(self._keys)
+        if removed is not None:
+            keys = keys.union(removed.select(self._keys))
+        replaced_keys.append(keys.distinct(), batch_id)
+        if len(earlier) > self._max_changes:
+            self._snapshots.append(self._merge([*earlier, batch_id]), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
-        return self._read(before, lambda stored: stored)
+        return self._merge(self._current_batches(before))
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``read``, but only the rows that match ``wanted`` on the key columns that it has."""
         shared = [key for key in self._keys if key in wanted.columns]
-        keys = wanted.select(*shared).distinct()
-        return self._read(before, lambda stored: stored.join(keys, shared, "left_semi"))
+        return self._merge(self._current_batches(before), wanted.select(shared).distinct())
 
-    def _current_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches of changes after it."""
-        newest = self._snapshots.batch_ids(before)[-1:]
-        return newest, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > newest[0]]
+    def _changes_after(self, snapshot_id: int) -> tuple[AppendTable, AppendTable]:
+        folder = f"{self._path}/changes/after_{snapshot_id}"
+        return AppendTable(self._spark, f"{folder}/rows"), AppendTable(self._spark, f"{folder}/keys")
 
-    def _read(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        snapshot_ids, change_ids = self._current_batches(before)
-        snapshot = narrow(self._snapshots.read_batches(snapshot_ids)).drop("batch_id")
+    def _current_batches(self, before: int | None = None) -> list[int]:
+        """The newest snapshot followed by the batches after it; nothing for an empty table."""
+        snapshot_ids = self._snapshots.batch_ids(before)
+        if not snapshot_ids:
+            return []
+        _, replaced_keys = self._changes_after(snapshot_ids[-1])
+        return [snapshot_ids[-1], *replaced_keys.batch_ids(before)]
+
+    def _merge(self, batch_ids: Sequence[int], wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of a snapshot and of the batches after it, less those that a later batch replaces."""
+
+        def stored(table: AppendTable, batches: Sequence[int]) -> DataFrame:
+            rows = table.read_batches(batches)
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
+
+        older, change_ids = stored(self._snapshots, batch_ids[:1]), batch_ids[1:]
         if not change_ids:
-            return snapshot
-        changes = narrow(self._changes.read_batches(change_ids))
+            return older.drop("batch_id")
+        new_rows, replaced_keys = self._changes_after(batch_ids[0])
         if len(change_ids) > 1:
-            newest = F.max("batch_id").over(Window.partitionBy(*self._keys))
-            changes = changes.withColumn("_newest", newest).where("batch_id = _newest")
-        return self._apply(snapshot, changes)
-
-    def _apply(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = snapshot.join(changes.select(*self._keys), self._keys, "left_anti")
-        return changes.where("NOT _removed").select(*snapshot.columns).unionByName(untouched)
+            older = older.unionByName(stored(new_rows, change_ids[:-1]))
+        outdated = [F.expr(f"old.{key} = new.{key}") for key in self._keys] + [F.expr("old.batch_id < new.batch_id")]
+        untouched = older.alias("old").join(stored(replaced_keys, change_ids).alias("new"), outdated, "left_anti")
+        return untouched.unionByName(stored(new_rows, change_ids[-1:])).drop("batch_id")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.functions.temporal import TIME_FORMAT
 from ledgerwatch.schemas import TRANSACTION, ddl
-from ledgerwatch.sources.storage import exists, is_complete
+from ledgerwatch.sources.storage import check_replaceable, exists, is_complete
 
 # RFC 4180: a quote is escaped by doubling it, and no other character is special.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -25,6 +25,7 @@ _MAX_FILE_ROWS = 1_000_000
 
 def write_dataset(transactions: DataFrame, path: str) -> None:
     """Replace the dataset at ``path``. Null and empty text are both written as an empty field."""
+    check_replaceable(transactions.sparkSession, path)
     writer = transactions.select(*TRANSACTION).write.options(**_DIALECT, maxRecordsPerFile=_MAX_FILE_ROWS)
     writer.csv(path, mode="overwrite", emptyValue="")
 
@@ -40,6 +41,7 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the dataset, first writing ``build()`` if ``path`` holds none. Existing data is left untouched."""
-    if not exists(spark, path) or exists(spark, f"{path}/_temporary") and not is_complete(spark, path):
+    interrupted = exists(spark, f"{path}/_temporary") and not is_complete(spark, path)
+    if interrupted or not exists(spark, path):
         write_dataset(build(), path)
     return read_dataset(spark, path)

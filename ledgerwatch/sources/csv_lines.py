@@ -1,7 +1,7 @@
 """Strict, line-by-line validation of delivered CSV files.
 
 Spark's file reader repairs or nulls what it cannot parse. Senders need to know which line is wrong and why, so
-deliveries are read as text and every line is judged on its own.
+deliveries are read as text and every line is checked on its own.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +11,6 @@ from ledgerwatch.functions.temporal import parse_time
 from ledgerwatch.operators.ordering import with_position
 from ledgerwatch.schemas import CSV_LINE, TRANSACTION, ddl
 from ledgerwatch.sources.csv_dataset import QUOTING
-from ledgerwatch.sources.storage import checkpoint
 
 HEADER = ",".join(TRANSACTION)
 
@@ -33,17 +32,12 @@ _NUMBER_PATTERNS = {
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files under ``path``, numbered by file name and then by place in the file."""
     lines = spark.read.text(path).selectExpr(
-        "_metadata.file_name",
-        "_metadata.file_block_start",
-        "monotonically_increasing_id() AS read_order",
-        "value AS line_text",
-    )
-    return with_position(checkpoint(lines), "line_id", order=["file_name", "file_block_start", "read_order"]).select(
-        *CSV_LINE
+        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value AS line_text"
     )
+    return with_position(lines, "line_id", blocks=["file_path", "file_block_start"]).select(*CSV_LINE)
 
 
-def judge_lines(lines: DataFrame) -> DataFrame:
+def validate_lines(lines: DataFrame) -> DataFrame:
     """Add the typed fields, a ``status`` and a ``reason`` to each line of a table or stream.
 
     The status is 'skipped' (empty or header), 'valid' or 'rejected'. A rejected line's reason is 'layout' or the
@@ -68,14 +62,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def valid_lines(judged: DataFrame) -> DataFrame:
+def valid_lines(checked: DataFrame) -> DataFrame:
     """The typed transactions, each with the line it came from."""
-    return judged.where("status = 'valid'").select("line_id", "file_name", *TRANSACTION)
+    return checked.where("status = 'valid'").select("line_id", "file_name", *TRANSACTION)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The lines to send back, unchanged, with the reason."""
-    return judged.where("status = 'rejected'").select(*CSV_LINE, "reason")
+    return checked.where("status = 'rejected'").select(*CSV_LINE, "reason")
 
 
 def _typed_field(name: str) -> Column:

@@ -16,10 +16,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 _ACCEPTED = {"string": "^STRING", "int": "^BIGINT", "double": "^(DECIMAL|BIGINT|DOUBLE)"}
 
 # To fill a string, ``from_json`` turns any other JSON value into text. This test passes every text that can come of
-# an object, an array, a boolean or a number; an infinite number comes in quotes.
+# an object, an array, a boolean or a number. Numbers sort between '-' and ':', and an infinite one comes in quotes.
 _MAY_BE_COERCED = """
-    left({0}, 1) IN ('{{', '[', '"') OR {0} IN ('true', 'false')
-    OR (left({0}, 1) BETWEEN '-' AND '9' AND NOT contains({0}, ' '))
+    startswith({0}, '{{') OR startswith({0}, '[') OR startswith({0}, '"') OR {0} IN ('true', 'false')
+    OR ({0} BETWEEN '-' AND ':' AND NOT contains({0}, ' '))
 """
 
 # ``from_json`` stops after the first value and ignores the rest. Nothing can follow an object whose only closing
@@ -40,33 +40,33 @@ def encode_messages(transactions: DataFrame, *, keep_time: bool = False) -> Data
     return transactions.withColumn("transaction_dt", time).select(payload.alias("payload"))
 
 
-def judge_messages(envelopes: DataFrame) -> DataFrame:
+def validate_messages(envelopes: DataFrame) -> DataFrame:
     """Decode a table or stream of deliveries, giving a ``reason`` for each one that cannot be scored.
 
     The reason is 'empty', 'not_object' or 'wrong_type', and null for a valid message. Nothing is coerced, other
     keys are ignored, and of a repeated key the last counts. Only rejected messages keep their payload.
     """
-    # Filters are not pushed through a generator, so each step runs once however the result is used.
+    # Filters are not pushed through a generator, so a payload is parsed once however the result is used.
     parsed = envelopes.select(*ENVELOPE, F.inline(F.array(_parse(MESSAGE))))
-    judged = parsed.select(*ENVELOPE, *MESSAGE, F.explode(F.array(_reject_reason())).alias("reason"))
-    return judged.withColumns(
+    checked = parsed.select(*ENVELOPE, *MESSAGE, _reject_reason().alias("reason"))
+    return checked.withColumns(
         {"payload": F.expr("if(reason IS NULL, NULL, payload)"), "event_time": parse_time(F.col("transaction_dt"))}
     )
 
 
-def valid_messages(judged: DataFrame) -> DataFrame:
+def valid_messages(checked: DataFrame) -> DataFrame:
     """The typed messages. ``event_time`` is ``transaction_dt`` where that text is a real time."""
-    return judged.where("reason IS NULL").select("message_id", "received_at", *MESSAGE, "event_time")
+    return checked.where("reason IS NULL").select("message_id", "received_at", *MESSAGE, "event_time")
 
 
-def rejected_messages(judged: DataFrame) -> DataFrame:
+def rejected_messages(checked: DataFrame) -> DataFrame:
     """The dead letters, unchanged, with the reason."""
-    return judged.where("reason IS NOT NULL").select(*ENVELOPE, "reason")
+    return checked.where("reason IS NOT NULL").select(*ENVELOPE, "reason")
 
 
 def decode_messages(envelopes: DataFrame) -> DataFrame:
     """The valid messages of a table or stream of deliveries."""
-    return valid_messages(judge_messages(envelopes))
+    return valid_messages(validate_messages(envelopes))
 
 
 def _parse(fields: Mapping[str, str]) -> Column:

@@ -5,7 +5,7 @@ Intermediate results go to the shared folder named by ``spark.checkpoint.dir``,
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -53,8 +53,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system the pattern names."""
-    file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
 
 
 def stored_bytes(spark: SparkSession, path: str) -> int:
@@ -64,7 +63,8 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    return bool(matching_paths(spark, path))
+    """Whether anything is at ``path``, which may be a glob."""
+    return len(_glob(spark, path)) > 0
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -72,16 +72,31 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier table, so that a mistyped one cannot cost other files."""
+    is_table = exists(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
+    if not is_table and exists(spark, path) and stored_bytes(spark, path) > 0:
+        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced.")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier run's table, and return them as read back."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Store independent tables side by side, each under its name in ``folder``."""
-    stored = map_concurrently(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)
-    return dict(zip(tables, stored))
+def write_tables(
+    spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Build and store independent tables side by side, each under its name in ``folder``."""
+    stored = map_concurrently(spark, lambda name: write_table(tables[name](), f"{folder}/{name}"), tables)
+    return dict(zip(tables, stored, strict=True))
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _locate(spark, pattern)
+    return file_system.globStatus(location) or []
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

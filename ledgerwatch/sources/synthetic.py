@@ -38,6 +38,8 @@ FRAUD_FOREIGN_COUNTRIES = ("AE", "SG", "US", "GB")
 
 @dataclass(frozen=True)
 class FraudPattern:
+    """The amounts and hours of one kind of fraud, both ends included, and the share of it that happens abroad."""
+
     min_amount: float
     max_amount: float
     first_hour: int

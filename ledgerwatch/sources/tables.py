@@ -25,6 +25,7 @@ COLUMNS = {
 
 _MIN_TASK_BYTES = 256 << 10
 _MAX_SPREAD_BYTES = 16 << 20
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -43,15 +44,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booked transactions, with their labels where these are known."""
     return read_table(spark, data_dir, LEDGER)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """An input table as a stream: what it holds now is the first micro-batch, and files added later follow."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, *, whole_backlog: bool = False) -> DataFrame:
+    """An input table as a stream of the files that it holds now and of those added later.
+
+    A large backlog is cut into micro-batches by file, which does not follow the order of the rows. A job that
+    depends on that order, or that reads a large table for every batch, should ask for the ``whole_backlog`` at once.
+    """
     path = table_path(spark, data_dir, name)
+    reader = spark.readStream.schema(schemas.ddl(COLUMNS[name]))
+    if not whole_backlog:
+        reader = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source accepts a folder or a glob; a glob of one name also covers a table that is a single file.
-    rows = spark.readStream.schema(schemas.ddl(COLUMNS[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread(rows, path) if spread else rows
+    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), path)
 
 
 def _spread(rows: DataFrame, path: str) -> DataFrame:

@@ -20,6 +20,8 @@ _KAFKA_PARTITION_BITS = 16
 
 
 class Topic(Protocol):
+    """What the publisher and the scorer need of a transport."""
+
     def is_available(self, spark: SparkSession) -> bool:
         """Whether this session has anything to subscribe to."""
 
@@ -38,9 +40,11 @@ class FolderTopic:
     max_files_per_batch: int | None = None
 
     def is_available(self, spark: SparkSession) -> bool:
+        """Whether the folder exists."""
         return exists(spark, self.path)
 
     def send(self, payloads: DataFrame) -> None:
+        """Add the messages, stamped with new ids and the present time."""
         message_id = F.monotonically_increasing_id() + self.next_id(payloads.sparkSession)
         self.deliver(payloads.withColumns({"message_id": message_id, "received_at": F.localtimestamp()}))
 
@@ -59,6 +63,7 @@ class FolderTopic:
         return spark.read.schema(ddl(ENVELOPE)).parquet(self._created(spark))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of deliveries, oldest files first."""
         reader = spark.readStream.schema(ddl(ENVELOPE))
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
@@ -79,9 +84,11 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
 
     def writer_options(self) -> dict[str, str]:
+        """Connector settings for sending: every replica must acknowledge, and a failed send is tried again."""
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all", "kafka.retries": "3"}
 
     def reader_options(self) -> dict[str, str]:
+        """Connector settings for reading. The starting offsets only apply to a job without a saved position."""
         return {
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
@@ -100,9 +107,11 @@ class KafkaTopic:
         return True
 
     def send(self, payloads: DataFrame) -> None:
+        """Send the messages without a key. A retried task sends its share again, so some may arrive twice."""
         payloads.selectExpr("payload AS value").write.format("kafka").options(**self.writer_options()).save()
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of deliveries."""
         return kafka_envelopes(spark.readStream.format("kafka").options(**self.reader_options()).load())
 
 

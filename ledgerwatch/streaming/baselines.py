@@ -11,6 +11,7 @@ from ledgerwatch.streaming.runner import StreamJob
 
 
 def baseline_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
+    """One row per customer: the spending baseline, and how many of its transactions the stream added."""
     return UpsertTable(spark, job.path("customer_baseline"), ["customer_id"])
 
 

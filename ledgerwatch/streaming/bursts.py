@@ -1,15 +1,15 @@
 """Velocity attacks on the stream.
 
 A message may be any number of days late and then extend a run or join two. Spark's session windows would drop it
-at the watermark, so sightings and runs are kept in tables. Each micro-batch rebuilds only the stretch of time that
-it touches for each of its customers.
+at the watermark, so sightings and runs are kept in tables. A micro-batch rebuilds only the runs that it touches,
+and each run records the ``first_batch`` that holds a sighting of it, so older sightings are not read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwatch.functions.temporal import add_seconds, time_literal
+from ledgerwatch.functions.temporal import add_seconds
 from ledgerwatch.operators.bursts import MAX_GAP_SECONDS, MIN_BURST_TXNS, message_runs
 from ledgerwatch.operators.customers import CustomerRows
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
@@ -20,23 +20,27 @@ from ledgerwatch.streaming.runner import StreamJob
 
 def read_bursts(spark: SparkSession, job: StreamJob, min_txns: int = MIN_BURST_TXNS) -> DataFrame:
     """The bursts found so far. Shorter runs are stored too, because they may still grow."""
-    return _runs_table(spark, job).read().where(F.col("n_txns") >= min_txns)
+    return _runs_table(spark, job).read().where(F.col("n_txns") >= min_txns).drop("first_batch")
 
 
 def start_velocity_bursts(envelopes: DataFrame, job: StreamJob, max_gap: int = MAX_GAP_SECONDS) -> StreamingQuery:
     """Keep the table behind ``read_bursts`` current, whatever the order in which messages arrive."""
 
+    def runs_of(sightings: DataFrame) -> DataFrame:
+        return message_runs(sightings, max_gap, more=[F.min("batch_id").alias("first_batch")])
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         sightings, runs = AppendTable(spark, job.path("sightings")), _runs_table(spark, job)
-        new = sightings.append(batch, batch_id)
+        new = sightings.append(batch, batch_id).withColumn("batch_id", F.lit(batch_id))
         if runs.is_empty(batch_id):
-            runs.upsert(message_runs(new, max_gap), batch_id)
+            runs.upsert(runs_of(new), batch_id)
             return
-        spans = new.groupBy("customer_id").agg(F.expr("min(event_time) AS first"), F.expr("max(event_time) AS last"))
+        spans = new.groupBy("customer_id").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
         with cached(spans), cached(_runs_near(runs.rows_for(spans, batch_id), spans, max_gap)) as touched:
-            rebuilt = message_runs(_sightings_within(sightings.read(batch_id + 1), spans, touched), max_gap)
-            runs.upsert(rebuilt, batch_id, removed=touched)
+            first_batch = touched.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
+            candidates = sightings.read_batches(range(first_batch, batch_id + 1))
+            runs.upsert(runs_of(_sightings_within(candidates, spans, touched)), batch_id, removed=touched)
 
     return job.start(decode_messages(envelopes).select("customer_id", "transaction_id", "event_time").dropna(), handle)
 
@@ -47,18 +51,17 @@ def _runs_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
 
 def _runs_near(runs: DataFrame, spans: DataFrame, max_gap: int) -> DataFrame:
     """The stored runs that come within ``max_gap`` of the span of their customer's new messages."""
-    near = (F.col("burst_end") >= add_seconds(F.col("first"), -max_gap)) & (
-        F.col("burst_start") <= add_seconds(F.col("last"), max_gap)
-    )
-    return runs.join(spans, "customer_id").where(near).select("customer_id", "burst_start", "burst_end")
+    ends_late_enough = F.col("burst_end") >= add_seconds(F.col("first"), -max_gap)
+    starts_early_enough = F.col("burst_start") <= add_seconds(F.col("last"), max_gap)
+    return runs.join(spans, "customer_id").where(ends_late_enough & starts_early_enough).select(runs.columns)
 
 
 def _sightings_within(sightings: DataFrame, spans: DataFrame, touched: DataFrame) -> DataFrame:
     """The sightings in each customer's span, widened to cover the touched runs whole."""
     stretches = (
-        spans.union(touched).groupBy("customer_id").agg(F.expr("min(first) AS first"), F.expr("max(last) AS last"))
+        spans.union(touched.select("customer_id", "burst_start", "burst_end"))
+        .groupBy("customer_id")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    # A literal bound lets Parquet statistics skip the batches that hold only older sightings.
-    earliest = time_literal(stretches.selectExpr("string(min(first))").first()[0])
-    candidates = CustomerRows.split(sightings.where(F.col("event_time") >= earliest))
-    return candidates.left_join(stretches).rows().where("event_time BETWEEN first AND last")
+    matched = CustomerRows.split(sightings).join(stretches, "inner").rows()
+    return matched.where("event_time BETWEEN first AND last").select(sightings.columns)

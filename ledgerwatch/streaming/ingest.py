@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.numeric import money_total
 from ledgerwatch.sources.batch_tables import AppendTable
-from ledgerwatch.sources.csv_lines import judge_lines, rejected_lines, valid_lines
+from ledgerwatch.sources.csv_lines import rejected_lines, valid_lines, validate_lines
 from ledgerwatch.sources.storage import cached
 from ledgerwatch.streaming.runner import StreamJob
 
@@ -14,24 +14,26 @@ _STATUSES = ("skipped", "valid", "rejected")
 
 
 def transactions_table(spark: SparkSession, job: StreamJob) -> AppendTable:
+    """The valid lines as typed transactions."""
     return AppendTable(spark, job.path("transactions"))
 
 
 def quarantine_table(spark: SparkSession, job: StreamJob) -> AppendTable:
+    """The rejected lines, each with the reason."""
     return AppendTable(spark, job.path("quarantine"))
 
 
 def start_csv_ingest(lines: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append valid lines to ``transactions_table`` and rejected ones to ``quarantine_table``, keeping an account."""
 
-    def handle(judged: DataFrame, batch_id: int) -> None:
-        spark = judged.sparkSession
-        with cached(judged):
-            transactions_table(spark, job).append(valid_lines(judged), batch_id)
-            quarantine_table(spark, job).append(rejected_lines(judged), batch_id)
-            _account_entries(spark, job).append(_per_file(_per_line(judged)), batch_id)
+    def handle(checked: DataFrame, batch_id: int) -> None:
+        spark = checked.sparkSession
+        with cached(checked):
+            transactions_table(spark, job).append(valid_lines(checked), batch_id)
+            quarantine_table(spark, job).append(rejected_lines(checked), batch_id)
+            _account_entries(spark, job).append(_per_file(_per_line(checked)), batch_id)
 
-    return job.start(judge_lines(lines), handle)
+    return job.start(validate_lines(lines), handle)
 
 
 def load_account(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -43,8 +45,8 @@ def _account_entries(spark: SparkSession, job: StreamJob) -> AppendTable:
     return AppendTable(spark, job.path("load_account"))
 
 
-def _per_line(judged: DataFrame) -> DataFrame:
-    return judged.selectExpr(
+def _per_line(checked: DataFrame) -> DataFrame:
+    return checked.selectExpr(
         "file_name",
         "1 AS n_lines",
         *(f"int(status = '{status}') AS n_{status}" for status in _STATUSES),

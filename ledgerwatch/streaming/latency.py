@@ -17,6 +17,7 @@ GOAL_SECONDS = 1.0
 
 
 def latency_table(spark: SparkSession, job: StreamJob) -> AppendTable:
+    """One ``latency_summary`` per micro-batch."""
     return AppendTable(spark, job.path("latency"))
 
 

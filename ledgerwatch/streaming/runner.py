@@ -23,6 +23,7 @@ class StreamJob:
     interval: str | None = None
 
     def path(self, name: str) -> str:
+        """The location of one of the job's tables."""
         return f"{self.folder}/{name}"
 
     def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:

@@ -12,7 +12,7 @@ from ledgerwatch.models.bundles import INPUTS, Bundle
 from ledgerwatch.operators import scoring
 from ledgerwatch.operators.customers import CustomerRows
 from ledgerwatch.sources.batch_tables import AppendTable
-from ledgerwatch.sources.messages import decode_messages, judge_messages, rejected_messages, valid_messages
+from ledgerwatch.sources.messages import decode_messages, rejected_messages, valid_messages, validate_messages
 from ledgerwatch.sources.storage import cached
 from ledgerwatch.streaming.deduplication import first_deliveries
 from ledgerwatch.streaming.runner import StreamJob
@@ -22,10 +22,12 @@ Scorer = Callable[[DataFrame], DataFrame]
 
 
 def scored_table(spark: SparkSession, job: StreamJob) -> AppendTable:
+    """The scorer's records, clear ones too."""
     return AppendTable(spark, job.path("scored"))
 
 
 def dead_letter_table(spark: SparkSession, job: StreamJob) -> AppendTable:
+    """The messages that could not be scored, each with the reason."""
     return AppendTable(spark, job.path("dead_letters"))
 
 
@@ -33,8 +35,8 @@ def message_scorer(bundle: Bundle, threshold: float = THRESHOLD) -> Scorer:
     """Score each message on its own fields."""
 
     def score(messages: DataFrame) -> DataFrame:
-        scored = scoring.score_transactions(messages, bundle, threshold)
-        return scored.select("message_id", "received_at", *scoring.SCORED_RECORD, F.lit(bundle.name).alias("model_name"))
+        scored = scoring.score_transactions(messages, bundle, threshold).withColumn("model_name", F.lit(bundle.name))
+        return scored.select("message_id", "received_at", *scoring.SCORED_RECORD, "model_name")
 
     return score
 
@@ -46,7 +48,7 @@ def baseline_scorer(bundle: Bundle, baseline: DataFrame, threshold: float = THRE
     std = F.ifnull("cust_std_amount", F.lit(NEW_CUSTOMER_STD))
 
     def score(messages: DataFrame) -> DataFrame:
-        known = CustomerRows.split(messages).left_join(usable).rows()
+        known = CustomerRows.split(messages).join(usable).rows()
         predicted = scoring.with_prediction(scoring.with_serving_inputs(known, mean, std), bundle, threshold)
         return scoring.with_record_fields(predicted).selectExpr(
             "message_id",
@@ -67,15 +69,15 @@ def start_scorer(
     ``on_scored`` is called with the batch id as soon as a batch's records are readable.
     """
 
-    def handle(judged: DataFrame, batch_id: int) -> None:
-        spark = judged.sparkSession
-        with cached(judged):
-            scored_table(spark, job).append(scorer(valid_messages(judged)), batch_id)
+    def handle(checked: DataFrame, batch_id: int) -> None:
+        spark = checked.sparkSession
+        with cached(checked):
+            scored_table(spark, job).append(scorer(valid_messages(checked)), batch_id)
             if on_scored:
                 on_scored(batch_id)
-            dead_letter_table(spark, job).append(rejected_messages(judged), batch_id)
+            dead_letter_table(spark, job).append(rejected_messages(checked), batch_id)
 
-    return job.start(judge_messages(envelopes), handle)
+    return job.start(validate_messages(envelopes), handle)
 
 
 def start_once_scorer(
@@ -89,5 +91,5 @@ def start_once_scorer(
 
 def start_dead_letters(envelopes: DataFrame, job: StreamJob) -> StreamingQuery:
     """Fill ``dead_letter_table`` without scoring anything."""
-    rejected = rejected_messages(judge_messages(envelopes))
+    rejected = rejected_messages(validate_messages(envelopes))
     return job.start(rejected, dead_letter_table(envelopes.sparkSession, job).append)

@@ -12,7 +12,7 @@ from ledgerwatch.models.bundles import Bundle
 from ledgerwatch.operators.classification import CELLS, confusion_cells
 from ledgerwatch.operators.scoring import alert_counts, score_transactions
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
-from ledgerwatch.sources.messages import decode_messages, judge_messages
+from ledgerwatch.sources.messages import decode_messages, validate_messages
 from ledgerwatch.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -24,16 +24,18 @@ def totals_history(spark: SparkSession, job: StreamJob) -> AppendTable:
 
 
 def hourly_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
+    """One row per clock hour, with its messages, its alerts and the money behind them."""
     return UpsertTable(spark, job.path("hourly_alerts"), ["hour_start"])
 
 
 def outcomes_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
+    """One row per day of arrival, with its confusion matrix, precision and recall."""
     return UpsertTable(spark, job.path("daily_outcomes"), ["received_date"])
 
 
 def start_alert_totals(envelopes: DataFrame, bundle: Bundle, job: StreamJob) -> StreamingQuery:
     """Count processed, flagged and rejected messages, logging and storing the totals after every micro-batch."""
-    scored = score_transactions(judge_messages(envelopes), bundle)
+    scored = score_transactions(validate_messages(envelopes), bundle)
     decisions = scored.selectExpr("reason", "if(reason IS NULL, is_fraud, NULL) AS is_fraud")
     totals = decisions.agg(*alert_counts(), F.expr("count(reason) AS rejected"))
 

@@ -1,7 +1,8 @@
 """Live velocity features: each message's gap and 24-hour count, from its customer's earlier arrivals.
 
-Keyed Python state would send all of a pooled account's messages through one task. History is kept in tables
-instead, and every micro-batch goes through the same skew-proof windows as the ledger.
+Keyed state would send all of a pooled account's messages through one task. History is kept in tables instead, and
+every micro-batch goes through the same skew-proof windows as the ledger. The table ``last_seen`` holds each
+customer's latest arrival and the ``first_batch`` that may still matter to them, so older output is never read.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,36 +22,46 @@ _ARRIVAL = ("message_id", "customer_id", "received_at")
 
 
 def velocity_table(spark: SparkSession, job: StreamJob) -> AppendTable:
+    """One row per message with a customer: its arrival, ``hours_since_last_txn`` and ``txn_count_24h``."""
     return AppendTable(spark, job.path("velocity_features"))
 
 
 def start_velocity_features(envelopes: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Append one row per message with a customer to ``velocity_table``. Batches must follow arrival order."""
+    """Append to ``velocity_table`` as messages come in. Micro-batches must follow the order of arrival."""
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
         output = velocity_table(spark, job)
         last_seen = UpsertTable(spark, job.path("last_seen"), ["customer_id"])
         with cached(arrivals):
-            timeline = arrivals.selectExpr("*", "1L AS n")
+            timeline = arrivals.withColumns({"n": F.lit(1), "batch_id": F.lit(batch_id)})
             if not last_seen.is_empty(batch_id):
-                earlier = _earlier_arrivals(arrivals, output.read(batch_id), last_seen.rows_for(arrivals, batch_id))
+                earlier = _earlier_arrivals(arrivals, last_seen.rows_for(arrivals, batch_id), output, batch_id)
                 timeline = timeline.unionByName(earlier, allowMissingColumns=True)
             output.append(_velocity(timeline), batch_id)
-            last_seen.upsert(timeline.groupBy("customer_id").agg(F.expr("max(received_at) AS received_at")), batch_id)
+            latest = timeline.groupBy("customer_id").agg(
+                F.max("received_at").alias("received_at"), F.min("batch_id").alias("first_batch")
+            )
+            last_seen.upsert(latest, batch_id)
 
     return job.start(decode_messages(envelopes).where("customer_id IS NOT NULL").select(*_ARRIVAL), handle)
 
 
-def _earlier_arrivals(arrivals: DataFrame, handled: DataFrame, last_seen: DataFrame) -> DataFrame:
+def _earlier_arrivals(arrivals: DataFrame, last_seen: DataFrame, output: AppendTable, batch_id: int) -> DataFrame:
     """All that a batch needs of its customers' past: the last 24 hours, and their latest arrival however old.
 
-    The time filter is a literal, so Parquet statistics skip the older batches. The latest arrival only supplies
-    the gap and counts as 0 messages.
+    The latest arrival only supplies the gap, so it counts as 0 messages.
     """
-    horizon = arrivals.selectExpr("string(min(received_at) - INTERVAL 24 HOURS)").first()[0]
-    recent = handled.where(F.col("received_at") > time_literal(horizon)).join(arrivals, "customer_id", "left_semi")
-    return recent.selectExpr("customer_id", "received_at", "1L AS n").unionByName(last_seen.selectExpr("*", "0L AS n"))
+    horizon = time_literal(arrivals.selectExpr("string(min(received_at) - INTERVAL 24 HOURS)").first()[0])
+    is_recent = F.col("received_at") > horizon
+    latest = last_seen.select("customer_id", "received_at", F.lit(0).alias("n"))
+    first_batch = last_seen.where(is_recent).agg(F.min("first_batch")).first()[0]
+    if first_batch is None:
+        return latest
+    handled = output.read_batches(range(first_batch, batch_id)).where(is_recent)
+    recent = CustomerRows.split(handled).join(arrivals.select("customer_id").distinct(), "left_semi").rows()
+    counted = recent.select("customer_id", "received_at", F.lit(1).alias("n"), "batch_id")
+    return counted.unionByName(latest, allowMissingColumns=True)
 
 
 def _velocity(timeline: DataFrame) -> DataFrame:

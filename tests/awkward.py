@@ -19,13 +19,15 @@ CLOCK_CHANGE = datetime(2024, 3, 10, 2)
 _STARTS = (CLOCK_CHANGE, datetime(2024, 9, 30, 23, 50), datetime(2024, 10, 31, 23, 50), datetime(1969, 12, 31, 23, 50))
 _OFFSETS = (0, 0, 1, 599, 600, 601, 1200, 1201, 1800, 450, 86_399, 86_400, 86_401, 87_000, 172_800)
 _AMOUNTS = (None, 0.0, -0.5, -1.0, -250.0, 0.1, 20.0, 20.0, 1500.0, 1500.01, 4999.99, 5000.0, 88_000.25)
-_MERCHANTS = (*MERCHANT_TYPES, None, "", " Pharmacy", "pharmacy", 'A "b", c', "Caf\u00e9", "Cafe\u0301", "\U0001f6d2", "\uff5e")
+_UNICODE_NAMES = ("Caf\u00e9", "Cafe\u0301", "\U0001f6d2", "\uff5e")
+_MERCHANTS = (*MERCHANT_TYPES, None, "", " Pharmacy", "pharmacy", 'A "b", c', *_UNICODE_NAMES)
 
 
 def tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     ledger = _ledger(rng)
-    unbooked = [_transaction(rng, f"NEW{n}", rng.choice([POOLED_ACCOUNT, "C1", "FLAT", "LONE", "N1"])) for n in range(90)]
+    customers = [POOLED_ACCOUNT, "C1", "FLAT", "LONE", "N1"]
+    unbooked = [_transaction(rng, f"NEW{n}", rng.choice(customers)) for n in range(90)]
     return {
         "bank_transactions": ledger,
         "txn_messages": _messages(rng, rng.sample(ledger, 150) + unbooked),
@@ -88,7 +90,8 @@ def _messages(rng: random.Random, transactions: list[dict]) -> list[dict]:
 
 def _csv_lines(rng: random.Random, transactions: list[dict]) -> list[dict]:
     texts = [HEADER, HEADER, "", " ", "a;b;c", 'T1,"C1,2024-01-01 00:00:00,1,,,,,,,']
-    changes = [{}] * 6 + [{"is_fraud": 1}, {"amount": None}, {"customer_id": "C2"}, {"amount": "?"}, {"customer_id": ""}]
+    edits = [{"is_fraud": 1}, {"amount": None}, {"customer_id": "C2"}, {"amount": "?"}, {"customer_id": ""}]
+    changes = [{}] * 6 + edits
     for row in transactions + rng.choices(transactions, k=25):
         line = io.StringIO()
         writer = csv.DictWriter(line, TRANSACTION, quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))

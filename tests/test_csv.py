@@ -12,7 +12,7 @@ from ledgerwatch.operators.ledger import labelled
 from ledgerwatch.plans.ledger import build_dataset_files, upsert_csv_drops
 from ledgerwatch.schemas import CSV_LINE, TRANSACTION
 from ledgerwatch.sources import csv_dataset
-from ledgerwatch.sources.csv_lines import HEADER, judge_lines, read_delivered_files, valid_lines
+from ledgerwatch.sources.csv_lines import HEADER, read_delivered_files, valid_lines, validate_lines
 from ledgerwatch.sources.tables import read_ledger
 from tests.comparison import assert_same_rows, rows_of
 from tests.support import configured, frame, ledger_of
@@ -56,7 +56,9 @@ def test_each_line_is_skipped_accepted_or_rejected_for_its_first_fault(spark):
             HEADER.upper(),
             *(line(transaction_dt=text) for text in ["", "2023-02-29 10:00:00", "2024/02/29 10:00:00", "2024-02-29"]),
         ],
-        "amount": [line(amount=x) for x in ["1.234", "1.", ".5", "+1", " 1", "1e3", "NaN", "1" * 13, "\u0661", '"1,5"']],
+        "amount": [
+            line(amount=text) for text in ["1.234", "1.", ".5", "+1", " 1", "1e3", "NaN", "1" * 13, "\u0661", '"1,5"']
+        ],
         "hour_of_day": [line(hour_of_day=text) for text in ["noon", "1.0", "1" * 10]],
         "day_of_week": [line(day_of_week="-")],
         "is_online": [line(is_online="yes")],
@@ -64,8 +66,8 @@ def test_each_line_is_skipped_accepted_or_rejected_for_its_first_fault(spark):
         "is_fraud": [line(is_fraud="2"), line(is_fraud="1 ")],
     }
     expected = {text: verdict for verdict, texts in verdicts.items() for text in texts}
-    judged = judge_lines(lines_of(spark, expected))
-    assert dict(rows_of(judged.select("line_text", F.coalesce("reason", "status")))) == expected
+    checked = validate_lines(lines_of(spark, expected))
+    assert dict(rows_of(checked.select("line_text", F.coalesce("reason", "status")))) == expected
 
 
 def test_any_text_that_a_csv_writer_quotes_is_read_back_unchanged(spark):
@@ -74,7 +76,7 @@ def test_any_text_that_a_csv_writer_quotes_is_read_back_unchanged(spark):
     csv.DictWriter(written, TRANSACTION).writerows(
         GOOD | {"transaction_id": name + "1", "merchant_type": name} for name in names
     )
-    loaded = valid_lines(judge_lines(lines_of(spark, written.getvalue().split("\r\n")))).orderBy("line_id")
+    loaded = valid_lines(validate_lines(lines_of(spark, written.getvalue().split("\r\n")))).orderBy("line_id")
     assert rows_of(loaded.select("transaction_id", "merchant_type")) == [(name + "1", name or None) for name in names]
 
 
@@ -111,8 +113,8 @@ def test_dataset_files_hold_the_labelled_rows_in_shuffled_order(spark, medium_di
         with part.open(newline="", encoding="utf-8") as file:
             on_disk += [row["transaction_id"] for row in csv.DictReader(file)]
     assert sorted(rows_of(built.select("shuffle_pos", "transaction_id"))) == list(enumerate(on_disk, start=1))
-    leaks = built.selectExpr("corr(shuffle_pos, unix_date(date(transaction_dt)))", "corr(shuffle_pos, is_fraud)").first()
-    assert all(abs(r) < 0.05 for r in leaks)
+    leaks = built.selectExpr("corr(shuffle_pos, unix_date(date(transaction_dt)))", "corr(shuffle_pos, is_fraud)")
+    assert all(abs(r) < 0.05 for r in leaks.first())
 
 
 def test_loader_builds_a_missing_dataset_but_leaves_an_existing_one_alone(spark, tmp_path):

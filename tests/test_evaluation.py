@@ -37,7 +37,8 @@ def test_hand_worked_metrics(spark):
 
 def test_roc_curve_drops_the_points_inside_a_straight_stretch(spark):
     curve = ranking.roc_curve(scores_of(spark, [(0.9, 1), (0.8, 1), (0.7, 1), (0.3, 0), (0.2, 0), (0.1, 0)]))
-    assert sorted(rows_of(curve.select("fp", "tp", "threshold"))) == [(0, 0, None), (0, 1, 0.9), (0, 3, 0.7), (3, 3, 0.1)]
+    points = sorted(rows_of(curve.select("fp", "tp", "threshold")))
+    assert points == [(0, 0, None), (0, 1, 0.9), (0, 3, 0.7), (3, 3, 0.1)]
 
 
 @pytest.mark.parametrize(

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerwatch.operators import baselines, features, merchants
 from ledgerwatch.operators.bursts import velocity_bursts
-from ledgerwatch.operators.ledger import affected_histories
+from ledgerwatch.operators.refresh import StoredFeatures
 from ledgerwatch.operators.trimming import trimmed_baseline
 from ledgerwatch.plans.features import refresh_feature_table
 from ledgerwatch.plans.sql import definition
@@ -26,7 +26,8 @@ def payments(spark, *rows):
 
 
 def spending(spark, amounts_by_customer):
-    return ledger_of(spark, ({"customer_id": c, "amount": a} for c, values in amounts_by_customer.items() for a in values))
+    rows = ({"customer_id": name, "amount": x} for name, amounts in amounts_by_customer.items() for x in amounts)
+    return ledger_of(spark, rows)
 
 
 @pytest.mark.usefixtures("either_route")
@@ -52,8 +53,8 @@ def test_hand_worked_history(spark, trailing, counts):
 @pytest.mark.usefixtures("either_route")
 def test_point_in_time_baseline_equals_a_scan_of_the_earlier_rows(spark):
     close_together = [
-        {"transaction_id": f"BIG{n}", "customer_id": "BIG", "transaction_dt": at("2024-01-01") + n * DAY, "amount": amount}
-        for n, amount in enumerate([1e10, 1e10 + 0.01, 1e10 + 0.02, 3e10 + 0.03] * 10)
+        {"transaction_id": f"BIG{n}", "customer_id": "BIG", "transaction_dt": at("2024-01-01") + n * DAY, "amount": x}
+        for n, x in enumerate([1e10, 1e10 + 0.01, 1e10 + 0.02, 3e10 + 0.03] * 10)
     ]
     rows = awkward.tables()[LEDGER] + [row | {"amount": round(row["amount"], 2)} for row in close_together]
 
@@ -126,11 +127,18 @@ def test_feature_names_follow_the_vocabulary(spark):
 
 
 @pytest.mark.usefixtures("either_route")
-def test_only_customers_with_a_real_change_are_recomputed(spark):
-    ledger = ledger_of(spark, ({"customer_id": name} for name in ["resent", "loses", "loses", "gains", "untouched"]))
-    updates = ledger_of(spark, [{"customer_id": "resent"}, {"customer_id": "gains"}])
-    histories = affected_histories(ledger, updates).select("transaction_id", "customer_id")
-    assert sorted(rows_of(histories)) == [("T00001", "gains"), ("T00002", "loses"), ("T00003", "gains")]
+def test_only_customers_with_a_real_change_are_recomputed_and_only_once(spark, tmp_path):
+    def owned_by(*customers):
+        return ledger_of(spark, ({"customer_id": name} for name in customers))
+
+    stored = StoredFeatures(spark, str(tmp_path))
+    stored.build_if_missing(owned_by("resent", "leaves", "loses", "loses", "gains", "untouched"))
+    for _ in range(2):
+        stored.refresh(owned_by("resent", "gains", "gains"))
+    afresh = features.feature_table(owned_by("resent", "gains", "gains", "loses", "gains", "untouched"))
+    assert_same_rows(rows_of(stored.read()), rows_of(afresh))
+    rewritten = spark.read.parquet(*map(str, tmp_path.glob("changes/*/rows")))
+    assert sorted(row.customer_id for row in rewritten.collect()) == ["gains", "gains", "gains", "loses"]
 
 
 def test_stored_feature_table_follows_further_deliveries(spark, tmp_path):

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerwatch.plans.scoring import publish_transactions
 from ledgerwatch.schemas import ENVELOPE, MESSAGE
-from ledgerwatch.sources.messages import decode_messages, judge_messages
+from ledgerwatch.sources.messages import decode_messages, validate_messages
 from ledgerwatch.sources.tables import read_ledger
 from ledgerwatch.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, publish
 from tests.comparison import assert_same_rows, rows_of
@@ -29,11 +29,12 @@ TRICKY = [
 VALUES = [
     "null", "true", "false", "0", "-0", "7", "007", "+7", "7.", ".5", "7.0", "7e0", "-1E+2", "0.1", "2147483647",
     "2147483648", "-2147483648", "-2147483649", "1" * 30, "1e308", "1e999", "-1e999", "1e-999", "NaN", "Infinity",
-    '""', '"7"', '"true"', '"NaN"', '"Infinity"', '"{}"', '" a "', '"\\u00e9\\n\\""', '"\\ud83d\\uded2"', "[]", "[1]", "{}",
+    '""', '"7"', '"true"', '"NaN"', '"Infinity"', '"{}"', '" a "', '"\\u00e9\\n\\""', '"\\ud83d\\uded2"',
+    "[]", "[1]", "{}",
 ]
 
 
-def judged_by_python(payload):
+def checked_by_python(payload):
     """The reason, or the ten fields of a valid message."""
     if not payload:
         return "empty"
@@ -76,10 +77,10 @@ def envelopes(spark, payloads):
     ids=["tricky", "every value in every field", "damaged"],
 )
 def test_decoding_agrees_with_a_strict_parser(spark, payloads):
-    judged = judge_messages(envelopes(spark, payloads)).collect()
-    assert len(judged) == len(payloads)
-    decoded = {payloads[row.message_id]: row.reason or {name: row[name] for name in MESSAGE} for row in judged}
-    assert {payload: result for payload, result in decoded.items() if result != judged_by_python(payload)} == {}
+    checked = validate_messages(envelopes(spark, payloads)).collect()
+    assert len(checked) == len(payloads)
+    decoded = {payloads[row.message_id]: row.reason or {name: row[name] for name in MESSAGE} for row in checked}
+    assert {payload: result for payload, result in decoded.items() if result != checked_by_python(payload)} == {}
 
 
 def test_event_time_is_set_only_for_a_real_time_in_the_exact_format(spark):
@@ -119,7 +120,8 @@ def test_publishing_stops_when_the_ledger_is_missing(spark, tmp_path):
 
 def test_kafka_sends_are_fully_acknowledged_and_reads_start_at_the_end():
     topic = KafkaTopic("broker.invalid:9092")
-    assert topic.writer_options().items() >= {"topic": "transactions", "kafka.acks": "all", "kafka.retries": "3"}.items()
+    sending = {"topic": "transactions", "kafka.acks": "all", "kafka.retries": "3"}
+    assert topic.writer_options().items() >= sending.items()
     assert topic.reader_options().items() >= {"subscribe": "transactions", "startingOffsets": "latest"}.items()
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.models import LOGISTIC_REGRESSION, MODEL_NAMES, RANDOM_FOREST, fitting, scaling, selection
 from ledgerwatch.models.bundles import load_bundle, named_bundle
-from ledgerwatch.operators import ranking
 from ledgerwatch.operators.features import MODEL_FEATURES
 from ledgerwatch.operators.scoring import score_transactions, with_history_inputs
 from ledgerwatch.plans import training
@@ -51,7 +50,8 @@ def test_default_models_rank_held_out_fraud_well_and_the_best_is_saved(spark, me
     assert load_bundle(spark, str(tmp_path / "bundle")).name == best.model
     assert rows_of(written["confusion_matrix"]) == [(best.model, best.tn, best.fp, best.fn, best.tp, 0)]
     assert written["classification_report"].count() == 5
-    assert all(written[name].select("model").distinct().count() == 3 for name in ("roc_curve", "precision_recall_curve"))
+    for curve in ("roc_curve", "precision_recall_curve"):
+        assert written[curve].select("model").distinct().count() == 3
 
     ranks, names, shares = zip(*sorted(rows_of(written["feature_importances"])))
     assert ranks == tuple(range(1, 16)) and list(shares) == sorted(shares, reverse=True)
@@ -81,7 +81,8 @@ def test_logistic_weights_reach_the_minimum_found_by_newtons_method(spark, small
     assert objective(weights) == pytest.approx(objective(best), rel=1e-4)
 
     saved = named_bundle(spark.read.parquet(str(tmp_path / "bundle")), LOGISTIC_REGRESSION)
-    assert saved.score(with_history_inputs(matrix)).toPandas().score.tolist() == pytest.approx(1 / (1 + np.exp(-x @ weights)))
+    scores = saved.score(with_history_inputs(matrix)).toPandas().score
+    assert scores.tolist() == pytest.approx(1 / (1 + np.exp(-x @ weights)))
 
 
 def test_each_kind_of_bundle_replaces_the_last_and_scores_the_same_when_reloaded(spark, matrix, bundles, tmp_path):
@@ -139,8 +140,9 @@ def test_backtest_scores_ignore_test_labels_and_later_transactions(spark, awkwar
         backtest = training.out_of_time_backtest(spark, data_dir, settings=SMALL_MODELS)
         return {(row.model, row.transaction_id): row.score for row in backtest.collect()}
 
+    test_from = at(training.TEST_PERIOD_START)
     altered = [
-        row | {"is_fraud": 1} if row["transaction_dt"] >= at(training.TEST_PERIOD_START) and row["is_fraud"] == 0 else row
+        row | {"is_fraud": 1} if row["transaction_dt"] >= test_from and row["is_fraud"] == 0 else row
         for row in awkward.tables()[LEDGER]
         if row["transaction_dt"] < at("2024-11-01")
     ]

@@ -6,6 +6,14 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators.ordering import Fold, Reach, Running, with_position, with_running
 from tests.comparison import assert_same_rows, rows_of
+from tests.support import configured
+
+
+@pytest.fixture(autouse=True)
+def several_slices(spark):
+    """Keep Spark from merging the partitions of these small tables into one."""
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture
@@ -37,5 +45,5 @@ def test_every_fold_and_reach_equals_a_plain_window(rows, keys, slices):
 
 def test_text_is_numbered_in_code_point_order(spark):
     names = [f"{start}{n}" for start in ("\uff5e", "\U0001f6d2", "a", "B", '"\\') for n in range(900)]
-    numbered = with_position(spark.tvf.explode(F.split(F.lit("|".join(names)), r"\|")), "position", order=["col"])
+    numbered = with_position(spark.tvf.explode(F.split(F.lit("|".join(names)), r"\|")).orderBy("col"), "position")
     assert sorted(rows_of(numbered.select("position", "col"))) == list(enumerate(sorted(names), start=1))

@@ -7,12 +7,13 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import features
+from ledgerwatch.operators import features, ranking
 from ledgerwatch.operators.baselines import attach_baseline, customer_baseline
-from ledgerwatch.operators.customers import BUSY_ROWS_SETTING, busy_customers
+from ledgerwatch.operators.customers import BUSY_ROWS_SETTING, CustomerRows
 from ledgerwatch.plans.catalog import jobs
 from ledgerwatch.sources.storage import stage
 from ledgerwatch.sources.synthetic import synthetic_ledger
+from tests.comparison import assert_same_rows, rows_of
 from tests.support import configured
 
 # Without coalescing or broadcasts, as at full size, an output partition shows what one task had to handle.
@@ -40,11 +41,12 @@ def skewed_ledger(request, spark):
     pooled = "pmod(hash(transaction_id), 3) = 0"
     changes = {"customer_id": "'POOL'", "transaction_dt": request.param}
     rows = synthetic_ledger(spark, 175_000, 5_000)
-    return stage(rows.withColumns({name: F.expr(f"if({pooled}, {new}, {name})") for name, new in changes.items()}), "skewed")
+    skewed = rows.withColumns({name: F.expr(f"if({pooled}, {new}, {name})") for name, new in changes.items()})
+    return stage(skewed, "skewed")
 
 
 def test_pooled_account_is_shared_between_tasks_and_gets_the_same_features(spark, skewed_ledger):
-    assert busy_customers(skewed_ledger) == ["POOL"]
+    assert CustomerRows.split(skewed_ledger).busy_ids == ["POOL"]
     exact = ["transaction_id", "cust_mean_amount", "prev_txn_dt", "txn_count_24h"]
     with configured(spark, AS_AT_SCALE):
         split = features.feature_table(skewed_ledger).select(exact)
@@ -59,15 +61,33 @@ def test_baseline_join_does_not_gather_the_pooled_account(spark, skewed_ledger):
         assert largest_task_share(attach_baseline(skewed_ledger, customer_baseline(skewed_ledger))) < 0.15
 
 
+def test_one_models_crowded_scores_are_ranked_by_all_tasks(spark):
+    scores = spark.range(80_000).selectExpr("'m' AS model", "int(id % 30 = 0) AS label", "0.5 + id / 1e12 AS score")
+    with configured(spark, AS_AT_SCALE):
+        assert largest_task_share(ranking.precision_recall_curve(scores)) < 0.2
+
+
+@pytest.mark.parametrize("name", ["roc_curve", "customer_time_order", "alert_totals_every_20"])
+def test_result_can_be_computed_again_after_all_executor_storage_is_lost(spark, small_dir, name):
+    result = jobs()[name](spark, small_dir)
+    before = rows_of(result)
+    for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
+        stored.unpersist(True)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(rows_of(result), before)
+
+
 @pytest.mark.parametrize(
     ("name", "n_shuffles"),
     [
         ("feature_table", 1),
         ("point_in_time_features", 1),
         ("trimmed_customer_baseline", 1),
-        ("velocity_bursts", 2),
+        ("velocity_bursts", 1),
         ("serving_skew_audit", 2),
         ("align_features", 0),
+        ("alert_reasons", 0),
         ("shadow_score_bundles", 1),
         ("classification_report", 1),
     ],

@@ -4,13 +4,25 @@ import math
 
 import pytest
 
-from ledgerwatch.operators import amounts, profiling
+from ledgerwatch.operators import amounts, correlation, profiling
 from ledgerwatch.plans.monitoring import approx_delivery_lag
-from ledgerwatch.plans.profiling import PROFILE_TABLES, approx_amount_summary, approx_defrauded_customers, write_profile
-from ledgerwatch.plans.sql import with_definitions
-from tests.comparison import assert_same_rows, rows_of, sql_rows
+from ledgerwatch.plans.profiling import approx_amount_summary, approx_defrauded_customers, write_profile
+from ledgerwatch.plans.sql import definition, with_definitions
+from ledgerwatch.sources.tables import read_ledger
+from tests.comparison import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support import ledger_of
 
+CHART_TABLES = {
+    "table_shape",
+    "class_counts",
+    "amount_histogram",
+    "fraud_rate_by_hour",
+    "fraud_rate_by_merchant",
+    "amount_box_stats",
+    "foreign_crosstab",
+    "correlation_matrix",
+}
+
 
 def legit(spark, *values):
     return ledger_of(spark, ({"amount": value, "is_fraud": 0, "hour_of_day": n} for n, value in enumerate(values)))
@@ -23,7 +35,8 @@ def assert_within_rank_error(estimate, values, share, error):
 
 
 def test_whisker_never_ends_inside_the_box(spark):
-    assert rows_of(amounts.box_stats(legit(spark, 1.0, 2.0, 3.0, 10.0, 5000.0))) == [(0, 4, 1.75, 2.5, 4.75, 1, 4.75, 0, 1)]
+    box = amounts.box_stats(legit(spark, 1.0, 2.0, 3.0, 10.0, 5000.0))
+    assert rows_of(box) == [(0, 4, 1.75, 2.5, 4.75, 1, 4.75, 0, 1)]
 
 
 def test_summary_can_be_rounded_for_display(spark):
@@ -46,7 +59,7 @@ def test_every_amount_is_counted_between_the_edges_of_its_bin(spark, values):
 
 
 def test_constant_columns_have_no_correlation(spark):
-    cells = profiling.correlation_matrix(legit(spark, *[0.1] * 30).repartition(7)).collect()
+    cells = correlation.correlation_matrix(legit(spark, *[0.1] * 30).repartition(7)).collect()
     assert len(cells) == 36
     assert [tuple(row) for row in cells if row.r is not None] == [("hour_of_day", "hour_of_day", 30, 1.0)]
 
@@ -59,10 +72,16 @@ def test_segments_leave_out_rows_whose_field_is_null(spark):
 def test_new_profile_replaces_the_earlier_one(spark, tmp_path):
     for values in ([1.0, 2.0, 3.0], [5.0]):
         write_profile(legit(spark, *values), str(tmp_path))
-    assert {path.name for path in tmp_path.iterdir()} == set(PROFILE_TABLES)
+    assert {path.name for path in tmp_path.iterdir()} == {"figures", *CHART_TABLES}
     assert rows_of(spark.read.parquet(str(tmp_path / "class_counts"))) == [(0, 1)]
 
 
+def test_profile_tables_made_from_the_condensed_ledger_equal_those_of_the_ledger(spark, awkward_dir, tmp_path):
+    profile = write_profile(read_ledger(spark, awkward_dir), str(tmp_path))
+    for name in CHART_TABLES:
+        assert_matches_sql(profile[name], awkward_dir, definition(name))
+
+
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
 class TestApproximations:
     def test_quartiles_are_within_a_thousandth_in_rank(self, spark, request, tables):

@@ -20,7 +20,14 @@ def held_out(ledger, **options):
 
 @pytest.mark.parametrize(
     ("sizes", "expected"),
-    [((9700, 300), (1940, 60)), ((15, 25), (3, 5)), ((2, 2), (0, 1)), ((6, 0), (2, 0)), ((0, 1), (0, 1)), ((0, 0), (0, 0))],
+    [
+        ((9700, 300), (1940, 60)),
+        ((15, 25), (3, 5)),
+        ((2, 2), (0, 1)),
+        ((6, 0), (2, 0)),
+        ((0, 1), (0, 1)),
+        ((0, 0), (0, 0)),
+    ],
 )
 def test_split_holds_out_exactly_its_quota_of_each_class(spark, sizes, expected):
     labels = [0] * sizes[0] + [1] * sizes[1] + [None] * 3
@@ -48,18 +55,24 @@ def test_class_weights_give_both_classes_the_same_total(spark):
     assert_same_rows(rows_of(weights), [(0, 7760, 4000 / 7760), (1, 240, 4000 / 240)])
 
 
+def test_training_labels_are_counted_as_the_split_draws_them(spark, awkward_dir):
+    drawn = stratified_split(spark, awkward_dir).where("split = 'train'").groupBy("label").count()
+    assert_same_rows(rows_of(sampling.training_labels(read_ledger(spark, awkward_dir))), rows_of(drawn))
+
+
 def test_synthetic_ledger_has_the_schema_and_unique_ids_and_repeats_for_a_seed(spark):
     ledger = synthetic.synthetic_ledger(spark)
     assert dict(ledger.dtypes) == TRANSACTION
     assert tuple(ledger.selectExpr("count(DISTINCT transaction_id)", "sum(is_fraud)").first()) == (10_000, 300)
-    assert rows_of(ledger) == rows_of(synthetic.synthetic_ledger(spark)) != rows_of(synthetic.synthetic_ledger(spark, seed=1))
+    assert rows_of(ledger) == rows_of(synthetic.synthetic_ledger(spark))
+    assert rows_of(ledger) != rows_of(synthetic.synthetic_ledger(spark, seed=1))
 
 
 def test_synthetic_spending_follows_its_distributions(spark):
     rows = synthetic.legitimate_rows(spark, 50_000)
     assert stored_field_audit(rows).isEmpty()
-    shape = rows.selectExpr("avg(ln(amount))", "stddev(ln(amount))", "avg(int(country = 'IN'))", "avg(is_online)").first()
-    assert tuple(shape) == pytest.approx((4.0, 0.8, 0.6, 0.2), abs=0.015)
+    shape = rows.selectExpr("avg(ln(amount))", "stddev(ln(amount))", "avg(int(country = 'IN'))", "avg(is_online)")
+    assert tuple(shape.first()) == pytest.approx((4.0, 0.8, 0.6, 0.2), abs=0.015)
     assert tuple(rows.selectExpr("min(customer_id)", "max(customer_id)").first()) == ("CUST1000", "CUST2000")
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from ledgerwatch.functions.decisions import ALERT_TEXT, CLEAR_TEXT
 from ledgerwatch.models.bundles import INPUTS, LogisticBundle, Term, named_bundle
+from ledgerwatch.operators.model_audits import alert_reasons
 from ledgerwatch.operators.scoring import score_transactions, with_serving_inputs
 from ledgerwatch.plans.scoring import batch_score
 from ledgerwatch.plans.sql import with_definitions
@@ -49,6 +50,19 @@ def test_batch_scoring_stores_every_record_and_reports_the_counts(spark, request
     assert f"Scored {scored.count()} transactions and flagged {scored.where('is_fraud = 1').count()}" in caplog.messages
 
 
+def test_alert_reasons_are_the_largest_positive_contributions_with_ties_by_name(spark):
+    weights = {"is_online": 1.0, "amount": 0.01, "is_foreign": 1.0, "hour_of_day": -0.01, "is_night": 0.5}
+    bundle = LogisticBundle("additive", -2.0, [Term(name, weight) for name, weight in weights.items()])
+    rows = [{"amount": 300.0, "is_online": 1, "is_foreign": 1, "hour_of_day": 2}, {"amount": 500.0}, {"amount": 1.0}]
+    messages = ledger_of(spark, rows).selectExpr("*", "bigint(amount) AS message_id")
+    assert sorted(rows_of(alert_reasons(messages, bundle).drop("transaction_id"))) == [
+        (300, 1, "amount", 3.0),
+        (300, 2, "is_foreign", 1.0),
+        (300, 3, "is_online", 1.0),
+        (500, 1, "amount", 5.0),
+    ]
+
+
 def test_unknown_model_name_is_an_error(spark, small_dir):
     with pytest.raises(LookupError, match="retired"):
         named_bundle(read_table(spark, small_dir, MODEL_BUNDLES), "retired")

@@ -5,13 +5,14 @@ from unittest.mock import Mock
 import pytest
 
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
-from ledgerwatch.sources.storage import shared_folder
+from ledgerwatch.sources.storage import shared_folder, write_table
 from tests.comparison import rows_of
 from tests.support import frame
 
 
 def entries(spark, values):
-    return frame(spark, ({"key": key, "value": value} for key, value in values.items()), {"key": "string", "value": "int"})
+    rows = ({"key": key, "value": value} for key, value in values.items())
+    return frame(spark, rows, {"key": "string", "value": "int"})
 
 
 def cluster_session(checkpoint_dir):
@@ -37,7 +38,14 @@ def test_repeated_batch_replaces_itself_and_an_unfinished_one_is_invisible(spark
 
 def test_upserts_and_removals_act_like_a_dict_across_snapshots(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), ["key"], max_changes=2), {}
-    batches = [({"a": 1, "b": 1}, ""), ({"b": 2, "c": 2}, "ab"), ({"a": 3}, "c"), ({"d": None}, "b"), ({}, ""), ({"a": 6}, "")]
+    batches = [
+        ({"a": 1, "b": 1}, ""),
+        ({"b": 2, "c": 2}, "ab"),
+        ({"a": 3}, "c"),
+        ({"d": None}, "b"),
+        ({}, ""),
+        ({"a": 6}, ""),
+    ]
     for batch_id, (values, removed) in enumerate(batches):
         table.upsert(entries(spark, values), batch_id, removed=entries(spark, dict.fromkeys(removed)))
         expected = {key: value for key, value in expected.items() if key not in removed} | values
@@ -47,6 +55,23 @@ def test_upserts_and_removals_act_like_a_dict_across_snapshots(spark, tmp_path):
     assert not any("batch_id=2" in path for path in table.read().inputFiles())
 
 
+def test_upsert_replaces_all_rows_of_a_key_also_when_a_snapshot_batch_is_repeated(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"], max_changes=0)
+    table.upsert(entries(spark, {"a": 1, "b": 1}).union(entries(spark, {"a": 2, "b": 2})), table.next_batch_id())
+    batch_id = table.next_batch_id()
+    for _ in range(2):
+        table.upsert(entries(spark, {"a": 3}), batch_id)
+        assert sorted(rows_of(table.read())) == [("a", 3), ("b", 1), ("b", 2)]
+
+
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["folder", "file"])
+def test_files_that_are_not_a_table_are_never_replaced(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        write_table(entries(spark, {"a": 1}), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_cluster_session_uses_its_configured_folder_and_never_a_local_one():
     configured = cluster_session("hdfs:///checkpoints")
     shared_folder(configured)

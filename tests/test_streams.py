@@ -119,6 +119,18 @@ def test_late_message_joins_two_bursts_into_one(spark, tmp_path):
     assert bursts_after(620) == [(0, 1240, 7), (9000, 9002, 3)]
 
 
+def test_velocity_does_not_go_back_to_batches_that_are_days_old(spark, tmp_path):
+    def features_after(hour):
+        arrival = at("2024-05-01") + timedelta(hours=hour)
+        add_rows(tmp_path, MESSAGES, [{"message_id": hour, "received_at": arrival, "payload": '{"customer_id": "A"}'}])
+        features = streams.stream_velocity_features(spark, str(tmp_path), str(tmp_path / "output"))
+        return rows_of(features.where(f"message_id = {hour}").select("hours_since_last_txn", "txn_count_24h"))
+
+    assert [features_after(hour) for hour in (0, 100)] == [[(24.0, 1)], [(100.0, 1)]]
+    (tmp_path / "output/velocity_features/batch_id=0").rename(tmp_path / "archived")
+    assert [features_after(hour) for hour in (101, 124)] == [[(1.0, 2)], [(23.0, 2)]]
+
+
 @pytest.mark.parametrize("backlog", [[], [1, 2]])
 def test_first_start_skips_the_backlog_and_a_restart_does_not(spark, tmp_path, backlog):
     topic, job = FolderTopic(str(tmp_path / "topic")), StreamJob(str(tmp_path / "scorer"))

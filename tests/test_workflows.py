@@ -32,7 +32,8 @@ def test_live_run_equals_batch_scoring_and_repeats_nothing_when_started_again(sp
     ledger, bundle = read_ledger(spark, small_dir), load_bundle(spark, str(tmp_path / "training/bundle"))
     batch = score_transactions(ledger, bundle).withColumn("model_name", F.lit(bundle.name))
     assert_same_rows(rows_of(streamed), rows_of(batch.select(streamed.columns)))
-    means = dict(ledger.join(streamed.drop("is_fraud"), "transaction_id").groupBy("is_fraud").avg("fraud_prob").collect())
+    with_labels = ledger.join(streamed.drop("is_fraud"), "transaction_id")
+    means = dict(with_labels.groupBy("is_fraud").avg("fraud_prob").collect())
     assert means[1] > means[0]
 
 
@@ -72,5 +73,7 @@ def test_delivered_files_are_loaded_from_the_command_line(spark, tmp_path, caplo
 def test_jobs_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
-    assert main(["job", "class_counts", "--data", small_dir, "--save", str(tmp_path)]) == 0
-    assert spark.read.parquet(str(tmp_path)).count() == 2
+    command = ["job", "class_counts", "--data", small_dir, "--save", str(tmp_path / "result")]
+    assert main(command) == 0
+    assert main(command) == 1, "an existing folder is not replaced"
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
