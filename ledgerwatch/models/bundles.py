@@ -106,7 +106,8 @@ class TreeBundle:
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the impurity decrease; the shares sum to 1."""
         shares = self.model.stages[-1].featureImportances.toArray().tolist()
-        return small_table(spark, zip(self.features, shares), {"feature": "string", "importance": "double"})
+        named = zip(self.features, shares, strict=True)
+        return small_table(spark, named, {"feature": "string", "importance": "double"})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the bundle at ``path``, in place of an earlier one."""

@@ -98,7 +98,7 @@ def fit_logistic(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTIN
     )
     model = learner.fit(training.examples(scaled_columns(scaler)))
     weights = model.coefficients.toArray().tolist()
-    terms = [Term(name, weight, scaler[name]) for name, weight in zip(training.features, weights)]
+    terms = [Term(name, weight, scaler[name]) for name, weight in zip(training.features, weights, strict=True)]
     return LogisticBundle(LOGISTIC_REGRESSION, model.intercept, terms)
 
 

@@ -31,16 +31,20 @@ class Scaling:
 
 def fit_scaler(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling]:
     """Each feature's mean and population deviation, in one pass. A constant feature keeps a scale of 1."""
-    summarizer = Summarizer.metrics("count", "mean", "variance", "min", "max")
+    vector = array_to_vector(F.array(*map(quoted, names)))
+    summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(vector)
     # Grouping by a constant gives no row for no input, where the summarizer would fail.
-    found = training.groupBy(F.lit(True)).agg(summarizer.summary(array_to_vector(F.array(*map(quoted, names))))).first()
+    found = training.groupBy(F.lit(True)).agg(summary.alias("summary")).select("summary.*").first()
     if found is None:
         return dict.fromkeys(names, Scaling(0.0, 1.0))
-    n, *vectors = found[1]
-    return {
-        name: Scaling(lowest, 1.0) if lowest == highest else Scaling(mean, math.sqrt(variance * (n - 1) / n))
-        for name, mean, variance, lowest, highest in zip(names, *(vector.toArray().tolist() for vector in vectors))
-    }
+
+    def scaling(place: int) -> Scaling:
+        mean, variance, lowest, highest = (float(found[name][place]) for name in ("mean", "variance", "min", "max"))
+        if lowest == highest:
+            return Scaling(lowest, 1.0)
+        return Scaling(mean, math.sqrt(variance * (found["count"] - 1) / found["count"]))
+
+    return {name: scaling(place) for place, name in enumerate(names)}
 
 
 def scaled_columns(scaler: Mapping[str, Scaling]) -> list[Column]:

@@ -4,23 +4,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import signals
-from ledgerwatch.functions.numeric import cents
+from ledgerwatch.functions.numeric import cents, flag
 from ledgerwatch.operators.customers import CustomerRows
 
 
 def sample_std(value: str) -> Column:
     """Aggregate: the sample deviation; null for fewer than two values and exactly 0 for equal ones."""
-    return F.expr(f"stddev_samp({value}) * int(min({value}) < max({value}))")
+    return F.stddev_samp(value) * flag(F.min(value) < F.max(value))
+
+
+def baseline_measures() -> list[Column]:
+    """Aggregates over one customer's transactions: ``cust_mean_amount`` and ``cust_std_amount``."""
+    mean = F.avg(cents(F.col("amount"))) / 100
+    return [mean.alias("cust_mean_amount"), sample_std("amount").alias("cust_std_amount")]
 
 
 def customer_baseline(transactions: DataFrame) -> DataFrame:
     """Per customer: rows, non-null amounts, and their mean and sample deviation."""
-    return transactions.groupBy("customer_id").agg(
-        F.expr("count(*) AS n_txns"),
-        F.expr("count(amount) AS n_amounts"),
-        (F.avg(cents(F.col("amount"))) / 100).alias("cust_mean_amount"),
-        sample_std("amount").alias("cust_std_amount"),
-    )
+    sizes = [F.count("*").alias("n_txns"), F.count("amount").alias("n_amounts")]
+    return transactions.groupBy("customer_id").agg(*sizes, *baseline_measures())
 
 
 def merge_baselines(parts: DataFrame) -> DataFrame:
@@ -30,19 +32,19 @@ def merge_baselines(parts: DataFrame) -> DataFrame:
     named ``n_...`` is summed.
     """
     customer = Window.partitionBy("customer_id")
+    n, mean, anchor = F.col("n_amounts"), F.col("cust_mean_amount"), F.col("anchor")
     # Measuring from one of the means keeps the pooled mean exact when all of them are equal.
-    anchored = parts.withColumn("anchor", F.min("cust_mean_amount").over(customer))
-    shift = F.try_divide(
-        F.expr("sum(n_amounts * (cust_mean_amount - anchor))").over(customer), F.sum("n_amounts").over(customer)
-    )
-    squares = "(n_amounts - 1) * pow(coalesce(cust_std_amount, 0), 2) + n_amounts * pow(cust_mean_amount - pooled, 2)"
+    pooled_mean = anchor + F.try_divide(F.sum(n * (mean - anchor)).over(customer), F.sum(n).over(customer))
+    within = (n - 1) * F.pow(F.coalesce("cust_std_amount", F.lit(0.0)), 2)
+    between = n * F.pow(mean - F.col("pooled_mean"), 2)
     return (
-        anchored.withColumn("pooled", F.col("anchor") + shift)
+        parts.withColumn("anchor", F.min(mean).over(customer))
+        .withColumn("pooled_mean", pooled_mean)
         .groupBy("customer_id")
         .agg(
             *(F.sum(name).alias(name) for name in parts.columns if name.startswith("n_")),
-            F.expr("any_value(pooled) AS cust_mean_amount"),
-            F.expr(f"sqrt(try_divide(sum({squares}), sum(n_amounts) - 1)) AS cust_std_amount"),
+            F.any_value("pooled_mean").alias("cust_mean_amount"),
+            F.sqrt(F.try_divide(F.sum(within + between), F.sum(n) - 1)).alias("cust_std_amount"),
         )
     )
 

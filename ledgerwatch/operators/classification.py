@@ -46,8 +46,8 @@ def classification_report(scores: DataFrame, threshold: float = THRESHOLD) -> Da
     )
 
     def summary(item: str, figures: list[str]) -> Column:
-        named = (F.expr(f"{figure} AS {metric}") for metric, figure in zip(metrics, figures))
-        return F.struct(F.expr(f"'{item}' AS item"), *named, F.expr("sum(support) AS support"))
+        named = (F.expr(f"{figure} AS {metric}") for metric, figure in zip(metrics, figures, strict=True))
+        return F.struct(F.expr(f"'{item}' AS item"), *named, F.sum("support").alias("support"))
 
     summaries = F.array(
         summary("accuracy", ["double(NULL)", "double(NULL)", "sum(correct) / sum(support)"]),
@@ -84,8 +84,8 @@ def amount_sweep(scores: DataFrame, ledger: DataFrame, step_percent: int = 5) ->
         with_ledger_field(scores, ledger, "amount")
         .groupBy("model", F.expr(f"{reached} AS reached"))
         .agg(
-            F.expr("sum(n_fraud) AS n_fraud"),
-            F.expr("sum(n_legit) AS n_legit"),
+            F.sum("n_fraud").alias("n_fraud"),
+            F.sum("n_legit").alias("n_legit"),
             F.expr("sum(n_fraud * coalesce(rint(amount * 100), 0)) AS fraud_cents"),
             F.expr("sum(n_legit * coalesce(rint(amount * 100), 0)) AS legit_cents"),
         )

@@ -40,8 +40,8 @@ def merge_transactions(ledger: DataFrame, updates: DataFrame) -> DataFrame:
         "if(delivered IS NULL OR delivered <=> stored, 'unchanged', 'updated') AS outcome",
     )
     known = ledger.select("transaction_id").join(updates, "transaction_id", "left_semi")
-    inserted = updates.join(known, "transaction_id", "left_anti").select(*TRANSACTION, F.lit("inserted"))
-    return kept.select("transaction_id", "merged.*", "outcome").union(inserted)
+    inserted = updates.join(known, "transaction_id", "left_anti").withColumn("outcome", F.lit("inserted"))
+    return kept.select("transaction_id", "merged.*", "outcome").unionByName(inserted.select(*TRANSACTION, "outcome"))
 
 
 def real_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:

@@ -30,8 +30,8 @@ def review_queue(scored: DataFrame, length: int = 5) -> DataFrame:
         scored.where("is_fraud = 1 AND customer_id IS NOT NULL")
         .groupBy(F.to_date("received_at").alias("review_date"), "customer_id")
         .agg(
-            F.expr("count(*) AS n_alerts"),
-            F.expr("max(fraud_prob) AS max_prob"),
+            F.count("*").alias("n_alerts"),
+            F.max("fraud_prob").alias("max_prob"),
             money_total(F.col("amount")).alias("alert_amount"),
         )
     )
@@ -51,10 +51,10 @@ def reconcile_deliveries(ledger: DataFrame, messages: DataFrame, publishing_bega
         messages.where("transaction_id IS NOT NULL")
         .groupBy("transaction_id")
         .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr("min(received_at) AS first_received"),
-            F.expr("min(amount) AS lowest"),
-            F.expr("max(amount) AS highest"),
+            F.count("*").alias("n_messages"),
+            F.min("received_at").alias("first_received"),
+            F.min("amount").alias("lowest"),
+            F.max("amount").alias("highest"),
         )
     )
     expected = F.col("transaction_dt") >= time_literal(publishing_began)
@@ -104,9 +104,9 @@ def delivery_lag(messages: DataFrame, accuracy: int = 1_000) -> DataFrame:
         .withColumn("lag", seconds_between(F.col("event_time"), F.col("received_at")))
         .groupBy(F.to_date("received_at").alias("received_date"))
         .agg(
-            F.expr("count(*) AS n"),
+            F.count("*").alias("n"),
             F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy).alias("lags"),
-            F.expr("max(lag) AS max_lag"),
+            F.max("lag").alias("max_lag"),
         )
         .selectExpr("received_date", "n", "lags[0] AS p50_lag", "lags[1] AS p95_lag", "lags[2] AS p99_lag", "max_lag")
     )

@@ -59,7 +59,8 @@ def with_running(
     To save both, pass as ``slices`` a whole number that never falls along ``order`` and shares the rows out well.
     """
     if slices is None:
-        sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+        ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
     else:
         sliced = rows.withColumn("_slice", slices)
     valued = sliced.withColumns({name: measure.value for name, measure in measures.items()})

@@ -6,19 +6,23 @@ repeated rows each count. Tied scores are merged before anything is sorted, and
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.decisions import THRESHOLD
+from ledgerwatch.functions.numeric import flag
 from ledgerwatch.functions.text import quoted
 from ledgerwatch.models import MODEL_NAMES
 from ledgerwatch.operators.ordering import Fold, Reach, Running, with_running
-from ledgerwatch.sources.storage import checkpoint
+from ledgerwatch.sources.storage import checkpoint, stage
 
 # Aggregates over ``threshold_counts``. Each fraud row beats the legitimate rows below it and half of those it ties.
 _AUC = "try_divide(sum(n_fraud * (all_legit - fp + n_legit / 2)), double(sum(n_fraud)) * sum(n_legit))"
 _AVERAGE_PRECISION = "try_divide(sum(n_fraud * (tp / (tp + fp))), sum(n_fraud))"
 
+# A group's highest score flags only its own rows.
+_IS_HIGHEST = "tp + fp = n_fraud + n_legit"
+
 # The estimate bins scores by their log-odds within these limits, which makes at most 37,889 bins per model.
 _BINS_PER_LOG_ODDS = 512
 _MAX_LOG_ODDS = 37
@@ -85,8 +89,7 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     """Each model's ROC points from the origin up, leaving out a point whose step is the same as the next one's."""
     next_lower = Running(Fold.MAX, F.struct("score", "n_fraud", "n_legit"), Reach.PREVIOUS_ROW)
     corners = _model_thresholds(scores, {"next_lower": next_lower}).where(
-        """next_lower IS NULL OR tp + fp = n_fraud + n_legit
-           OR next_lower.n_fraud != n_fraud OR next_lower.n_legit != n_legit"""
+        f"{_IS_HIGHEST} OR next_lower IS NULL OR next_lower.n_fraud != n_fraud OR next_lower.n_legit != n_legit"
     )
     return _curve_points(corners).selectExpr(
         "model", "threshold", "fp", "tp", "try_divide(fp, all_legit) AS fpr", "try_divide(tp, all_fraud) AS tpr"
@@ -131,7 +134,7 @@ def metrics_by_merchant(scores: DataFrame, ledger: DataFrame, threshold: float =
         with_ledger_field(scores, ledger, "merchant_type")
         .where("merchant_type IS NOT NULL")
         .groupBy(*keys, "score")
-        .agg(F.expr("sum(n_fraud) AS n_fraud"), F.expr("sum(n_legit) AS n_legit"))
+        .agg(F.sum("n_fraud").alias("n_fraud"), F.sum("n_legit").alias("n_legit"))
     )
     return (
         threshold_counts(levels, keys)
@@ -167,38 +170,45 @@ def approx_model_metrics(scores: DataFrame, auc_error: float = 0.005, precision_
     The order inside a bin is unknown, so each metric is computed for the best and the worst order, and the middle
     is returned. A model whose scores crowd into so few bins that this is not close enough is measured exactly.
     """
-    log_odds = f"greatest(ln(score), -{_MAX_LOG_ODDS}) - greatest(log1p(-score), -{_MAX_LOG_ODDS})"
-    bins = (
-        _usable(scores)
-        .groupBy("model", F.expr(f"floor(({log_odds}) * {_BINS_PER_LOG_ODDS}) AS bin"))
-        .agg(*_class_counts(), F.expr("min(score) < max(score) AS mixed"))
-        .selectExpr(
-            "*",
-            "sum(n_fraud) OVER (PARTITION BY model ORDER BY bin DESC) AS tp",
-            "sum(n_legit) OVER (PARTITION BY model ORDER BY bin DESC) AS fp",
-        )
-        .selectExpr(
-            "*",
-            "try_divide(tp, tp + fp - if(mixed, n_legit, 0)) AS best",
-            "if(mixed, (tp - n_fraud + 1) / (tp - n_fraud + 1 + fp), tp / (tp + fp)) AS worst",
-        )
-    )
     pairs = "double(sum(n_fraud)) * sum(n_legit)"
     estimates = checkpoint(
-        bins.groupBy("model").agg(
+        _score_bins(scores)
+        .groupBy("model")
+        .agg(
             *_sizes(),
             F.expr(f"try_divide(sum(n_legit * (tp - n_fraud / 2)), {pairs}) AS auc"),
             F.expr("try_divide(sum(n_fraud * (best + worst) / 2), sum(n_fraud)) AS avg_precision"),
-            F.expr(
-                f"""sum(if(mixed, n_legit * (n_fraud / 2), 0)) > {auc_error}D * {pairs}
-                    OR coalesce(sum(n_fraud * (best - worst) / 2), 0) > {precision_error}D * sum(n_fraud) AS loose"""
-            ),
+            F.expr(f"try_divide(sum(if(mixed, n_legit * (n_fraud / 2), 0)), {pairs}) AS auc_error"),
+            F.expr("try_divide(sum(n_fraud * (best - worst) / 2), sum(n_fraud)) AS precision_error"),
         )
     )
-    close, loose = estimates.where("NOT loose").drop("loose"), estimates.where("loose")
+    too_loose = flag((F.col("auc_error") > auc_error) | (F.col("precision_error") > precision_error))
+    close = estimates.where(too_loose == 0).drop("auc_error", "precision_error")
+    loose = estimates.where(too_loose == 1).select("model")
     if loose.isEmpty():
         return close
-    return close.unionByName(model_metrics(scores.join(loose, "model", "left_semi")).drop("f1_fraud"))
+    crowded_scores = scores.join(stage(loose, "models"), "model", "left_semi")
+    return close.unionByName(model_metrics(crowded_scores).drop("f1_fraud"))
+
+
+def _score_bins(scores: DataFrame) -> DataFrame:
+    """Per model and bin: class counts, ``tp`` and ``fp`` down to it, and the ``best`` and ``worst`` precision in it.
+
+    A bin is ``mixed`` if it holds different scores. Otherwise its rows all tie, and there is nothing to estimate.
+    """
+    log_odds = F.expr(f"greatest(ln(score), -{_MAX_LOG_ODDS}) - greatest(log1p(-score), -{_MAX_LOG_ODDS})")
+    from_the_top = Window.partitionBy("model").orderBy(F.desc("bin"))
+    return (
+        _usable(scores)
+        .groupBy("model", F.floor(log_odds * _BINS_PER_LOG_ODDS).alias("bin"))
+        .agg(*_class_counts(), (F.min("score") < F.max("score")).alias("mixed"))
+        .withColumns({"tp": F.sum("n_fraud").over(from_the_top), "fp": F.sum("n_legit").over(from_the_top)})
+        .selectExpr(
+            "*",
+            "try_divide(tp, tp + fp - if(mixed, n_legit, 0)) AS best",
+            "if(mixed, (tp - n_fraud + 1) / (tp - n_fraud + 1 + fp), tp / (tp + fp)) AS worst",
+        )
+    )
 
 
 def _usable(scores: DataFrame) -> DataFrame:
@@ -210,7 +220,7 @@ def _class_counts() -> list[Column]:
 
 
 def _sizes() -> list[Column]:
-    return [F.expr("sum(n_fraud + n_legit) AS n"), F.expr("sum(n_fraud) AS n_fraud")]
+    return [F.expr("sum(n_fraud + n_legit) AS n"), F.sum("n_fraud").alias("n_fraud")]
 
 
 def _flagged(count: str, threshold: float) -> str:
@@ -225,5 +235,5 @@ def _curve_points(thresholds: DataFrame) -> DataFrame:
     """One point per threshold. Each model's highest one also yields the point at which nothing is flagged."""
     point = "struct(score AS threshold, fp, tp)"
     origin = "struct(double(NULL) AS threshold, 0L AS fp, 0L AS tp)"
-    points = f"inline(if(tp + fp = n_fraud + n_legit, array({origin}, {point}), array({point})))"
+    points = f"inline(if({_IS_HIGHEST}, array({origin}, {point}), array({point})))"
     return thresholds.selectExpr("model", "all_fraud", "all_legit", points)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.numeric import cents
 from ledgerwatch.operators.customers import crowded_values
+from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.storage import checkpoint
 
 # Widens the limit just enough that rounding cannot drop an amount that lies exactly on it.
@@ -77,8 +78,10 @@ def _trim_in_rows(spend: DataFrame, limit: float) -> DataFrame:
         return F.when(_has_outliers(last["kept"], limit), trimmed).otherwise(last)
 
     final = F.aggregate("amounts", state(_describe_sorted(F.col("amounts")), F.lit(0)), next_pass)
+    # Lists do not shrink by being collected before the shuffle, and the fold is costly for its few bytes of input.
     return (
-        spend.groupBy("customer_id")
+        spend.repartition(shuffle_partitions(spend.sparkSession), "customer_id")
+        .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list("cents")).alias("amounts"), F.count("cents").alias("n_amounts"))
         .select("customer_id", "n_amounts", F.inline(F.array(final)))
     )

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import baselines, bursts, features, merchants, ranking, trimming
+from ledgerwatch.operators import baselines, bursts, features, merchants, ranking, trimming, unusual
 from ledgerwatch.operators.ledger import latest_versions
 from ledgerwatch.operators.refresh import StoredFeatures
 from ledgerwatch.plans.inputs import checked_lines
@@ -69,7 +69,7 @@ def trailing_velocity_24h(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the 20 payments that are furthest above what their customer usually spends."""
-    return features.most_unusual(read_ledger(spark, data_dir))
+    return unusual.most_unusual(read_ledger(spark, data_dir))
 
 
 def velocity_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def write_scored(transactions: DataFrame, bundle: Bundle, path: str, threshold:
 
 def publish_transactions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the ledger as label-free JSON messages to a folder topic, and return them as read back."""
-    ledger = read_ledger(spark, data_dir)
+    ledger = read_ledger(spark, data_dir, spread=True)
     topic = FolderTopic(f"{output_folder(spark, output_dir, 'topics')}/{DEFAULT_TOPIC}")
     first_id = topic.next_id(spark)
     log.info("Published %d messages to %s", publish(ledger, topic), topic.path)
@@ -57,7 +57,7 @@ def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the whole ledger as the stream would, and write the records to ``scored``."""
     path = f"{output_folder(spark, output_dir, 'scoring')}/scored"
-    return write_scored(read_ledger(spark, data_dir), live_bundle(spark, data_dir), path)
+    return write_scored(read_ledger(spark, data_dir, spread=True), live_bundle(spark, data_dir), path)
 
 
 def batch_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:

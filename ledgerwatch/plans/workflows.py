@@ -38,7 +38,7 @@ def run_all_stages(transactions: DataFrame, folder: str, settings: ModelSettings
         F.lit(best.n_test).cast("bigint").alias("n_test"),
         F.lit(best.model).alias("best_model"),
         F.lit(best.auc).alias("best_auc"),
-        F.expr("count(*) AS n_scored"),
+        F.count("*").alias("n_scored"),
         F.expr("count_if(is_fraud = 1) AS n_flagged"),
     )
     return write_table(summary, f"{folder}/summary")

@@ -50,16 +50,9 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     typed = lines.select(*CSV_LINE, F.explode(F.array(fields)).alias("text")).withColumns(
         {name: _typed_field(name) for name in TRANSACTION}
     )
-    faults = {"layout": "text IS NULL"}
-    faults |= {name: f"{name} IS NULL" for name in _REQUIRED}
-    faults |= {name: f"{name} IS NULL AND text.{name} IS NOT NULL" for name in _NUMBER_PATTERNS}
-    first_fault = F.expr("CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in faults.items()) + " END")
     skipped = line.isin("", HEADER)
-    return (
-        typed.withColumn("reason", F.when(~skipped, first_fault))
-        .withColumn("status", F.when(skipped, "skipped").otherwise(F.expr("if(reason IS NULL, 'valid', 'rejected')")))
-        .drop("text")
-    )
+    status = F.when(skipped, "skipped").when(F.col("reason").isNull(), "valid").otherwise("rejected")
+    return typed.withColumn("reason", F.when(~skipped, _first_fault())).withColumn("status", status).drop("text")
 
 
 def valid_lines(checked: DataFrame) -> DataFrame:
@@ -80,3 +73,13 @@ def _typed_field(name: str) -> Column:
     if name in _NUMBER_PATTERNS:
         return F.when(text.rlike(rf"\A{_NUMBER_PATTERNS[name]}\z"), text.try_cast(TRANSACTION[name]))
     return text
+
+
+def _first_fault() -> Column:
+    """'layout', or the first field that is required but has no value, or has text that gives none; else null."""
+    fault = F.when(F.col("text").isNull(), "layout")
+    for name in _REQUIRED:
+        fault = fault.when(F.expr(f"{name} IS NULL"), name)
+    for name in _NUMBER_PATTERNS:
+        fault = fault.when(F.expr(f"{name} IS NULL AND text.{name} IS NOT NULL"), name)
+    return fault

@@ -1,4 +1,8 @@
-"""Transactions as JSON messages: encoding for the topic, and strict decoding of whatever arrives on it."""
+"""Transactions as JSON messages: encoding for the topic, and strict decoding of whatever arrives on it.
+
+``from_json`` does the parsing. It is lenient in two ways that would let a damaged message be scored: it ignores text
+after the first value, and it turns any value into a string if a string is asked for. The checks here close both gaps.
+"""
 
 import operator
 from collections.abc import Mapping
@@ -7,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numeric import is_finite
 from ledgerwatch.functions.temporal import clock_text, format_time, parse_time
 from ledgerwatch.schemas import ENVELOPE, MESSAGE, ddl
 
@@ -76,14 +81,14 @@ def _parse(fields: Mapping[str, str]) -> Column:
 
 def _reject_reason() -> Column:
     """The typed parse settles nearly every message. Only one that it leaves in doubt is parsed again."""
-    coerced = (_MAY_BE_COERCED.format(name) for name, kind in MESSAGE.items() if kind == "string")
-    in_doubt = F.expr(" OR ".join(["_broken IS NOT NULL", *coerced]))
-    misfit = F.exists(F.array(_parse(dict.fromkeys(MESSAGE, "variant"))), _has_misfit)
+    broken = F.col("_broken").isNotNull()
+    bad_syntax = broken & _parse({})["_broken"].isNotNull()
+    coerced = F.expr(" OR ".join(_MAY_BE_COERCED.format(name) for name, kind in MESSAGE.items() if kind == "string"))
+    misfit = (broken | coerced) & F.exists(F.array(_parse(dict.fromkeys(MESSAGE, "variant"))), _has_misfit)
     return (
         F.when(F.expr("payload IS NULL OR payload = ''"), "empty")
-        .when(F.expr(f"NOT ({_IS_ONE_VALUE})"), "not_object")
-        .when(F.expr("_broken IS NOT NULL") & _parse({})["_broken"].isNotNull(), "not_object")
-        .when(F.expr("abs(amount) = double('inf')") | in_doubt & misfit, "wrong_type")
+        .when(~F.expr(_IS_ONE_VALUE) | bad_syntax, "not_object")
+        .when(~is_finite(F.col("amount")) | misfit, "wrong_type")
     )
 
 

@@ -37,15 +37,15 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """An input table with its declared schema. Ask for ``spread`` when each row is costly to parse."""
+    """An input table with its declared schema. Ask for ``spread`` when much work is done on each row."""
     path = table_path(spark, data_dir, name)
     rows = spark.read.schema(schemas.ddl(COLUMNS[name])).parquet(path)
     return _spread(rows, path) if spread else rows
 
 
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ledger(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
     """The booked transactions, with their labels where these are known."""
-    return read_table(spark, data_dir, LEDGER)
+    return read_table(spark, data_dir, LEDGER, spread=spread)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, *, whole_backlog: bool = False) -> DataFrame:

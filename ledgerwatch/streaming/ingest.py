@@ -58,8 +58,8 @@ def _per_line(checked: DataFrame) -> DataFrame:
 
 def _per_file(entries: DataFrame) -> DataFrame:
     return entries.groupBy("file_name").agg(
-        *(F.expr(f"sum(n_{name}) AS n_{name}") for name in ("lines", *_STATUSES)),
-        F.expr("min(first_dt) AS first_dt"),
-        F.expr("max(last_dt) AS last_dt"),
+        *(F.sum(f"n_{name}").alias(f"n_{name}") for name in ("lines", *_STATUSES)),
+        F.min("first_dt").alias("first_dt"),
+        F.max("last_dt").alias("last_dt"),
         money_total(F.col("amount_total")).alias("amount_total"),
     )

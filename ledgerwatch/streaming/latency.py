@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwatch.functions.numeric import percent
 from ledgerwatch.functions.temporal import seconds_between, time_literal
 from ledgerwatch.sources.batch_tables import AppendTable
 from ledgerwatch.streaming.runner import StreamJob
@@ -24,15 +25,15 @@ def latency_table(spark: SparkSession, job: StreamJob) -> AppendTable:
 def latency_summary(records: DataFrame, readable_at: Column, goal_seconds: float = GOAL_SECONDS) -> DataFrame:
     """One row on the seconds from ``received_at`` to ``readable_at``, and on how many records met the goal."""
     timed = records.withColumn("latency", seconds_between(F.col("received_at"), readable_at))
-    return timed.agg(
-        F.expr("count(*) AS n_scored"),
-        F.expr("count_if(is_fraud = 1) AS n_alerts"),
-        F.expr("percentile_approx(latency, 0.5) AS p50_seconds"),
-        F.expr("percentile_approx(latency, 0.95) AS p95_seconds"),
-        F.expr("max(latency) AS max_seconds"),
-        F.expr(f"{goal_seconds!r}D AS goal_seconds"),
-        F.expr(f"count_if(latency <= {goal_seconds!r}D) AS n_within_goal"),
+    summary = timed.agg(
+        F.count("*").alias("n_scored"),
+        F.count_if(F.col("is_fraud") == 1).alias("n_alerts"),
+        *(F.percentile_approx("latency", rank / 100).alias(f"p{rank}_seconds") for rank in (50, 95, 99)),
+        F.max("latency").alias("max_seconds"),
+        F.lit(float(goal_seconds)).alias("goal_seconds"),
+        F.count_if(F.col("latency") <= goal_seconds).alias("n_within_goal"),
     )
+    return summary.withColumn("within_goal_pct", percent("n_within_goal", "n_scored"))
 
 
 def latency_monitor(spark: SparkSession, job: StreamJob, goal_seconds: float = GOAL_SECONDS) -> Callable[[int], None]:
@@ -45,6 +46,7 @@ def latency_monitor(spark: SparkSession, job: StreamJob, goal_seconds: float = G
         now = time_literal(spark.sql("SELECT string(localtimestamp())").first()[0])
         records = scored_table(spark, job).read_batches([batch_id])
         row = latency_table(spark, job).append(latency_summary(records, now, goal_seconds), batch_id).first()
+        log.info("Batch %d: scored %d messages and flagged %d.", batch_id, row.n_scored, row.n_alerts)
         if row.n_within_goal < row.n_scored:
             late = row.n_scored - row.n_within_goal
             log.warning("Batch %d: %d of %d messages took over %.1f s.", batch_id, late, row.n_scored, goal_seconds)

@@ -37,7 +37,7 @@ def start_alert_totals(envelopes: DataFrame, bundle: Bundle, job: StreamJob) ->
     """Count processed, flagged and rejected messages, logging and storing the totals after every micro-batch."""
     scored = score_transactions(validate_messages(envelopes), bundle)
     decisions = scored.selectExpr("reason", "if(reason IS NULL, is_fraud, NULL) AS is_fraud")
-    totals = decisions.agg(*alert_counts(), F.expr("count(reason) AS rejected"))
+    totals = decisions.agg(*alert_counts(), F.count("reason").alias("rejected"))
 
     def report(row: DataFrame, batch_id: int) -> None:
         stored = totals_history(row.sparkSession, job).append(row, batch_id)
@@ -66,7 +66,7 @@ def start_alert_outcomes(envelopes: DataFrame, ledger: DataFrame, bundle: Bundle
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Counting first leaves a few rows per id for the join, however often one id or no id was sent.
-        counted = decision_log.append(batch.groupBy(*batch.columns).agg(F.expr("count(*) AS n")), batch_id)
+        counted = decision_log.append(batch.groupBy(*batch.columns).agg(F.count("*").alias("n")), batch_id)
         checked = counted.join(labels.join(counted, "transaction_id", "left_semi"), "transaction_id", "left")
         days = checked.groupBy("received_date").agg(
             *confusion_cells("n"), F.expr("sum(if(label IS NULL, n, 0)) AS n_unknown")
@@ -79,5 +79,5 @@ def start_alert_outcomes(envelopes: DataFrame, ledger: DataFrame, bundle: Bundle
 
 
 def _summed_outcomes(days: DataFrame) -> DataFrame:
-    totals = days.groupBy("received_date").agg(*(F.expr(f"sum({name}) AS {name}") for name in [*CELLS, "n_unknown"]))
+    totals = days.groupBy("received_date").agg(*(F.sum(name).alias(name) for name in [*CELLS, "n_unknown"]))
     return totals.selectExpr("*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall")

@@ -6,11 +6,13 @@ from datetime import timedelta
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwatch.operators import baselines, features, merchants
 from ledgerwatch.operators.bursts import velocity_bursts
 from ledgerwatch.operators.refresh import StoredFeatures
 from ledgerwatch.operators.trimming import trimmed_baseline
+from ledgerwatch.operators.unusual import most_unusual
 from ledgerwatch.plans.features import refresh_feature_table
 from ledgerwatch.plans.sql import definition
 from ledgerwatch.sources.tables import CSV_LINES, LEDGER
@@ -98,6 +100,15 @@ def test_trimming_equals_exact_arithmetic(spark, max_array_size):
     assert_same_rows(rows_of(trimmed), map(expected, amounts))
 
 
+def test_most_unusual_equals_the_top_of_the_feature_table_when_many_customers_tie(spark):
+    amounts = {f"C{n}": [1.0 + n, 9.0 + n] for n in range(40)}
+    ledger = spending(spark, amounts | {"spiky": [1.0] * 20 + [90.0] * 3, "flat": [2.0, 2.0], "blank": [None]})
+    ranked = features.feature_table(ledger, trailing=True).orderBy(F.desc("amount_zscore"), "transaction_id")
+    columns = ["transaction_id", "amount_zscore", "hours_since_last_txn"]
+    found = most_unusual(ledger, 7).orderBy("unusual_rank").select(*columns, "trailing_count")
+    assert rows_of(found) == rows_of(ranked.select(*columns, "txn_count_24h"))[:7]
+
+
 def test_merged_baselines_equal_the_baseline_of_all_rows(spark):
     first = spending(spark, {"flat": [0.1] * 3, "grows": [5.0], "blank": [None], "late": [None], "mixed": [1.0, 9.5]})
     second = spending(spark, {"flat": [0.1] * 4, "grows": [7.0], "blank": [None], "late": [2.0], "mixed": [-4.0, 3.0]})
