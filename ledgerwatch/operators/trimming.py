@@ -1,16 +1,17 @@
 """Customer baselines that extreme payments do not inflate, by iterated sigma clipping.
 
-What a customer keeps is always a range of amounts. So the state between passes is one struct, ``kept``, with the
-count ``n``, the ``mean``, the ``std`` and the ``lowest`` and ``highest`` of the amounts still kept, in cents.
+What a customer keeps is always a range of amounts. So the state between passes is one struct, ``kept``: the count
+``n``, ``mean`` and ``std`` of the amounts still kept, the range from ``low`` to ``high`` that survives the next pass,
+and whether that pass ``drops`` anything. Amounts are taken to the cent, and an entry stands for ``n`` equal ones.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.numeric import cents
 from ledgerwatch.operators.customers import crowded_values
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.storage import checkpoint
@@ -18,30 +19,29 @@ from ledgerwatch.sources.storage import checkpoint
 # Widens the limit just enough that rounding cannot drop an amount that lies exactly on it.
 _SLACK = 1 + 1e-12
 
-_PASSES_PER_CHECKPOINT = 4
+# From this many amounts on, counting a customer's equal ones first is worth a shuffle of its own.
+_MIN_COUNTED_AMOUNTS = 50_000
+
 _MAX_BROADCAST_CUSTOMERS = 200_000
 
 
-def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0, max_array_size: int = 50_000) -> DataFrame:
+def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0, max_array_size: int = 300_000) -> DataFrame:
     """Per customer, drop all amounts more than ``deviations`` from the mean, and repeat until none is.
 
     Returns the amounts kept and dropped, the passes that dropped something, and the final mean and deviation.
-    A customer with up to about ``max_array_size`` amounts is trimmed inside one row, after a single shuffle. Larger
-    customers are never gathered: each pass is a distributed aggregate over their distinct amounts.
+    A customer with up to about ``max_array_size`` distinct amounts is trimmed inside one row. Larger customers are
+    never gathered: each of their passes is a distributed aggregate.
     """
     if deviations < 1:
         raise ValueError("A limit below one deviation could drop all amounts of a customer.")
-    spend = ledger.where("amount IS NOT NULL").select("customer_id", cents(F.col("amount")).alias("cents"))
-    limit = deviations * _SLACK
-    large = checkpoint(crowded_values(spend, "customer_id", max_array_size))
-    if n_large := large.count():
-        hint = "broadcast" if n_large <= _MAX_BROADCAST_CUSTOMERS else "merge"
-        small_spend = spend.join(large.hint(hint), "customer_id", "left_anti")
-        large_spend = spend.join(large.hint(hint), "customer_id", "left_semi")
-        parts = [_trim_in_rows(small_spend, limit), *_trim_by_passes(large_spend, limit, hint)]
-    else:
-        parts = [_trim_in_rows(spend, limit)]
-    return reduce(DataFrame.unionByName, parts).selectExpr(
+    limit, parts = deviations * _SLACK, []
+    entries = ledger.where("amount IS NOT NULL").selectExpr("customer_id", "rint(amount * 100) AS cents", "1L AS n")
+    if busy := _split_off(entries, min(_MIN_COUNTED_AMOUNTS, max_array_size)):
+        counted = checkpoint(busy.entries.groupBy("customer_id", "cents").agg(F.sum("n").alias("n")))
+        if varied := _split_off(counted, max_array_size):
+            parts, counted = list(_trim_by_passes(varied, limit)), varied.others
+        entries = busy.others.unionByName(counted)
+    return reduce(DataFrame.unionByName, parts, _trim_in_rows(entries, limit)).selectExpr(
         "customer_id",
         "kept.n AS n_kept",
         "n_amounts - kept.n AS n_dropped",
@@ -51,51 +51,66 @@ def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0, max_array_size:
     )
 
 
-def _description(**figures: Column) -> Column:
-    return F.struct(*(figures[name].alias(name) for name in ("n", "mean", "std", "lowest", "highest")))
+@dataclass(frozen=True)
+class _LargeCustomers:
+    """Their ``entries``, those of all ``others``, and the ``hint`` for joining one row for each of them."""
 
+    entries: DataFrame
+    others: DataFrame
+    hint: str
 
-def _has_outliers(kept: Column, limit: float) -> Column:
-    furthest = F.greatest(kept["highest"] - kept["mean"], kept["mean"] - kept["lowest"])
-    return (kept["lowest"] < kept["highest"]) & (furthest > kept["std"] * limit)
 
+def _split_off(entries: DataFrame, max_entries: int) -> _LargeCustomers | None:
+    large = checkpoint(crowded_values(entries, "customer_id", max_entries))
+    n_large = large.count()
+    if n_large == 0:
+        return None
+    hint = "broadcast" if n_large <= _MAX_BROADCAST_CUSTOMERS else "merge"
+    theirs, others = (entries.join(large.hint(hint), "customer_id", how) for how in ("left_semi", "left_anti"))
+    return _LargeCustomers(theirs, others, hint)
 
-def _survives(amount: Column, kept: Column, limit: float) -> Column:
-    return amount.between(kept["lowest"], kept["highest"]) & (
-        (F.abs(amount - kept["mean"]) <= kept["std"] * limit) | (kept["lowest"] == kept["highest"])
-    )
+
+def _kept(n: Column, mean: Column, std: Column, lowest: Column, highest: Column, limit: float) -> Column:
+    """The state for amounts with these statistics. A single amount has a null deviation, which narrows nothing."""
+    low, high = F.greatest(lowest, mean - std * limit), F.least(highest, mean + std * limit)
+    fields = {"n": n, "mean": mean, "std": std, "low": low, "high": high, "drops": (low > lowest) | (high < highest)}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _trim_in_rows(spend: DataFrame, limit: float) -> DataFrame:
-    """Run the passes as a fold over each customer's amounts. All but the last drop one, so that is enough steps."""
+def _trim_in_rows(entries: DataFrame, limit: float) -> DataFrame:
+    """Run the passes as a fold over each customer's entries. All but the last drop one, so that is enough steps."""
 
-    def state(kept: Column, n_passes: Column) -> Column:
-        return F.struct(kept.alias("kept"), n_passes.alias("n_passes"))
+    def state(survivors: Column, n_passes: Column) -> Column:
+        return F.struct(_describe_sorted(survivors, limit).alias("kept"), n_passes.alias("n_passes"))
 
     def next_pass(last: Column, _: Column) -> Column:
-        survivors = F.filter("amounts", lambda amount: _survives(amount, last["kept"], limit))
-        trimmed = state(_bind(survivors, _describe_sorted), last["n_passes"] + 1)
-        return F.when(_has_outliers(last["kept"], limit), trimmed).otherwise(last)
+        kept = last["kept"]
+        in_range = F.filter("entries", lambda entry: entry["cents"].between(kept["low"], kept["high"]))
+        trimmed = _bind(in_range, lambda survivors: state(survivors, last["n_passes"] + 1))
+        return F.when(kept["drops"], trimmed).otherwise(last)
 
-    final = F.aggregate("amounts", state(_describe_sorted(F.col("amounts")), F.lit(0)), next_pass)
+    final = F.aggregate("entries", state(F.col("entries"), F.lit(0)), next_pass)
     # Lists do not shrink by being collected before the shuffle, and the fold is costly for its few bytes of input.
     return (
-        spend.repartition(shuffle_partitions(spend.sparkSession), "customer_id")
+        entries.repartition(shuffle_partitions(entries.sparkSession), "customer_id")
         .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_list("cents")).alias("amounts"), F.count("cents").alias("n_amounts"))
+        .agg(F.sort_array(F.collect_list(F.struct("cents", "n"))).alias("entries"), F.sum("n").alias("n_amounts"))
         .select("customer_id", "n_amounts", F.inline(F.array(final)))
     )
 
 
-def _describe_sorted(amounts: Column) -> Column:
-    n = F.size(amounts).cast("bigint")
+def _describe_sorted(entries: Column, limit: float) -> Column:
+    lowest, highest = entries[0]["cents"], F.element_at(entries, -1)["cents"]
 
-    def given_mean(mean: Column) -> Column:
-        squares = F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + (amount - mean) * (amount - mean))
-        std = F.sqrt(F.try_divide(squares, n - 1))
-        return _description(n=n, mean=mean, std=std, lowest=amounts[0], highest=F.element_at(amounts, -1))
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + entry["n"] * term(entry["cents"]))
 
-    return _bind(F.aggregate(amounts, F.lit(0.0), lambda total, amount: total + amount) / n, given_mean)
+    def given(n: Column, mean: Column) -> Column:
+        variance = F.try_divide(total(lambda amount: F.pow(amount - mean, 2.0)), n - 1)
+        return _bind(F.sqrt(variance), lambda std: _kept(n, mean, std, lowest, highest, limit))
+
+    sums = F.array(total(lambda _: F.lit(1.0)), total(lambda amount: amount))
+    return _bind(sums, lambda both: given(both[0].cast("bigint"), both[1] / both[0]))
 
 
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -103,32 +118,24 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def _trim_by_passes(spend: DataFrame, limit: float, hint: str) -> Iterator[DataFrame]:
-    """Join each customer's state to their distinct amounts once per pass, and yield customers as they settle."""
+def _trim_by_passes(customers: _LargeCustomers, limit: float) -> Iterator[DataFrame]:
+    """Join each customer's state to their entries once per pass, and yield customers as they settle."""
     # The spread is a difference of large sums, which cancels badly in doubles; decimals keep it exact.
-    exact = F.col("cents").cast("decimal(18, 0)")
-    counts = spend.groupBy("customer_id", F.rint("cents").alias("cents")).agg(F.count("*").alias("n"))
-    counts = checkpoint(counts.withColumns({"total": exact * F.col("n"), "squares": exact * exact * F.col("n")}))
-
-    n, total, kept = F.sum("n"), F.sum("total"), F.col("kept")
-    spread = (n * F.sum("squares") - total * total).cast("double")
-    description = _description(
-        n=n,
-        mean=total.cast("double") / n,
-        std=F.sqrt(F.try_divide(spread / n, n - 1)),
-        lowest=F.min("cents"),
-        highest=F.max("cents"),
-    ).alias("kept")
-    unsettled, survives = _has_outliers(kept, limit), _survives(F.col("cents"), kept, limit)
-    n_passes = (F.col("n_passes") + unsettled.cast("int")).alias("n_passes")
-
-    state = counts.groupBy("customer_id").agg(n.alias("n_amounts"), F.lit(0).alias("n_passes"), description)
+    exact = F.col("cents").cast("bigint").cast("decimal(18, 0)")
+    n, total, squares = F.sum("n"), F.sum(exact * F.col("n")), F.sum(exact * exact * F.col("n"))
+    variance = F.try_divide((n * squares - total * total).cast("double") / n, n - 1)
+    kept = _kept(n, total.cast("double") / n, F.sqrt(variance), F.min("cents"), F.max("cents"), limit).alias("kept")
+
+    state = customers.entries.groupBy("customer_id").agg(n.alias("n_amounts"), F.lit(0).alias("n_passes"), kept)
     while True:
-        for _ in range(_PASSES_PER_CHECKPOINT):
-            survivors = counts.join(state.hint(hint), "customer_id").where(survives)
-            state = survivors.groupBy("customer_id", "n_amounts", n_passes).agg(description)
         state = checkpoint(state)
-        yield state.where(~unsettled)
-        state = state.where(unsettled)
-        if state.isEmpty():
+        yield state.where("NOT kept.drops")
+        unsettled = state.where("kept.drops")
+        if unsettled.isEmpty():
             return
+        state = (
+            customers.entries.join(unsettled.hint(customers.hint), "customer_id")
+            .where("cents BETWEEN kept.low AND kept.high")
+            .groupBy("customer_id", "n_amounts", F.expr("n_passes + 1 AS n_passes"))
+            .agg(kept)
+        )
