@@ -6,6 +6,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerwatch.functions.decisions import THRESHOLD
 from ledgerwatch.functions.draws import SEED
@@ -26,6 +27,7 @@ from ledgerwatch.session import build_session
 from ledgerwatch.sources import csv_dataset, synthetic, topics
 from ledgerwatch.sources.csv_lines import read_delivered_files, validate_lines
 from ledgerwatch.sources.storage import exists, write_table
+from ledgerwatch.streaming.ingest import load_account, start_file_ingest
 from ledgerwatch.streaming.latency import latency_monitor
 from ledgerwatch.streaming.runner import StreamJob
 from ledgerwatch.streaming.scoring import message_scorer, start_scorer
@@ -46,6 +48,13 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     log.info("Loaded %d lines and rejected %d", tables["transactions"].count(), tables["quarantine"].count())
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Load the CSV files that are new in a folder, and print how the last files fared."""
+    stream_job = StreamJob(f"{args.workdir}/deliveries", args.interval)
+    start_file_ingest(spark, args.folder, stream_job).awaitTermination()
+    load_account(spark, stream_job).orderBy(F.desc("file_name")).show(truncate=False)
+
+
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Write the profile tables and print the headline figures."""
     figures = write_profile(_transactions(spark, args), f"{args.workdir}/profile")["figures"]
@@ -165,6 +174,8 @@ def _parser() -> argparse.ArgumentParser:
     transport = argparse.ArgumentParser(add_help=False)
     transport.add_argument("--brokers", help="Kafka bootstrap servers; without them a folder stands in for the topic")
     transport.add_argument("--topic", default=topics.DEFAULT_TOPIC)
+    trigger = argparse.ArgumentParser(add_help=False)
+    trigger.add_argument("--interval", help="keep running, with a micro-batch this often, such as '1 second'")
 
     def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         options = commands.add_parser(action.__name__, help=catalog.summary(action), parents=parents)
@@ -177,16 +188,16 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--customers", type=int, default=synthetic.DEFAULT_CUSTOMERS)
     options.add_argument("--seed", type=int, default=SEED)
     command(ingest, workdir).add_argument("files", help="a delivered CSV file, or a folder of them")
+    command(watch, workdir, trigger).add_argument("folder", help="the folder to which CSV files are delivered")
     command(profile, source)
     command(features, source)
     command(train, source, models)
     options = command(publish, source, transport)
     options.add_argument("--limit", type=int, help="publish only this many transactions, lowest ids first")
     options.add_argument("--keep-time", action="store_true", help="keep the payment time instead of the send time")
-    options = command(score, source, transport)
+    options = command(score, source, transport, trigger)
     options.add_argument("--model", help="a saved bundle; by default the one trained in the working folder")
     options.add_argument("--threshold", type=float, default=THRESHOLD, help="probability from which to raise an alert")
-    options.add_argument("--interval", help="keep running, with a micro-batch this often, such as '1 second'")
     options.add_argument("--from-latest", action="store_true", help="on a first start, skip the waiting messages")
     command(run, source, models)
     options = command(job)

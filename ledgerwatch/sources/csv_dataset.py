@@ -25,7 +25,7 @@ _MAX_FILE_ROWS = 1_000_000
 
 def write_dataset(transactions: DataFrame, path: str) -> None:
     """Replace the dataset at ``path``. Null and empty text are both written as an empty field."""
-    check_replaceable(transactions.sparkSession, path)
+    check_replaceable(transactions, path)
     writer = transactions.select(*TRANSACTION).write.options(**_DIALECT, maxRecordsPerFile=_MAX_FILE_ROWS)
     writer.csv(path, mode="overwrite", emptyValue="")
 

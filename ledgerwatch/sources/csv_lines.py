@@ -30,11 +30,20 @@ _NUMBER_PATTERNS = {
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under ``path``, numbered by file name and then by place in the file."""
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path", "_metadata.file_name", "_metadata.file_block_start", "value AS line_text"
-    )
-    return with_position(lines, "line_id", blocks=["file_path", "file_block_start"]).select(*CSV_LINE)
+    """The numbered lines of the files under ``path``."""
+    return number_lines(with_origin(spark.read.text(path)))
+
+
+def with_origin(text: DataFrame) -> DataFrame:
+    """The lines of a text source, batch or streaming, each with the file and the block that it was read from."""
+    origin = (f"_metadata.{name}" for name in ("file_path", "file_name", "file_block_start"))
+    return text.selectExpr(*origin, "value AS line_text")
+
+
+def number_lines(lines: DataFrame, after: int = 0) -> DataFrame:
+    """Give lines ``with_origin`` the ids that follow ``after``: by file name, and then by place in the file."""
+    numbered = with_position(lines, "position", blocks=["file_path", "file_block_start"])
+    return numbered.withColumn("line_id", F.col("position") + after).select(*CSV_LINE)
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:

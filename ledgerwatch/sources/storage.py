@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -72,16 +73,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse a path that holds anything but an earlier table, so that a mistyped one cannot cost other files."""
-    is_table = exists(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}")
-    if not is_table and exists(spark, path) and stored_bytes(spark, path) > 0:
-        raise FileExistsError(f"{path} holds something other than a table, so it is not replaced.")
+def check_replaceable(rows: DataFrame, path: str) -> None:
+    """Refuse to write ``rows`` over anything but an earlier table, or over a table that they are read from."""
+    spark = rows.sparkSession
+    for target in matching_paths(spark, path):
+        if not exists(spark, f"{path}/{{_SUCCESS,_temporary,part-*}}") and stored_bytes(spark, path) > 0:
+            raise FileExistsError(f"{path} holds something other than a table, so it is not replaced.")
+        sources = (unquote(urlsplit(uri).path) for uri in rows.inputFiles())
+        if any(source.startswith(f"{urlsplit(target).path}/") for source in sources):
+            raise FileExistsError(f"{path} is an input of this job, so it is not replaced.")
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier run's table, and return them as read back."""
-    check_replaceable(rows.sparkSession, path)
+    check_replaceable(rows, path)
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

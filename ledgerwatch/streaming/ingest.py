@@ -6,12 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.numeric import money_total
 from ledgerwatch.sources.batch_tables import AppendTable
-from ledgerwatch.sources.csv_lines import rejected_lines, valid_lines, validate_lines
+from ledgerwatch.sources.csv_lines import number_lines, rejected_lines, valid_lines, validate_lines, with_origin
 from ledgerwatch.sources.storage import cached
 from ledgerwatch.streaming.runner import StreamJob
 
 _STATUSES = ("skipped", "valid", "rejected")
 
+# A line id holds the batch in its high bits, so that a later delivery always has the higher ids.
+_LINE_BITS = 40
+
 
 def transactions_table(spark: SparkSession, job: StreamJob) -> AppendTable:
     """The valid lines as typed transactions."""
@@ -25,15 +28,16 @@ def quarantine_table(spark: SparkSession, job: StreamJob) -> AppendTable:
 
 def start_csv_ingest(lines: DataFrame, job: StreamJob) -> StreamingQuery:
     """Append valid lines to ``transactions_table`` and rejected ones to ``quarantine_table``, keeping an account."""
+    return job.start(validate_lines(lines), lambda checked, batch_id: _load(checked, job, batch_id))
+
+
+def start_file_ingest(spark: SparkSession, folder: str, job: StreamJob) -> StreamingQuery:
+    """``start_csv_ingest`` for the files that appear in a folder. A file must be complete when it appears there."""
 
-    def handle(checked: DataFrame, batch_id: int) -> None:
-        spark = checked.sparkSession
-        with cached(checked):
-            transactions_table(spark, job).append(valid_lines(checked), batch_id)
-            quarantine_table(spark, job).append(rejected_lines(checked), batch_id)
-            _account_entries(spark, job).append(_per_file(_per_line(checked)), batch_id)
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        _load(validate_lines(number_lines(lines, after=batch_id << _LINE_BITS)), job, batch_id)
 
-    return job.start(validate_lines(lines), handle)
+    return job.start(with_origin(spark.readStream.text(folder)), handle)
 
 
 def load_account(spark: SparkSession, job: StreamJob) -> DataFrame:
@@ -41,6 +45,14 @@ def load_account(spark: SparkSession, job: StreamJob) -> DataFrame:
     return _per_file(_account_entries(spark, job).read())
 
 
+def _load(checked: DataFrame, job: StreamJob, batch_id: int) -> None:
+    spark = checked.sparkSession
+    with cached(checked):
+        transactions_table(spark, job).append(valid_lines(checked), batch_id)
+        quarantine_table(spark, job).append(rejected_lines(checked), batch_id)
+        _account_entries(spark, job).append(_per_file(_per_line(checked)), batch_id)
+
+
 def _account_entries(spark: SparkSession, job: StreamJob) -> AppendTable:
     return AppendTable(spark, job.path("load_account"))
 

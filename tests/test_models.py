@@ -11,6 +11,7 @@ from ledgerwatch.operators.features import MODEL_FEATURES
 from ledgerwatch.operators.scoring import score_transactions, with_history_inputs
 from ledgerwatch.plans import training
 from ledgerwatch.plans.features import feature_matrix
+from ledgerwatch.session import map_concurrently
 from ledgerwatch.sources.storage import checkpoint
 from ledgerwatch.sources.tables import LEDGER, read_ledger
 from tests import awkward
@@ -35,9 +36,19 @@ def bundles(matrix):
     return fitting.fit_all(fitting.TrainingSet.of(matrix), SMALL_MODELS)
 
 
-def test_default_models_rank_held_out_fraud_well_and_the_best_is_saved(spark, medium_dir, tmp_path):
-    comparison = {row.model: row for row in training.train_and_select(spark, medium_dir, str(tmp_path)).collect()}
-    written = {path.name: spark.read.parquet(str(path)) for path in tmp_path.iterdir()}
+@pytest.fixture(scope="module")
+def full_size(spark, medium_dir, tmp_path_factory):
+    """The result and the folder of each job that is tested with the default settings. They train side by side."""
+    jobs = [training.train_and_select, training.fit_serving_model, training.out_of_time_backtest]
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in jobs}
+    results = map_concurrently(spark, lambda job: job(spark, medium_dir, str(folders[job])), jobs)
+    return {job: (result, folders[job]) for job, result in zip(jobs, results, strict=True)}
+
+
+def test_default_models_rank_held_out_fraud_well_and_the_best_is_saved(spark, full_size):
+    result, folder = full_size[training.train_and_select]
+    comparison = {row.model: row for row in result.collect()}
+    written = {path.name: spark.read.parquet(str(path)) for path in folder.iterdir()}
     assert set(comparison) == set(MODEL_NAMES)
     for name, row in comparison.items():
         assert row.test_fraud == row.fn + row.tp >= 100
@@ -47,7 +58,7 @@ def test_default_models_rank_held_out_fraud_well_and_the_best_is_saved(spark, me
 
     best = max(comparison.values(), key=lambda row: row.auc)
     assert [row.model for row in comparison.values() if row.is_best] == [best.model]
-    assert load_bundle(spark, str(tmp_path / "bundle")).name == best.model
+    assert load_bundle(spark, str(folder / "bundle")).name == best.model
     assert rows_of(written["confusion_matrix"]) == [(best.model, best.tn, best.fp, best.fn, best.tp, 0)]
     assert written["classification_report"].count() == 5
     for curve in ("roc_curve", "precision_recall_curve"):
@@ -118,10 +129,16 @@ def test_importances_are_cut_to_fifteen_with_ties_in_name_order(spark):
     assert "".join(row.feature for row in sorted(selection.top_importances(importances).collect())) == "ZGHIJKLMNOPQRST"
 
 
-def test_serving_model_gives_the_scorer_the_probabilities_seen_in_training(spark, medium_dir, tmp_path):
-    predicted = training.fit_serving_model(spark, medium_dir, str(tmp_path))
+def test_feature_that_decides_the_label_is_the_most_important(spark, tmp_path):
+    rows = [row | {"is_fraud": int(row["is_foreign"] == 1)} for row in awkward.tables()[LEDGER]]
+    ranked = training.top_feature_importances(spark, write_tables(tmp_path, **{LEDGER: rows}))
+    assert ranked.where("importance_rank = 1").first().feature == "is_foreign"
+
+
+def test_serving_model_gives_the_scorer_the_probabilities_seen_in_training(spark, medium_dir, full_size):
+    predicted, folder = full_size[training.fit_serving_model]
     assert pairwise_auc(predicted.where("split = 'test'")) >= 0.85
-    served = score_transactions(read_ledger(spark, medium_dir), load_bundle(spark, str(tmp_path / "bundle")))
+    served = score_transactions(read_ledger(spark, medium_dir), load_bundle(spark, str(folder / "bundle")))
     columns = ["transaction_id", "score"]
     assert set(rows_of(predicted.select(columns))) <= set(rows_of(served.select(columns)))
 
@@ -135,6 +152,15 @@ def test_backlog_is_scored_alike_before_and_after_saving(spark, awkward_dir):
         assert row.has_scaler == (row.model_name == LOGISTIC_REGRESSION)
 
 
+def test_backtest_models_rank_later_fraud_well_and_their_metrics_are_written(spark, full_size):
+    scores, folder = full_size[training.out_of_time_backtest]
+    metrics = spark.read.parquet(str(folder / "metrics")).collect()
+    assert {row.model for row in metrics} == set(MODEL_NAMES)
+    for row in metrics:
+        assert row.auc >= 0.85
+        assert row.auc == pytest.approx(pairwise_auc(scores.where(F.col("model") == row.model)))
+
+
 def test_backtest_scores_ignore_test_labels_and_later_transactions(spark, awkward_dir, tmp_path):
     def scores(data_dir):
         backtest = training.out_of_time_backtest(spark, data_dir, settings=SMALL_MODELS)

@@ -72,6 +72,14 @@ def test_files_that_are_not_a_table_are_never_replaced(spark, tmp_path, target):
     assert (tmp_path / "notes.txt").read_text() == "keep me"
 
 
+def test_table_is_never_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "my table")
+    stored = write_table(entries(spark, {"a": 1}), path)
+    with pytest.raises(FileExistsError, match="is an input"):
+        write_table(stored.distinct(), path)
+    assert rows_of(stored) == [("a", 1)]
+
+
 def test_cluster_session_uses_its_configured_folder_and_never_a_local_one():
     configured = cluster_session("hdfs:///checkpoints")
     shared_folder(configured)

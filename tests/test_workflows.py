@@ -1,5 +1,8 @@
 """The chained jobs and the command line."""
 
+import re
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from ledgerwatch.cli import main
@@ -70,6 +73,17 @@ def test_delivered_files_are_loaded_from_the_command_line(spark, tmp_path, caplo
     assert "Loaded 1 lines and rejected 1" in caplog.text
 
 
+def test_watched_folder_loads_each_file_once_and_later_files_get_higher_line_ids(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, amounts in {"b.csv": [1, 2], "a.csv": [3]}.items():
+        lines = (f"T1,C1,2024-01-01 00:00:00,{amount},,,,,,," for amount in amounts)
+        (inbox / name).write_text("\n".join([HEADER, *lines]))
+        assert main(["watch", str(inbox), "--workdir", str(tmp_path)]) == 0
+    loaded = spark.read.parquet(str(tmp_path / "deliveries/transactions")).orderBy("line_id")
+    assert rows_of(loaded.select("file_name", "amount")) == [("b.csv", 1), ("b.csv", 2), ("a.csv", 3)]
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(jobs())
@@ -77,3 +91,8 @@ def test_jobs_can_be_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert main(command) == 0
     assert main(command) == 1, "an existing folder is not replaced"
     assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+
+
+def test_job_list_in_the_documentation_is_complete():
+    page = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^### `(\w+)`$", page, re.MULTILINE) == list(jobs())
