@@ -49,7 +49,7 @@ DEFAULT_SETTINGS = ModelSettings()
 
 
 class MissingClassError(ValueError):
-    """The training rows are not a mix of legitimate and fraud transactions."""
+    """The training or test rows are not a mix of legitimate and fraud transactions."""
 
 
 @dataclass(frozen=True)

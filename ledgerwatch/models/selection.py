@@ -10,7 +10,7 @@ from ledgerwatch.functions.decisions import decision
 from ledgerwatch.functions.text import quoted
 from ledgerwatch.models import RANDOM_FOREST
 from ledgerwatch.models.bundles import Bundle
-from ledgerwatch.models.fitting import DEFAULT_SETTINGS, ModelSettings, TrainingSet, fit_all
+from ledgerwatch.models.fitting import DEFAULT_SETTINGS, MissingClassError, ModelSettings, TrainingSet, fit_all
 from ledgerwatch.operators import classification, ranking
 from ledgerwatch.operators.features import feature_matrix, feature_table
 from ledgerwatch.operators.ordering import top_ranked
@@ -64,7 +64,10 @@ def select_best(ledger: DataFrame, output_dir: str, settings: ModelSettings = DE
 
     scores = write_table(holdout_scores(matrix, bundles.values()), f"{output_dir}/test_scores")
     comparison = write_table(_comparison(scores, training.n_rows), f"{output_dir}/model_comparison")
-    winner, winner_path = bundles[comparison.where("is_best = 1").first().model], f"{output_dir}/bundle"
+    best = comparison.where("is_best = 1").first()
+    if best is None:
+        raise MissingClassError("The test rows hold only one class, so the models cannot be compared.")
+    winner, winner_path = bundles[best.model], f"{output_dir}/bundle"
     winner.save(ledger.sparkSession, winner_path)
     return Selection(bundles, winner, winner_path, features, scores, comparison)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.temporal import HOUR_MICROS, MINUTE_MICROS, epoch_micros
@@ -21,6 +21,10 @@ from ledgerwatch.session import shuffle_partitions
 # The number of rows above which a customer is busy. Unless set, it is what an average shuffle partition holds.
 BUSY_ROWS_SETTING = "spark.ledgerwatch.busyCustomerRows"
 
+# The largest table of customers, in rows, that is broadcast whole.
+BROADCAST_ROWS_SETTING = "spark.ledgerwatch.broadcastCustomers"
+_MAX_BROADCAST_ROWS = 200_000
+
 # One task handles this many rows in less time than it takes to share them out.
 _MIN_BUSY_ROWS = 50_000
 
@@ -48,6 +52,18 @@ def crowded_values(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
     return sampled.where(F.col("count") > max_rows * fraction)
 
 
+def max_broadcast_customers(spark: SparkSession) -> int:
+    """Up to how many rows a table with a few numbers per customer may be broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, None) or _MAX_BROADCAST_ROWS)
+
+
+def join_customers(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    """Join a stored table with one row per customer: broadcast if it has few, else shuffled around the busy ones."""
+    if lookup.count() <= max_broadcast_customers(rows.sparkSession):
+        return rows.join(F.broadcast(lookup), "customer_id", how)
+    return CustomerRows.split(rows).join(lookup, how).rows()
+
+
 @dataclass(frozen=True)
 class CustomerRows:
     """Rows with a ``customer_id``, split into those of ordinary customers and those of the ``busy_ids``."""

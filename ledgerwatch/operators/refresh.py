@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.customers import CustomerRows
+from ledgerwatch.operators.customers import join_customers
 from ledgerwatch.operators.features import feature_table
 from ledgerwatch.operators.ledger import real_changes
 from ledgerwatch.schemas import TRANSACTION
@@ -35,7 +35,7 @@ class StoredFeatures:
         # A transaction that moves to another customer changes both histories.
         owners = changes.select(F.explode(F.array("customer_id", "previous_customer_id")).alias("customer_id"))
         customers = stage(owners.dropna().distinct(), "customers")
-        earlier = CustomerRows.split(ledger).join(customers, "left_semi").rows()
+        earlier = join_customers(ledger, customers, "left_semi")
         histories = earlier.join(changes, "transaction_id", "left_anti").unionByName(changes.select(*TRANSACTION))
         self._write(stage(histories, "histories"), removed=customers)
 

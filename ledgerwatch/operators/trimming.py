@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators.customers import crowded_values
+from ledgerwatch.operators.customers import crowded_values, max_broadcast_customers
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.storage import checkpoint
 
@@ -22,8 +22,6 @@ _SLACK = 1 + 1e-12
 # From this many amounts on, counting a customer's equal ones first is worth a shuffle of its own.
 _MIN_COUNTED_AMOUNTS = 50_000
 
-_MAX_BROADCAST_CUSTOMERS = 200_000
-
 
 def trimmed_baseline(ledger: DataFrame, deviations: float = 3.0, max_array_size: int = 300_000) -> DataFrame:
     """Per customer, drop all amounts more than ``deviations`` from the mean, and repeat until none is.
@@ -65,7 +63,7 @@ def _split_off(entries: DataFrame, max_entries: int) -> _LargeCustomers | None:
     n_large = large.count()
     if n_large == 0:
         return None
-    hint = "broadcast" if n_large <= _MAX_BROADCAST_CUSTOMERS else "merge"
+    hint = "broadcast" if n_large <= max_broadcast_customers(entries.sparkSession) else "merge"
     theirs, others = (entries.join(large.hint(hint), "customer_id", how) for how in ("left_semi", "left_anti"))
     return _LargeCustomers(theirs, others, hint)
 

@@ -1,7 +1,8 @@
 """The payments that stand out most from their customer's usual spending.
 
 The result is a few rows of the feature table, but the table is never built. The baselines show which customers can
-reach the top, and history is then looked up for the winners alone, so no transaction is shuffled or sorted.
+reach the top, and history is then looked up for the winners alone. Unless very many customers tie, no transaction
+is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions import signals
 from ledgerwatch.operators.baselines import baseline_measures
+from ledgerwatch.operators.customers import join_customers
 from ledgerwatch.operators.ordering import top_ranked
-from ledgerwatch.sources.storage import cached, checkpoint, stage
+from ledgerwatch.sources.storage import checkpoint
 
 
 def most_unusual(ledger: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` transactions with the highest ``amount_zscore``, with their gap, trailing count and merchant risk."""
     zscore = signals.amount_zscore(F.col("amount"), F.col("cust_mean_amount"), F.col("cust_std_amount"))
-    measured = ledger.join(_contenders(ledger, n), "customer_id").withColumn("amount_zscore", zscore)
+    measured = join_customers(ledger, _contenders(ledger, n), "inner").withColumn("amount_zscore", zscore)
     order = [F.desc("amount_zscore"), "transaction_id"]
     winners = top_ranked(measured.where("amount_zscore IS NOT NULL"), n, "unusual_rank", order).select(
         "transaction_id", "unusual_rank", "customer_id", "amount", "amount_zscore", "transaction_dt", "merchant_type"
@@ -29,15 +31,12 @@ def most_unusual(ledger: DataFrame, n: int = 20) -> DataFrame:
 
 
 def _contenders(ledger: DataFrame, n: int) -> DataFrame:
-    """The baselines of the ``n`` customers whose largest payment scores highest, and of all who tie with them.
-
-    Ties could make these many, so they are stored and Spark decides by their size whether to broadcast them.
-    """
+    """The baselines of the ``n`` customers whose largest payment scores highest, and of all who tie with them."""
     baselines = ledger.groupBy("customer_id").agg(*baseline_measures(), F.max("amount").alias("largest"))
     peak = signals.amount_zscore(F.col("largest"), F.col("cust_mean_amount"), F.col("cust_std_amount"))
-    with cached(baselines.fillna(1.0, "cust_std_amount").withColumn("peak", peak)) as peaks:
-        cut_off = peaks.orderBy(F.desc("peak")).limit(n).agg(F.min("peak")).scalar()
-        return stage(peaks.where(F.col("peak") >= cut_off), "contenders")
+    peaks = checkpoint(baselines.fillna(1.0, "cust_std_amount").withColumn("peak", peak))
+    cut_off = peaks.orderBy(F.desc("peak")).limit(n).agg(F.min("peak")).first()[0]
+    return peaks.where(F.col("peak") >= F.lit(cut_off))
 
 
 def _with_recent_activity(winners: DataFrame, ledger: DataFrame) -> DataFrame:

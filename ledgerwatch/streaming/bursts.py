@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.temporal import add_seconds
 from ledgerwatch.operators.bursts import MAX_GAP_SECONDS, MIN_BURST_TXNS, message_runs
-from ledgerwatch.operators.customers import CustomerRows
+from ledgerwatch.operators.customers import join_customers
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.messages import decode_messages
 from ledgerwatch.sources.storage import cached
@@ -63,5 +63,5 @@ def _sightings_within(sightings: DataFrame, spans: DataFrame, touched: DataFrame
         .groupBy("customer_id")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
-    matched = CustomerRows.split(sightings).join(stretches, "inner").rows()
+    matched = join_customers(sightings, stretches, "inner")
     return matched.where("event_time BETWEEN first AND last").select(sightings.columns)

@@ -10,7 +10,7 @@ from ledgerwatch.functions.decisions import THRESHOLD
 from ledgerwatch.functions.signals import NEW_CUSTOMER_MEAN, NEW_CUSTOMER_STD
 from ledgerwatch.models.bundles import INPUTS, Bundle
 from ledgerwatch.operators import scoring
-from ledgerwatch.operators.customers import CustomerRows
+from ledgerwatch.operators.customers import join_customers
 from ledgerwatch.sources.batch_tables import AppendTable
 from ledgerwatch.sources.messages import decode_messages, rejected_messages, valid_messages, validate_messages
 from ledgerwatch.sources.storage import cached
@@ -48,7 +48,7 @@ def baseline_scorer(bundle: Bundle, baseline: DataFrame, threshold: float = THRE
     std = F.ifnull("cust_std_amount", F.lit(NEW_CUSTOMER_STD))
 
     def score(messages: DataFrame) -> DataFrame:
-        known = CustomerRows.split(messages).join(usable).rows()
+        known = join_customers(messages, usable, "left")
         predicted = scoring.with_prediction(scoring.with_serving_inputs(known, mean, std), bundle, threshold)
         return scoring.with_record_fields(predicted).selectExpr(
             "message_id",

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.signals import hours_since
 from ledgerwatch.functions.temporal import DAY_MICROS, time_literal
-from ledgerwatch.operators.customers import CustomerRows, Past
+from ledgerwatch.operators.customers import CustomerRows, Past, join_customers
 from ledgerwatch.operators.ordering import Fold
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
 from ledgerwatch.sources.messages import decode_messages
@@ -59,7 +59,7 @@ def _earlier_arrivals(arrivals: DataFrame, last_seen: DataFrame, output: AppendT
     if first_batch is None:
         return latest
     handled = output.read_batches(range(first_batch, batch_id)).where(is_recent)
-    recent = CustomerRows.split(handled).join(arrivals.select("customer_id").distinct(), "left_semi").rows()
+    recent = join_customers(handled, arrivals.select("customer_id").distinct(), "left_semi")
     counted = recent.select("customer_id", "received_at", F.lit(1).alias("n"), "batch_id")
     return counted.unionByName(latest, allowMissingColumns=True)
 

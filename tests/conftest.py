@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from ledgerwatch.operators.customers import BUSY_ROWS_SETTING
+from ledgerwatch.operators.customers import BROADCAST_ROWS_SETTING, BUSY_ROWS_SETTING
 from ledgerwatch.session import build_session
 from tests import awkward
 from tests.support import configured, write_tables
@@ -45,6 +45,6 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture(params=["ordinary", "busy"])
 def either_route(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test once as it is, and once with the largest customers treated as busy."""
-    with configured(spark, {BUSY_ROWS_SETTING: "0"} if request.param == "busy" else {}):
+    """Run a test once as it is, and once as if the customers were too many to broadcast and the largest were busy."""
+    with configured(spark, {BUSY_ROWS_SETTING: "0", BROADCAST_ROWS_SETTING: "0"} if request.param == "busy" else {}):
         yield

@@ -184,6 +184,12 @@ def test_training_needs_both_classes(spark, tmp_path):
     assert training.logistic_coefficients(spark, data_dir).collect() == []
 
 
+def test_selection_needs_fraud_among_the_test_rows(spark, tmp_path):
+    rows = [row | {"is_fraud": int(n == 0)} for n, row in enumerate(awkward.tables()[LEDGER])]
+    with pytest.raises(fitting.MissingClassError, match="cannot be compared"):
+        training.train_and_select(spark, write_tables(tmp_path, **{LEDGER: rows}), settings=SMALL_MODELS)
+
+
 def test_scaler_uses_the_population_deviation_and_zeroes_a_constant(spark):
     rows = spark.range(3).selectExpr("double(id) AS varied", "0.1D AS constant")
     scaled = rows.select(scaling.scaled_columns(scaling.fit_scaler(rows, rows.columns))).collect()

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from ledgerwatch.operators.customers import BUSY_ROWS_SETTING
+from ledgerwatch.operators.customers import BROADCAST_ROWS_SETTING, BUSY_ROWS_SETTING
 from ledgerwatch.plans.catalog import jobs
 from ledgerwatch.plans.sql import definition, definition_names
 from ledgerwatch.sources.tables import MODEL_BUNDLES
@@ -26,7 +26,8 @@ def on_sample_tables(request, spark, small_dir):
 
 @pytest.fixture(scope="module")
 def on_awkward_tables(request, spark, awkward_dir):
-    with configured(spark, {BUSY_ROWS_SETTING: "60", "spark.sql.session.timeZone": "America/New_York"}):
+    settings = {BUSY_ROWS_SETTING: "60", BROADCAST_ROWS_SETTING: "0", "spark.sql.session.timeZone": "America/New_York"}
+    with configured(spark, settings):
         return run_selected(request, partial(compare, spark, awkward_dir))
 
 

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from ledgerwatch.functions.temporal import time_literal
 from ledgerwatch.models.bundles import LogisticBundle, Term
-from ledgerwatch.operators.customers import BUSY_ROWS_SETTING
+from ledgerwatch.operators.customers import BROADCAST_ROWS_SETTING, BUSY_ROWS_SETTING
 from ledgerwatch.plans import streams
 from ledgerwatch.plans.catalog import jobs
 from ledgerwatch.plans.sql import definition, definition_names, with_definitions
@@ -75,7 +75,7 @@ def restarted(request, spark, tmp_path_factory):
         result, data_dir, _ = run_in_three_batches(spark, folder / name, name)
         assert_matches_sql(result, data_dir, definition(name))
 
-    settings = {BUSY_ROWS_SETTING: "25", "spark.sql.session.timeZone": "America/New_York"}
+    settings = {BUSY_ROWS_SETTING: "25", BROADCAST_ROWS_SETTING: "0", "spark.sql.session.timeZone": "America/New_York"}
     with configured(spark, settings), stopping_after_each_write():
         return run_selected(request, check)
 
