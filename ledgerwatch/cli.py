@@ -14,14 +14,13 @@ from ledgerwatch.models.bundles import load_bundle
 from ledgerwatch.models.fitting import DEFAULT_SETTINGS, MissingClassError, ModelSettings
 from ledgerwatch.models.selection import train_and_select
 from ledgerwatch.operators.features import feature_names, feature_table
-from ledgerwatch.operators.ledger import first_booked
 from ledgerwatch.operators.profiling import class_counts
 from ledgerwatch.operators.sampling import shuffled
 from ledgerwatch.plans import catalog
 from ledgerwatch.plans.ledger import write_ingested
 from ledgerwatch.plans.profiling import write_profile
 from ledgerwatch.plans.scoring import write_scored
-from ledgerwatch.plans.workflows import run_all_stages
+from ledgerwatch.plans.workflows import run_all_stages, run_on_dataset
 from ledgerwatch.schemas import TRANSACTION, ddl
 from ledgerwatch.session import build_session
 from ledgerwatch.sources import csv_dataset, synthetic, topics
@@ -77,7 +76,7 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     """Send transactions to the topic as JSON messages."""
     rows = _transactions(spark, args, generate_if_missing=False)
     if args.limit is not None:
-        rows = first_booked(rows, args.limit)
+        rows = shuffled(rows).limit(args.limit)
     log.info("Published %d messages", topics.publish(rows, _topic(args), keep_time=args.keep_time))
 
 
@@ -97,9 +96,13 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Write the dataset, profile it, train on it and score it."""
-    rows = _transactions(spark, args) if args.input else shuffled(synthetic.synthetic_ledger(spark))
-    run_all_stages(rows, args.workdir, _model_settings(args)).show(truncate=False, vertical=True)
+    """Profile the dataset, train on it and score it. An input is first exported as the dataset."""
+    rows = _transactions(spark, args)
+    if args.input:
+        summary = run_all_stages(rows, args.workdir, _model_settings(args))
+    else:
+        summary = run_on_dataset(spark, args.workdir, _model_settings(args))
+    summary.show(truncate=False, vertical=True)
 
 
 def job(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +134,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _transactions(spark: SparkSession, args: Namespace, *, generate_if_missing: bool = True) -> DataFrame:
-    """``--input`` if it is given, otherwise the working folder's dataset."""
+    """``--input`` if it is given, otherwise the working folder's dataset, generated if there is none."""
     path = args.input or f"{args.workdir}/dataset"
     if not args.input and generate_if_missing:
         return csv_dataset.load_or_build(spark, path, lambda: shuffled(synthetic.synthetic_ledger(spark)))
@@ -193,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     command(features, source)
     command(train, source, models)
     options = command(publish, source, transport)
-    options.add_argument("--limit", type=int, help="publish only this many transactions, lowest ids first")
+    options.add_argument("--limit", type=int, help="publish a repeatable random trial batch of this size")
     options.add_argument("--keep-time", action="store_true", help="keep the payment time instead of the send time")
     options = command(score, source, transport, trigger)
     options.add_argument("--model", help="a saved bundle; by default the one trained in the working folder")

@@ -1,5 +1,7 @@
 """Rounding, exact money sums, ratios and flags."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,19 +12,27 @@ def round_even(value: Column, digits: int) -> Column:
     return F.rint(value * factor) / factor + 0.0
 
 
+def is_whole_cents(amount: Column) -> Column:
+    """Whether an amount has at most two decimals. Those in the ledger do; those in messages need not."""
+    return F.rint(amount * 100) / 100 == amount
+
+
 def cents(amount: Column) -> Column:
     """An amount in cents: a whole number if it has at most two decimals.
 
     Doubles add whole numbers exactly, so sums of cents do not depend on the order of the rows.
     """
-    scaled = amount * 100
-    whole = F.rint(scaled)
-    return F.when(whole / 100 == amount, whole).otherwise(scaled)
+    return F.when(is_whole_cents(amount), F.rint(amount * 100)).otherwise(amount * 100)
 
 
 def money_total(amount: Column) -> Column:
     """Aggregate: the sum of the non-null amounts, 0 if there are none."""
-    return F.coalesce(F.sum(cents(amount)) / 100, F.lit(0.0))
+    return F.coalesce(_by_way_of_cents(F.sum, amount), F.lit(0.0))
+
+
+def money_mean(amount: Column) -> Column:
+    """Aggregate: the mean of the non-null amounts. That of equal amounts is exactly that amount."""
+    return _by_way_of_cents(F.avg, amount)
 
 
 def is_finite(value: Column) -> Column:
@@ -38,3 +48,9 @@ def flag(condition: Column) -> Column:
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``100 * part / whole``, null when ``whole`` is 0."""
     return F.try_divide(F.try_multiply(part, F.lit(100.0)), whole)
+
+
+def _by_way_of_cents(aggregate: Callable[[Column], Column], amount: Column) -> Column:
+    """Aggregate in cents, unless a message holds an amount so absurd that they overflow."""
+    exact = aggregate(cents(amount)) / 100
+    return F.when(is_finite(exact), exact).otherwise(aggregate(amount))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerwatch.functions.numeric import flag, round_even
+from ledgerwatch.functions.numeric import flag, is_whole_cents, round_even
 from ledgerwatch.functions.temporal import seconds_between
 
 # The known merchant types with their built-in risk scores, and the score of any other type.
@@ -80,7 +80,8 @@ def amount_zscore(amount: Column, mean: Column, std: Column) -> Column:
 
 def is_high_amount(amount: Column, mean: Column) -> Column:
     """1 strictly above three times the mean. An amount exactly on that limit is never tipped over it."""
-    return flag(amount - mean * HIGH_AMOUNT_MULTIPLE > F.abs(amount) * _ROUNDING_NOISE)
+    noise = F.when(is_whole_cents(amount), F.abs(amount) * _ROUNDING_NOISE).otherwise(0.0)
+    return flag(amount - mean * HIGH_AMOUNT_MULTIPLE > noise)
 
 
 def hours_since(previous: Column, current: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions import signals
-from ledgerwatch.functions.numeric import cents, flag
+from ledgerwatch.functions.numeric import flag, money_mean
 from ledgerwatch.operators.customers import CustomerRows
 
 
@@ -15,8 +15,7 @@ def sample_std(value: str) -> Column:
 
 def baseline_measures() -> list[Column]:
     """Aggregates over one customer's transactions: ``cust_mean_amount`` and ``cust_std_amount``."""
-    mean = F.avg(cents(F.col("amount"))) / 100
-    return [mean.alias("cust_mean_amount"), sample_std("amount").alias("cust_std_amount")]
+    return [money_mean(F.col("amount")).alias("cust_mean_amount"), sample_std("amount").alias("cust_std_amount")]
 
 
 def customer_baseline(transactions: DataFrame) -> DataFrame:

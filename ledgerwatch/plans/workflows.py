@@ -18,9 +18,13 @@ from ledgerwatch.streaming.scoring import message_scorer, scored_table, start_sc
 
 def run_all_stages(transactions: DataFrame, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Export, profile, train on and score any transaction table. A stage that fails stops the later ones."""
-    spark = transactions.sparkSession
     write_dataset(transactions, f"{folder}/dataset")
-    # The later stages make a dozen narrow scans, so the CSV is parsed only once.
+    return run_on_dataset(transactions.sparkSession, folder, settings)
+
+
+def run_on_dataset(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Profile, train on and score the folder's ``dataset``, and write a one-row ``summary`` of the run."""
+    # The later stages make several narrow scans, so the CSV is parsed only once.
     dataset = stage(read_dataset(spark, f"{folder}/dataset"), "dataset")
     profile = write_profile(dataset, f"{folder}/profile")
     training = train_and_select(dataset, f"{folder}/training", settings)

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwatch.sources.storage import is_complete, write_table
+from ledgerwatch.sources.storage import exists
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -35,9 +35,8 @@ class StreamJob:
     def skip_backlog(self, stream: DataFrame) -> None:
         """Make a stateless job that has never run start at the stream's end; do nothing to one that has.
 
-        The position is moved past the waiting messages without reading them.
+        The position is moved past the waiting messages without reading them. If that is interrupted, they are handled
+        after all.
         """
-        spark, marker = stream.sparkSession, self.path("first_start")
-        if not is_complete(spark, marker):
+        if not exists(stream.sparkSession, self.path("checkpoint")):
             StreamJob(self.folder).start(stream, lambda batch, batch_id: None).awaitTermination()
-            write_table(spark.sql("SELECT current_timestamp() AS started_at"), marker)

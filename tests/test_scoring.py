@@ -6,6 +6,7 @@ import math
 import pytest
 
 from ledgerwatch.functions.decisions import ALERT_TEXT, CLEAR_TEXT
+from ledgerwatch.functions.numeric import money_mean, money_total
 from ledgerwatch.models.bundles import INPUTS, LogisticBundle, Term, named_bundle
 from ledgerwatch.operators.model_audits import alert_reasons
 from ledgerwatch.operators.scoring import score_transactions, with_serving_inputs
@@ -29,6 +30,18 @@ def test_row_without_fields_gets_the_defaults(spark):
     }
 
 
+def test_amount_is_high_from_the_first_double_above_1500(spark):
+    rows = with_serving_inputs(ledger_of(spark, [{"amount": 1500.0}, {"amount": math.nextafter(1500.0, 2000.0)}]))
+    assert [row[INPUTS].is_high_amount for row in rows.collect()] == [0, 1]
+
+
+def test_money_is_summed_exactly_and_an_absurd_amount_does_not_overflow(spark):
+    amounts = {"small": [0.1] * 7, "absurd": [1.7e308]}
+    ledger = ledger_of(spark, ({"customer_id": name, "amount": x} for name in amounts for x in amounts[name]))
+    totals = ledger.groupBy("customer_id").agg(money_total(ledger.amount), money_mean(ledger.amount))
+    assert sorted(rows_of(totals)) == [("absurd", 1.7e308, 1.7e308), ("small", 0.7, 0.1)]
+
+
 def test_decision_uses_the_unrounded_probability_and_defaults_never_show(spark):
     log_odds = [math.log(p / (1 - p)) for p in (0.39996, 0.40001)]
     rows = ledger_of(spark, ({"amount": amount} for amount in [*log_odds, None]))

@@ -151,6 +151,16 @@ def test_first_start_skips_the_backlog_and_a_restart_does_not(spark, tmp_path, b
     assert sorted(row.message_id for row in scored_table(spark, job).read().collect()) == [3, 4, 5]
 
 
+def test_scorer_that_first_started_from_the_beginning_never_skips_later(spark, tmp_path):
+    topic, job = FolderTopic(str(tmp_path / "topic")), StreamJob(str(tmp_path / "scorer"))
+    for message_id in (1, 2):
+        topic.deliver(frame(spark, [{"message_id": message_id, "payload": "{}"}], ENVELOPE))
+        if message_id == 2:
+            job.skip_backlog(topic.subscribe(spark))
+        start_scorer(topic.subscribe(spark), message_scorer(BY_AMOUNT), job).awaitTermination()
+    assert sorted(row.message_id for row in scored_table(spark, job).read().collect()) == [1, 2]
+
+
 def test_latency_counts_the_records_that_meet_the_goal(spark):
     arrivals = ["2024-01-01 11:59:59.750", "2024-01-01 11:59:59", "2024-01-01 11:59:56.500"]
     rows = [{"received_at": at(text), "is_fraud": n % 2} for n, text in enumerate(arrivals)]

@@ -52,6 +52,12 @@ def test_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):
         assert spark.read.parquet(str(tmp_path / "scorer/scored")).count() == n_scored
 
 
+def test_run_without_an_input_keeps_the_dataset_that_is_there(spark, tmp_path):
+    assert main(["generate", "--workdir", str(tmp_path), "--legit", "180", "--fraud", "20"]) == 0
+    assert main(["run", "--workdir", str(tmp_path), "--trees", "2", "--stages", "1"]) == 0
+    assert spark.read.parquet(str(tmp_path / "summary")).first().n_scored == 200
+
+
 def test_scorer_falls_back_to_batch_without_a_topic(spark, small_dir, tmp_path):
     LogisticBundle("by amount", -10.0, [Term("amount", 0.01)]).save(spark, str(tmp_path / "model"))
     options = ["--workdir", str(tmp_path), "--model", str(tmp_path / "model"), "--threshold", "0.5"]
