@@ -11,7 +11,6 @@ from ledgerwatch.operators.features import MODEL_FEATURES
 from ledgerwatch.operators.scoring import score_transactions, with_history_inputs
 from ledgerwatch.plans import training
 from ledgerwatch.plans.features import feature_matrix
-from ledgerwatch.session import map_concurrently
 from ledgerwatch.sources.storage import checkpoint
 from ledgerwatch.sources.tables import LEDGER, read_ledger
 from tests import awkward
@@ -36,17 +35,8 @@ def bundles(matrix):
     return fitting.fit_all(fitting.TrainingSet.of(matrix), SMALL_MODELS)
 
 
-@pytest.fixture(scope="module")
-def full_size(spark, medium_dir, tmp_path_factory):
-    """The result and the folder of each job that is tested with the default settings. They train side by side."""
-    jobs = [training.train_and_select, training.fit_serving_model, training.out_of_time_backtest]
-    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in jobs}
-    results = map_concurrently(spark, lambda job: job(spark, medium_dir, str(folders[job])), jobs)
-    return {job: (result, folders[job]) for job, result in zip(jobs, results, strict=True)}
-
-
 def test_default_models_rank_held_out_fraud_well_and_the_best_is_saved(spark, full_size):
-    result, folder = full_size[training.train_and_select]
+    result, folder = full_size[training.train_and_select].result()
     comparison = {row.model: row for row in result.collect()}
     written = {path.name: spark.read.parquet(str(path)) for path in folder.iterdir()}
     assert set(comparison) == set(MODEL_NAMES)
@@ -136,7 +126,7 @@ def test_feature_that_decides_the_label_is_the_most_important(spark, tmp_path):
 
 
 def test_serving_model_gives_the_scorer_the_probabilities_seen_in_training(spark, medium_dir, full_size):
-    predicted, folder = full_size[training.fit_serving_model]
+    predicted, folder = full_size[training.fit_serving_model].result()
     assert pairwise_auc(predicted.where("split = 'test'")) >= 0.85
     served = score_transactions(read_ledger(spark, medium_dir), load_bundle(spark, str(folder / "bundle")))
     columns = ["transaction_id", "score"]
@@ -153,7 +143,7 @@ def test_backlog_is_scored_alike_before_and_after_saving(spark, awkward_dir):
 
 
 def test_backtest_models_rank_later_fraud_well_and_their_metrics_are_written(spark, full_size):
-    scores, folder = full_size[training.out_of_time_backtest]
+    scores, folder = full_size[training.out_of_time_backtest].result()
     metrics = spark.read.parquet(str(folder / "metrics")).collect()
     assert {row.model for row in metrics} == set(MODEL_NAMES)
     for row in metrics:
