@@ -44,6 +44,9 @@ NOT_FEATURES = (
     "prev_txn_dt",
 )
 
+# Amounts of more than 15 digits are summed as doubles in this unit, in which none of their squares overflows.
+_OUTSIZE_UNIT = 2.0**540
+
 
 def feature_table(
     ledger: DataFrame, *, vocabulary: Sequence[str] = signals.MERCHANT_TYPES, trailing: bool = False
@@ -79,7 +82,9 @@ def point_in_time_table(ledger: DataFrame, *, vocabulary: Sequence[str] = signal
     new-customer baseline applies. Adding later transactions never changes a row.
     """
     # Sums of squares cancel badly in doubles when amounts are large and close together; decimals stay exact.
-    exact = F.col("amount").cast("decimal(18, 2)")
+    amount = F.col("amount")
+    exact = amount.try_cast("decimal(15, 2)")
+    outsize = F.when(exact.isNull(), amount / _OUTSIZE_UNIT)
     past = {
         "prev_txn_dt": _previous_time(),
         "_n_expired": _rows_aged(DAY_MICROS),
@@ -87,12 +92,15 @@ def point_in_time_table(ledger: DataFrame, *, vocabulary: Sequence[str] = signal
         "n_prior": Past(Fold.SUM, F.expr("int(amount IS NOT NULL)"), min_age=1),
         "_sum": Past(Fold.SUM, exact, min_age=1),
         "_sum_squares": Past(Fold.SUM, exact * exact, min_age=1),
+        "_outsize_sum": Past(Fold.SUM, outsize, min_age=1),
+        "_outsize_squares": Past(Fold.SUM, outsize * outsize, min_age=1),
+        "_lowest": Past(Fold.MIN, amount, min_age=1),
+        "_highest": Past(Fold.MAX, amount, min_age=1),
     }
-    history = CustomerRows.split(ledger).with_history(past).rows()
-    history = history.withColumn("_spread", F.expr("double(n_prior * _sum_squares - _sum * _sum)"))
-    varies = F.expr("_spread > 0")
-    mean = F.when(varies, F.expr("double(_sum) / n_prior")).otherwise(signals.NEW_CUSTOMER_MEAN)
-    std = F.when(varies, F.expr("sqrt(_spread / n_prior / (n_prior - 1))")).otherwise(signals.NEW_CUSTOMER_STD)
+    history = CustomerRows.split(ledger).with_history(past).rows().withColumns(_prior_moments())
+    varies = F.expr("_lowest < _highest")
+    mean = F.when(varies, F.col("_mean")).otherwise(signals.NEW_CUSTOMER_MEAN)
+    std = F.when(varies, F.col("_std")).otherwise(signals.NEW_CUSTOMER_STD)
     return _derive_features(history, [*ledger.columns, "n_prior"], mean, std, vocabulary)
 
 
@@ -130,6 +138,25 @@ def _rows_aged(min_age: int) -> Past:
     return Past(Fold.SUM, F.lit(1), min_age)
 
 
+def _prior_moments() -> dict[str, Column]:
+    """``_mean`` and ``_std``: from the exact sums, or in doubles where an amount or a product does not fit those."""
+    n, unit = F.col("n_prior"), _OUTSIZE_UNIT
+    exact = F.expr("if(_outsize_squares = 0, try_multiply(n_prior, _sum_squares) - try_multiply(_sum, _sum), NULL)")
+    total = F.col("_outsize_sum") + F.expr("double(_sum)") / unit
+    squares = F.col("_outsize_squares") + F.expr("double(_sum_squares)") / unit / unit
+    width = F.col("_highest") / unit - F.col("_lowest") / unit
+
+    def deviation(spread: Column) -> Column:
+        return F.sqrt(F.try_divide(F.try_divide(spread, n), n - 1))
+
+    # The range of the amounts limits their deviation on both sides, and with it the damage that cancellation can do.
+    rough = F.least(F.greatest(deviation(F.abs(n * squares - total * total)), width * deviation(n / 2)), width / 2**0.5)
+    return {
+        "_mean": F.expr("try_divide(double(_sum), n_prior)") + F.expr("try_divide(_outsize_sum, n_prior)") * unit,
+        "_std": F.coalesce(deviation(exact.cast("double")), rough * unit),
+    }
+
+
 def _derive_features(
     history: DataFrame, kept: Sequence[str], mean: Column, std: Column, vocabulary: Sequence[str]
 ) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.functions.temporal import parse_time
 from ledgerwatch.operators.ordering import with_position
-from ledgerwatch.schemas import CSV_LINE, TRANSACTION, ddl
-from ledgerwatch.sources.csv_dataset import QUOTING
+from ledgerwatch.schemas import CSV_LINE, TRANSACTION
 
 HEADER = ",".join(TRANSACTION)
 
@@ -53,8 +52,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     name of its first bad field.
     """
     line = F.col("line_text")
-    as_text = ddl(dict.fromkeys(TRANSACTION, "string"))
-    fields = F.when(line.rlike(_LAYOUT), F.from_csv(line, as_text, QUOTING))
+    fields = F.when(line.rlike(_LAYOUT), _split_fields(line))
     # Filters are not pushed through a generator, so each line is split once however the result is used.
     typed = lines.select(*CSV_LINE, F.explode(F.array(fields)).alias("text")).withColumns(
         {name: _typed_field(name) for name in TRANSACTION}
@@ -74,9 +72,25 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return checked.where("status = 'rejected'").select(*CSV_LINE, "reason")
 
 
+def _split_fields(line: Column) -> Column:
+    """The unquoted fields of a line with a valid layout. ``from_csv`` would take U+FFFF for the end of the line."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
+def _field_text(name: str) -> Column:
+    """The field as delivered; null if it is empty."""
+    return F.expr(f"nullif(text[{list(TRANSACTION).index(name)}], '')")
+
+
 def _typed_field(name: str) -> Column:
     """The field's value; null if it is empty or breaks its rule."""
-    text = F.col(f"text.{name}")
+    text = _field_text(name)
     if name == "transaction_dt":
         return parse_time(text)
     if name in _NUMBER_PATTERNS:
@@ -90,5 +104,5 @@ def _first_fault() -> Column:
     for name in _REQUIRED:
         fault = fault.when(F.expr(f"{name} IS NULL"), name)
     for name in _NUMBER_PATTERNS:
-        fault = fault.when(F.expr(f"{name} IS NULL AND text.{name} IS NOT NULL"), name)
+        fault = fault.when(F.isnull(name) & _field_text(name).isNotNull(), name)
     return fault

@@ -17,8 +17,8 @@ from ledgerwatch.schemas import ENVELOPE, MESSAGE, ddl
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
-# For each column type, the JSON values that may fill it, as ``schema_of_variant`` names them.
-_ACCEPTED = {"string": "^STRING", "int": "^BIGINT", "double": "^(DECIMAL|BIGINT|DOUBLE)"}
+# A JSON string: group 1 is a key with its colon, and group 2 is the opening quote of a value.
+_STRING = r'("(?:[^"\\]++|\\.)*+"\s*+:)|(")(?:[^"\\]++|\\.)*+"'
 
 # To fill a string, ``from_json`` turns any other JSON value into text. This test passes every text that can come of
 # an object, an array, a boolean or a number. Numbers sort between '-' and ':', and an infinite one comes in quotes.
@@ -74,9 +74,9 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
     return valid_messages(validate_messages(envelopes))
 
 
-def _parse(fields: Mapping[str, str]) -> Column:
+def _parse(fields: Mapping[str, str], payload: Column | str = "payload") -> Column:
     """The given fields, and ``_broken``, which is not null if the syntax is bad or a value does not convert."""
-    return F.from_json("payload", ddl({**fields, "_broken": "string"}), _STRICT_JSON)
+    return F.from_json(payload, ddl({**fields, "_broken": "string"}), _STRICT_JSON)
 
 
 def _reject_reason() -> Column:
@@ -84,7 +84,8 @@ def _reject_reason() -> Column:
     broken = F.col("_broken").isNotNull()
     bad_syntax = broken & _parse({})["_broken"].isNotNull()
     coerced = F.expr(" OR ".join(_MAY_BE_COERCED.format(name) for name, kind in MESSAGE.items() if kind == "string"))
-    misfit = (broken | coerced) & F.exists(F.array(_parse(dict.fromkeys(MESSAGE, "variant"))), _has_misfit)
+    emptied = _parse(dict.fromkeys(MESSAGE, "string"), F.regexp_replace("payload", _STRING, "$1$2$2"))
+    misfit = (broken | coerced) & F.exists(F.array(emptied), _has_misfit)
     return (
         F.when(F.expr("payload IS NULL OR payload = ''"), "empty")
         .when(~F.expr(_IS_ONE_VALUE) | bad_syntax, "not_object")
@@ -92,15 +93,11 @@ def _reject_reason() -> Column:
     )
 
 
-def _has_misfit(variants: Column) -> Column:
-    """Whether a field holds a JSON value of the wrong type, which a variant, unlike a string, still knows."""
+def _has_misfit(emptied: Column) -> Column:
+    """Whether a field has a value of the wrong type, given each as text after all JSON strings were made empty."""
 
-    def misfit_as(kind: str) -> Column:
-        values = F.array(*(variants[name] for name in MESSAGE if MESSAGE[name] == kind))
-        return F.exists(
-            F.filter(values, lambda value: F.schema_of_variant(value) != "VOID"),
-            lambda value: ~F.schema_of_variant(value).rlike(_ACCEPTED[kind]) | F.isnull(value.try_cast(kind)),
-        )
+    def misfit(name: str) -> Column:
+        text, kind = emptied[name], MESSAGE[name]
+        return text.isNotNull() & (text != "" if kind == "string" else F.isnull(text.try_cast(kind)))
 
-    # Well-formed JSON only fails as a variant when a field holds an object with a repeated key.
-    return reduce(operator.or_, map(misfit_as, _ACCEPTED), variants["_broken"].isNotNull())
+    return reduce(operator.or_, map(misfit, MESSAGE))

@@ -60,7 +60,7 @@ def test_each_line_is_skipped_accepted_or_rejected_for_its_first_fault(spark):
             line(amount=text) for text in ["1.234", "1.", ".5", "+1", " 1", "1e3", "NaN", "1" * 13, "\u0661", '"1,5"']
         ],
         "hour_of_day": [line(hour_of_day=text) for text in ["noon", "1.0", "1" * 10]],
-        "day_of_week": [line(day_of_week="-")],
+        "day_of_week": [line(day_of_week="-"), line(merchant_type="a\uffffb", day_of_week="x")],
         "is_online": [line(is_online="yes")],
         "is_foreign": [line(is_foreign="01")],
         "is_fraud": [line(is_fraud="2"), line(is_fraud="1 ")],
@@ -71,7 +71,7 @@ def test_each_line_is_skipped_accepted_or_rejected_for_its_first_fault(spark):
 
 
 def test_any_text_that_a_csv_writer_quotes_is_read_back_unchanged(spark):
-    names = random_texts(['"', ",", " ", "\t", "\\", "'", "#", "a", "\u00e9", "\U0001f6d2", "\ufeff", "\x00"], 2000)
+    names = random_texts("\", \t\\'#a\u00e9\U0001f6d2\ufeff\uffff\x00", 2000)
     written = io.StringIO()
     csv.DictWriter(written, TRANSACTION).writerows(
         GOOD | {"transaction_id": name + "1", "merchant_type": name} for name in names
