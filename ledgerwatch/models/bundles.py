@@ -5,8 +5,10 @@ logistic model. A tree model has no intercept or weights, and keeps its trees in
 skip. Replacing the table removes the earlier trees with it, so parts of two bundles can never mix.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,14 +19,14 @@ from ledgerwatch.functions.text import quoted
 from ledgerwatch.models.scaling import Scaling
 from ledgerwatch.schemas import MODEL_BUNDLE, ddl
 from ledgerwatch.session import small_table
-from ledgerwatch.sources.storage import exists, write_table
+from ledgerwatch.sources.storage import exists, matching_paths, put_marker, write_table
 
 # Models read their features from this struct column of doubles, which leaves a row's raw fields untouched.
 INPUTS = "model_inputs"
 LIVE_MODEL = "live"
 
 _TREES_FOLDER = "_trees"
-_MAX_BUNDLES = 200
+_RELEASED = "_released"
 
 
 def aligned_inputs(rows: DataFrame, names: Sequence[str]) -> list[str]:
@@ -74,6 +76,10 @@ class LogisticBundle:
         log_odds = " + ".join([f"{self.intercept!r}D", *self.contributions(rows)])
         return rows.withColumn(output, F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
+    def renamed(self, names: Mapping[str, str]) -> LogisticBundle:
+        """The same model with other names for its inputs."""
+        return replace(self, terms=[replace(term, feature=names[term.feature]) for term in self.terms])
+
     def coefficients(self) -> list[tuple[str, float | None, float | None, float]]:
         """Feature, mean, scale and weight of every term, and last the intercept."""
         terms = [(term.feature, term.scaling.mean, term.scaling.scale, term.weight) for term in self.terms]
@@ -103,6 +109,10 @@ class TreeBundle:
         predicted = self.model.transform(rows.withColumn("features", vector))
         return predicted.select(*map(quoted, rows.columns), vector_to_array("probability")[1].alias(output))
 
+    def renamed(self, names: Mapping[str, str]) -> TreeBundle:
+        """The same model with other names for its inputs."""
+        return replace(self, features=[names[name] for name in self.features])
+
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the impurity decrease; the shares sum to 1."""
         shares = self.model.stages[-1].featureImportances.toArray().tolist()
@@ -119,9 +129,18 @@ class TreeBundle:
 Bundle = LogisticBundle | TreeBundle
 
 
+def put_in_service(spark: SparkSession, bundle: Bundle, path: str) -> None:
+    """Make ``bundle`` the one that is loaded from ``path``. Until it is stored whole, the earlier one still is."""
+    folder = f"{path}/version={_released_version(spark, path) + 1}"
+    bundle.save(spark, folder)
+    put_marker(spark, f"{folder}/{_RELEASED}")
+
+
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
-    """Load what ``save`` wrote, using nothing from the session that trained it."""
-    if not exists(spark, path):
+    """Load what ``save`` or ``put_in_service`` wrote, using nothing from the session that trained it."""
+    if version := _released_version(spark, path):
+        path = f"{path}/version={version}"
+    if not exists(spark, path) or exists(spark, f"{path}/version=*"):
         raise FileNotFoundError(f"No model is saved at {path}; train one first.")
     saved = spark.read.schema(ddl(MODEL_BUNDLE)).parquet(path).first()
     if saved.intercept is not None:
@@ -138,12 +157,10 @@ def named_bundle(registry: DataFrame, name: str = LIVE_MODEL) -> LogisticBundle:
     return _logistic_bundle(saved)
 
 
-def all_bundles(registry: DataFrame) -> list[LogisticBundle]:
-    """Every model in a table of logistic bundles. Each becomes part of the query plan, so their number is checked."""
-    saved = registry.orderBy("model_name").take(_MAX_BUNDLES + 1)
-    if len(saved) > _MAX_BUNDLES:
-        raise ValueError(f"At most {_MAX_BUNDLES} bundles can be applied in one pass; filter the table first.")
-    return [_logistic_bundle(row) for row in saved]
+def _released_version(spark: SparkSession, path: str) -> int:
+    """The newest version that was put in service, counted from 1; 0 if there is none."""
+    markers = matching_paths(spark, f"{path}/version=*/{_RELEASED}")
+    return max((int(marker.split("/")[-2].partition("=")[2]) for marker in markers), default=0)
 
 
 def _logistic_bundle(saved: Row) -> LogisticBundle:

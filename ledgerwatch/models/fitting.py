@@ -25,6 +25,7 @@ from ledgerwatch.sources.storage import checkpoint
 # A fit runs hundreds of short stages, so tasks must be worth starting, yet small enough to stay in memory.
 _MIN_TASK_ROWS = 6_000
 _MAX_TASK_ROWS = 400_000
+_USUAL_TASKS = 8
 
 # Each boosting stage lengthens the lineage that every task carries, and that a lost executor's rows must replay.
 _STAGES_PER_CHECKPOINT = 5
@@ -66,8 +67,8 @@ class TrainingSet:
         """Prepare rows of a stored feature matrix.
 
         Bootstrap samples are drawn by position, so the rows are put in an order that depends on their values alone
-        and checkpointed. A fit is then repeatable, also when an executor is lost halfway. Similar rows lie together
-        in that order and take the same way through a tree, which makes the forest about a fifth faster.
+        and checkpointed. A fit is then the same on any cluster, also when an executor is lost halfway. Similar rows
+        lie together in that order and take the same way through a tree, which makes the forest about a fifth faster.
         """
         classes = class_weights(training).collect()
         if [row.label for row in classes] != [0, 1]:
@@ -75,7 +76,7 @@ class TrainingSet:
             raise MissingClassError(f"Training needs both legitimate and fraud rows; rows per label: {found}.")
         n_rows = sum(row.n_train for row in classes)
         columns = ["label", *map(quoted, features)]
-        shared_out = training.repartition(_task_count(training, n_rows), "transaction_id").select(columns)
+        shared_out = training.repartition(_task_count(n_rows), "transaction_id").select(columns)
         rows = checkpoint(shared_out.sortWithinPartitions(*reversed(columns)))
         return cls(rows, list(features), n_rows, {row.label: row.weight for row in classes})
 
@@ -116,9 +117,8 @@ def fit_random_forest(training: TrainingSet, settings: ModelSettings = DEFAULT_S
         cacheNodeIds=True,
         checkpointInterval=-1,
     )
-    forest = learner.fit(training.examples())
-    # The training summary holds the session, which cannot be sent to executors once it has used an Observation.
-    forest._java_obj.setSummary(training.rows.sparkSession._jvm.scala.Option.empty())
+    # A copy has no training summary. That holds the session, which cannot be sent to executors after an Observation.
+    forest = learner.fit(training.examples()).copy()
     return TreeBundle(RANDOM_FOREST, training.features, PipelineModel([forest]))
 
 
@@ -142,8 +142,6 @@ def fit_all(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTINGS) -
     return {bundle.name: bundle for bundle in bundles}
 
 
-def _task_count(training: DataFrame, n_rows: int) -> int:
-    """Up to one task per core, and beyond that whole waves of tasks, so that no stage ends on a half-idle cluster."""
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_rows / _MAX_TASK_ROWS / cores)
-    return min(cores * waves, math.ceil(n_rows / _MIN_TASK_ROWS))
+def _task_count(n_rows: int) -> int:
+    """Each task seeds its own random draws, so their number must follow from the data and never from the cluster."""
+    return min(max(_USUAL_TASKS, math.ceil(n_rows / _MAX_TASK_ROWS)), math.ceil(n_rows / _MIN_TASK_ROWS))

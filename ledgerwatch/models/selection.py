@@ -1,6 +1,6 @@
 """Training the classifiers on a ledger, comparing them on held-out rows and keeping the best."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,33 +12,35 @@ from ledgerwatch.models import RANDOM_FOREST
 from ledgerwatch.models.bundles import Bundle
 from ledgerwatch.models.fitting import DEFAULT_SETTINGS, MissingClassError, ModelSettings, TrainingSet, fit_all
 from ledgerwatch.operators import classification, ranking
-from ledgerwatch.operators.features import feature_matrix, feature_table
+from ledgerwatch.operators.features import MODEL_FEATURES, feature_matrix, feature_table
 from ledgerwatch.operators.ordering import top_ranked
 from ledgerwatch.operators.sampling import stratified_split
 from ledgerwatch.operators.scoring import with_history_inputs
-from ledgerwatch.sources.storage import stage, write_table, write_tables
+from ledgerwatch.sources.storage import write_table, write_tables
 
 
 @dataclass(frozen=True)
 class Selection:
-    """What a training run leaves behind. The three tables are stored, so they are cheap to read again."""
+    """What a training run leaves behind. The tables are stored, so they are cheap to read again."""
 
     bundles: Mapping[str, Bundle]
     winner: Bundle
     winner_path: str
+    names: Mapping[str, str]
     features: DataFrame
+    matrix: DataFrame
     test_scores: DataFrame
     comparison: DataFrame
 
 
-def training_rows(matrix: DataFrame) -> TrainingSet:
+def training_rows(matrix: DataFrame, columns: Sequence[str] = MODEL_FEATURES) -> TrainingSet:
     """The 'train' rows of a stored feature matrix."""
-    return TrainingSet.of(matrix.where("split = 'train'"))
+    return TrainingSet.of(matrix.where("split = 'train'"), columns)
 
 
-def holdout_scores(matrix: DataFrame, bundles: Iterable[Bundle]) -> DataFrame:
+def holdout_scores(matrix: DataFrame, bundles: Iterable[Bundle], columns: Sequence[str] = MODEL_FEATURES) -> DataFrame:
     """``model``, ``transaction_id``, ``label``, ``score`` and ``pred`` of the 'test' rows, from one pass over them."""
-    scored, names = with_history_inputs(matrix.where("split = 'test'")), []
+    scored, names = with_history_inputs(matrix.where("split = 'test'"), columns), []
     for bundle in bundles:
         scored = bundle.score(scored, bundle.name)
         names.append(quoted(bundle.name))
@@ -55,21 +57,27 @@ def top_importances(importances: DataFrame, n: int = 15) -> DataFrame:
 def select_best(ledger: DataFrame, output_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Selection:
     """Fit all models on one stratified split, and save the one with the best test AUC as ``bundle``.
 
-    The evidence for the choice is written beside it, as ``test_scores`` and ``model_comparison``.
+    The evidence for the choice is written beside it, as ``features``, ``test_scores`` and ``model_comparison``.
     """
-    features = stage(feature_table(ledger), "features")
-    matrix = feature_matrix(features, split=stratified_split(features))
-    training = training_rows(matrix)
+    return select_among(feature_table(ledger), {name: name for name in MODEL_FEATURES}, output_dir, settings)
+
+
+def select_among(features: DataFrame, names: Mapping[str, str], output_dir: str, settings: ModelSettings) -> Selection:
+    """``select_best`` on any feature table. ``names`` has its input columns in order, and what bundles call them."""
+    features, columns = write_table(features, f"{output_dir}/features"), list(names)
+    matrix = feature_matrix(features, columns, split=stratified_split(features))
+    training = training_rows(matrix, columns)
     bundles = fit_all(training, settings)
 
-    scores = write_table(holdout_scores(matrix, bundles.values()), f"{output_dir}/test_scores")
+    scores = write_table(holdout_scores(matrix, bundles.values(), columns), f"{output_dir}/test_scores")
     comparison = write_table(_comparison(scores, training.n_rows), f"{output_dir}/model_comparison")
     best = comparison.where("is_best = 1").first()
     if best is None:
         raise MissingClassError("The test rows hold only one class, so the models cannot be compared.")
+    bundles = {name: bundle.renamed(names) for name, bundle in bundles.items()}
     winner, winner_path = bundles[best.model], f"{output_dir}/bundle"
-    winner.save(ledger.sparkSession, winner_path)
-    return Selection(bundles, winner, winner_path, features, scores, comparison)
+    winner.save(features.sparkSession, winner_path)
+    return Selection(bundles, winner, winner_path, names, features, matrix, scores, comparison)
 
 
 def train_and_select(ledger: DataFrame, output_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> Selection:

@@ -10,6 +10,7 @@ from ledgerwatch.functions.text import format_id
 from ledgerwatch.operators.customers import CustomerRows, Past
 from ledgerwatch.operators.ordering import Fold, Reach, Running, top_ranked, with_running
 from ledgerwatch.schemas import TRANSACTION
+from ledgerwatch.sources.storage import checkpoint
 
 IS_LABELLED = "is_fraud IN (0, 1)"
 
@@ -28,20 +29,17 @@ def latest_versions(delivered: DataFrame) -> DataFrame:
 
 
 def merge_transactions(ledger: DataFrame, updates: DataFrame) -> DataFrame:
-    """Replace or add whole transactions by id; ``outcome`` is 'inserted', 'updated' or 'unchanged'.
-
-    A full outer join would always shuffle the ledger. These joins do not while the stored ``updates`` are small.
-    """
+    """Replace or add whole transactions by id; ``outcome`` is 'inserted', 'updated' or 'unchanged'."""
     stored = ledger.select("transaction_id", _as_struct("stored"))
     delivered = updates.select("transaction_id", _as_struct("delivered"))
-    kept = stored.join(delivered, "transaction_id", "left").selectExpr(
+    merged = stored.join(delivered, "transaction_id", "full").selectExpr(
         "transaction_id",
         "coalesce(delivered, stored) AS merged",
-        "if(delivered IS NULL OR delivered <=> stored, 'unchanged', 'updated') AS outcome",
+        """CASE WHEN stored IS NULL THEN 'inserted'
+                WHEN delivered IS NULL OR delivered <=> stored THEN 'unchanged'
+                ELSE 'updated' END AS outcome""",
     )
-    known = ledger.select("transaction_id").join(updates, "transaction_id", "left_semi")
-    inserted = updates.join(known, "transaction_id", "left_anti").withColumn("outcome", F.lit("inserted"))
-    return kept.select("transaction_id", "merged.*", "outcome").unionByName(inserted.select(*TRANSACTION, "outcome"))
+    return merged.select("transaction_id", "merged.*", "outcome")
 
 
 def real_changes(ledger: DataFrame, updates: DataFrame) -> DataFrame:
@@ -66,7 +64,8 @@ def customer_time_order(ledger: DataFrame) -> DataFrame:
     """
     rows = ledger.select("transaction_id", "customer_id", "transaction_dt", "amount")
     rows_before = Running(Fold.SUM, F.col("count"), Reach.PREVIOUS_ROW)
-    starts = with_running(rows.groupBy("customer_id").count(), {"start": rows_before}, order=["customer_id"])
+    sizes = rows.groupBy("customer_id").count()
+    starts = checkpoint(with_running(sizes, {"start": rows_before}, order=["customer_id"]))
     placed = CustomerRows.split(rows).with_history({"customer_pos": Past(Fold.SUM, F.lit(1))}).join(starts)
     return placed.rows().selectExpr(*rows.columns, "start + customer_pos AS row_pos", "customer_pos")
 

@@ -43,12 +43,9 @@ def learn_vocabulary(ledger: DataFrame) -> DataFrame:
     )
 
 
-def vocabulary_entries(vocabulary: DataFrame, max_entries: int = 1_000) -> list[str]:
-    """A learned vocabulary as the list that ``feature_table`` turns into one column per entry."""
-    entries = [row.merchant_type for row in vocabulary.orderBy("merchant_index").limit(max_entries + 1).collect()]
-    if len(entries) > max_entries:
-        raise ValueError(f"More than {max_entries} merchant types are too many for columns; use one_hot instead.")
-    return entries
+def vocabulary_entries(vocabulary: DataFrame) -> list[str]:
+    """A learned vocabulary as a list, for a model with an input per entry. ``one_hot`` encodes without such a list."""
+    return [row.merchant_type for row in vocabulary.orderBy("merchant_index").collect()]
 
 
 def one_hot(transactions: DataFrame, vocabulary: DataFrame) -> DataFrame:

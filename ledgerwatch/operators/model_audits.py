@@ -1,18 +1,16 @@
 """Why a saved model decides as it does, and how its decisions would change with history or with another model."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.decisions import THRESHOLD
 from ledgerwatch.functions.numeric import percent
 from ledgerwatch.functions.temporal import add_seconds
-from ledgerwatch.models.bundles import LIVE_MODEL, Bundle, LogisticBundle
+from ledgerwatch.models.bundles import LIVE_MODEL, Bundle, LogisticBundle, named_bundle
 from ledgerwatch.operators.bursts import MAX_GAP_SECONDS
 from ledgerwatch.operators.features import feature_table
 from ledgerwatch.operators.ledger import labelled
-from ledgerwatch.operators.scoring import with_history_inputs, with_prediction, with_serving_inputs
+from ledgerwatch.operators.scoring import align_to_bundles, with_history_inputs, with_prediction, with_serving_inputs
 
 
 def serving_skew(ledger: DataFrame, bundle: Bundle) -> DataFrame:
@@ -59,27 +57,24 @@ def pattern_recall(ledger: DataFrame, bundle: Bundle) -> DataFrame:
 
 
 def shadow_comparison(
-    messages: DataFrame, bundles: Sequence[Bundle], incumbent: str = LIVE_MODEL, threshold: float = THRESHOLD
+    messages: DataFrame, registry: DataFrame, incumbent: str = LIVE_MODEL, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Replay messages through all bundles in one pass, counting the alerts each gains and loses on the incumbent."""
-    scored, score_of = with_serving_inputs(messages), {}
-    for place, bundle in enumerate(bundles):
-        scored = bundle.score(scored, f"score_{place}")
-        score_of[bundle.name] = F.col(f"score_{place}")
-    flagged_now = score_of[incumbent] >= threshold
-
-    def tally(name: str) -> Column:
-        flagged = score_of[name] >= threshold
-        return F.struct(
-            F.lit(name).alias("model_name"),
-            F.count("*").alias("processed"),
+    """Replay messages through a table of bundles in one pass, counting the alerts each gains and loses on one of them."""
+    served = named_bundle(registry, incumbent).score(with_serving_inputs(messages), "incumbent_score")
+    scores = align_to_bundles(served, registry).select("model_name", "score", "incumbent_score")
+    flagged, flagged_now = F.col("score") >= threshold, F.col("incumbent_score") >= threshold
+    # A row without a score lists each bundle even if there are no messages.
+    return (
+        scores.unionByName(registry.select("model_name"), allowMissingColumns=True)
+        .groupBy("model_name")
+        .agg(
+            F.count("score").alias("processed"),
             F.count_if(flagged).alias("flagged"),
             F.count_if(flagged & ~flagged_now).alias("gained"),
             F.count_if(flagged_now & ~flagged).alias("lost"),
-            F.avg(score_of[name]).alias("mean_prob"),
+            F.avg("score").alias("mean_prob"),
         )
-
-    return scored.agg(F.array(*map(tally, score_of)).alias("tallies")).select(F.inline("tallies"))
+    )
 
 
 def alert_reasons(

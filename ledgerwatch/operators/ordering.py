@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerwatch.session import shuffle_partitions
 from ledgerwatch.sources.storage import checkpoint
 
+_MAX_BROADCAST_BLOCKS = 1_000_000
+
 
 class Fold(Enum):
     """An aggregate that can be applied again to its own partial results. Nulls are skipped, as in SQL."""
@@ -79,13 +81,17 @@ def with_position(rows: DataFrame, name: str, blocks: Sequence[str] = ()) -> Dat
     """Number the rows from 1 in the order in which they lie, as after ``orderBy``, without shuffling them.
 
     Rows read from files lie in whole blocks, but the blocks in any order. ``blocks`` then names the columns that
-    identify a block and give it its place. What is sorted and broadcast here is one row per task and block.
+    identify a block and give it its place. Each task and block gives one row that says where it starts. Only if
+    those are too many to sort in one task and broadcast, they are ranked in slices and joined by a shuffle.
     """
     marked = checkpoint(rows.withColumns({"_task": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}))
-    block = [*blocks, "_task"]
-    last_position = F.sum(F.count("_id")).over(Window.orderBy(*block))
-    shifts = marked.groupBy(*block).agg((last_position - F.max("_id")).alias("_shift"))
-    return marked.join(F.broadcast(shifts), block).select(*rows.columns, F.expr("_id + _shift").alias(name))
+    marked = marked.withColumn("_block", F.struct(*blocks, "_task"))
+    sizes = checkpoint(marked.groupBy("_block").agg(F.count("_id").alias("_n"), F.max("_id").alias("_last_id")))
+    if sizes.count() <= _MAX_BROADCAST_BLOCKS:
+        ends = F.broadcast(sizes.withColumn("_end", F.sum("_n").over(Window.orderBy("_block"))))
+    else:
+        ends = with_running(sizes, {"_end": Running(Fold.SUM, F.col("_n"))}, order=["_block"])
+    return marked.join(ends, "_block").select(*rows.columns, F.expr("_end - (_last_id - _id)").alias(name))
 
 
 def top_ranked(rows: DataFrame, n: int, name: str, order: Sequence[Column | str], first: int = 1) -> DataFrame:

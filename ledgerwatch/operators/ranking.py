@@ -57,12 +57,12 @@ def threshold_counts(
     return ranked.selectExpr("*", "all_fraud - fraud_below AS tp", "all_legit - legit_below AS fp")
 
 
-def model_metrics(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Per model: exact ROC AUC, uninterpolated average precision, and the fraud F1 at the threshold."""
+def model_metrics(scores: DataFrame, threshold: float = THRESHOLD, keys: Sequence[str] = ("model",)) -> DataFrame:
+    """Per group: exact ROC AUC, uninterpolated average precision, and the fraud F1 at the threshold."""
     tp, fp = _flagged("n_fraud", threshold), _flagged("n_legit", threshold)
     return (
-        _model_thresholds(scores)
-        .groupBy("model")
+        threshold_counts(class_counts_by(scores, *keys, "score"), keys)
+        .groupBy(*keys)
         .agg(
             *_sizes(),
             F.expr(f"{_AUC} AS auc"),
@@ -80,7 +80,12 @@ def best_model(metrics: DataFrame) -> DataFrame:
 
 def model_comparison(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``model_metrics`` with ``is_best`` marking the winner."""
-    metrics = checkpoint(model_metrics(scores, threshold))
+    return with_best_marked(model_metrics(scores, threshold))
+
+
+def with_best_marked(metrics: DataFrame) -> DataFrame:
+    """Add ``is_best``, which is 1 on the row of the ``best_model``."""
+    metrics = checkpoint(metrics)
     winner = best_model(metrics).select("model").scalar()
     return metrics.withColumn("is_best", F.col("model").eqNullSafe(winner).cast("int"))
 

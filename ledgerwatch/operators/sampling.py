@@ -27,10 +27,10 @@ def shuffled(transactions: DataFrame, seed: int = SEED) -> DataFrame:
     return transactions.orderBy(draw("transaction_id", seed, "shuffle"), "transaction_id")
 
 
-def with_shuffle_position(transactions: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``shuffle_pos``, each row's place from 1 in the order of ``shuffled``."""
-    drawn = transactions.withColumn("_draw", draw("transaction_id", seed, "shuffle"))
-    return _with_drawn_rank(drawn, "shuffle_pos").drop("_draw")
+def with_folds(matrix: DataFrame, n_folds: int, seed: int = SEED) -> DataFrame:
+    """Add ``fold``, from 0. The rows of each ``label`` are dealt out in turn in a random order."""
+    ranked = _with_drawn_rank(matrix.withColumn("_draw", draw("transaction_id", seed, "fold")), "fold", ["label"])
+    return ranked.withColumn("fold", F.expr(f"int((fold - 1) % {n_folds})")).drop("_draw")
 
 
 def holdout_sizes(class_sizes: Mapping[int, int], test_share: float = TEST_SHARE) -> dict[int, int]:

@@ -11,7 +11,7 @@ from ledgerwatch.functions.decisions import THRESHOLD, alert_text, decision
 from ledgerwatch.functions.numeric import flag, percent, round_even
 from ledgerwatch.functions.temporal import clock_text
 from ledgerwatch.functions.text import quoted
-from ledgerwatch.models.bundles import INPUTS, Bundle, LogisticBundle, aligned_inputs
+from ledgerwatch.models.bundles import INPUTS, Bundle, aligned_inputs
 from ledgerwatch.operators.features import MODEL_FEATURES
 
 # What scoring assumes for a field that a message lacks.
@@ -79,21 +79,25 @@ def alert_counts() -> list[Column]:
     return [processed.alias("processed"), flagged.alias("flagged"), percent(flagged, processed).alias("flagged_pct")]
 
 
-def align_to_bundles(rows: DataFrame, bundles: Sequence[LogisticBundle]) -> DataFrame:
-    """Repeat rows with model inputs for each bundle, with its ``inputs`` in its order and its ``scaled_inputs``."""
-
-    def as_array(values: list[str]) -> Column:
-        return F.expr(f"cast(array({', '.join(values)}) AS array<double>)")
-
-    per_bundle = (
-        F.struct(
-            F.lit(bundle.name).alias("model_name"),
-            as_array(aligned_inputs(rows, bundle.features)).alias("inputs"),
-            as_array(bundle.scaled_inputs(rows)).alias("scaled_inputs"),
-        )
-        for bundle in bundles
+def align_to_bundles(rows: DataFrame, registry: DataFrame) -> DataFrame:
+    """Repeat rows with model inputs for every bundle in a table, with its ``inputs``, ``scaled_inputs`` and ``score``.
+
+    The bundles stay data, so the plan is the same for any number of them. Spark broadcasts them while they are few.
+    """
+    names = rows.schema[INPUTS].dataType.names
+    # A feature that the rows do not supply is not found among the names, and so gets the zero in front.
+    supplied = F.expr(f"array(0D, {', '.join(aligned_inputs(rows, names))})")
+    places = F.transform("features.name", lambda name: F.array_position(F.lit(names), name))
+    scaled = "(input, term) -> (input - coalesce(term.mean, 0D)) / coalesce(nullif(term.scale, 0D), 1D)"
+    terms = "zip_with(features.weight, scaled_inputs, (weight, input) -> weight * input)"
+    return (
+        rows.withColumn(INPUTS, supplied)
+        .join(registry.withColumn("places", places))
+        .withColumn("inputs", F.expr(f"transform(places, place -> {INPUTS}[place])"))
+        .withColumn("scaled_inputs", F.expr(f"zip_with(inputs, features, {scaled})"))
+        .withColumn("score", F.expr(f"1 / (1 + exp(-aggregate({terms}, intercept, (total, term) -> total + term)))"))
+        .drop(INPUTS, "places", "intercept", "features")
     )
-    return rows.select("*", F.inline(F.array(*per_bundle))).drop(INPUTS)
 
 
 def _as_inputs(values: Sequence[Column | str], names: Sequence[str]) -> Column:

@@ -49,7 +49,8 @@ def _with_recent_activity(winners: DataFrame, ledger: DataFrame) -> DataFrame:
         "transaction_dt - INTERVAL 24 HOURS AS day_before",
     )
     activity = (
-        ledger.join(F.broadcast(moments), "customer_id")
+        ledger.where(F.col("customer_id").isin([row.customer_id for row in moments.collect()]))
+        .join(F.broadcast(moments), "customer_id")
         .where("transaction_dt <= now")
         .groupBy("unusual_rank")
         .agg(

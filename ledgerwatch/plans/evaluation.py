@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.operators import classification, ranking
+from ledgerwatch.models import calibration
+from ledgerwatch.operators import classification, ranking, significance
+from ledgerwatch.sources.storage import output_folder, write_table
 from ledgerwatch.sources.tables import LOGGED_SCORES, read_ledger, read_table
 
 
@@ -56,5 +58,17 @@ def metrics_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.metrics_by_merchant(_scores(spark, data_dir), read_ledger(spark, data_dir))
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Turn each model's scores into observed shares of fraud without reordering them, and save the ``calibration``."""
+    scores, path = _scores(spark, data_dir), f"{output_folder(spark, output_dir, 'recalibration')}/calibration"
+    saved = write_table(calibration.learn_calibration(scores), path)
+    return calibration.with_calibrated(scores.select("model", "transaction_id", "label", "score").distinct(), saved)
+
+
+def auc_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test for each two models whether their gap in AUC on the same transactions is more than chance."""
+    return significance.auc_differences(_scores(spark, data_dir))
+
+
 def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, LOGGED_SCORES)

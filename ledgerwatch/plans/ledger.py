@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerwatch.operators import ledger, sampling
 from ledgerwatch.plans.inputs import checked_lines
 from ledgerwatch.sources import csv_dataset, csv_lines
-from ledgerwatch.sources.storage import cached, output_folder, stage, write_table
+from ledgerwatch.sources.storage import cached, output_folder, write_table
 from ledgerwatch.sources.tables import EVENTS, read_ledger, read_table
 
 
@@ -35,7 +35,7 @@ def upsert_csv_drops(spark: SparkSession, data_dir: str, output_dir: str | None
     The result is written to ``ledger`` and the stored ledger is only read, so the merge can always be repeated.
     """
     folder = output_folder(spark, output_dir, "upsert")
-    updates = stage(ledger.latest_versions(ingest_transaction_csv(spark, data_dir, folder)), "updates")
+    updates = ledger.latest_versions(ingest_transaction_csv(spark, data_dir, folder))
     return write_table(ledger.merge_transactions(read_ledger(spark, data_dir), updates), f"{folder}/ledger")
 
 
@@ -47,7 +47,7 @@ def build_dataset_files(
     rows = sampling.shuffled(ledger.labelled(read_ledger(spark, data_dir)))
     if not only_if_missing:
         csv_dataset.write_dataset(rows, path)
-    return sampling.with_shuffle_position(csv_dataset.load_or_build(spark, path, lambda: rows))
+    return csv_dataset.with_file_position(csv_dataset.load_or_build(spark, path, lambda: rows), "shuffle_pos")
 
 
 def events_to_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwatch.models.bundles import all_bundles
 from ledgerwatch.operators import model_audits, monitoring
 from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.plans.inputs import live_bundle, topic_messages
@@ -39,8 +38,7 @@ def serving_skew_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shadow_score_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the alerts would change if another saved model replaced the live one."""
-    bundles = all_bundles(read_table(spark, data_dir, MODEL_BUNDLES))
-    return model_audits.shadow_comparison(topic_messages(spark, data_dir), bundles)
+    return model_audits.shadow_comparison(topic_messages(spark, data_dir), read_table(spark, data_dir, MODEL_BUNDLES))
 
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str, *, since: str = PUBLISHING_BEGAN) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.decisions import THRESHOLD
-from ledgerwatch.models.bundles import INPUTS, Bundle, all_bundles
+from ledgerwatch.models.bundles import INPUTS, Bundle
 from ledgerwatch.operators import scoring
 from ledgerwatch.operators.features import feature_table
 from ledgerwatch.plans.inputs import live_bundle, topic_messages
@@ -31,7 +31,7 @@ def publish_transactions(spark: SparkSession, data_dir: str, output_dir: str | N
     """Publish the ledger as label-free JSON messages to a folder topic, and return them as read back."""
     ledger = read_ledger(spark, data_dir, spread=True)
     topic = FolderTopic(f"{output_folder(spark, output_dir, 'topics')}/{DEFAULT_TOPIC}")
-    first_id = topic.next_id(spark)
+    first_id = topic.resume(spark).next_id
     log.info("Published %d messages to %s", publish(ledger, topic), topic.path)
     sent = topic.read(spark).where(F.col("message_id") >= first_id)
     return sent.select(F.inline(F.array(F.from_json("payload", ddl(MESSAGE)))), "payload")
@@ -49,7 +49,7 @@ def serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each message's inputs as every saved model receives them, before and after its scaler."""
-    bundles = all_bundles(read_table(spark, data_dir, MODEL_BUNDLES))
+    bundles = read_table(spark, data_dir, MODEL_BUNDLES)
     aligned = scoring.align_to_bundles(scoring.with_serving_inputs(topic_messages(spark, data_dir)), bundles)
     return aligned.select("message_id", "model_name", "inputs", "scaled_inputs")
 

@@ -1,22 +1,32 @@
 """Jobs that split the ledger, fit classifiers on it and save them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.models import fitting, scaling, selection
+from ledgerwatch.models import fitting, observed, promotion, scaling, selection, validation
 from ledgerwatch.models.bundles import INPUTS, Bundle, load_bundle
 from ledgerwatch.models.fitting import DEFAULT_SETTINGS, ModelSettings
 from ledgerwatch.operators import ranking, sampling
 from ledgerwatch.operators.features import MODEL_FEATURES, feature_matrix, feature_table, point_in_time_table
 from ledgerwatch.operators.ledger import labelled
+from ledgerwatch.operators.merchants import with_rating
 from ledgerwatch.operators.scoring import with_history_inputs, with_prediction, with_serving_inputs
+from ledgerwatch.plans.inputs import live_bundle
+from ledgerwatch.plans.ledger import upsert_csv_drops
 from ledgerwatch.session import small_table
 from ledgerwatch.sources.storage import output_folder, stage, write_table
-from ledgerwatch.sources.tables import read_ledger
+from ledgerwatch.sources.tables import MERCHANT_RATINGS, read_ledger, read_table
+
+log = logging.getLogger(__name__)
 
 # Jobs that split by time train on the transactions before this instant and test on the rest.
 TEST_PERIOD_START = "2024-10-01 00:00:00"
 
+# A challenger is tested on the transactions from this instant on, which were delivered after the ledger closed.
+CHALLENGE_START = "2025-01-01 00:00:00"
+
 _COEFFICIENT = {"feature": "string", "mean": "double", "scale": "double", "weight": "double"}
 
 
@@ -146,6 +156,38 @@ def fit_serving_model(
     return _predictions(matrix, bundle)
 
 
+def train_on_observed_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Select and save a model on the ledger's own merchant types and the team's rating, and score the labelled rows."""
+    rated = with_rating(read_ledger(spark, data_dir), read_table(spark, data_dir, MERCHANT_RATINGS))
+    ledger = rated.drop("is_default").withColumnRenamed("merchant_risk_score", "team_rating")
+    run = observed.select_on_observed(ledger, output_folder(spark, output_dir, "observed"), settings)
+    return observed.rescored(run)
+
+
+def cross_validate_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Compare the classifiers over five stratified folds; also writes ``fold_metrics`` and their ``summary``."""
+    folder = output_folder(spark, output_dir, "cross-validation")
+    matrix = feature_matrix(feature_table(read_ledger(spark, data_dir)))
+    scores = validation.out_of_fold_scores(matrix, folder, settings)
+    metrics = write_table(ranking.model_metrics(scores, keys=["model", "fold"]), f"{folder}/fold_metrics")
+    for row in sorted(write_table(validation.fold_summary(metrics), f"{folder}/summary").collect()):
+        log.info("%s: mean AUC %.4f, deviation %.4f%s", row.model, row.mean_auc, row.std_auc, ", best" * row.is_best)
+    return scores
+
+
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_from: str = CHALLENGE_START
+) -> DataFrame:
+    """Retrain on the corrected ledger, and put the new model ``in_service`` only if it beats the live one."""
+    folder = output_folder(spark, output_dir, "retraining")
+    corrected = upsert_csv_drops(spark, data_dir, folder)
+    return promotion.challenge(corrected, live_bundle(spark, data_dir), test_from, folder)
+
+
 def _split_matrix(ledger: DataFrame) -> DataFrame:
     return stage(feature_matrix(feature_table(ledger), split=sampling.stratified_split(ledger)), "matrix")
 

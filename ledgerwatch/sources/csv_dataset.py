@@ -5,14 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerwatch.functions.temporal import TIME_FORMAT
+from ledgerwatch.operators.ordering import with_position
 from ledgerwatch.schemas import TRANSACTION, ddl
 from ledgerwatch.sources.storage import check_replaceable, exists, is_complete
 
 # RFC 4180: a quote is escaped by doubling it, and no other character is special.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 _DIALECT = {
-    **QUOTING,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "header": True,
     "timestampNTZFormat": TIME_FORMAT,
     "ignoreLeadingWhiteSpace": False,
@@ -45,3 +45,8 @@ def load_or_build(spark: SparkSession, path: str, build: Callable[[], DataFrame]
     if interrupted or not exists(spark, path):
         write_dataset(build(), path)
     return read_dataset(spark, path)
+
+
+def with_file_position(dataset: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a dataset from 1 as they lie in its files, without shuffling them."""
+    return with_position(dataset.select("*", "_metadata.file_path"), name, blocks=["file_path"]).drop("file_path")

@@ -73,6 +73,20 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def put_marker(spark: SparkSession, path: str) -> None:
+    """Record that a step is done, as an empty file that ``exists`` finds."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
+def move_into(spark: SparkSession, path: str, folder: str) -> None:
+    """Give a finished file its place in another folder, under the same name."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, f"{folder}/{source.getName()}")
+    if not file_system.exists(target) and not file_system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {folder}.")
+
+
 def check_replaceable(rows: DataFrame, path: str) -> None:
     """Refuse to write ``rows`` over anything but an earlier table, or over a table that they are read from."""
     spark = rows.sparkSession

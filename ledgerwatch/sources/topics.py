@@ -4,7 +4,7 @@ Both take a ``payload`` column and deliver ``message_id``, ``received_at`` and `
 """
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.schemas import ENVELOPE, ddl
 from ledgerwatch.sources.messages import encode_messages
-from ledgerwatch.sources.storage import exists
+from ledgerwatch.sources.storage import exists, matching_paths, move_into, put_marker, write_table
 
 DEFAULT_TOPIC = "transactions"
 
@@ -32,9 +32,20 @@ class Topic(Protocol):
         """The stream of deliveries."""
 
 
+class SendPosition(NamedTuple):
+    """How many sends a folder topic has taken, and the id from which the next one numbers its messages."""
+
+    n_sends: int = 0
+    next_id: int = 0
+
+
 @dataclass(frozen=True)
 class FolderTopic:
-    """A Parquet folder that grows by one set of files per send. A new subscriber sees all of it."""
+    """A Parquet folder that grows by one set of files per send. A new subscriber sees all of it.
+
+    A send is written out of the readers' sight, gets a receipt, and is then moved in file by file. After a stop it has
+    thus either delivered nothing, or ``resume`` can deliver exactly the rest. The folder takes one sender at a time.
+    """
 
     path: str
     max_files_per_batch: int | None = None
@@ -45,18 +56,25 @@ class FolderTopic:
 
     def send(self, payloads: DataFrame) -> None:
         """Add the messages, stamped with new ids and the present time."""
-        message_id = F.monotonically_increasing_id() + self.next_id(payloads.sparkSession)
+        message_id = F.monotonically_increasing_id() + self.resume(payloads.sparkSession).next_id
         self.deliver(payloads.withColumns({"message_id": message_id, "received_at": F.localtimestamp()}))
 
-    def next_id(self, spark: SparkSession) -> int:
-        """The id from which the next send numbers its messages. The folder takes one sender at a time."""
-        if not self.is_available(spark):
-            return 0
-        return self.read(spark).selectExpr("coalesce(max(message_id) + 1, 0)").first()[0]
-
     def deliver(self, envelopes: DataFrame) -> None:
         """Add deliveries that already have ids and arrival times, as when restoring an archive."""
-        envelopes.select(*ENVELOPE).write.parquet(self.path, mode="append")
+        spark, ids = envelopes.sparkSession, Observation()
+        n_sends, next_id = self.resume(spark)
+        after = F.greatest(F.max("message_id") + 1, F.lit(next_id)).alias("next_id")
+        write_table(envelopes.select(*ENVELOPE).observe(ids, after), f"{self.path}/_outbox/{n_sends + 1}")
+        put_marker(spark, f"{self.path}/_receipts/{n_sends + 1}_{ids.get['next_id']}")
+        self.resume(spark)
+
+    def resume(self, spark: SparkSession) -> SendPosition:
+        """Deliver what is left of the last send that has a receipt. No message is read."""
+        receipts = (path.rpartition("/")[2] for path in matching_paths(spark, f"{self.path}/_receipts/[0-9]*"))
+        position = max((SendPosition(*map(int, name.split("_"))) for name in receipts), default=SendPosition())
+        for file in matching_paths(spark, f"{self.path}/_outbox/{position.n_sends}/part-*"):
+            move_into(spark, file, self.path)
+        return position
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything delivered so far."""
@@ -72,7 +90,7 @@ class FolderTopic:
     def _created(self, spark: SparkSession) -> str:
         if not exists(spark, self.path):
             nulls = (f"cast(NULL AS {kind}) AS {name}" for name, kind in ENVELOPE.items())
-            self.deliver(spark.range(0).selectExpr(*nulls))
+            spark.range(0).selectExpr(*nulls).write.parquet(self.path, mode="append")
         return self.path
 
 
@@ -82,6 +100,7 @@ class KafkaTopic:
 
     brokers: str
     name: str = DEFAULT_TOPIC
+    max_messages_per_batch: int = 5_000_000
 
     def writer_options(self) -> dict[str, str]:
         """Connector settings for sending: every replica must acknowledge, and a failed send is tried again."""
@@ -93,6 +112,7 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.brokers,
             "subscribe": self.name,
             "startingOffsets": "latest",
+            "maxOffsetsPerTrigger": str(self.max_messages_per_batch),
             "groupIdPrefix": "fraud-scorer",
         }
 

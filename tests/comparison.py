@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from ledgerwatch.sources.tables import COLUMNS
@@ -30,6 +31,13 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def pairwise_auc(scores: DataFrame) -> float:
+    """The share of (fraud, legitimate) pairs in the right order, by comparing all of them."""
+    table = scores.select("label", "score").toPandas()
+    fraud, legit = (table.score[table.label == label].to_numpy() for label in (1, 0))
+    return (np.sign(np.subtract.outer(fraud, legit)).mean() + 1) / 2
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     """The same columns in the same order, and the same rows in any order."""
     with connect(data_dir) as database:

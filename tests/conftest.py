@@ -8,10 +8,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.models.selection import select_best
 from ledgerwatch.operators.customers import BROADCAST_ROWS_SETTING, BUSY_ROWS_SETTING
 from ledgerwatch.plans import training
 from ledgerwatch.plans.catalog import Job
 from ledgerwatch.session import build_session
+from ledgerwatch.sources.tables import read_ledger
 from tests import awkward
 from tests.support import configured, write_tables
 
@@ -50,8 +52,10 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture(scope="session")
-def full_size(spark: SparkSession, medium_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Iterator[dict]:
-    """Training runs with the default settings: for each job, a future of its result and its output folder."""
+def full_size(
+    spark: SparkSession, small_dir: str, medium_dir: str, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict]:
+    """Futures of training runs with the default settings: each job's result and folder, and one small selection."""
     session = spark.newSession()
     jobs = (training.train_and_select, training.fit_serving_model, training.out_of_time_backtest)
 
@@ -59,7 +63,9 @@ def full_size(spark: SparkSession, medium_dir: str, tmp_path_factory: pytest.Tem
         return job(session, medium_dir, str(folder)), folder
 
     with ThreadPoolExecutor() as pool:
-        yield {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+        runs = {job: pool.submit(run, job, tmp_path_factory.mktemp(job.__name__)) for job in jobs}
+        folder = str(tmp_path_factory.mktemp("selection"))
+        yield runs | {select_best: pool.submit(select_best, read_ledger(session, small_dir), folder)}
 
 
 @pytest.fixture(scope="session", autouse=True)

@@ -48,6 +48,18 @@ def ledger_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, ({"transaction_id": f"T{n:05}", **defaults, **row} for n, row in enumerate(rows)), TRANSACTION)
 
 
+def made_up_ledger(spark: SparkSession, n_rows: int) -> DataFrame:
+    """A ledger of any size, spread over a year and a thousand customers. Every tenth row is a large, fraudulent one."""
+    rows = spark.range(n_rows).selectExpr(
+        "format_string('T%07d', id) AS transaction_id",
+        "'C' || pmod(hash(id, 1), 1000) AS customer_id",
+        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 1 SECOND * pmod(hash(id, 2), 31536000) AS transaction_dt",
+        "(pmod(hash(id, 3), 20000) + if(id % 10 = 0, 15000, 0)) / 100 AS amount",
+        "int(id % 10 = 0) AS is_fraud",
+    )
+    return ledger_of(spark, []).unionByName(rows, allowMissingColumns=True)
+
+
 def add_rows(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     """Add one file to an input table."""
     folder = data_dir / f"{name}.parquet"
@@ -71,6 +83,15 @@ def run_selected(request: pytest.FixtureRequest, check: Callable[[str], None]) -
         return {name: pool.submit(check, name) for name in names}
 
 
+def rows_read_by(spark: SparkSession, job_group: str) -> int:
+    """How many rows the finished jobs of a group have read from files and caches."""
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

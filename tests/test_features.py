@@ -133,8 +133,12 @@ def test_feature_names_follow_the_vocabulary(spark):
     assert indicators == ["merch_ a", "merch_B", "merch_b`.c"]
     encoded = [row[2:] for row in sorted(rows_of(features.feature_matrix(learned, indicators)))]
     assert encoded == [(0, 0, 1), (0, 1, 0), (0, 0, 0), (1, 0, 0)]
-    with pytest.raises(ValueError, match="too many"):
-        merchants.vocabulary_entries(vocabulary, max_entries=2)
+
+
+def test_vocabulary_may_have_any_number_of_entries(spark):
+    names = [f"shop {n:04}" for n in range(1500)]
+    vocabulary = merchants.learn_vocabulary(ledger_of(spark, ({"merchant_type": name} for name in reversed(names))))
+    assert merchants.vocabulary_entries(vocabulary) == names
 
 
 @pytest.mark.usefixtures("either_route")
@@ -159,3 +163,19 @@ def test_stored_feature_table_follows_further_deliveries(spark, tmp_path):
         add_rows(tmp_path / "data", CSV_LINES, lines)
         refreshed = refresh_feature_table(spark, data_dir, str(tmp_path / "output"))
         assert_matches_sql(refreshed, data_dir, definition("refresh_feature_table"))
+
+
+@pytest.mark.usefixtures("either_route")
+def test_point_in_time_baselines_take_amounts_of_any_size(spark):
+    amounts = {"one": [5.0, 1e16, 7.0], "close": [1e16, 1e16 + 2], "vast": [1e300, -1e299, 3.0], "flat": [1e17] * 3}
+    rows = (
+        {"customer_id": name, "amount": amount, "transaction_dt": at(f"2024-01-0{day}")}
+        for name, history in amounts.items()
+        for day, amount in enumerate([*history, None], 1)
+    )
+    last = features.point_in_time_table(ledger_of(spark, rows)).where("amount IS NULL")
+    expected = {name: (statistics.mean(prior), statistics.stdev(prior)) for name, prior in amounts.items()}
+    assert_same_rows(
+        rows_of(last.select("customer_id", "n_prior", "cust_mean_amount", "cust_std_amount")),
+        ((name, len(amounts[name]), *baseline) for name, baseline in (expected | {"flat": (500.0, 400.0)}).items()),
+    )

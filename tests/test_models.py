@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from ledgerwatch.models import LOGISTIC_REGRESSION, MODEL_NAMES, RANDOM_FOREST, fitting, scaling, selection
+from ledgerwatch.models import (
+    GRADIENT_BOOSTING,
+    LOGISTIC_REGRESSION,
+    MODEL_NAMES,
+    RANDOM_FOREST,
+    fitting,
+    scaling,
+    selection,
+)
 from ledgerwatch.models.bundles import load_bundle, named_bundle
 from ledgerwatch.operators.features import MODEL_FEATURES
 from ledgerwatch.operators.scoring import score_transactions, with_history_inputs
@@ -14,15 +22,8 @@ from ledgerwatch.plans.features import feature_matrix
 from ledgerwatch.sources.storage import checkpoint
 from ledgerwatch.sources.tables import LEDGER, read_ledger
 from tests import awkward
-from tests.comparison import assert_same_rows, rows_of
-from tests.support import SMALL_MODELS, at, write_tables
-
-
-def pairwise_auc(scores):
-    """The share of (fraud, legitimate) pairs in the right order, by comparing all of them."""
-    table = scores.select("label", "score").toPandas()
-    fraud, legit = (table.score[table.label == label].to_numpy() for label in (1, 0))
-    return (np.sign(np.subtract.outer(fraud, legit)).mean() + 1) / 2
+from tests.comparison import assert_same_rows, pairwise_auc, rows_of
+from tests.support import SMALL_MODELS, at, configured, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +103,36 @@ def test_forest_does_not_depend_on_the_order_of_the_training_rows(spark, matrix,
     assert_same_rows(rows_of(again.importances(spark)), rows_of(bundles[again.name].importances(spark)))
 
 
+def test_seeded_trees_are_the_same_on_a_small_and_a_large_cluster(spark, medium_dir):
+    rows, settings = checkpoint(feature_matrix(spark, medium_dir)), spark.sparkContext._jsc.sc().conf()
+
+    def scores_with(n_cores):
+        settings.set("spark.default.parallelism", str(n_cores))
+        try:
+            assert spark.sparkContext.defaultParallelism == n_cores
+            with configured(spark, {"spark.sql.shuffle.partitions": str(n_cores)}):
+                fitted = fitting.fit_all(fitting.TrainingSet.of(rows), SMALL_MODELS)
+        finally:
+            settings.remove("spark.default.parallelism")
+        return rows_of(selection.holdout_scores(rows.withColumn("split", F.lit("test")), fitted.values()))
+
+    assert_same_rows(scores_with(2), scores_with(16))
+
+
+def test_default_trees_have_their_full_size(full_size):
+    fitted = full_size[selection.select_best].result().bundles
+    forest, boosted = (fitted[name].model.stages[0] for name in (RANDOM_FOREST, GRADIENT_BOOSTING))
+    assert (forest.getNumTrees, max(tree.depth for tree in forest.trees)) == (100, 12)
+    assert (boosted.treeWeights, max(tree.depth for tree in boosted.trees)) == ([1.0] + [0.1] * 99, 4)
+
+
+def test_forest_balances_the_classes_and_boosting_does_not(spark):
+    rows = spark.range(4000).selectExpr("id AS transaction_id", "int(id < 400) AS label", "double(id % 2) AS amount")
+    fitted = fitting.fit_all(fitting.TrainingSet.of(rows, ["amount"]), SMALL_MODELS)
+    scores = {name: bundle.score(with_history_inputs(rows, ["amount"])).first().score for name, bundle in fitted.items()}
+    assert scores == pytest.approx({LOGISTIC_REGRESSION: 0.5, RANDOM_FOREST: 0.5, GRADIENT_BOOSTING: 0.1}, abs=0.07)
+
+
 def test_forest_scores_in_a_session_that_has_observed_a_query(spark, matrix, bundles):
     spark.range(1).observe(Observation(), F.count("id")).collect()
     assert 0 <= bundles[RANDOM_FOREST].score(with_history_inputs(matrix)).first().score <= 1
@@ -109,9 +140,11 @@ def test_forest_scores_in_a_session_that_has_observed_a_query(spark, matrix, bun
 
 @pytest.mark.parametrize("job", [training.fit_logistic, training.fit_random_forest, training.fit_gradient_boosting])
 def test_single_fits_score_every_labelled_row_of_an_awkward_ledger(spark, awkward_dir, job):
-    predicted = job(spark, awkward_dir, settings=SMALL_MODELS).collect()
+    scored = job(spark, awkward_dir, settings=SMALL_MODELS)
+    predicted = scored.collect()
     assert_same_rows((row[:3] for row in predicted), rows_of(training.stratified_split(spark, awkward_dir)))
     assert all(0 <= row.score <= 1 and row.pred == (row.score >= 0.4) for row in predicted)
+    assert pairwise_auc(scored.where("split = 'train'")) > 0.6
 
 
 def test_importances_are_cut_to_fifteen_with_ties_in_name_order(spark):

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from ledgerwatch.operators import ordering
 from ledgerwatch.operators.ordering import Fold, Reach, Running, with_position, with_running
 from tests.comparison import assert_same_rows, rows_of
 from tests.support import configured
@@ -43,7 +44,9 @@ def test_every_fold_and_reach_equals_a_plain_window(rows, keys, slices):
     assert_same_rows(rows_of(sliced.select(plain.columns)), rows_of(plain))
 
 
-def test_text_is_numbered_in_code_point_order(spark):
+@pytest.mark.parametrize("max_broadcast_blocks", [0, 1000])
+def test_text_is_numbered_in_code_point_order(spark, monkeypatch, max_broadcast_blocks):
+    monkeypatch.setattr(ordering, "_MAX_BROADCAST_BLOCKS", max_broadcast_blocks)
     names = [f"{start}{n}" for start in ("\uff5e", "\U0001f6d2", "a", "B", '"\\') for n in range(900)]
     numbered = with_position(spark.tvf.explode(F.split(F.lit("|".join(names)), r"\|")).orderBy("col"), "position")
     assert sorted(rows_of(numbered.select("position", "col"))) == list(enumerate(sorted(names), start=1))

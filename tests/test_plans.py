@@ -7,14 +7,13 @@ from io import StringIO
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import features, ranking
+from ledgerwatch.operators import features, ledger, ranking
 from ledgerwatch.operators.baselines import attach_baseline, customer_baseline
 from ledgerwatch.operators.customers import BUSY_ROWS_SETTING, CustomerRows
 from ledgerwatch.plans.catalog import jobs
 from ledgerwatch.sources.storage import stage
-from ledgerwatch.sources.synthetic import synthetic_ledger
 from tests.comparison import assert_same_rows, rows_of
-from tests.support import configured
+from tests.support import configured, made_up_ledger
 
 # Without coalescing or broadcasts, as at full size, an output partition shows what one task had to handle.
 AS_AT_SCALE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -40,14 +39,15 @@ def skewed_ledger(request, spark):
     """A ledger in which one account has a third of the rows."""
     pooled = "pmod(hash(transaction_id), 3) = 0"
     changes = {"customer_id": "'POOL'", "transaction_dt": request.param}
-    rows = synthetic_ledger(spark, 175_000, 5_000)
+    rows = made_up_ledger(spark, 180_000)
     skewed = rows.withColumns({name: F.expr(f"if({pooled}, {new}, {name})") for name, new in changes.items()})
     return stage(skewed, "skewed")
 
 
 def test_pooled_account_is_shared_between_tasks_and_gets_the_same_features(spark, skewed_ledger):
     assert CustomerRows.split(skewed_ledger).busy_ids == ["POOL"]
-    exact = ["transaction_id", "cust_mean_amount", "prev_txn_dt", "txn_count_24h"]
+    exact = ["transaction_id", "cust_mean_amount", "amount_zscore", "prev_txn_dt", "txn_count_24h"]
+    exact.append(F.round("cust_std_amount", 6))
     with configured(spark, AS_AT_SCALE):
         split = features.feature_table(skewed_ledger).select(exact)
         assert largest_task_share(split) < 0.15
@@ -61,6 +61,22 @@ def test_baseline_join_does_not_gather_the_pooled_account(spark, skewed_ledger):
         assert largest_task_share(attach_baseline(skewed_ledger, customer_baseline(skewed_ledger))) < 0.15
 
 
+def test_plans_with_a_pooled_account_and_no_broadcast_stay_short(spark, skewed_ledger):
+    def scans_and_shuffles(result):
+        operators = operators_of(result)
+        return operators.count("Scan"), operators.count("Exchange")
+
+    delivered = ledger.latest_versions(skewed_ledger.withColumn("line_id", F.xxhash64("amount")))
+    with configured(spark, AS_AT_SCALE):
+        assert scans_and_shuffles(ledger.merge_transactions(skewed_ledger, delivered)) == (2, 2)
+        assert scans_and_shuffles(ledger.customer_time_order(skewed_ledger)) == (5, 5)
+
+
+def test_dataset_positions_need_no_second_shuffle_of_the_rows(spark, small_dir):
+    plan = plan_of(jobs()["build_dataset_files"](spark, small_dir))
+    assert not re.search("(hash|range)partitioning|shufflepartitionid", plan)
+
+
 def test_one_models_crowded_scores_are_ranked_by_all_tasks(spark):
     scores = spark.range(80_000).selectExpr("'m' AS model", "int(id % 30 = 0) AS label", "0.5 + id / 1e12 AS score")
     with configured(spark, AS_AT_SCALE):
@@ -86,9 +102,7 @@ def test_result_can_be_computed_again_after_all_executor_storage_is_lost(spark,
         ("trimmed_customer_baseline", 1),
         ("velocity_bursts", 1),
         ("serving_skew_audit", 2),
-        ("align_features", 0),
         ("alert_reasons", 0),
-        ("shadow_score_bundles", 1),
         ("classification_report", 1),
     ],
 )
@@ -98,6 +112,13 @@ def test_job_scans_once_shuffles_little_and_runs_no_python(spark, small_dir, nam
     assert not [operator for operator in operators if re.search("Python|Pandas|Arrow|Join|Cartesian", operator)]
 
 
+@pytest.mark.parametrize(("name", "n_shuffles"), [("align_features", 0), ("shadow_score_bundles", 1)])
+def test_bundles_are_applied_in_one_scan_of_the_messages(spark, small_dir, name, n_shuffles):
+    result = jobs()[name](spark, small_dir)
+    assert (plan_of(result).count("payload:string>"), operators_of(result).count("Exchange")) == (1, n_shuffles)
+    assert not re.search("Python|Pandas|Arrow|Cartesian", plan_of(result))
+
+
 def test_messages_are_parsed_once_whatever_filters_follow(spark, small_dir):
     plan = plan_of(jobs()["daily_review_queue"](spark, small_dir))
     assert plan.count("StructField(amount,DoubleType") == 1

@@ -1,13 +1,10 @@
-"""The stratified split, class weights and the synthetic ledger."""
+"""The stratified split, class weights and folds."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import sampling
-from ledgerwatch.operators.ledger import stored_field_audit
 from ledgerwatch.plans.training import stratified_split
-from ledgerwatch.schemas import TRANSACTION
-from ledgerwatch.sources import synthetic
 from ledgerwatch.sources.tables import read_ledger
 from tests.comparison import assert_same_rows, rows_of
 from tests.support import ledger_of
@@ -60,31 +57,9 @@ def test_training_labels_are_counted_as_the_split_draws_them(spark, awkward_dir)
     assert_same_rows(rows_of(sampling.training_labels(read_ledger(spark, awkward_dir))), rows_of(drawn))
 
 
-def test_synthetic_ledger_has_the_schema_and_unique_ids_and_repeats_for_a_seed(spark):
-    ledger = synthetic.synthetic_ledger(spark)
-    assert dict(ledger.dtypes) == TRANSACTION
-    assert tuple(ledger.selectExpr("count(DISTINCT transaction_id)", "sum(is_fraud)").first()) == (10_000, 300)
-    assert rows_of(ledger) == rows_of(synthetic.synthetic_ledger(spark))
-    assert rows_of(ledger) != rows_of(synthetic.synthetic_ledger(spark, seed=1))
-
-
-def test_synthetic_spending_follows_its_distributions(spark):
-    rows = synthetic.legitimate_rows(spark, 50_000)
-    assert stored_field_audit(rows).isEmpty()
-    shape = rows.selectExpr("avg(ln(amount))", "stddev(ln(amount))", "avg(int(country = 'IN'))", "avg(is_online)")
-    assert tuple(shape.first()) == pytest.approx((4.0, 0.8, 0.6, 0.2), abs=0.015)
-    assert tuple(rows.selectExpr("min(customer_id)", "max(customer_id)").first()) == ("CUST1000", "CUST2000")
-
-
-def test_every_synthetic_fraud_fits_one_of_the_patterns(spark):
-    rows = synthetic.fraud_rows(spark, 20_000).collect()
-    for row in rows:
-        assert row.country in (synthetic.FRAUD_FOREIGN_COUNTRIES if row.is_foreign else [synthetic.HOME_COUNTRY])
-        assert any(
-            pattern.min_amount <= row.amount <= pattern.max_amount
-            and pattern.first_hour <= row.hour_of_day <= pattern.last_hour
-            and abs(row.is_foreign - pattern.foreign_share) < 1
-            for pattern in synthetic.FRAUD_PATTERNS.values()
-        )
-    assert sum(row.amount for row in rows) / len(rows) == pytest.approx(2587.5, rel=0.02)
-    assert sum(row.is_foreign for row in rows) / len(rows) == pytest.approx(0.375, abs=0.015)
+def test_folds_are_even_in_each_class_and_ignore_row_order(spark):
+    rows = spark.range(1003).selectExpr("'T' || id AS transaction_id", "int(id < 31) AS label")
+    dealt = sampling.with_folds(rows, 5)
+    sizes = sorted(rows_of(dealt.groupBy("label", "fold").count()))
+    assert [n for *_, n in sizes] == [195, 195, 194, 194, 194, 7, 6, 6, 6, 6]
+    assert_same_rows(rows_of(sampling.with_folds(rows.repartition(3, "label"), 5)), rows_of(dealt))

@@ -10,11 +10,13 @@ from ledgerwatch.functions.numeric import money_mean, money_total
 from ledgerwatch.models.bundles import INPUTS, LogisticBundle, Term, named_bundle
 from ledgerwatch.operators.model_audits import alert_reasons
 from ledgerwatch.operators.scoring import score_transactions, with_serving_inputs
-from ledgerwatch.plans.scoring import batch_score
-from ledgerwatch.plans.sql import with_definitions
-from ledgerwatch.sources.tables import MODEL_BUNDLES, read_table
+from ledgerwatch.plans.monitoring import shadow_score_bundles
+from ledgerwatch.plans.scoring import align_features, batch_score
+from ledgerwatch.plans.sql import definition, with_definitions
+from ledgerwatch.sources.tables import MESSAGES, MODEL_BUNDLES, read_table
+from tests import awkward
 from tests.comparison import assert_matches_sql, rows_of
-from tests.support import ledger_of
+from tests.support import ledger_of, write_tables
 
 
 def test_row_without_fields_gets_the_defaults(spark):
@@ -79,3 +81,16 @@ def test_alert_reasons_are_the_largest_positive_contributions_with_ties_by_name(
 def test_unknown_model_name_is_an_error(spark, small_dir):
     with pytest.raises(LookupError, match="retired"):
         named_bundle(read_table(spark, small_dir, MODEL_BUNDLES), "retired")
+
+
+@pytest.mark.parametrize("job", [align_features, shadow_score_bundles])
+def test_hundreds_of_bundles_are_all_applied(spark, tmp_path, job):
+    tables = awkward.tables()
+    bundles = tables[MODEL_BUNDLES] + [
+        {"model_name": f"m{n}", "intercept": -1.0, "features": [{"name": "amount", "weight": n / 1e4}]}
+        for n in range(250)
+    ]
+    data_dir = write_tables(tmp_path, **{MESSAGES: tables[MESSAGES][:20], MODEL_BUNDLES: bundles})
+    result = job(spark, data_dir)
+    assert result.select("model_name").distinct().count() == len(bundles)
+    assert_matches_sql(result, data_dir, definition(job.__name__))
