@@ -5,7 +5,7 @@ allowed gap, so all rows of a slot belong to one run. Only the slots are sorted,
 number (52,704 in a leap year) however many rows the customer has.
 """
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.functions.numeric import flag, money_total
 from ledgerwatch.functions.temporal import SECOND_MICROS, add_seconds, epoch_micros
 from ledgerwatch.operators.customers import CustomerRows
+from ledgerwatch.sources.storage import checkpoint
 
 MAX_GAP_SECONDS = 600
 MIN_BURST_TXNS = 3
@@ -44,23 +45,47 @@ def velocity_bursts(ledger: DataFrame, max_gap: int = MAX_GAP_SECONDS, min_txns:
     return runs.where(F.col("n_txns") >= min_txns)
 
 
-def message_runs(sightings: DataFrame, max_gap: int = MAX_GAP_SECONDS, more: Sequence[Column] = ()) -> DataFrame:
-    """All runs, however short, of messages by ``event_time``: their distinct ``n_txns`` and ``more`` aggregates."""
-
-    def describe_runs(numbered: DataFrame) -> DataFrame:
-        n_txns = F.count_distinct("transaction_id").alias("n_txns")
-        return numbered.groupBy("customer_id", "run").agg(*_whole_span(), n_txns, *more).drop("run")
-
-    def number_by_way_of_slots(singles: DataFrame) -> DataFrame:
-        key = ["customer_id", "slot"]
-        slotted = singles.withColumn("slot", _slot(max_gap))
-        runs = _with_run(slotted.groupBy(key).agg(*_whole_span()), max_gap).select(*key, "run")
-        without_repeats = slotted.groupBy(slotted.drop("burst_start", "burst_end").columns).agg(*_whole_span())
-        return without_repeats.join(runs, key)
-
-    customers = CustomerRows.split(sightings.select("*", *_instant("event_time")).drop("event_time"))
-    numbered = customers.route(lambda singles: _with_run(singles, max_gap), number_by_way_of_slots)
-    return numbered.route(describe_runs, describe_runs).rows()
+class RunChanges(NamedTuple):
+    """The runs that are new or have grown, and the stored runs that are now part of them."""
+
+    changed: DataFrame
+    replaced: DataFrame
+
+
+def extend_runs(
+    new: DataFrame, runs: DataFrame | None = None, earlier: DataFrame | None = None, max_gap: int = MAX_GAP_SECONDS
+) -> RunChanges:
+    """Merge stored sightings of ``customer_id``, ``transaction_id`` and ``event_time`` into runs of any length.
+
+    ``n_txns`` counts a run's distinct ids. Of the sightings behind ``runs``, ``earlier`` need only hold those of the
+    ids that would otherwise count twice: the ids in ``new``, and those that are in several of the runs.
+    """
+    sightings = new.withColumn("is_new", F.lit(True))
+    if earlier is not None:
+        sightings = sightings.unionByName(earlier.withColumn("is_new", F.lit(False)))
+    slotted = sightings.select("*", *_instant("event_time")).withColumn("slot", _slot(max_gap))
+    slot, run = ["customer_id", "slot", "is_new"], ["customer_id", "run"]
+    spans = slotted.groupBy(slot).agg(*_whole_span(), F.lit(None).cast("bigint").alias("n_txns"))
+    if runs is not None:
+        spans = spans.unionByName(runs, allowMissingColumns=True)
+
+    # A stored run sorts ahead of its own slots, so counting the stored runs tells which one a slot was in.
+    in_order = Window.partitionBy("customer_id").orderBy("burst_start", "is_new")
+    reached = F.max("burst_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    timeline = checkpoint(
+        spans.withColumn("opens", F.col("burst_start") > add_seconds(reached, max_gap))
+        .withColumns({"run": F.count_if("opens").over(in_order), "old_run": F.count("n_txns").over(in_order)})
+        .withColumn("grows", F.bool_or("is_new").over(Window.partitionBy(run)))
+        .where("grows")
+    )
+    corrections = (
+        slotted.join(timeline.select(*slot, "run", "old_run"), slot)
+        .groupBy(*run, "transaction_id")
+        .agg((1 - F.count_distinct(F.expr("if(is_new, NULL, old_run)"))).alias("n_txns"))
+    )
+    parts = timeline.unionByName(corrections, allowMissingColumns=True)
+    changed = parts.groupBy(run).agg(*_whole_span(), F.sum("n_txns").alias("n_txns")).drop("run")
+    return RunChanges(changed, timeline.where("n_txns IS NOT NULL"))
 
 
 def _instant(time: str) -> list[Column]:

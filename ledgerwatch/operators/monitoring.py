@@ -11,11 +11,16 @@ from ledgerwatch.session import small_table
 from ledgerwatch.sources.storage import cached
 
 
+def with_running_totals(scored: DataFrame) -> DataFrame:
+    """Add how many messages were ``processed`` and ``flagged`` up to and including each, in arrival order."""
+    measures = {"processed": Running(Fold.SUM, F.lit(1)), "flagged": Running(Fold.SUM, F.col("is_fraud"))}
+    return with_running(scored, measures, order=["received_at", "message_id"])
+
+
 def totals_every(scored: DataFrame, n: int = 20) -> DataFrame:
     """The running totals of scored messages, in arrival order, at every ``n``-th of them."""
-    measures = {"processed": Running(Fold.SUM, F.lit(1)), "flagged": Running(Fold.SUM, F.col("is_fraud"))}
     with cached(scored.select("received_at", "message_id", "is_fraud")) as decisions:
-        totals = with_running(decisions, measures, order=["received_at", "message_id"])
+        totals = with_running_totals(decisions)
     return totals.where(F.col("processed") % n == 0).select(
         "processed", "message_id", "flagged", percent("flagged", "processed").alias("flagged_pct")
     )

@@ -5,9 +5,10 @@ Run again on the same ``output_dir``, a job handles only the files added to its
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerwatch.operators.baselines import customer_baseline
 from ledgerwatch.operators.scoring import SCORED_RECORD
-from ledgerwatch.plans.features import customer_baseline
 from ledgerwatch.plans.inputs import live_bundle, topic_stream
+from ledgerwatch.sources.lookups import sorted_once
 from ledgerwatch.sources.storage import output_folder
 from ledgerwatch.sources.tables import CSV_LINES, read_ledger, stream_table
 from ledgerwatch.streaming import baselines, bursts, ingest, scoring, totals, velocity
@@ -22,6 +23,18 @@ def stream_score(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return scoring.scored_table(spark, job).read().select("message_id", *SCORED_RECORD)
 
 
+def stream_score_with_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score the topic and count as it goes, reporting the processed and flagged totals at every 20th message."""
+    job = StreamJob(output_folder(spark, output_dir, "counting-scorer"))
+    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
+    scorer = scoring.message_scorer(live_bundle(spark, data_dir))
+    scoring.start_scorer(envelopes, scorer, job, totals.totals_keeper(spark, job)).awaitTermination()
+    records = totals.counted_table(spark, job).read()
+    return records.select(
+        "message_id", "transaction_id", "fraud_prob", "is_fraud", "processed", "flagged", "flagged_pct"
+    )
+
+
 def stream_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Collect the messages that cannot be scored, each with the reason."""
     job = StreamJob(output_folder(spark, output_dir, "rejects"))
@@ -41,7 +54,8 @@ def stream_score_once(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_score_with_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the topic against each known customer's own spending instead of the new-customer baseline."""
     job = StreamJob(output_folder(spark, output_dir, "baseline-scorer"))
-    scorer = scoring.baseline_scorer(live_bundle(spark, data_dir), customer_baseline(spark, data_dir, job.folder))
+    baseline = sorted_once(customer_baseline(read_ledger(spark, data_dir)), "customer_id", job.path("customer_baseline"))
+    scorer = scoring.baseline_scorer(live_bundle(spark, data_dir), baseline)
     scoring.start_scorer(topic_stream(spark, data_dir), scorer, job).awaitTermination()
     records = scoring.scored_table(spark, job).read()
     return records.select(
@@ -67,8 +81,7 @@ def stream_alert_outcomes(spark: SparkSession, data_dir: str, output_dir: str |
     """Keep each day's live precision and recall, by the ledger's labels."""
     job = StreamJob(output_folder(spark, output_dir, "outcomes"))
     ledger, bundle = read_ledger(spark, data_dir), live_bundle(spark, data_dir)
-    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
-    totals.start_alert_outcomes(envelopes, ledger, bundle, job).awaitTermination()
+    totals.start_alert_outcomes(topic_stream(spark, data_dir), ledger, bundle, job).awaitTermination()
     return totals.outcomes_table(spark, job).read()
 
 
@@ -83,8 +96,7 @@ def stream_velocity_features(spark: SparkSession, data_dir: str, output_dir: str
 def stream_velocity_bursts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spot runs of rapid payments on the topic, however late or often their messages arrive."""
     job = StreamJob(output_folder(spark, output_dir, "bursts"))
-    envelopes = topic_stream(spark, data_dir, whole_backlog=True)
-    bursts.start_velocity_bursts(envelopes, job).awaitTermination()
+    bursts.start_velocity_bursts(topic_stream(spark, data_dir), job).awaitTermination()
     return bursts.read_bursts(spark, job)
 
 

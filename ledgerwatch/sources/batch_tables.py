@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.sources.storage import matching_paths, write_table
+from ledgerwatch.sources.lookups import key_ranges
+from ledgerwatch.sources.storage import is_complete, matching_paths, write_table
 
 # The number under which a table's starting content is written, ahead of a stream's batch 0.
 INITIAL_BATCH = -1
@@ -18,35 +19,89 @@ INITIAL_BATCH = -1
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A table to which every batch adds rows. Any Parquet reader can open its folder."""
+    """A table to which every batch adds rows. Any Parquet reader can open its folder.
+
+    Every ``merge_every`` batches are also copied into one block, as many blocks into a larger one, and so on. ``read``
+    and ``read_range`` open those instead, so a year of batches is a few hundred folders. With ``sort_by``, files are
+    sorted for lookups by that column.
+    """
 
     spark: SparkSession
     path: str
+    sort_by: str | None = None
+    merge_every: int | None = 64
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch and return it as read back: cheap to use again, and of a size that the optimiser knows."""
-        return write_table(rows, f"{self.path}/batch_id={batch_id}")
+        in_order = rows.sortWithinPartitions(self.sort_by) if self.sort_by else rows
+        stored = write_table(in_order, self._folder(batch_id))
+        if self.merge_every and batch_id > 0 and batch_id % self.merge_every == 0:
+            self._merge_up_to(batch_id)
+        return stored
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The completely written batches, in order."""
-        markers = matching_paths(self.spark, f"{self.path}/batch_id=*/_SUCCESS")
-        found = sorted(int(marker.removesuffix("/_SUCCESS").rpartition("=")[2]) for marker in markers)
-        return [batch_id for batch_id in found if before is None or batch_id < before]
+        return [batch_id for batch_id in self._begun(before) if is_complete(self.spark, self._folder(batch_id))]
+
+    def last_batch_id(self, before: int | None = None) -> int | None:
+        """The last of the ``batch_ids``, found without looking into the others."""
+        return next((each for each in reversed(self._begun(before)) if is_complete(self.spark, self._folder(each))), None)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their ``batch_id``."""
         if not batch_ids:
             raise FileNotFoundError(f"No batch has been written to {self.path} yet.")
-        folders = (f"{self.path}/batch_id={batch_id}" for batch_id in batch_ids)
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        return self.spark.read.option("basePath", self.path).parquet(*map(self._folder, batch_ids))
+
+    def read_range(self, first: int = INITIAL_BATCH, before: int | None = None) -> DataFrame:
+        """The rows from batch ``first`` on, with their ``batch_id``."""
+        blocks = [block for block in self._blocks(before) if block.stop > first]
+        loose = (each for each in self._begun(before) if each >= first and not any(each in block for block in blocks))
+        loose = [each for each in loose if is_complete(self.spark, self._folder(each))]
+        if not blocks:
+            return self.read_batches(loose)
+        merged = self.spark.read.parquet(*map(self._block_folder, blocks)).where(F.col("batch_id") >= first)
+        return merged.unionByName(self.read_batches(loose)) if loose else merged
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
-        return self.read_batches(self.batch_ids(before)).drop("batch_id")
+        return self.read_range(before=before).drop("batch_id")
 
-    def latest(self) -> DataFrame:
+    def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch."""
-        return self.read_batches(self.batch_ids()[-1:]).drop("batch_id")
+        last = self.last_batch_id(before)
+        return self.read_batches([] if last is None else [last]).drop("batch_id")
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={batch_id}"
+
+    def _block_folder(self, block: range) -> str:
+        return f"{self.path}/_merged/{block.start}_{block.stop}"
+
+    def _begun(self, before: int | None) -> list[int]:
+        found = (int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.path}/batch_id=*"))
+        return sorted(batch_id for batch_id in found if before is None or batch_id < before)
+
+    def _blocks(self, before: int | None) -> list[range]:
+        """The complete blocks that are not part of a larger one."""
+        markers = matching_paths(self.spark, f"{self.path}/_merged/*/_SUCCESS")
+        found = (range(*map(int, marker.split("/")[-2].split("_"))) for marker in markers)
+        blocks = []
+        for block in sorted(found, key=lambda block: (block.start, -block.stop)):
+            if (before is None or block.stop <= before) and (not blocks or block.start >= blocks[-1].stop):
+                blocks.append(block)
+        return blocks
+
+    def _merge_up_to(self, stop: int) -> None:
+        """Only earlier batches are merged, because the present one may still be written again."""
+        size = self.merge_every
+        while stop % (size * self.merge_every) == 0:
+            size *= self.merge_every
+        block, last = range(stop - size, stop), self.last_batch_id(stop)
+        if last is not None and last in block and not is_complete(self.spark, self._block_folder(block)):
+            rows = self.read_range(block.start, stop)
+            merged = rows.orderBy(self.sort_by, *rows.columns) if self.sort_by else rows.hint("rebalance")
+            write_table(merged, self._block_folder(block))
 
 
 class UpsertTable:
@@ -55,17 +110,22 @@ class UpsertTable:
     A batch stores its ``rows`` and then the ``keys`` that they replace; it counts once both are there. Readers apply
     the batches to the newest of the ``snapshots``. After ``max_changes`` batches the next one also writes a new
     snapshot, from which on the older folders are no longer read. Key columns must not be null.
+
+    A table ``for_lookups`` has few rows per key and is kept sorted, so that ``rows_for`` skips most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 50) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 50, *, for_lookups: bool = False
+    ) -> None:
         self._spark, self._path = spark, path
-        self._snapshots = AppendTable(spark, f"{path}/snapshots")
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", merge_every=None)
+        self._sort_by = keys[0] if for_lookups else None
         self._keys = list(keys)
         self._max_changes = max_changes
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been written yet."""
-        return not self._snapshots.batch_ids(before)
+        return self._snapshots.last_batch_id(before) is None
 
     def next_batch_id(self) -> int:
         """The number for a batch that does not come from a stream."""
@@ -75,7 +135,7 @@ class UpsertTable:
         """Put ``rows`` in place of the stored rows that share a key with them or with ``removed``."""
         earlier = self._current_batches(batch_id)
         if not earlier:
-            self._snapshots.append(rows, batch_id)
+            self._write_snapshot(rows, batch_id)
             return
         new_rows, replaced_keys = self._changes_after(earlier[0])
         keys = new_rows.append(rows, batch_id).select(self._keys)
@@ -83,7 +143,7 @@ class UpsertTable:
             keys = keys.union(removed.select(self._keys))
         replaced_keys.append(keys.distinct(), batch_id)
         if len(earlier) > self._max_changes:
-            self._snapshots.append(self._merge([*earlier, batch_id]), batch_id)
+            self._write_snapshot(self._merge([*earlier, batch_id]), batch_id)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch."""
@@ -94,23 +154,27 @@ class UpsertTable:
         shared = [key for key in self._keys if key in wanted.columns]
         return self._merge(self._current_batches(before), wanted.select(shared).distinct())
 
-    def _changes_after(self, snapshot_id: int) -> tuple[AppendTable, AppendTable]:
+    def _write_snapshot(self, rows: DataFrame, batch_id: int) -> None:
+        self._snapshots.append(rows.orderBy(self._keys) if self._sort_by else rows, batch_id)
+
+    def _changes_after(self, snapshot_id: int) -> list[AppendTable]:
         folder = f"{self._path}/changes/after_{snapshot_id}"
-        return AppendTable(self._spark, f"{folder}/rows"), AppendTable(self._spark, f"{folder}/keys")
+        return [AppendTable(self._spark, f"{folder}/{name}", self._sort_by, None) for name in ("rows", "keys")]
 
     def _current_batches(self, before: int | None = None) -> list[int]:
         """The newest snapshot followed by the batches after it; nothing for an empty table."""
-        snapshot_ids = self._snapshots.batch_ids(before)
-        if not snapshot_ids:
+        snapshot_id = self._snapshots.last_batch_id(before)
+        if snapshot_id is None:
             return []
-        _, replaced_keys = self._changes_after(snapshot_ids[-1])
-        return [snapshot_ids[-1], *replaced_keys.batch_ids(before)]
+        _, replaced_keys = self._changes_after(snapshot_id)
+        return [snapshot_id, *replaced_keys.batch_ids(before)]
 
     def _merge(self, batch_ids: Sequence[int], wanted: DataFrame | None = None) -> DataFrame:
         """The rows of a snapshot and of the batches after it, less those that a later batch replaces."""
+        in_range = key_ranges(wanted, self._sort_by) if wanted is not None and self._sort_by else F.lit(True)
 
         def stored(table: AppendTable, batches: Sequence[int]) -> DataFrame:
-            rows = table.read_batches(batches)
+            rows = table.read_batches(batches).where(in_range)
             return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi").select(rows.columns)
 
         older, change_ids = stored(self._snapshots, batch_ids[:1]), batch_ids[1:]

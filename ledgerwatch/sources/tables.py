@@ -52,7 +52,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, *, whole_backlog
     """An input table as a stream of the files that it holds now and of those added later.
 
     A large backlog is cut into micro-batches by file, which does not follow the order of the rows. A job that
-    depends on that order, or that reads a large table for every batch, should ask for the ``whole_backlog`` at once.
+    depends on that order should ask for the ``whole_backlog`` at once.
     """
     path = table_path(spark, data_dir, name)
     reader = spark.readStream.schema(schemas.ddl(COLUMNS[name]))

@@ -5,35 +5,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.operators.baselines import customer_baseline, merge_baselines
 from ledgerwatch.sources.batch_tables import INITIAL_BATCH, AppendTable, UpsertTable
+from ledgerwatch.sources.lookups import matching, sorted_once
 from ledgerwatch.sources.messages import decode_messages
-from ledgerwatch.streaming.deduplication import first_deliveries
+from ledgerwatch.streaming.deduplication import start_first_deliveries
 from ledgerwatch.streaming.runner import StreamJob
 
 
 def baseline_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
     """One row per customer: the spending baseline, and how many of its transactions the stream added."""
-    return UpsertTable(spark, job.path("customer_baseline"), ["customer_id"])
+    return UpsertTable(spark, job.path("customer_baseline"), ["customer_id"], for_lookups=True)
 
 
 def start_baseline_updates(envelopes: DataFrame, ledger: DataFrame, job: StreamJob) -> StreamingQuery:
     """Start ``baseline_table`` from the ledger, then fold in each transaction that the ledger lacks, once.
 
-    A transaction is taken from its first delivery. Only the customers of a micro-batch are read and rewritten.
+    A transaction is taken from its first delivery. A micro-batch reads only the ranges of ledger ids and of customers
+    that it touches, and rewrites only its customers.
     """
     spark = ledger.sparkSession
     table = baseline_table(spark, job)
+    ledger_ids = sorted_once(ledger.select("transaction_id"), "transaction_id", job.path("ledger_ids"))
     if table.is_empty():
         table.upsert(_counted_baseline(ledger, n_added="0L"), INITIAL_BATCH)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = AppendTable(spark, job.path("first_deliveries")).append(batch, batch_id)
-        booked = ledger.select("transaction_id").join(firsts, "transaction_id", "left_semi")
+        booked = matching(ledger_ids, firsts, "transaction_id")
         added = firsts.where("customer_id IS NOT NULL").join(booked, "transaction_id", "left_anti")
         additions = AppendTable(spark, job.path("additions")).append(_counted_baseline(added, "n_txns"), batch_id)
         table.upsert(merge_baselines(additions.unionByName(table.rows_for(additions, batch_id))), batch_id)
 
     identified = decode_messages(envelopes).where("transaction_id IS NOT NULL")
-    return job.start(first_deliveries(identified, ["customer_id", "amount"]), handle, "update")
+    payments = identified.select("transaction_id", "received_at", "message_id", "customer_id", "amount")
+    return start_first_deliveries(payments, job, handle)
 
 
 def _counted_baseline(transactions: DataFrame, n_added: str) -> DataFrame:

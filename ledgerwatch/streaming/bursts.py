@@ -1,8 +1,11 @@
 """Velocity attacks on the stream.
 
 A message may be any number of days late and then extend a run or join two. Spark's session windows would drop it
-at the watermark, so sightings and runs are kept in tables. A micro-batch rebuilds only the runs that it touches,
-and each run records the ``first_batch`` that holds a sighting of it, so older sightings are not read.
+at the watermark, so runs and sightings are kept in sorted tables. A micro-batch merges its messages with the bounds
+of the stored runs, and corrects their counts from the earlier sightings of its own ids. No run is ever recounted.
+
+When two runs are joined, an id that is in both must count once. Such an id was seen with different times, and the few
+sightings of that kind are also kept apart, as ``echoes``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,58 +13,68 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwatch.functions.temporal import add_seconds
-from ledgerwatch.operators.bursts import MAX_GAP_SECONDS, MIN_BURST_TXNS, message_runs
-from ledgerwatch.operators.customers import join_customers
+from ledgerwatch.operators.bursts import MAX_GAP_SECONDS, MIN_BURST_TXNS, extend_runs
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
+from ledgerwatch.sources.lookups import key_ranges
 from ledgerwatch.sources.messages import decode_messages
-from ledgerwatch.sources.storage import cached
+from ledgerwatch.sources.storage import checkpoint
 from ledgerwatch.streaming.runner import StreamJob
 
+_PAYMENT = ["customer_id", "transaction_id"]
+
 
 def read_bursts(spark: SparkSession, job: StreamJob, min_txns: int = MIN_BURST_TXNS) -> DataFrame:
     """The bursts found so far. Shorter runs are stored too, because they may still grow."""
-    return _runs_table(spark, job).read().where(F.col("n_txns") >= min_txns).drop("first_batch")
+    return _runs_table(spark, job).read().where(F.col("n_txns") >= min_txns)
 
 
 def start_velocity_bursts(envelopes: DataFrame, job: StreamJob, max_gap: int = MAX_GAP_SECONDS) -> StreamingQuery:
     """Keep the table behind ``read_bursts`` current, whatever the order in which messages arrive."""
 
-    def runs_of(sightings: DataFrame) -> DataFrame:
-        return message_runs(sightings, max_gap, more=[F.min("batch_id").alias("first_batch")])
-
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sightings, runs = AppendTable(spark, job.path("sightings")), _runs_table(spark, job)
-        new = sightings.append(batch, batch_id).withColumn("batch_id", F.lit(batch_id))
+        sightings = AppendTable(spark, job.path("sightings"), sort_by="transaction_id")
+        echoes, runs = AppendTable(spark, job.path("echoes"), sort_by="customer_id"), _runs_table(spark, job)
+        new = sightings.append(batch.distinct(), batch_id)
         if runs.is_empty(batch_id):
-            runs.upsert(runs_of(new), batch_id)
+            echoes.append(_echoes(new), batch_id)
+            runs.upsert(extend_runs(new, max_gap=max_gap).changed, batch_id)
             return
-        spans = new.groupBy("customer_id").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
-        with cached(spans), cached(_runs_near(runs.rows_for(spans, batch_id), spans, max_gap)) as touched:
-            first_batch = touched.agg(F.coalesce(F.min("first_batch"), F.lit(batch_id))).first()[0]
-            candidates = sightings.read_batches(range(first_batch, batch_id + 1))
-            runs.upsert(runs_of(_sightings_within(candidates, spans, touched)), batch_id, removed=touched)
+        nearby_ids = sightings.read(batch_id).where(key_ranges(new, "transaction_id"))
+        known = checkpoint(nearby_ids.join(new.select(_PAYMENT).distinct(), _PAYMENT, "left_semi"))
+        echoes.append(_echoes(new.unionByName(known)).subtract(_echoes(known)), batch_id)
 
-    return job.start(decode_messages(envelopes).select("customer_id", "transaction_id", "event_time").dropna(), handle)
+        touched = checkpoint(_runs_near(runs.rows_for(new, batch_id), new, max_gap))
+        earlier = known.unionByName(_between_runs(echoes.read(batch_id), touched))
+        changed, replaced = extend_runs(new, touched, earlier, max_gap)
+        runs.upsert(changed, batch_id, removed=replaced)
+
+    return job.start(decode_messages(envelopes).select(*_PAYMENT, "event_time").dropna(), handle)
 
 
 def _runs_table(spark: SparkSession, job: StreamJob) -> UpsertTable:
-    return UpsertTable(spark, job.path("runs"), ["customer_id", "burst_start"])
+    return UpsertTable(spark, job.path("runs"), ["customer_id", "burst_start"], for_lookups=True)
+
+
+def _echoes(sightings: DataFrame) -> DataFrame:
+    """The sightings of the payments that were seen with more than one time."""
+    times = sightings.groupBy(_PAYMENT).agg(F.expr("min(event_time) < max(event_time) AS differ"))
+    return sightings.join(times.where("differ"), _PAYMENT, "left_semi")
 
 
-def _runs_near(runs: DataFrame, spans: DataFrame, max_gap: int) -> DataFrame:
+def _runs_near(runs: DataFrame, new: DataFrame, max_gap: int) -> DataFrame:
     """The stored runs that come within ``max_gap`` of the span of their customer's new messages."""
+    spans = new.groupBy("customer_id").agg(F.min("event_time").alias("first"), F.max("event_time").alias("last"))
     ends_late_enough = F.col("burst_end") >= add_seconds(F.col("first"), -max_gap)
     starts_early_enough = F.col("burst_start") <= add_seconds(F.col("last"), max_gap)
     return runs.join(spans, "customer_id").where(ends_late_enough & starts_early_enough).select(runs.columns)
 
 
-def _sightings_within(sightings: DataFrame, spans: DataFrame, touched: DataFrame) -> DataFrame:
-    """The sightings in each customer's span, widened to cover the touched runs whole."""
-    stretches = (
-        spans.union(touched.select("customer_id", "burst_start", "burst_end"))
-        .groupBy("customer_id")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+def _between_runs(echoes: DataFrame, touched: DataFrame) -> DataFrame:
+    """The echoes that can matter: those within the touched runs of a customer who has several."""
+    stretches = touched.groupBy("customer_id").agg(
+        F.min("burst_start").alias("first"), F.max("burst_end").alias("last"), F.count("*").alias("n_runs")
     )
-    matched = join_customers(sightings, stretches, "inner")
-    return matched.where("event_time BETWEEN first AND last").select(sightings.columns)
+    joinable = stretches.where("n_runs > 1")
+    matched = echoes.where(key_ranges(joinable, "customer_id")).join(joinable, "customer_id")
+    return matched.where("event_time BETWEEN first AND last").select(echoes.columns)

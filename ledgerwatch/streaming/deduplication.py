@@ -1,24 +1,43 @@
 """Letting each transaction through once, however often and however late it is delivered again."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerwatch.sources.storage import cached
+from ledgerwatch.streaming.arrival_order import report_overtaken
+from ledgerwatch.streaming.runner import BatchHandler, StreamJob
 
 
-def first_deliveries(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """The first message to arrive for each transaction id, and every message without one. Needs update mode.
+def start_first_deliveries(messages: DataFrame, job: StreamJob, handle: BatchHandler) -> StreamingQuery:
+    """Hand over the first message to arrive for each transaction id, and every message without one.
 
     ``dropDuplicates`` keeps an arbitrary row of a micro-batch, so the earliest is picked by an aggregate, which also
     merges repeats before the shuffle. Update mode emits an id whenever a batch touches it. The clock has one value
     per batch, also when a batch is run again, so an id is new exactly while all of its messages share that value.
-    The state holds one entry per id and is never expired.
+    The state holds one entry per id and is never expired; messages without an id go around it.
+
+    If a later copy has already passed when the first arrival turns up, that one is reported and not passed.
     """
-    keyed = messages.withColumns(
-        {"unnamed": F.expr("if(transaction_id IS NULL, message_id, NULL)"), "batch_time": F.current_timestamp()}
+    fields = [name for name in messages.columns if name not in ("transaction_id", "received_at", "message_id")]
+    seen = (
+        messages.where("transaction_id IS NOT NULL")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("transaction_id")
+        .agg(
+            F.min(F.struct("received_at", "message_id", "batch_time", *fields)).alias("first"),
+            F.min("batch_time").alias("first_seen"),
+            F.max("batch_time").alias("last_seen"),
+        )
     )
-    seen = keyed.groupBy("transaction_id", "unnamed").agg(
-        F.min(F.struct("received_at", "message_id", *fields)).alias("first"),
-        F.expr("min(batch_time) = max(batch_time) AS is_new"),
+    firsts = seen.where("first.batch_time = last_seen").selectExpr(
+        "transaction_id", "first.*", "first_seen < last_seen AS overtaken"
     )
-    return seen.where("is_new").select("transaction_id", "first.*")
+    unnamed = messages.where("transaction_id IS NULL").withColumn("overtaken", F.lit(False))
+
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            handle(batch.where("NOT overtaken").drop("overtaken"), batch_id)
+            report_overtaken(batch.where("overtaken"), job, batch_id)
+
+    return job.start(firsts.drop("batch_time").unionByName(unnamed), pass_on, "update")

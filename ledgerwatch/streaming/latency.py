@@ -18,7 +18,7 @@ GOAL_SECONDS = 1.0
 
 
 def latency_table(spark: SparkSession, job: StreamJob) -> AppendTable:
-    """One ``latency_summary`` per micro-batch."""
+    """One ``latency_summary`` per micro-batch, with the time ``readable_at`` which its records were out."""
     return AppendTable(spark, job.path("latency"))
 
 
@@ -36,6 +36,14 @@ def latency_summary(records: DataFrame, readable_at: Column, goal_seconds: float
     return summary.withColumn("within_goal_pct", percent("n_within_goal", "n_scored"))
 
 
+def run_latency(spark: SparkSession, job: StreamJob, goal_seconds: float = GOAL_SECONDS) -> DataFrame:
+    """The ``latency_summary`` of all messages that a monitored scorer has handled, and their ``n_batches``."""
+    batches = latency_table(spark, job).read_range().where("n_scored > 0").select("batch_id", "readable_at")
+    records = scored_table(spark, job).read_range().join(batches, "batch_id")
+    summary = latency_summary(records, F.col("readable_at"), goal_seconds)
+    return summary.withColumn("n_batches", batches.agg(F.count("*")).scalar())
+
+
 def latency_monitor(spark: SparkSession, job: StreamJob, goal_seconds: float = GOAL_SECONDS) -> Callable[[int], None]:
     """An ``on_scored`` hook that adds one row per micro-batch to ``latency_table`` and warns of a missed goal.
 
@@ -45,7 +53,8 @@ def latency_monitor(spark: SparkSession, job: StreamJob, goal_seconds: float = G
     def record(batch_id: int) -> None:
         now = time_literal(spark.sql("SELECT string(localtimestamp())").first()[0])
         records = scored_table(spark, job).read_batches([batch_id])
-        row = latency_table(spark, job).append(latency_summary(records, now, goal_seconds), batch_id).first()
+        summary = latency_summary(records, now, goal_seconds).withColumn("readable_at", now)
+        row = latency_table(spark, job).append(summary, batch_id).first()
         log.info("Batch %d: scored %d messages and flagged %d.", batch_id, row.n_scored, row.n_alerts)
         if row.n_within_goal < row.n_scored:
             late = row.n_scored - row.n_within_goal

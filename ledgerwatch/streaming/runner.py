@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwatch.sources.storage import exists
+from ledgerwatch.sources.storage import exists, put_marker
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+_SKIP_BEGUN = "_skip_begun"
+_POSITIONED = "_positioned"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -28,15 +31,27 @@ class StreamJob:
 
     def start(self, stream: DataFrame, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
         """Feed the stream to ``handle``. A batch is handed over again after a failure, so it must be idempotent."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
-        return writer.start(checkpointLocation=self.path("checkpoint"))
+        put_marker(stream.sparkSession, self.path(_POSITIONED))
+        return self._run(stream, handle, mode)
 
     def skip_backlog(self, stream: DataFrame) -> None:
         """Make a stateless job that has never run start at the stream's end; do nothing to one that has.
 
-        The position is moved past the waiting messages without reading them. If that is interrupted, they are handled
-        after all.
+        The position is moved past the waiting messages without reading them. If that is interrupted, the next call
+        finishes it.
         """
-        if not exists(stream.sparkSession, self.path("checkpoint")):
-            StreamJob(self.folder).start(stream, lambda batch, batch_id: None).awaitTermination()
+        spark = stream.sparkSession
+        if not exists(spark, self.path("checkpoint")):
+            put_marker(spark, self.path(_SKIP_BEGUN))
+        if exists(spark, self.path(_SKIP_BEGUN)) and not exists(spark, self.path(_POSITIONED)):
+            StreamJob(self.folder)._run(stream, _ignore, "append").awaitTermination()
+            put_marker(spark, self.path(_POSITIONED))
+
+    def _run(self, stream: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        return writer.start(checkpointLocation=self.path("checkpoint"))
+
+
+def _ignore(batch: DataFrame, batch_id: int) -> None:
+    """Leave a batch unread."""

@@ -10,11 +10,12 @@ from ledgerwatch.functions.decisions import THRESHOLD
 from ledgerwatch.functions.signals import NEW_CUSTOMER_MEAN, NEW_CUSTOMER_STD
 from ledgerwatch.models.bundles import INPUTS, Bundle
 from ledgerwatch.operators import scoring
-from ledgerwatch.operators.customers import join_customers
+from ledgerwatch.operators.customers import CustomerRows, max_broadcast_customers
 from ledgerwatch.sources.batch_tables import AppendTable
+from ledgerwatch.sources.lookups import matching
 from ledgerwatch.sources.messages import decode_messages, rejected_messages, valid_messages, validate_messages
 from ledgerwatch.sources.storage import cached
-from ledgerwatch.streaming.deduplication import first_deliveries
+from ledgerwatch.streaming.deduplication import start_first_deliveries
 from ledgerwatch.streaming.runner import StreamJob
 
 # Turns decoded messages into the records to store.
@@ -42,13 +43,21 @@ def message_scorer(bundle: Bundle, threshold: float = THRESHOLD) -> Scorer:
 
 
 def baseline_scorer(bundle: Bundle, baseline: DataFrame, threshold: float = THRESHOLD) -> Scorer:
-    """Score against the customer's own baseline where their amounts vary, and as a new customer otherwise."""
+    """Score against the customer's own baseline where their amounts vary, and as a new customer otherwise.
+
+    ``baseline`` is a stored table sorted by customer. It is counted once; if it is too large to broadcast, a batch
+    reads only the ranges of its own customers.
+    """
     usable = baseline.where("cust_std_amount > 0").select("customer_id", "cust_mean_amount", "cust_std_amount")
     mean = F.ifnull("cust_mean_amount", F.lit(NEW_CUSTOMER_MEAN))
     std = F.ifnull("cust_std_amount", F.lit(NEW_CUSTOMER_STD))
+    is_small = usable.count() <= max_broadcast_customers(baseline.sparkSession)
 
     def score(messages: DataFrame) -> DataFrame:
-        known = join_customers(messages, usable, "left")
+        if is_small:
+            known = messages.join(F.broadcast(usable), "customer_id", "left")
+        else:
+            known = CustomerRows.split(messages).join(matching(usable, messages, "customer_id")).rows()
         predicted = scoring.with_prediction(scoring.with_serving_inputs(known, mean, std), bundle, threshold)
         return scoring.with_record_fields(predicted).selectExpr(
             "message_id",
@@ -62,19 +71,19 @@ def baseline_scorer(bundle: Bundle, baseline: DataFrame, threshold: float = THRE
 
 
 def start_scorer(
-    envelopes: DataFrame, scorer: Scorer, job: StreamJob, on_scored: Callable[[int], None] | None = None
+    envelopes: DataFrame, scorer: Scorer, job: StreamJob, *on_scored: Callable[[int], None]
 ) -> StreamingQuery:
     """Decode the stream once into ``scored_table`` and ``dead_letter_table``.
 
-    ``on_scored`` is called with the batch id as soon as a batch's records are readable.
+    Each of ``on_scored`` is called with the batch id as soon as a batch's records are readable.
     """
 
     def handle(checked: DataFrame, batch_id: int) -> None:
         spark = checked.sparkSession
         with cached(checked):
             scored_table(spark, job).append(scorer(valid_messages(checked)), batch_id)
-            if on_scored:
-                on_scored(batch_id)
+            for hook in on_scored:
+                hook(batch_id)
             dead_letter_table(spark, job).append(rejected_messages(checked), batch_id)
 
     return job.start(validate_messages(envelopes), handle)
@@ -85,8 +94,8 @@ def start_once_scorer(
 ) -> StreamingQuery:
     """Append only the first delivery of each transaction to ``scored_table``, so that no alert is raised twice."""
     scored = scoring.score_transactions(decode_messages(envelopes), bundle, threshold)
-    records = first_deliveries(scored, ["customer_id", "amount", "fraud_prob", "is_fraud"])
-    return job.start(records, scored_table(envelopes.sparkSession, job).append, "update")
+    fields = ("transaction_id", "received_at", "message_id", "customer_id", "amount", "fraud_prob", "is_fraud")
+    return start_first_deliveries(scored.select(*fields), job, scored_table(envelopes.sparkSession, job).append)
 
 
 def start_dead_letters(envelopes: DataFrame, job: StreamJob) -> StreamingQuery:

@@ -1,22 +1,62 @@
 """Running summaries of the scorer's decisions. They use no watermark, so a late message always counts."""
 
+import hashlib
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerwatch.functions.numeric import money_total
+from ledgerwatch.functions.numeric import money_total, percent
 from ledgerwatch.functions.temporal import hour_start
 from ledgerwatch.models.bundles import Bundle
 from ledgerwatch.operators.classification import CELLS, confusion_cells
+from ledgerwatch.operators.monitoring import with_running_totals
 from ledgerwatch.operators.scoring import alert_counts, score_transactions
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
+from ledgerwatch.sources.lookups import matching, sorted_once
 from ledgerwatch.sources.messages import decode_messages, validate_messages
+from ledgerwatch.streaming.arrival_order import report_overtaken
 from ledgerwatch.streaming.runner import StreamJob
+from ledgerwatch.streaming.scoring import scored_table
 
 log = logging.getLogger(__name__)
 
+# A batch stores all its reports, and repeats this many of the last ones in the log.
+_LOGGED_REPORTS = 50
+
+
+def counted_table(spark: SparkSession, job: StreamJob) -> AppendTable:
+    """Every scored record with the totals up to it; the reports are the rows that have a ``flagged_pct``."""
+    return AppendTable(spark, job.path("scored_with_totals"))
+
+
+def totals_keeper(spark: SparkSession, job: StreamJob, report_every: int = 20) -> Callable[[int], None]:
+    """An ``on_scored`` hook that fills ``counted_table``. It runs once the alerts are out, so it does not delay them."""
+    ends = AppendTable(spark, job.path("batch_totals"))
+    arrival = F.struct("received_at", "message_id")
+
+    def count(batch_id: int) -> None:
+        records = scored_table(spark, job).read_batches([batch_id]).drop("batch_id")
+        counted = with_running_totals(records)
+        before = None if ends.last_batch_id(batch_id) is None else ends.latest(batch_id)
+        if before is not None:
+            report_overtaken(records.where(arrival < before.select("arrival").scalar()), job, batch_id)
+            carried = before.select("processed", "flagged").first().asDict()
+            counted = counted.withColumns({name: F.col(name) + (total or 0) for name, total in carried.items()})
+        share = F.when(F.col("processed") % report_every == 0, percent("flagged", "processed"))
+        stored = counted_table(spark, job).append(counted.withColumn("flagged_pct", share), batch_id)
+
+        reached = stored.select("processed", "flagged", arrival.alias("arrival"))
+        reached = reached if before is None else reached.union(before)
+        ends.append(reached.agg(*(F.max(name).alias(name) for name in reached.columns)), batch_id)
+        reports = stored.select("processed", "flagged", "flagged_pct").dropna().orderBy(F.desc("processed"))
+        for report in reversed(reports.take(_LOGGED_REPORTS)):
+            log.info("Processed %d messages and flagged %d (%.1f%%).", *report)
+
+    return count
+
 
 def totals_history(spark: SparkSession, job: StreamJob) -> AppendTable:
     """One row per micro-batch, with the totals since the job first started."""
@@ -56,18 +96,23 @@ def start_hourly_alerts(envelopes: DataFrame, bundle: Bundle, job: StreamJob) ->
 
 
 def start_alert_outcomes(envelopes: DataFrame, ledger: DataFrame, bundle: Bundle, job: StreamJob) -> StreamingQuery:
-    """Keep ``outcomes_table`` current: each day's decisions checked against the ledger's labels."""
+    """Keep ``outcomes_table`` current: each day's decisions checked against the ledger's labels.
+
+    The labels are sorted by id once for each set of ledger files, and a batch reads only the ranges that it touches.
+    """
     decisions = score_transactions(decode_messages(envelopes), bundle).selectExpr(
         "to_date(received_at) AS received_date", "transaction_id", "pred"
     )
-    labels = ledger.selectExpr("transaction_id", "is_fraud AS label")
+    version = hashlib.sha256("\n".join(sorted(ledger.inputFiles())).encode()).hexdigest()[:16]
+    labels = ledger.selectExpr("transaction_id", "is_fraud AS label").dropna()
+    labels = sorted_once(labels, "transaction_id", job.path(f"labels/{version}"))
     table = outcomes_table(ledger.sparkSession, job)
     decision_log = AppendTable(ledger.sparkSession, job.path("decisions"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Counting first leaves a few rows per id for the join, however often one id or no id was sent.
         counted = decision_log.append(batch.groupBy(*batch.columns).agg(F.count("*").alias("n")), batch_id)
-        checked = counted.join(labels.join(counted, "transaction_id", "left_semi"), "transaction_id", "left")
+        checked = counted.join(matching(labels, counted, "transaction_id"), "transaction_id", "left")
         days = checked.groupBy("received_date").agg(
             *confusion_cells("n"), F.expr("sum(if(label IS NULL, n, 0)) AS n_unknown")
         )

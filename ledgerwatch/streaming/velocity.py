@@ -14,8 +14,10 @@ from ledgerwatch.functions.temporal import DAY_MICROS, time_literal
 from ledgerwatch.operators.customers import CustomerRows, Past, join_customers
 from ledgerwatch.operators.ordering import Fold
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
+from ledgerwatch.sources.lookups import key_ranges
 from ledgerwatch.sources.messages import decode_messages
-from ledgerwatch.sources.storage import cached
+from ledgerwatch.sources.storage import cached, checkpoint
+from ledgerwatch.streaming.arrival_order import report_overtaken
 from ledgerwatch.streaming.runner import StreamJob
 
 _ARRIVAL = ("message_id", "customer_id", "received_at")
@@ -23,26 +25,30 @@ _ARRIVAL = ("message_id", "customer_id", "received_at")
 
 def velocity_table(spark: SparkSession, job: StreamJob) -> AppendTable:
     """One row per message with a customer: its arrival, ``hours_since_last_txn`` and ``txn_count_24h``."""
-    return AppendTable(spark, job.path("velocity_features"))
+    return AppendTable(spark, job.path("velocity_features"), sort_by="customer_id")
 
 
 def start_velocity_features(envelopes: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Append to ``velocity_table`` as messages come in. Micro-batches must follow the order of arrival."""
+    """Append to ``velocity_table`` as messages come in, reporting any that a later one of its customer overtook."""
+    arrival = F.struct("received_at", "message_id")
 
     def handle(arrivals: DataFrame, batch_id: int) -> None:
         spark = arrivals.sparkSession
         output = velocity_table(spark, job)
-        last_seen = UpsertTable(spark, job.path("last_seen"), ["customer_id"])
+        last_seen = UpsertTable(spark, job.path("last_seen"), ["customer_id"], for_lookups=True)
         with cached(arrivals):
             timeline = arrivals.withColumns({"n": F.lit(1), "batch_id": F.lit(batch_id)})
+            seen = arrivals.select("customer_id", arrival.alias("latest"), F.lit(batch_id).alias("batch_id"))
             if not last_seen.is_empty(batch_id):
-                earlier = _earlier_arrivals(arrivals, last_seen.rows_for(arrivals, batch_id), output, batch_id)
+                known = checkpoint(last_seen.rows_for(arrivals, batch_id))
+                report_overtaken(join_customers(arrivals, known, "inner").where(arrival < known.latest), job, batch_id)
+                earlier = _earlier_arrivals(arrivals, known, output, batch_id)
                 timeline = timeline.unionByName(earlier, allowMissingColumns=True)
+                for past in (known.select("customer_id", "latest"), timeline.select("customer_id", "batch_id")):
+                    seen = seen.unionByName(past, allowMissingColumns=True)
             output.append(_velocity(timeline), batch_id)
-            latest = timeline.groupBy("customer_id").agg(
-                F.max("received_at").alias("received_at"), F.min("batch_id").alias("first_batch")
-            )
-            last_seen.upsert(latest, batch_id)
+            summary = [F.max("latest").alias("latest"), F.min("batch_id").alias("first_batch")]
+            last_seen.upsert(seen.groupBy("customer_id").agg(*summary), batch_id)
 
     return job.start(decode_messages(envelopes).where("customer_id IS NOT NULL").select(*_ARRIVAL), handle)
 
@@ -53,12 +59,12 @@ def _earlier_arrivals(arrivals: DataFrame, last_seen: DataFrame, output: AppendT
     The latest arrival only supplies the gap, so it counts as 0 messages.
     """
     horizon = time_literal(arrivals.selectExpr("string(min(received_at) - INTERVAL 24 HOURS)").first()[0])
-    is_recent = F.col("received_at") > horizon
-    latest = last_seen.select("customer_id", "received_at", F.lit(0).alias("n"))
-    first_batch = last_seen.where(is_recent).agg(F.min("first_batch")).first()[0]
+    latest = last_seen.select("customer_id", "latest.received_at", F.lit(0).alias("n"))
+    first_batch = last_seen.where(F.col("latest.received_at") > horizon).agg(F.min("first_batch")).first()[0]
     if first_batch is None:
         return latest
-    handled = output.read_batches(range(first_batch, batch_id)).where(is_recent)
+    may_count = (F.col("received_at") > horizon) & key_ranges(arrivals, "customer_id")
+    handled = output.read_range(first_batch, batch_id).where(may_count)
     recent = join_customers(handled, arrivals.select("customer_id").distinct(), "left_semi")
     counted = recent.select("customer_id", "received_at", F.lit(1).alias("n"), "batch_id")
     return counted.unionByName(latest, allowMissingColumns=True)

@@ -5,9 +5,10 @@ from unittest.mock import Mock
 import pytest
 
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
+from ledgerwatch.sources.lookups import matching, sorted_once
 from ledgerwatch.sources.storage import shared_folder, write_table
 from tests.comparison import rows_of
-from tests.support import frame
+from tests.support import frame, rows_read_by
 
 
 def entries(spark, values):
@@ -36,6 +37,28 @@ def test_repeated_batch_replaces_itself_and_an_unfinished_one_is_invisible(spark
     assert rows_of(table.latest()) == [("c", 4)]
 
 
+def test_old_batches_are_read_from_a_few_merged_blocks(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), sort_by="key", merge_every=3)
+    for batch_id in [*range(1, 13), 12, 13]:
+        table.append(entries(spark, {f"k{batch_id}": batch_id}), batch_id)
+    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"0_9", "9_12", "batch_id=12", "batch_id=13"}
+    assert sorted(row.value for row in table.read().collect()) == list(range(1, 14))
+    assert sorted(rows_of(table.read_range(5, 11).drop("key"))) == [(n, n) for n in range(5, 11)]
+    assert spark.read.parquet(str(tmp_path)).count() == 13
+
+
+@pytest.mark.parametrize("n_recent", [0, 5, 5000])
+def test_lookup_of_recent_and_stray_keys_skips_most_of_a_sorted_table(spark, tmp_path, n_recent):
+    keys = spark.range(1_000_000).selectExpr("format_string('K%07d', id) AS key", "id")
+    table = sorted_once(keys, "key", str(tmp_path / "table"))
+    wanted = [f"K{n:07}" for n in (3, 400_000, *range(1_000_000 - n_recent, 1_000_000))]
+    spark.sparkContext.setJobGroup(str(tmp_path), "lookup")
+    found = matching(table, entries(spark, dict.fromkeys([*wanted, "absent", "", None])), "key").collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(row.key for row in found) == wanted
+    assert 0 < rows_read_by(spark, str(tmp_path)) < 100_000
+
+
 def test_upserts_and_removals_act_like_a_dict_across_snapshots(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), ["key"], max_changes=2), {}
     batches = [

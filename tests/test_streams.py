@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,9 +19,10 @@ from ledgerwatch.plans.catalog import jobs
 from ledgerwatch.plans.sql import definition, definition_names, with_definitions
 from ledgerwatch.schemas import ENVELOPE
 from ledgerwatch.sources.batch_tables import AppendTable
-from ledgerwatch.sources.tables import CSV_LINES, MESSAGES
+from ledgerwatch.sources.tables import CSV_LINES, MESSAGES, MODEL_BUNDLES
 from ledgerwatch.sources.topics import FolderTopic, publish
-from ledgerwatch.streaming import ingest, latency
+from ledgerwatch.streaming import ingest, latency, runner
+from ledgerwatch.streaming.arrival_order import out_of_order_table
 from ledgerwatch.streaming.runner import StreamJob
 from ledgerwatch.streaming.scoring import dead_letter_table, message_scorer, scored_table, start_scorer
 from tests import awkward
@@ -151,6 +153,30 @@ def test_first_start_skips_the_backlog_and_a_restart_does_not(spark, tmp_path, b
     assert sorted(row.message_id for row in scored_table(spark, job).read().collect()) == [3, 4, 5]
 
 
+def test_interrupted_first_start_still_skips_the_backlog(spark, tmp_path, monkeypatch):
+    topic, job = FolderTopic(str(tmp_path / "topic")), StreamJob(str(tmp_path / "scorer"))
+    topic.deliver(frame(spark, [{"message_id": 1, "payload": "{}"}], ENVELOPE))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(runner, "_ignore", Mock(side_effect=OSError("simulated stop")))
+        job.skip_backlog(topic.subscribe(spark))
+    job.skip_backlog(topic.subscribe(spark))
+    topic.deliver(frame(spark, [{"message_id": 2, "payload": "{}"}], ENVELOPE))
+    start_scorer(topic.subscribe(spark), message_scorer(BY_AMOUNT), job).awaitTermination()
+    assert [row.message_id for row in scored_table(spark, job).read().collect()] == [2]
+
+
+@pytest.mark.parametrize("name", ["stream_score_once", "stream_velocity_features", "stream_score_with_totals"])
+def test_message_that_a_later_arrival_overtook_is_reported(spark, tmp_path, caplog, name):
+    write_tables(tmp_path, **{MODEL_BUNDLES: awkward.tables()[MODEL_BUNDLES]})
+    for second in (5, 0):
+        message = {"message_id": second, "payload": '{"transaction_id": "T1", "customer_id": "A"}'}
+        add_rows(tmp_path, MESSAGES, [message | {"received_at": at(f"2024-05-01 12:00:0{second}")}])
+        jobs()[name](spark, str(tmp_path), str(tmp_path / "output"))
+    reported = out_of_order_table(spark, StreamJob(str(tmp_path / "output"))).read()
+    assert rows_of(reported) == [(0, at("2024-05-01 12:00:00"))]
+    assert "1 messages came after later arrivals" in caplog.text
+
+
 def test_scorer_that_first_started_from_the_beginning_never_skips_later(spark, tmp_path):
     topic, job = FolderTopic(str(tmp_path / "topic")), StreamJob(str(tmp_path / "scorer"))
     for message_id in (1, 2):
@@ -170,6 +196,19 @@ def test_latency_counts_the_records_that_meet_the_goal(spark):
     assert (summary.p50_seconds, summary.max_seconds) == (1.0, 3.5)
 
 
+def test_latency_percentiles_span_the_batches_of_a_run(spark, tmp_path):
+    job, columns = StreamJob(str(tmp_path)), {"received_at": "timestamp_ntz", "is_fraud": "int"}
+    for batch_id in range(4):
+        out = at("2024-01-01") + timedelta(minutes=batch_id)
+        delays = [timedelta(seconds=tenths / 10) for tenths in range(batch_id + 1, 101, 4)]
+        scored_table(spark, job).append(frame(spark, ({"received_at": out - d} for d in delays), columns), batch_id)
+        entry = frame(spark, [{"n_scored": 25, "readable_at": out}], {"n_scored": "int", "readable_at": "timestamp_ntz"})
+        latency.latency_table(spark, job).append(entry, batch_id)
+    run = latency.run_latency(spark, job).first()
+    assert (run.p50_seconds, run.p95_seconds, run.p99_seconds, run.max_seconds) == (5.0, 9.5, 9.9, 10.0)
+    assert (run.n_batches, run.n_scored, run.within_goal_pct) == (4, 100, 10.0)
+
+
 def test_running_scorer_reports_the_latency_of_every_batch(spark, tmp_path, caplog):
     topic, job = FolderTopic(str(tmp_path / "topic")), StreamJob(str(tmp_path / "scorer"), "50 milliseconds")
     monitor = latency.latency_monitor(spark, job, goal_seconds=0.0)
