@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.decisions import THRESHOLD
-from ledgerwatch.functions.draws import SEED
 from ledgerwatch.models.bundles import load_bundle
 from ledgerwatch.models.fitting import DEFAULT_SETTINGS, MissingClassError, ModelSettings
+from ledgerwatch.models.observed import select_on_observed
 from ledgerwatch.models.selection import train_and_select
 from ledgerwatch.operators.features import feature_names, feature_table
-from ledgerwatch.operators.profiling import class_counts
 from ledgerwatch.operators.sampling import shuffled
 from ledgerwatch.plans import catalog
 from ledgerwatch.plans.ledger import write_ingested
@@ -23,24 +22,18 @@ from ledgerwatch.plans.scoring import write_scored
 from ledgerwatch.plans.workflows import run_all_stages, run_on_dataset
 from ledgerwatch.schemas import TRANSACTION, ddl
 from ledgerwatch.session import build_session
-from ledgerwatch.sources import csv_dataset, synthetic, topics
+from ledgerwatch.sources import csv_dataset, topics
 from ledgerwatch.sources.csv_lines import read_delivered_files, validate_lines
 from ledgerwatch.sources.storage import exists, write_table
 from ledgerwatch.streaming.ingest import load_account, start_file_ingest
 from ledgerwatch.streaming.latency import latency_monitor
 from ledgerwatch.streaming.runner import StreamJob
 from ledgerwatch.streaming.scoring import message_scorer, start_scorer
+from ledgerwatch.streaming.totals import totals_keeper
 
 log = logging.getLogger(__name__)
 
 
-def generate(spark: SparkSession, args: Namespace) -> None:
-    """Write a synthetic labelled dataset, replacing an earlier one."""
-    rows = synthetic.synthetic_ledger(spark, args.legit, args.fraud, n_customers=args.customers, seed=args.seed)
-    csv_dataset.write_dataset(shuffled(rows, args.seed), f"{args.workdir}/dataset")
-    class_counts(rows).show()
-
-
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate delivered CSV files into a typed table and a quarantine."""
     tables = write_ingested(validate_lines(read_delivered_files(spark, args.files)), f"{args.workdir}/ingest")
@@ -68,20 +61,21 @@ def features(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train and compare the three classifiers, and save the best."""
-    run = train_and_select(_transactions(spark, args), f"{args.workdir}/training", _model_settings(args))
-    run.comparison.show(truncate=False)
+    ledger = _transactions(spark, args, all_columns=args.observed_features)
+    select = select_on_observed if args.observed_features else train_and_select
+    select(ledger, f"{args.workdir}/training", _model_settings(args)).comparison.show(truncate=False)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Send transactions to the topic as JSON messages."""
-    rows = _transactions(spark, args, generate_if_missing=False)
+    rows = _transactions(spark, args)
     if args.limit is not None:
         rows = shuffled(rows).limit(args.limit)
     log.info("Published %d messages", topics.publish(rows, _topic(args), keep_time=args.keep_time))
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Score the topic with the saved model; without a topic, score the transactions in batch."""
+    """Score the topic with the saved model and report running totals; without a topic, score the table in batch."""
     bundle = load_bundle(spark, args.model or f"{args.workdir}/training/bundle")
     topic = _topic(args)
     if not topic.is_available(spark):
@@ -91,8 +85,8 @@ def score(spark: SparkSession, args: Namespace) -> None:
     stream_job = StreamJob(f"{args.workdir}/scorer", args.interval)
     if args.from_latest:
         stream_job.skip_backlog(topic.subscribe(spark))
-    scorer = message_scorer(bundle, args.threshold)
-    start_scorer(topic.subscribe(spark), scorer, stream_job, latency_monitor(spark, stream_job)).awaitTermination()
+    hooks = latency_monitor(spark, stream_job), totals_keeper(spark, stream_job)
+    start_scorer(topic.subscribe(spark), message_scorer(bundle, args.threshold), stream_job, *hooks).awaitTermination()
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -133,13 +127,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _transactions(spark: SparkSession, args: Namespace, *, generate_if_missing: bool = True) -> DataFrame:
-    """``--input`` if it is given, otherwise the working folder's dataset, generated if there is none."""
+def _transactions(spark: SparkSession, args: Namespace, *, all_columns: bool = False) -> DataFrame:
+    """``--input`` if it is given, otherwise the working folder's dataset."""
     path = args.input or f"{args.workdir}/dataset"
-    if not args.input and generate_if_missing:
-        return csv_dataset.load_or_build(spark, path, lambda: shuffled(synthetic.synthetic_ledger(spark)))
     if exists(spark, path) and (path.endswith(".parquet") or exists(spark, f"{path}/*.parquet")):
-        return spark.read.schema(ddl(TRANSACTION)).parquet(path)
+        return (spark.read if all_columns else spark.read.schema(ddl(TRANSACTION))).parquet(path)
     return csv_dataset.read_dataset(spark, path)
 
 
@@ -185,16 +177,13 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(action=action)
         return options
 
-    options = command(generate, workdir)
-    options.add_argument("--legit", type=int, default=synthetic.DEFAULT_LEGIT_ROWS, help="legitimate rows")
-    options.add_argument("--fraud", type=int, default=synthetic.DEFAULT_FRAUD_ROWS, help="fraud rows")
-    options.add_argument("--customers", type=int, default=synthetic.DEFAULT_CUSTOMERS)
-    options.add_argument("--seed", type=int, default=SEED)
     command(ingest, workdir).add_argument("files", help="a delivered CSV file, or a folder of them")
     command(watch, workdir, trigger).add_argument("folder", help="the folder to which CSV files are delivered")
     command(profile, source)
     command(features, source)
-    command(train, source, models)
+    command(train, source, models).add_argument(
+        "--observed-features", action="store_true", help="use the data's own merchant types and extra numeric columns"
+    )
     options = command(publish, source, transport)
     options.add_argument("--limit", type=int, help="publish a repeatable random trial batch of this size")
     options.add_argument("--keep-time", action="store_true", help="keep the payment time instead of the send time")

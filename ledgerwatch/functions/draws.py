@@ -12,8 +12,3 @@ SEED = 42
 def draw(key: Column | str, seed: int, purpose: str) -> Column:
     """A uniformly distributed 64-bit integer. Draws for different purposes are independent."""
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), key)
-
-
-def uniform(key: Column | str, seed: int, purpose: str) -> Column:
-    """A uniformly distributed double in [0, 1)."""
-    return F.shiftrightunsigned(draw(key, seed, purpose), 11) / float(1 << 53)

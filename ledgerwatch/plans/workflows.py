@@ -9,7 +9,7 @@ from ledgerwatch.models.selection import select_best, train_and_select
 from ledgerwatch.plans.profiling import write_profile
 from ledgerwatch.plans.scoring import write_scored
 from ledgerwatch.sources.csv_dataset import read_dataset, write_dataset
-from ledgerwatch.sources.storage import output_folder, stage, write_table
+from ledgerwatch.sources.storage import output_folder, write_table
 from ledgerwatch.sources.tables import read_ledger
 from ledgerwatch.sources.topics import DEFAULT_TOPIC, FolderTopic, publish
 from ledgerwatch.streaming.runner import StreamJob
@@ -25,7 +25,7 @@ def run_all_stages(transactions: DataFrame, folder: str, settings: ModelSettings
 def run_on_dataset(spark: SparkSession, folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Profile, train on and score the folder's ``dataset``, and write a one-row ``summary`` of the run."""
     # The later stages make several narrow scans, so the CSV is parsed only once.
-    dataset = stage(read_dataset(spark, f"{folder}/dataset"), "dataset")
+    dataset = write_table(read_dataset(spark, f"{folder}/dataset"), f"{folder}/typed_dataset")
     profile = write_profile(dataset, f"{folder}/profile")
     training = train_and_select(dataset, f"{folder}/training", settings)
     bundle = load_bundle(spark, training.winner_path)
@@ -60,11 +60,11 @@ def live_scoring_run(
 ) -> DataFrame:
     """Train a model, publish the ledger, and score the published stream with the saved model.
 
-    Run again on the same ``output_dir`` after the messages were published, it only resumes the scorer.
+    Run again on the same ``output_dir`` once any message is on the topic, it delivers the rest and resumes the scorer.
     """
     folder = output_folder(spark, output_dir, "live-run")
     topic = FolderTopic(f"{folder}/{DEFAULT_TOPIC}")
-    if topic.read(spark).isEmpty():
+    if topic.resume(spark).n_sends == 0:
         ledger = read_ledger(spark, data_dir)
         select_best(ledger, f"{folder}/training", settings)
         publish(ledger, topic)

@@ -4,6 +4,7 @@ import json
 import math
 import random
 import re
+from unittest.mock import Mock
 
 import pytest
 
@@ -13,7 +14,7 @@ from ledgerwatch.sources.messages import decode_messages, validate_messages
 from ledgerwatch.sources.tables import read_ledger
 from ledgerwatch.sources.topics import FolderTopic, KafkaTopic, kafka_envelopes, publish
 from tests.comparison import assert_same_rows, rows_of
-from tests.support import at, frame
+from tests.support import at, frame, ledger_of
 
 # Broken and borderline payloads, made up for the test.
 TRICKY = [
@@ -24,6 +25,8 @@ TRICKY = [
     '{"amount": "x", "amount": 5}', '{"amount": 5, "amount": "x"}', '{"amount": 5, "amount": null}',
     '{"country": 1, "country": "IN"}', '{"country": "IN", "country": 1}', '{"am\\u006funt": 3}',
     '{"hour_of_day": 99999999999, "hour_of_day": 3}', '{"country": {"a": 1, "a": 2}}', '{"amount": {"a": 1, "a": 2}}',
+    '{"transaction_id":"123","country":{"a":1,"a":2},"country":"IN"}', '{"amount": {"a": 1, "a": 2}, "amount": 5}',
+    '{"country": "1\\": ", "customer_id" : "2\\\\", "memo": ["a", ":"]}', '{"country": "1' + '\\"' * 20_000 + '"}',
     '{"memo": "' + "long " * 20_000 + '", "amount": 1}',
 ]
 VALUES = [
@@ -113,6 +116,16 @@ def test_publishing_twice_keeps_ids_unique_and_can_keep_the_payment_time(spark,
     assert_same_rows(rows_of(decoded.select("transaction_id", "event_time")), times * 2)
 
 
+def test_send_that_stops_before_its_receipt_delivers_nothing_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    ledger, topic = ledger_of(spark, [{}] * 9), FolderTopic(str(tmp_path / "topic"))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr("ledgerwatch.sources.topics.put_marker", Mock(side_effect=OSError("simulated stop")))
+        publish(ledger, topic)
+    assert topic.read(spark).count() == 0
+    assert publish(ledger, topic) == topic.read(spark).count() == 9
+    assert publish(ledger_of(spark, []), topic) == 0
+
+
 def test_publishing_stops_when_the_ledger_is_missing(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bank_transactions is missing"):
         publish_transactions(spark, str(tmp_path))
@@ -123,6 +136,7 @@ def test_kafka_sends_are_fully_acknowledged_and_reads_start_at_the_end():
     sending = {"topic": "transactions", "kafka.acks": "all", "kafka.retries": "3"}
     assert topic.writer_options().items() >= sending.items()
     assert topic.reader_options().items() >= {"subscribe": "transactions", "startingOffsets": "latest"}.items()
+    assert int(topic.reader_options()["maxOffsetsPerTrigger"]) > 0
 
 
 def test_kafka_records_get_ids_that_differ_across_partitions(spark):

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerwatch.cli import main
@@ -11,11 +12,13 @@ from ledgerwatch.operators.features import MODEL_FEATURES
 from ledgerwatch.operators.scoring import score_transactions
 from ledgerwatch.plans.catalog import jobs
 from ledgerwatch.plans.workflows import end_to_end_run, live_scoring_run
+from ledgerwatch.sources import topics
+from ledgerwatch.sources.csv_dataset import write_dataset
 from ledgerwatch.sources.csv_lines import HEADER
 from ledgerwatch.sources.tables import LEDGER, read_ledger
 from tests import awkward
 from tests.comparison import assert_same_rows, rows_of
-from tests.support import SMALL_MODELS
+from tests.support import SMALL_MODELS, made_up_ledger
 
 
 def test_run_summary_agrees_with_the_ledger_and_the_written_tables(spark, awkward_dir, tmp_path):
@@ -40,9 +43,25 @@ def test_live_run_equals_batch_scoring_and_repeats_nothing_when_started_again(sp
     assert means[1] > means[0]
 
 
-def test_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):
+def test_live_run_that_stops_while_publishing_still_scores_every_row_once(spark, tmp_path, monkeypatch):
+    made_up_ledger(spark, 3000).repartition(3).write.parquet(str(tmp_path / f"{LEDGER}.parquet"))
+    topic, move_into = topics.FolderTopic(str(tmp_path / "run/transactions")), topics.move_into
+
+    def move_and_stop(*arguments):
+        move_into(*arguments)
+        raise OSError("simulated stop")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated stop"):
+        patch.setattr(topics, "move_into", move_and_stop)
+        live_scoring_run(spark, str(tmp_path), str(tmp_path / "run"), settings=SMALL_MODELS)
+    assert 0 < topic.read(spark).count() < 3000
+    scored = live_scoring_run(spark, str(tmp_path), str(tmp_path / "run"), settings=SMALL_MODELS)
+    assert sorted(rows_of(scored.select("transaction_id"))) == [(f"T{n:07}",) for n in range(3000)]
+
+
+def test_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys, caplog):
     workdir = ["--workdir", str(tmp_path)]
-    assert main(["generate", *workdir, "--legit", "950", "--fraud", "50", "--customers", "40"]) == 0
+    write_dataset(made_up_ledger(spark, 1000), str(tmp_path / "dataset"))
     assert main(["features", *workdir]) == 0
     assert capsys.readouterr().out.splitlines()[-24:] == list(MODEL_FEATURES)
     assert main(["train", *workdir, "--trees", "3", "--stages", "2"]) == 0
@@ -50,10 +69,11 @@ def test_stages_run_one_by_one_from_the_command_line(spark, tmp_path, capsys):
         assert main(["publish", *workdir, "--limit", "30"]) == 0
         assert main(["score", *workdir]) == 0
         assert spark.read.parquet(str(tmp_path / "scorer/scored")).count() == n_scored
+    assert re.findall(r"Processed (\d+) messages", caplog.text) == ["20", "40", "60"]
 
 
 def test_run_without_an_input_keeps_the_dataset_that_is_there(spark, tmp_path):
-    assert main(["generate", "--workdir", str(tmp_path), "--legit", "180", "--fraud", "20"]) == 0
+    write_dataset(made_up_ledger(spark, 200), str(tmp_path / "dataset"))
     assert main(["run", "--workdir", str(tmp_path), "--trees", "2", "--stages", "1"]) == 0
     assert spark.read.parquet(str(tmp_path / "summary")).first().n_scored == 200
 
@@ -67,9 +87,10 @@ def test_scorer_falls_back_to_batch_without_a_topic(spark, small_dir, tmp_path):
 
 
 def test_missing_inputs_end_with_a_clear_message(spark, tmp_path, caplog):
-    assert main(["publish", "--workdir", str(tmp_path)]) == 1
-    assert main(["score", "--workdir", str(tmp_path)]) == 1
-    assert "dataset is missing" in caplog.text and "train one first" in caplog.text
+    for command in ("profile", "features", "train", "publish", "run", "score"):
+        assert main([command, "--workdir", str(tmp_path)]) == 1
+    assert caplog.text.count("dataset is missing") == 5 and "train one first" in caplog.text
+    assert not list(tmp_path.iterdir())
 
 
 def test_delivered_files_are_loaded_from_the_command_line(spark, tmp_path, caplog):
