@@ -49,7 +49,7 @@ def select_on_observed(ledger: DataFrame, output_dir: str, settings: ModelSettin
 
 
 def rescored(run: Selection) -> DataFrame:
-    """The labelled rows with their unscaled ``inputs``, scored by the winner as reloaded, in its saved feature order."""
+    """The labelled rows with their unscaled ``inputs``, scored by the reloaded winner in its saved feature order."""
     saved = load_bundle(run.matrix.sparkSession, run.winner_path)
     winner = saved.renamed({name: column for column, name in run.names.items()})
     return winner.score(with_history_inputs(run.matrix, winner.features)).select(

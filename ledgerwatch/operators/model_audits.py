@@ -59,7 +59,7 @@ def pattern_recall(ledger: DataFrame, bundle: Bundle) -> DataFrame:
 def shadow_comparison(
     messages: DataFrame, registry: DataFrame, incumbent: str = LIVE_MODEL, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """Replay messages through a table of bundles in one pass, counting the alerts each gains and loses on one of them."""
+    """Replay messages once through a table of bundles, counting the alerts each gains and loses on the incumbent."""
     served = named_bundle(registry, incumbent).score(with_serving_inputs(messages), "incumbent_score")
     scores = align_to_bundles(served, registry).select("model_name", "score", "incumbent_score")
     flagged, flagged_now = F.col("score") >= threshold, F.col("incumbent_score") >= threshold

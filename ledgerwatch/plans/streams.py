@@ -54,7 +54,8 @@ def stream_score_once(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_score_with_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the topic against each known customer's own spending instead of the new-customer baseline."""
     job = StreamJob(output_folder(spark, output_dir, "baseline-scorer"))
-    baseline = sorted_once(customer_baseline(read_ledger(spark, data_dir)), "customer_id", job.path("customer_baseline"))
+    ledger = read_ledger(spark, data_dir)
+    baseline = sorted_once(customer_baseline(ledger), "customer_id", job.path("customer_baseline"))
     scorer = scoring.baseline_scorer(live_bundle(spark, data_dir), baseline)
     scoring.start_scorer(topic_stream(spark, data_dir), scorer, job).awaitTermination()
     records = scoring.scored_table(spark, job).read()

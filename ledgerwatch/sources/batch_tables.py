@@ -41,11 +41,11 @@ class AppendTable:
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The completely written batches, in order."""
-        return [batch_id for batch_id in self._begun(before) if is_complete(self.spark, self._folder(batch_id))]
+        return list(filter(self._is_complete, self._begun(before)))
 
     def last_batch_id(self, before: int | None = None) -> int | None:
         """The last of the ``batch_ids``, found without looking into the others."""
-        return next((each for each in reversed(self._begun(before)) if is_complete(self.spark, self._folder(each))), None)
+        return next(filter(self._is_complete, reversed(self._begun(before))), None)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of the given batches, with their ``batch_id``."""
@@ -57,7 +57,7 @@ class AppendTable:
         """The rows from batch ``first`` on, with their ``batch_id``."""
         blocks = [block for block in self._blocks(before) if block.stop > first]
         loose = (each for each in self._begun(before) if each >= first and not any(each in block for block in blocks))
-        loose = [each for each in loose if is_complete(self.spark, self._folder(each))]
+        loose = list(filter(self._is_complete, loose))
         if not blocks:
             return self.read_batches(loose)
         merged = self.spark.read.parquet(*map(self._block_folder, blocks)).where(F.col("batch_id") >= first)
@@ -75,6 +75,9 @@ class AppendTable:
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
 
+    def _is_complete(self, batch_id: int) -> bool:
+        return is_complete(self.spark, self._folder(batch_id))
+
     def _block_folder(self, block: range) -> str:
         return f"{self.path}/_merged/{block.start}_{block.stop}"
 

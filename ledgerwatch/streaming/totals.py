@@ -33,7 +33,7 @@ def counted_table(spark: SparkSession, job: StreamJob) -> AppendTable:
 
 
 def totals_keeper(spark: SparkSession, job: StreamJob, report_every: int = 20) -> Callable[[int], None]:
-    """An ``on_scored`` hook that fills ``counted_table``. It runs once the alerts are out, so it does not delay them."""
+    """An ``on_scored`` hook that fills ``counted_table``. It runs after the batch's alerts are out."""
     ends = AppendTable(spark, job.path("batch_totals"))
     arrival = F.struct("received_at", "message_id")
 

@@ -22,7 +22,8 @@ from tests.support import SMALL_MODELS, made_up_ledger, write_tables
 
 def test_each_fold_is_scored_by_fits_on_the_other_four(spark, small_dir, tmp_path):
     scores = training.cross_validate_models(spark, small_dir, str(tmp_path), settings=SMALL_MODELS)
-    folds, metrics, summary = (spark.read.parquet(str(tmp_path / name)) for name in ("folds", "fold_metrics", "summary"))
+    written = ("folds", "fold_metrics", "summary")
+    folds, metrics, summary = (spark.read.parquet(str(tmp_path / name)) for name in written)
     dealt = ["transaction_id", "label", "fold"]
     assert_same_rows(rows_of(folds.drop("fold")), rows_of(feature_matrix(spark, small_dir)))
     assert_same_rows(rows_of(scores.select(dealt)), rows_of(folds.select(dealt)) * 3)
@@ -95,7 +96,8 @@ def test_calibration_equals_the_max_min_formula(spark, tmp_path):
     dice = random.Random(1)
     drawn = [(model, dice.randrange(2, 30) / 32) for model in ("m", "M") for _ in range(150)]
     logged = [(model, int(dice.random() < score), score) for model, score in drawn]
-    logged += [("m", None, 0.0), ("m", None, 0.51), ("m", None, 1.0), ("m", 1, None), ("new", None, 0.5), ("one", 1, 0.2)]
+    logged += [("m", None, 0.0), ("m", None, 0.51), ("m", None, 1.0), ("m", 1, None)]
+    logged += [("new", None, 0.5), ("one", 1, 0.2)]
     rows = [(model, f"T{n}", label, score) for n, (model, label, score) in enumerate(logged)]
     repeated = rows + rows[:40]
 

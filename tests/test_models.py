@@ -129,7 +129,8 @@ def test_default_trees_have_their_full_size(full_size):
 def test_forest_balances_the_classes_and_boosting_does_not(spark):
     rows = spark.range(4000).selectExpr("id AS transaction_id", "int(id < 400) AS label", "double(id % 2) AS amount")
     fitted = fitting.fit_all(fitting.TrainingSet.of(rows, ["amount"]), SMALL_MODELS)
-    scores = {name: bundle.score(with_history_inputs(rows, ["amount"])).first().score for name, bundle in fitted.items()}
+    inputs = with_history_inputs(rows, ["amount"])
+    scores = {name: bundle.score(inputs).first().score for name, bundle in fitted.items()}
     assert scores == pytest.approx({LOGISTIC_REGRESSION: 0.5, RANDOM_FOREST: 0.5, GRADIENT_BOOSTING: 0.1}, abs=0.07)
 
 

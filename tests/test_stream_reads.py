@@ -29,7 +29,10 @@ def after(seconds):
 def run_bursts(spark, job, sightings):
     """Deliver one batch of (customer, id, seconds), and return the rows that handling it read."""
     topic = FolderTopic(job.path("topic"))
-    payloads = ({"customer_id": who, "transaction_id": what, "transaction_dt": str(after(n))} for who, what, n in sightings)
+    payloads = (
+        {"customer_id": customer, "transaction_id": transaction, "transaction_dt": str(after(seconds))}
+        for customer, transaction, seconds in sightings
+    )
     topic.deliver(frame(spark, ({"payload": json.dumps(payload)} for payload in payloads), ENVELOPE).coalesce(1))
     query = bursts.start_velocity_bursts(topic.subscribe(spark), job)
     query.awaitTermination()

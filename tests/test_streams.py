@@ -10,6 +10,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ledgerwatch.functions.temporal import time_literal
 from ledgerwatch.models.bundles import LogisticBundle, Term
@@ -202,7 +203,7 @@ def test_latency_percentiles_span_the_batches_of_a_run(spark, tmp_path):
         out = at("2024-01-01") + timedelta(minutes=batch_id)
         delays = [timedelta(seconds=tenths / 10) for tenths in range(batch_id + 1, 101, 4)]
         scored_table(spark, job).append(frame(spark, ({"received_at": out - d} for d in delays), columns), batch_id)
-        entry = frame(spark, [{"n_scored": 25, "readable_at": out}], {"n_scored": "int", "readable_at": "timestamp_ntz"})
+        entry = spark.range(1).select(F.lit(25).alias("n_scored"), time_literal(str(out)).alias("readable_at"))
         latency.latency_table(spark, job).append(entry, batch_id)
     run = latency.run_latency(spark, job).first()
     assert (run.p50_seconds, run.p95_seconds, run.p99_seconds, run.max_seconds) == (5.0, 9.5, 9.9, 10.0)

@@ -70,7 +70,10 @@ EXPECTED = {
         "feature IN ('amount', 'is_online')",
         [("amount", -10.0, 70.0, 4.5 / 6), ("is_online", 0.0, 0.0, 0.5)],
     ),
-    "risk_segments": ("true", [("X", 1, 0, 2, 1, 50.0, 1.0), ("X", 0, 1, 1, 1, 100.0, 2.0), ("x", 0, 1, 1, 0, 0.0, 0.0)]),
+    "risk_segments": (
+        "true",
+        [("X", 1, 0, 2, 1, 50.0, 1.0), ("X", 0, 1, 1, 1, 100.0, 2.0), ("x", 0, 1, 1, 0, 0.0, 0.0)],
+    ),
     # The edges are -30, -30, 10, 10, 10, 10, 50, 50 and 200.
     "amount_drift": (
         "n_ledger + n_topic > 0",
