@@ -46,12 +46,16 @@ class Zone(IntEnum):
 
 
 class Block(NamedTuple):
-    """``slot`` stands for the path of elements around the text, which pages of one template have in common."""
+    """``slot`` stands for the path of elements around the text, which pages of one template have in common.
+
+    ``shared_depth`` is the number of elements that enclose both this block and the one before it.
+    """
 
     text: str
     slot: int
     zone: int
     is_title: bool
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -80,6 +84,7 @@ class _BlockReader(HTMLParser):
         super().__init__()
         self._open = [_Element()]
         self._n_open = Counter()
+        self._shared_depth = 0
         self._enclosing_suspect = [0]
         self._pieces: list[tuple[str, _Element]] = []
         self._found: list[tuple[Block, int]] = []
@@ -102,6 +107,7 @@ class _BlockReader(HTMLParser):
             if closing in _BLOCK_TAGS:
                 self._end_block()
             self._n_open[self._open.pop().tag] -= 1
+            self._shared_depth = min(self._shared_depth, len(self._open))
             if closing == tag:
                 break
 
@@ -159,9 +165,10 @@ class _BlockReader(HTMLParser):
             holder = self._open[self._open[-1].block_depth]
             linked = sum(len(data.strip()) for data, element in pieces if element.in_link)
             unlinked = sum(len(data.strip(" \t\r\n|/>»·•-")) for data, element in pieces if not element.in_link)
-            is_menu = holder.zone < Zone.ARTICLE and holder.tag != "h1" and linked > _MAX_LINK_SHARE * (linked + unlinked)
-            zone = Zone.FURNITURE if is_menu else holder.zone
-            self._found.append((Block(text, holder.slot, zone, holder.tag == "h1"), holder.suspect))
+            is_title, mostly_links = holder.tag == "h1", linked > _MAX_LINK_SHARE * (linked + unlinked)
+            zone = Zone.FURNITURE if mostly_links and holder.zone < Zone.ARTICLE and not is_title else holder.zone
+            self._found.append((Block(text, holder.slot, zone, is_title, self._shared_depth), holder.suspect))
+            self._shared_depth = len(self._open)
 
 
 def _naming_words(attributes: Mapping[str, str]) -> set[str]:

@@ -11,13 +11,15 @@ another page copies or quotes it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from ledgerwatch.llm.html_blocks import Zone, page_blocks
+from ledgerwatch.llm.html_blocks import Block, Zone, page_blocks
 from ledgerwatch.llm.staging import lookup_table
 from ledgerwatch.llm.words import (
     SPACED_WORD,
@@ -30,8 +32,7 @@ from ledgerwatch.llm.words import (
 )
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
-_BLOCK = pa.struct({"text": pa.string(), "slot": pa.int64(), "zone": pa.int8(), "is_title": pa.bool_()})
-_BLOCKS = "array<struct<text: string, slot: bigint, zone: tinyint, is_title: boolean>>"
+_BLOCKS = pa.list_(pa.struct(zip(Block._fields, (pa.string(), pa.int64(), pa.int8(), pa.bool_(), pa.int32()))))
 
 
 @dataclass(frozen=True)
@@ -71,7 +72,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     needed = F.greatest(F.count("*") / settings.part_pages, F.sum(F.length("html")) / settings.part_bytes)
     large_hosts = hosted.groupBy("host").agg(F.ceil(needed).alias("n_parts")).where("n_parts > 1")
 
-    @F.arrow_udf(_BLOCKS)
+    @F.arrow_udf(from_arrow_type(_BLOCKS))
     def visible_blocks(documents: pa.Array) -> pa.Array:
         return pa.concat_arrays([_parse(documents[part].to_pylist()) for part in small_slices(documents)])
 
@@ -89,7 +90,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
 
 
 def _parse(documents: Sequence[bytes]) -> pa.Array:
-    return pa.array([page_blocks(html.decode(errors="replace")) for html in documents], pa.list_(_BLOCK))
+    return pa.array([page_blocks(html.decode(errors="replace")) for html in documents], _BLOCKS)
 
 
 @dataclass(frozen=True)
@@ -103,17 +104,19 @@ class _Blocks:
     slot: np.ndarray
     zone: np.ndarray
     is_title: np.ndarray
+    shared_depth: np.ndarray
 
     @classmethod
     def of(cls, pages: pa.ListArray) -> "_Blocks":
-        texts, slot, zone, is_title = pages.flatten().flatten()
+        texts, slot, *marks = pages.flatten().flatten()
         texts, counts = texts.to_pylist(), pages.value_lengths().to_numpy()
         bounds = np.concatenate([[0], np.cumsum(counts)])
         seen = {}
         versions = [seen.setdefault(tuple(texts[start:end]), len(seen)) for start, end in zip(bounds, bounds[1:])]
         page = np.repeat(np.arange(len(pages)), counts)
         slot = np.unique(slot.to_numpy(), return_inverse=True)[1]
-        return cls(texts, bounds, page, np.array(versions)[page], slot, zone.to_numpy(), np.array(is_title, bool))
+        marks = (mark.to_numpy(zero_copy_only=False) for mark in marks)
+        return cls(texts, bounds, page, np.array(versions)[page], slot, *marks)
 
     def page_total(self, values: np.ndarray) -> np.ndarray:
         """For each block, the sum of ``values`` over its page."""
@@ -122,12 +125,13 @@ class _Blocks:
 
 def _extract(part: pa.Table, settings: ExtractionSettings) -> pa.Table:
     blocks = _Blocks.of(part["blocks"].combine_chunks())
-    repeated = _boilerplate(blocks, settings) if blocks.texts else np.zeros(0, bool)
-    kept = _within_article(blocks, ~repeated & (blocks.zone != Zone.FURNITURE))
-    texts = [
-        "\n\n".join(blocks.texts[block] for block in range(start, end) if kept[block])
-        for start, end in zip(blocks.bounds, blocks.bounds[1:])
-    ]
+    repeated, in_body = _boilerplate(blocks, settings) if blocks.texts else np.zeros((2, 0), bool)
+    kept, texts = _within_article(blocks, ~repeated & (blocks.zone != Zone.FURNITURE)), []
+    for page in map(slice, blocks.bounds, blocks.bounds[1:]):
+        if Zone.ARTICLE not in blocks.zone[page][kept[page]]:
+            anchors = blocks.is_title[page] & kept[page], in_body[page] & kept[page]
+            kept[page] &= _implied_article(*anchors, blocks.shared_depth[page])
+        texts.append("\n\n".join(compress(blocks.texts[page], kept[page])))
     return pa.table(
         {
             "page_id": part["page_id"],
@@ -140,8 +144,8 @@ def _extract(part: pa.Table, settings: ExtractionSettings) -> pa.Table:
     )
 
 
-def _boilerplate(blocks: _Blocks, settings: ExtractionSettings) -> np.ndarray:
-    """Which blocks the host's template, rather than a page's author, has put there."""
+def _boilerplate(blocks: _Blocks, settings: ExtractionSettings) -> tuple[np.ndarray, np.ndarray]:
+    """Which blocks the host's template has put there, and which are in the slot that holds its articles."""
     stream = [f"<{slot}> {text} </{slot}>".encode() for slot, text in zip(blocks.slot.tolist(), blocks.texts)]
     tokens = Words.of(stream, SPACED_WORD)
     n_tokens, owners = np.diff(tokens.bounds), tokens.owners()
@@ -168,7 +172,7 @@ def _boilerplate(blocks: _Blocks, settings: ExtractionSettings) -> np.ndarray:
 
     is_copy = blocks.page_total(shared * in_body) >= settings.copy_coverage * blocks.page_total(n_tokens * in_body)
     protected = marked & (blocks.is_title | (in_body & is_copy))
-    return (np.where(in_template, shared, sitewide) >= settings.block_coverage * n_tokens) & ~protected
+    return (np.where(in_template, shared, sitewide) >= settings.block_coverage * n_tokens) & ~protected, in_body
 
 
 def _pages_per_run(tokens: np.ndarray, page: np.ndarray, version: np.ndarray, run_tokens: int) -> np.ndarray:
@@ -197,3 +201,12 @@ def _within_article(blocks: _Blocks, kept: np.ndarray) -> np.ndarray:
         trusted = has_title | (4 * blocks.page_total(sizes * inside) >= blocks.page_total(sizes * kept))
         kept = inside | (kept & (~trusted | (blocks.is_title & ~has_title & (blocks.zone >= Zone.MAIN))))
     return kept
+
+
+def _implied_article(is_title: np.ndarray, in_body: np.ndarray, shared_depth: np.ndarray) -> np.ndarray | bool:
+    """On a page that marks no article, the smallest element around its title and body; all of it without those."""
+    if not (is_title.any() and (in_body & ~is_title).any()):
+        return True
+    first, *_, last = np.flatnonzero(is_title | in_body)
+    element = np.cumsum(shared_depth < shared_depth[first + 1 : last + 1].min())
+    return element == element[first]

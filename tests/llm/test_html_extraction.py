@@ -20,7 +20,7 @@ def extracted(spark, rows, settings=ExtractionSettings()):
 
 
 def article(seed):
-    answer = random.Random(seed).choice(["Yes.", "No.", "Maybe.", "Never.", "Why?"])
+    answer = ["Yes.", "No.", "Maybe."][seed % 3]
     return [prose((seed, "title"), 4), prose((seed, 1), 60), answer, prose((seed, 2), 45)]
 
 
@@ -57,11 +57,12 @@ def test_repeats_alone_find_the_template_and_spare_copied_articles(spark, part_p
 
 def test_marked_articles_lose_a_sitewide_notice_but_not_a_copied_text(spark):
     def page(n, blocks, notice=""):
-        return f"<article><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}<div>{notice}</div></article><footer>{n}</footer>"
+        body = f"<h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}"
+        return f"<article>{body}<div>{notice}</div></article><footer>{n}</footer>"
 
     rows = [(n, "http://news.example", page(n, article(n), prose("notice", 12))) for n in range(8)]
-    rows += [(n, "http://mirror.example", page(n, article("copied"))) for n in range(8, 20)]
-    assert extracted(spark, rows) == Counter((n, "\n\n".join(article(n if n < 8 else "copied"))) for n in range(20))
+    rows += [(n, "http://mirror.example", page(n, article(8))) for n in range(8, 20)]
+    assert extracted(spark, rows) == Counter((n, "\n\n".join(article(min(n, 8)))) for n in range(20))
 
 
 def test_markup_decides_on_hosts_with_one_page(spark):
@@ -76,6 +77,9 @@ def test_markup_decides_on_hosts_with_one_page(spark):
         ),
         '<div><a href="/">Home</a> | <a href="/a">About</a></div><p>Read <a>this</a> sentence': "Read this sentence",
         '<pre><code><span class="comment"># why</span> x</code></pre><![odd[ y ]]></b></div><p>z': "# why x\n\nz",
+        "<p>Site<div><div><h1>Title</h1><p>Lead</div><div><p>A long body</div><ul><li>end</ul></div><div><p>First!": (
+            "Title\n\nLead\n\nA long body\n\nend"
+        ),
         "<nav>only a menu</nav>": "",
         "<div>" * 5000 + "deep": "deep",
     }
