@@ -58,7 +58,7 @@ def place_pieces(
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of placed token pieces: its ``ids`` end to end, and each piece's ``doc_ids`` and ``offsets``.
+    """One row per sequence of placed token pieces: their ``ids`` end to end, ``doc_ids`` and ``offsets``.
 
     The offsets are what a trainer needs to keep attention within a document.
     """

@@ -19,7 +19,7 @@ _TOLERANCE = 1e-9
 
 
 class Placement(NamedTuple):
-    """From rank ``first_rank`` on, ``n_pieces`` pieces of a length go ``per_sequence`` to each of a run of sequences."""
+    """From ``first_rank`` on, ``n_pieces`` of a length go ``per_sequence`` to each of a run of sequences."""
 
     length: int
     first_rank: int

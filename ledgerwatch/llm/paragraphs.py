@@ -55,7 +55,7 @@ class ParagraphSettings:
 
 
 def paragraphs(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """``doc_id``, the words from ``start`` up to ``end``, a hash of that ``content``, and a key for each of its ``bands``.
+    """``doc_id``, the words from ``start`` up to ``end``, a hash of that ``content``, and the keys of its ``bands``.
 
     Floating paragraphs overlap and must match exactly, so their content is their only key and ``bands`` is null.
     """

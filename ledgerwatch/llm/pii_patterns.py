@@ -76,14 +76,15 @@ KINDS = (
     Kind("iban", r"[A-Z]{2}\d{2} ?[A-Z0-9]{4}(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?"),
     Kind(
         "ipv6",
-        rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}|(?=[A-Fa-f:]{{0,30}}\d)(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}})",
+        rf"{_HEXTET}:(?:(?:{_HEXTET}:){{6}}{_HEXTET}"
+        rf"|(?=[A-Fa-f:]{{0,30}}\d)(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}})",
     ),
     Kind("card", r"\d{4}(?:(?:[ -]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5})"),
     Kind("national_id", r"\d{3}-\d{2}-\d{4}"),
     Kind("ipv4", rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Kind(
         "phone",
-        r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})",
+        r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})",
         r"(\+\d{1,3}(?=\D)|\+\d|1(?=\D)|)(.+)",
     ),
     Kind(

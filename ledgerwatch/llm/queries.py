@@ -25,19 +25,13 @@ N_SHARDS = 8
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
-COLUMNS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-}
-
 # Anyone can read this key and test guesses with it. It is for trial runs; set your own for data that is shared.
 _TRIAL_KEY = "ledgerwatch-trial"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with its declared schema."""
-    return spark.read.schema(COLUMNS[name]).parquet(table_path(spark, data_dir, name))
+    """The input table ``documents``, ``pages`` or ``benchmark``, with whatever further columns it has."""
+    return spark.read.parquet(table_path(spark, data_dir, name))
 
 
 def surrogate_key(spark: SparkSession) -> str:

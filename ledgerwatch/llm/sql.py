@@ -34,7 +34,8 @@ FROM docs LEFT JOIN hits USING (doc_id)
 LICENSE_PHRASES = f"""
 WITH docs AS (SELECT doc_id, {_PLAIN_WORDS} AS words FROM documents),
 phrases(label, phrase) AS (
-    VALUES ('cc-by', ['cc', 'by']), ('gpl', ['general', 'public', 'license']), ('reserved', ['all', 'rights', 'reserved'])
+    VALUES ('cc-by', ['cc', 'by']), ('gpl', ['general', 'public', 'license']),
+           ('reserved', ['all', 'rights', 'reserved'])
 ),
 places AS (
     SELECT doc_id, label, unnest([i FOR i IN range(len(words)) IF words[i + 1:i + len(phrase)] = phrase]) AS word

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from ledgerwatch.llm.linking import LINKS, components, spanning_links, tiles
 from ledgerwatch.llm.paragraphs import ParagraphSettings, paragraphs
@@ -27,7 +28,6 @@ _REWRITE = pa.struct(
         "removed": pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "source_id": pa.int64()})),
     }
 )
-_REMOVED = "array<struct<start: int, end: int, source_id: bigint>>"
 
 
 def remove_repeated_passages(docs: DataFrame, settings: ParagraphSettings = ParagraphSettings()) -> DataFrame:
@@ -209,10 +209,10 @@ def _excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
 def _rewrite() -> Column:
     """The shortened text and its cuts. Texts without any cut are not sent to Python."""
 
-    @F.arrow_udf(f"text binary, removed {_REMOVED}")
+    @F.arrow_udf(from_arrow_type(_REWRITE))
     def apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        pairs = zip(texts, cuts, strict=True)
-        return pa.array([_cut_text(text.as_py(), own.as_py()) if own.is_valid else None for text, own in pairs], _REWRITE)
+        pairs = ((text.as_py(), own.as_py()) for text, own in zip(texts, cuts, strict=True))
+        return pa.array([_cut_text(text, own) if own else None for text, own in pairs], _REWRITE)
 
     return apply_cuts(F.when(F.col("cuts").isNotNull(), F.col("row.text").cast("binary")), "cuts")
 

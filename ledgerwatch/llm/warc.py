@@ -26,6 +26,7 @@ _ARCHIVE_BYTES = 1 << 30
 _BUFFER_BYTES = 1 << 22
 _BATCH_ROWS = 2_000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NO_URL = "about:invalid"
 _RECORDS = pa.schema(
     {
@@ -107,7 +108,7 @@ def _content_key() -> Column:
 
 def _page_record(page: Mapping, original: Mapping | None, payload: bytes, date: str) -> bytes:
     payload_digest = digest(payload)
-    http_head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    http_head = _HTTP_HEAD % len(payload)
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page, payload_digest, date),

@@ -53,7 +53,8 @@ def documents(spark: SparkSession, rows: Iterable[Document]) -> DataFrame:
 
 
 def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def bag(rows: DataFrame, *columns: str) -> Counter:

@@ -35,7 +35,8 @@ def brute_force(text, items):
         for start in (start for start in range(len(words)) if words[start : start + width] in windows):
             hit.update(range(start, start + width))
             found.add(item_id)
-    return len(words), len(hit), tuple(sorted(found - {None})), frozenset(hit), bool(hit) and 20 * len(hit) >= len(words)
+    contaminated = bool(hit) and 20 * len(hit) >= len(words)
+    return len(words), len(hit), tuple(sorted(found - {None})), frozenset(hit), contaminated
 
 
 def test_job_equals_its_sql(spark, small_dir):
@@ -63,7 +64,8 @@ def test_items_of_every_length_equal_brute_force(spark):
 
 def test_a_twentieth_of_the_words_contaminates(spark):
     item = prose("item", 13)
-    rows = [(1, f"{prose(1, 247)} {item}"), (2, f"{item} {prose(2, 248)}"), (3, prose("item", 12)), (None, item), (4, None)]
+    rows = [(1, f"{prose(1, 247)} {item}"), (2, f"{item} {prose(2, 248)}"), (3, prose("item", 12))]
+    rows += [(None, item), (4, None)]
     kept = drop_contaminated(documents(spark, rows), benchmark(spark, [(1, item)]))
     assert bag(kept, "doc_id") == Counter(zip([2, 3, 4]))
     assert_extras_kept(kept)

@@ -15,7 +15,8 @@ from tests.support import configured
 
 
 def simhash(text):
-    words = re.findall(r"[^ \t-\r]+", (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
+    lowered = (text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
+    words = re.findall(r"[^ \t-\r]+", lowered)
     shingles = [" ".join(words[start : start + 3]) for start in range(max(len(words) - 2, 1))] if words else []
     hashes = [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles]
     return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))

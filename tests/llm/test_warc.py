@@ -72,7 +72,8 @@ def test_damage_is_named_and_reading_goes_on():
     ]
     archive = b"".join(member + good for member, _ in damaged) + good[:-1]
     records = list(read_records(io.BytesIO(archive)))
-    assert [record.fault for record in records] == [*(each for _, fault in damaged for each in (fault, None)), "bad_gzip"]
+    expected = [each for _, fault in damaged for each in (fault, None)]
+    assert [record.fault for record in records] == [*expected, "bad_gzip"]
     assert all(archive.startswith(good, record.offset) for record in records if record.fault is None)
 
 
