@@ -119,9 +119,10 @@ def test_seeded_trees_are_the_same_on_a_small_and_a_large_cluster(spark, medium_
     assert_same_rows(scores_with(2), scores_with(16))
 
 
-def test_default_trees_have_their_full_size(full_size):
-    fitted = full_size[selection.select_best].result().bundles
-    forest, boosted = (fitted[name].model.stages[0] for name in (RANDOM_FOREST, GRADIENT_BOOSTING))
+def test_default_trees_have_their_full_size(spark, matrix, full_size):
+    forest = fitting.fit_random_forest(fitting.TrainingSet.of(matrix)).model.stages[0]
+    _, folder = full_size[training.fit_serving_model].result()
+    boosted = load_bundle(spark, str(folder / "bundle")).model.stages[0]
     assert (forest.getNumTrees, max(tree.depth for tree in forest.trees)) == (100, 12)
     assert (boosted.treeWeights, max(tree.depth for tree in boosted.trees)) == ([1.0] + [0.1] * 99, 4)
 
