@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables. All but the last
-return the columns that they were given.
+return the columns that they were given, whatever their names. Every stage takes texts of any length and nulls in any
+column, treats repeated rows alike unless it says otherwise, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,7 +1,8 @@
 """Preparing a text corpus for training language models: from web archives to packed token sequences.
 
 Operators read documents from the columns ``doc_id`` (a whole number) and ``text``, and web pages from ``page_id``,
-``url`` and ``html``. The rest of the library does not depend on this package.
+``url`` and ``html``. Every text is processed whole, however long it is. The rest of the library does not depend
+on this package.
 """
 
 import sys

@@ -33,7 +33,7 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item with a null id hits words but is not listed, and a
     repeated item is listed once. Documents with null or repeated ids are each judged by their own text. Other columns
-    are ignored. An empty benchmark hits nothing, and no documents give no rows.
+    are ignored. Texts of any length are searched whole. An empty benchmark hits nothing; no documents give no rows.
     """
     return _verdicts(docs, benchmark, window_words, min_hit_percent).drop("row_key")
 

@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     ``text`` is the kept blocks in page order, joined by blank lines; ``n_repeated`` counts the blocks found to be
     boilerplate by repetition. Null or empty html, or a page of furniture alone, gives an empty text. Pages without
     an address form one host. Pages with equal blocks, repeated rows among them, count as one page and get equal
-    texts. Ids may be null. Other columns are ignored, and an empty table gives an empty one.
+    texts. Ids may be null, and no page is too long. Other columns are ignored; an empty table gives an empty one.
 
     Only visible text is shuffled, once. All limits are shares of a part's pages, so a part sees the same template
     as its whole host would.

@@ -50,7 +50,8 @@ def scan_licenses(
     reaches ``min_containment`` of a template, with that ``label`` and ``containment``.
 
     A null or empty text has no words and two empty arrays. Rows with null or repeated ids are each judged by their
-    own text. Other columns are ignored, and an empty table gives an empty one.
+    own text, which may be of any length. Templates that tie are all listed. Other columns are ignored, and an empty
+    table gives an empty one.
     """
     if not 0 < min_containment <= 1:
         raise ValueError("The containment must be above 0 and at most 1.")

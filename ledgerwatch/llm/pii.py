@@ -31,7 +31,7 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
 
     A text without personal data, null and empty ones included, is returned as it was. Ids play no part, so they may
     be null, and repeated rows get equal results. A column named like ``kinds_column`` is replaced. An empty table
-    gives an empty one.
+    gives an empty one. Texts of any length are searched whole; where two kinds fit one place, the first listed wins.
     """
     rows = keyed_rows(docs)
     parts = settle(_mention_parts(rows), "mentions")

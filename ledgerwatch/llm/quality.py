@@ -65,7 +65,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
     ``base_failed`` marks too few words, or too many inside word windows that occur twice. Rows are judged one by
     one, so null ids and repeated rows stay as they are. A null or empty text has no words, no ratio, and is
-    ``too_short``. A value on a limit passes. Other columns are ignored, and an empty table gives an empty one.
+    ``too_short``; a very long one has the last band. A value on a limit passes. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     return docs.select("doc_id", _report(rules).alias("report")).select("doc_id", "report.*")
 

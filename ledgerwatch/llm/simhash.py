@@ -41,7 +41,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dist
     Fingerprints link when at most ``max_distance`` bits differ, and a component is named after the smallest id that
     its links reach. A null or empty text has fingerprint 0 and links like any other. A row with a null id links
     too, but names no component; a component of such rows alone has a null id. Repeated rows get equal results.
-    Other columns are ignored, and an empty table gives an empty one.
+    A long text votes with all its shingles, and a tied bit is 0. Other columns are ignored, and an empty table gives
+    an empty one.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance)
     return grouped.select("doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))

@@ -57,7 +57,7 @@ def write_archives(
     Of the pages with equal html, that with the largest id is stored as a response and the others as revisits of it.
     Null html is an empty payload. A null id ranks lowest, equal ids are ranked by address, and a repeated row is
     written each time. A null address is read back as null, and control characters and spaces in an address are
-    percent-encoded. Other columns are ignored, and an empty table gives no files.
+    percent-encoded. A page of any size is one record. Other columns are ignored, and an empty table gives no files.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     page = F.struct(F.col("page_id").cast("bigint").alias("id"), F.col("url").cast("string").alias("url"))
