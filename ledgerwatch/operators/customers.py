@@ -17,6 +17,7 @@ from ledgerwatch.functions.temporal import HOUR_MICROS, MINUTE_MICROS, epoch_mic
 from ledgerwatch.functions.text import quoted
 from ledgerwatch.operators.ordering import Fold, Reach, Running, with_running
 from ledgerwatch.session import shuffle_partitions
+from ledgerwatch.sources.storage import checkpoint
 
 # The number of rows above which a customer is busy. Unless set, it is what an average shuffle partition holds.
 BUSY_ROWS_SETTING = "spark.ledgerwatch.busyCustomerRows"
@@ -114,8 +115,11 @@ class CustomerRows:
             return _history_by_window(rows.withColumn("_at", at), tiebreak, past, totals or {}).drop("_at")
 
         def busy(rows: DataFrame) -> DataFrame:
-            history = _history_by_slices(rows.withColumn("_at", at), tiebreak, past, self.max_task_rows).drop("_at")
-            return _with_totals(history, rows, totals) if totals else history
+            timed = rows.withColumn("_at", at)
+            census = _census(timed, totals or {})
+            slices = _clock_slices(timed, census, self.max_task_rows)
+            history = _history_by_slices(timed, tiebreak, past, slices).drop("_at")
+            return _with_totals(history, census, totals) if totals else history
 
         return self.route(ordinary, busy)
 
@@ -149,7 +153,7 @@ def _history_by_window(
     return rows.withColumns(columns).fillna(0, [name for name, measure in past.items() if measure.fold is Fold.SUM])
 
 
-def _history_by_slices(rows: DataFrame, tiebreak: str, past: Mapping[str, Past], max_task_rows: int) -> DataFrame:
+def _history_by_slices(rows: DataFrame, tiebreak: str, past: Mapping[str, Past], slices: Column | None) -> DataFrame:
     """Turn frames bounded by time into running aggregates, which can be cut anywhere, even inside a tie.
 
     For each age, a row leaves a marker, empty but for its values, at the instant it reaches that age. Markers sort
@@ -171,23 +175,28 @@ def _history_by_slices(rows: DataFrame, tiebreak: str, past: Mapping[str, Past],
         {name: Running(measure.fold, F.col(name), Reach.PREVIOUS_ROW) for name, measure in past.items()},
         keys=["customer_id"],
         order=["_at", "_is_row", tiebreak],
-        slices=_clock_slices(rows, max_task_rows),
+        slices=slices,
     )
     return history.where("_is_row").drop("_is_row")
 
 
-def _clock_slices(rows: DataFrame, max_task_rows: int) -> Column | None:
+def _census(busy_rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """From one scan: a row of ``totals`` per busy customer, and a row with the ``_n_rows`` of each clock hour."""
+    hourly = busy_rows.withColumn("_hour", F.expr(f"_at div {HOUR_MICROS}"))
+    measures = {"_is_hour": F.grouping("customer_id") == 1, "_n_rows": F.count("*"), **totals}
+    groups = hourly.groupingSets([["customer_id"], ["_hour"]], "customer_id", "_hour")
+    return checkpoint(groups.agg(*(measure.alias(name) for name, measure in measures.items())))
+
+
+def _clock_slices(rows: DataFrame, census: DataFrame, max_task_rows: int) -> Column | None:
     """Clock hours or minutes, which are the cheapest slices; None if even a minute can be too much for one task."""
-    for length in (HOUR_MICROS, MINUTE_MICROS):
-        slices = F.expr(f"_at div {length}")
-        if crowded_values(rows.withColumn("_slice", slices), "_slice", max_task_rows).isEmpty():
-            return slices
-    return None
+    if census.where(f"_is_hour AND _n_rows > {max_task_rows}").isEmpty():
+        return F.expr(f"_at div {HOUR_MICROS}")
+    minutes = F.expr(f"_at div {MINUTE_MICROS}")
+    return minutes if crowded_values(rows.withColumn("_slice", minutes), "_slice", max_task_rows).isEmpty() else None
 
 
-def _with_totals(history: DataFrame, busy_rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    """Aggregate to one row per busy customer, and broadcast those."""
-    per_customer = busy_rows.groupBy(F.col("customer_id").alias("_customer")).agg(
-        *(aggregate.alias(name) for name, aggregate in totals.items())
-    )
+def _with_totals(history: DataFrame, census: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
+    """Broadcast the one row of each busy customer."""
+    per_customer = census.where("NOT _is_hour").select(F.col("customer_id").alias("_customer"), *totals)
     return history.join(F.broadcast(per_customer), F.expr("customer_id <=> _customer")).drop("_customer")

@@ -62,14 +62,15 @@ def test_baseline_join_does_not_gather_the_pooled_account(spark, skewed_ledger):
 
 
 def test_plans_with_a_pooled_account_and_no_broadcast_stay_short(spark, skewed_ledger):
-    def scans_and_shuffles(result):
-        operators = operators_of(result)
-        return operators.count("Scan"), operators.count("Exchange")
+    def assert_at_most(result, n_scans, n_shuffles):
+        assert 0 < plan_of(result).count(") Scan parquet") <= n_scans
+        assert operators_of(result).count("Exchange") <= n_shuffles
 
     delivered = ledger.latest_versions(skewed_ledger.withColumn("line_id", F.xxhash64("amount")))
     with configured(spark, AS_AT_SCALE):
-        assert scans_and_shuffles(ledger.merge_transactions(skewed_ledger, delivered)) == (2, 2)
-        assert scans_and_shuffles(ledger.customer_time_order(skewed_ledger)) == (5, 5)
+        assert_at_most(ledger.merge_transactions(skewed_ledger, delivered), 2, 2)
+        assert_at_most(ledger.customer_time_order(skewed_ledger), 3, 5)
+        assert_at_most(features.feature_table(skewed_ledger), 3, 4)
 
 
 def test_dataset_positions_need_no_second_shuffle_of_the_rows(spark, small_dir):
