@@ -1,22 +1,26 @@
 """Turning documents into pieces of token ids, with a vocabulary file of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Iterator, Sequence
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm.words import small_slices, text_bytes
+from ledgerwatch.llm.words import SPACED_WORD, Words, small_slices, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_KNOWN_WORDS = 600_000
+_BATCH_BYTES = 8 << 20
+_KNOWN_WORDS = 1_500_000
 _WORDS_PER_CALL = 256
+_DIVIDER = b" ^ "
+_ID_LISTS = pa.list_(pa.uint32())
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -30,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     and repeated rows stay as they are. Other columns are ignored, and an empty table gives an empty one. The file is
     read where the application starts and sent to the executors.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     ending, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
 
     def cut(doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -39,10 +43,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
             yield doc_id, piece, piece * max_tokens, len(held) // ID_TYPE.itemsize, held
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for rows in (batch[part] for batch in batches for part in small_slices(batch["text"])):
-            encoder = encoder or _Encoder(definition.value)
-            encoded = zip(rows["doc_id"].to_pylist(), encoder.encode(rows["text"].to_pylist()), strict=True)
+        # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has encoded.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        for rows in (batch[part] for batch in batches for part in small_slices(batch["text"], _BATCH_BYTES)):
+            encoded = zip(rows["doc_id"].to_pylist(), shared.value["encoder"].encode(rows["text"]), strict=True)
             pieces = [piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending)]
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
 
@@ -53,31 +58,52 @@ class _Encoder:
     """Encodes texts. A vocabulary that marks word ends drops white space, so each distinct word is encoded once."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, on which the library's own threads would only get in each other's way.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._known: dict[bytes, bytes] = {}
+        self._known: list[tuple[pa.Array, pa.ListArray]] = []
 
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         if not self._by_word:
-            encodings = (self._tokenizer.encode(_decoded(text), add_special_tokens=False) for text in texts)
-            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-        if len(self._known) > _KNOWN_WORDS:
-            self._known.clear()
-        split = [text.split() for text in texts]
-        unknown = list(set(chain.from_iterable(split)).difference(self._known))
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
-
-    def _learn(self, words: Sequence[bytes]) -> None:
-        spellings = _decoded(b" ".join(words)).split(" ")
-        encoding = self._tokenizer.encode(spellings, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-        self._known.update(zip(words, map(ids.__getitem__, map(slice, cuts, cuts[1:])), strict=True))
-
-
-def _decoded(text: bytes) -> str:
-    return text.decode(errors="replace")
+            yield from (self._ids(text.as_py()).tobytes() for text in texts)
+            return
+        split = (Words.of(texts[part].to_pylist(), SPACED_WORD) for part in small_slices(texts))
+        spellings, all_bounds = zip(*((words.spellings(), words.bounds) for words in split), strict=True)
+        numbered = pc.dictionary_encode(pa.concat_arrays(spellings))
+        ids_of_word, first = self._look_up(numbered.dictionary), 0
+        for bounds in all_bounds:
+            ids = ids_of_word.take(numbered.indices[first : first + bounds[-1]])
+            cuts = ids.offsets.to_numpy()[bounds[1:-1]]
+            yield from (part.tobytes() for part in np.split(ids.values.to_numpy().astype(ID_TYPE), cuts))
+            first += bounds[-1]
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Words are remembered until there are enough; the frequent ones come early."""
+        places, found, is_new = [], [], np.ones(len(words), bool)
+        matches = pc.index_in(pa.chunked_array([known for known, _ in self._known], words.type), words)
+        for known, ids in self._known:
+            own, matches = matches[: len(known)].combine_chunks(), matches[len(known) :]
+            places.append(own.drop_null().to_numpy())
+            found.append(ids.filter(own.is_valid()))
+            is_new[places[-1]] = False
+        new_words = words.filter(is_new)
+        calls = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new_words) // _WORDS_PER_CALL + 1)
+        new_ids = pa.concat_arrays(list(map(self._encode_each, calls)))
+        if len(new_words) and sum(len(known) for known, _ in self._known) < _KNOWN_WORDS:
+            self._known.append((new_words, new_ids))
+        return pa.concat_arrays([*found, new_ids]).take(np.argsort(np.concatenate([*places, np.flatnonzero(is_new)])))
+
+    def _encode_each(self, words: Sequence[bytes]) -> pa.ListArray:
+        """Encode words as one text with a divider between them, or one by one if a word yields the divider's id too."""
+        ids, divider = self._ids(_DIVIDER.join([*words, b""])), self._ids(_DIVIDER)
+        ends = np.flatnonzero(np.isin(ids, divider))
+        if len(divider) != 1 or len(ends) != len(words):
+            return pa.array(list(map(self._ids, words)), _ID_LISTS)
+        return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)

@@ -37,9 +37,9 @@ def lower_words(pattern: str, name: str = "text") -> Column:
     return F.regexp_extract_all(lowered, F.lit(pattern), 0)
 
 
-def small_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of whole texts, each small enough for per-byte work arrays to stay in the CPU's cache."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
+def small_slices(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of whole texts of about ``n_bytes``; by default, work arrays then stay in the CPU's cache."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
     cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
     return map(slice, cuts, cuts[1:])
 

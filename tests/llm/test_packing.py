@@ -58,6 +58,7 @@ def test_job_packs_the_tokenizers_own_ids_tightly(spark, medium_dir):
 @pytest.mark.parametrize("name", [queries.TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_odd_documents_come_back_out_of_their_sequences(spark, name):
     rows = [*odd_documents(), (1, "It's ΟΔΟΣ é ́ J̌ <|endoftext|>x\x1c  12"), (2, "a " * 511)]
+    rows.append((3, "a^b ^ c"))
     with configured(spark, SPREAD_OUT):
         placed = place_pieces(token_pieces(documents(spark, rows), tokenizer_file(name), 512, 1), 512)
         sequences = assemble_sequences(placed).collect()
@@ -70,7 +71,7 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, name):
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 40)), st.integers(1, 12), st.sampled_from([0, 0.1, 0.25, 0.5]))
+@given(st.dictionaries(st.integers(1, 60), st.integers(1, 40)), st.integers(1, 12), st.floats(0, 1))
 def test_any_plan_places_every_piece_once(counts, n_groups, large_share):
     ranks, places = [], []
     for length, first_rank, n_pieces, first, per_sequence, offset in plan_packing(counts, 60, large_share, n_groups):
