@@ -14,18 +14,22 @@ LINKS = "node bigint, parent bigint"
 _LINKS_IN_MEMORY = 1 << 19
 
 
-def tiles(members: DataFrame, side: int) -> DataFrame:
+def tiles(members: DataFrame, side: int, weight: Column | int = 1) -> DataFrame:
     """Cut the comparison of each bucket's probes with all its members into tiles of about ``side`` by ``side``.
 
     ``members`` has ``bucket``, ``item`` and ``is_probe``, and is read twice. A row of the result holds two arrays of
     items, ``probes`` and ``others``. Each probe meets each member of its bucket in exactly one row, so a crowded
-    bucket is spread over many tasks and nothing is left out.
+    bucket is spread over many tasks and nothing is left out. A large item counts as ``weight`` ordinary ones.
     """
+
+    def n_blocks(among: Column) -> Column:
+        return F.least(F.ceil(F.sum(F.when(among, weight)) / side), F.count_if(among))
+
     shapes = (
         members.groupBy("bucket")
-        .agg(F.count_if("is_probe").alias("n_probes"), F.count("*").alias("n"))
-        .where("n_probes > 0 and n > 1")
-        .select("bucket", F.ceil(F.col("n_probes") / side).alias("height"), F.ceil(F.col("n") / side).alias("width"))
+        .agg(n_blocks(F.col("is_probe")).alias("height"), n_blocks(F.lit(True)).alias("width"), F.count("*").alias("n"))
+        .where("height > 0 and n > 1")
+        .drop("n")
     )
     height, width = F.col("height"), F.col("width")
     row, column = F.pmod(F.xxhash64("item"), height), F.pmod(F.xxhash64("item"), width)
@@ -45,6 +49,7 @@ def tiles(members: DataFrame, side: int) -> DataFrame:
             F.collect_list(F.when(F.col("probing"), F.col("item"))).alias("probes"),
             F.collect_list(F.when(~F.col("probing"), F.col("item"))).alias("others"),
         )
+        .where("size(probes) > 0")
         .select("probes", "others")
     )
 

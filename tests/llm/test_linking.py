@@ -17,6 +17,7 @@ def test_every_probe_meets_every_member_once_in_small_tiles(spark):
     met = Counter(pair for tile in found for pair in product(tile.probes, tile.others))
     assert met == Counter(product(range(0, 300, 3), range(300)))
     assert max(len(side) for tile in found for side in tile) < 30
+    assert linking.tiles(members, 50, weight=5).count() == len(found)
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
