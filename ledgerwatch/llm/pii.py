@@ -26,8 +26,8 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
 
     It finds mail addresses, secrets, IBANs, IP addresses, card, social security and phone numbers, and names that
     start with a title or a common given name. Once a document has named someone, each word of the name is also
-    replaced where it stands alone. The same key and corpus give the same result; keep the key, and the shared folder
-    in which the mentions are staged, as private as the corpus.
+    replaced where it stands alone. The same key and corpus give the same result; keep the key, the query plans and
+    the shared folder, in which the mentions are staged, as private as the corpus.
 
     A text without personal data, null and empty ones included, is returned as it was. Ids play no part, so they may
     be null, and repeated rows get equal results. A column named like ``kinds_column`` is replaced. An empty table
