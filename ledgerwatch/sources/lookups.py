@@ -21,7 +21,7 @@ def sorted_once(rows: DataFrame, key: str, path: str) -> DataFrame:
 
 
 def key_ranges(wanted: DataFrame, key: str) -> Column:
-    """A filter of at most a hundred ranges that every ``key`` of ``wanted`` passes, and few others.
+    """A filter of up to about a hundred ranges that every ``key`` of ``wanted`` passes, and few others.
 
     Few keys are a range each. More are grouped by as long a beginning as leaves few groups, so that a cluster of
     recent ids and some stray old ones do not claim everything in between.
@@ -29,7 +29,7 @@ def key_ranges(wanted: DataFrame, key: str) -> Column:
     keys = wanted.select(key).dropna()
     ranges = [(value, value) for (value,) in keys.distinct().take(_MAX_RANGES + 1)]
     if len(ranges) > _MAX_RANGES:
-        lengths = keys.withColumn("length", F.explode(F.sequence(F.lit(0), F.least(F.length(key), F.lit(_MAX_PREFIX)))))
+        lengths = keys.withColumn("length", F.explode(F.sequence(F.lit(0), F.lit(_MAX_PREFIX))))
         n_groups = F.approx_count_distinct(F.left(key, "length")).alias("n")
         few = lengths.groupBy("length").agg(n_groups).where(F.col("n") <= 0.8 * _MAX_RANGES)
         beginning = F.left(key, F.lit(few.agg(F.max("length")).first()[0]))

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from ledgerwatch.sources.batch_tables import AppendTable, UpsertTable
-from ledgerwatch.sources.lookups import matching, sorted_once
+from ledgerwatch.sources.lookups import key_ranges, matching, sorted_once
 from ledgerwatch.sources.storage import shared_folder, write_table
 from tests.comparison import rows_of
 from tests.support import frame, rows_read_by
@@ -59,6 +59,12 @@ def test_lookup_of_recent_and_stray_keys_skips_most_of_a_sorted_table(spark, tmp
     assert 0 < rows_read_by(spark, str(tmp_path)) < 100_000
 
 
+def test_one_long_key_among_many_short_ones_does_not_multiply_the_ranges(spark):
+    wanted = entries(spark, dict.fromkeys([*map(str, range(5000)), "a key that is longer than the others"]))
+    in_range = key_ranges(wanted, "key")
+    assert str(in_range).count(">=") <= 100 and wanted.where(in_range).count() == 5001
+
+
 def test_upserts_and_removals_act_like_a_dict_across_snapshots(spark, tmp_path):
     table, expected = UpsertTable(spark, str(tmp_path), ["key"], max_changes=2), {}
     batches = [
