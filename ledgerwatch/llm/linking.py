@@ -75,6 +75,8 @@ def components(links: DataFrame) -> DataFrame:
     the passes grow with the logarithm of a component's size. Links are dealt by their larger end: the centre of a
     huge star is only ever seen by a pre-aggregated minimum and by a join that adaptive execution can split.
     """
+    # A retried task may pick other links with the same effect. Storing them keeps two attempts from being mixed.
+    links = settle(links, "links")
     while True:
         dealt = links.repartition("node").sortWithinPartitions("node")
         links = settle(dealt.mapInArrow(_merge, LINKS), "links")
