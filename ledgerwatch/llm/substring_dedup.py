@@ -22,6 +22,7 @@ from ledgerwatch.llm.staging import lookup_table, settle
 from ledgerwatch.llm.words import SPACED_WORD, lower_words
 
 _TILE_SIDE = 256
+_ORDINARY_BYTES = 4_096
 _REWRITE = pa.struct(
     {
         "text": pa.binary(),
@@ -40,13 +41,23 @@ def remove_repeated_passages(docs: DataFrame, settings: ParagraphSettings = Para
     stays. Repeated rows are one document and get equal results. Rows with a null id, and different texts under one
     id, cannot be told apart as sources: they are left as they are and cause no cut. An empty table gives an empty one.
     """
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    versions = texts.groupBy("doc_id").agg((F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))).alias("differ"))
-    texts = texts.join(lookup_table(versions.where("differ"), "ambiguous-ids"), "doc_id", "left_anti")
-
+    texts = _identified(docs)
     units = settle(paragraphs(texts, settings), "paragraphs")
-    near_copies = _near_copies(units.where("bands is not null"), texts, settings)
-    passages = _pasted_passages(units.where("bands is null"), texts, settings)
+    lines = units.where("bands is not null")
+    first = F.min(F.struct("doc_id", "start", "end", "bands")).alias("first")
+    distinct = settle(lines.groupBy("content").agg(first).select("content", "first.*"), "distinct-paragraphs")
+    members = settle(_with_leaders(distinct.select("content", F.explode("bands").alias("bucket"))), "collisions")
+    runs = settle(_pasted_runs(units.where("bands is null"), settings), "pasted-runs")
+
+    # One pass over the texts fetches all that verification needs: the lines that collide, and the sources of runs.
+    sources = runs.select("source.*").distinct()
+    wanted = distinct.drop("bands").join(members, "content", "left_semi").unionByName(sources, allowMissingColumns=True)
+    excerpts = settle(_excerpts(wanted, texts), "excerpts")
+    wordings = excerpts.where("content is not null").select("content", "excerpt")
+    quotations = excerpts.where("content is null").select(F.struct(*sources.columns).alias("source"), "excerpt")
+
+    near_copies = _later_copies(lines, distinct, components(_links(members, wordings, settings)))
+    passages = runs.join(quotations, "source").withColumn("source_id", F.col("source.doc_id"))
     cut = F.struct("start", "end", "source_id", "n_before", "excerpt")
     cuts = (
         passages.unionByName(near_copies, allowMissingColumns=True)
@@ -64,16 +75,20 @@ def remove_repeated_passages(docs: DataFrame, settings: ParagraphSettings = Para
     return rows.select("row", _rewrite().alias("rewrite")).select(rewritten.alias("row")).select("row.*")
 
 
-def _near_copies(lines: DataFrame, texts: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """The lines whose component has one in an earlier document, the first of which is ``source_id``."""
-    first = F.min(F.struct("doc_id", "start", "end", "bands")).alias("first")
-    distinct = settle(lines.groupBy("content").agg(first).select("content", "first.*"), "distinct-paragraphs")
-    keys = distinct.select("content", F.explode("bands").alias("bucket"))
-    members = settle(_with_leaders(keys), "colliding-paragraphs")
-    wanted = distinct.drop("bands").join(members, "content", "left_semi")
-    wordings = settle(_excerpts(wanted, texts).select("content", "excerpt"), "paragraph-texts")
+def _identified(docs: DataFrame) -> DataFrame:
+    """The documents whose id stands for one text. Only the texts of repeated ids are read to find out."""
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
+    repeated = lookup_table(texts.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    if repeated.count() == 0:
+        return texts
+    differ = (F.min(F.xxhash64("text")) != F.max(F.xxhash64("text"))).alias("differ")
+    ambiguous = texts.join(repeated, "doc_id").groupBy("doc_id").agg(differ).where("differ")
+    return texts.join(lookup_table(ambiguous, "ambiguous-ids"), "doc_id", "left_anti")
+
 
-    roots = components(_links(members, wordings, settings)).withColumnRenamed("node", "content")
+def _later_copies(lines: DataFrame, distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The lines whose component has one in an earlier document, the first of which is ``source_id``."""
+    roots = roots.withColumnRenamed("node", "content")
     sources = distinct.join(roots, "content").groupBy("root").agg(F.min("doc_id").alias("source_id"))
     linked = roots.join(lookup_table(sources, "component-sources"), "root")
     firsts = distinct.join(linked, "content", "left").select(
@@ -117,7 +132,8 @@ def _links(members: DataFrame, wordings: DataFrame, settings: ParagraphSettings)
     rest = rest.join(lookup_table(rest.where("is_probe").select("bucket").distinct(), "mixed-buckets"), "bucket")
     hopeful = _sharing_enough(wordings.join(rest, "content", "left_semi"), settings)
     rest = settle(rest.join(hopeful, "content"), "unsettled-paragraphs")
-    return led.union(tiles(rest.join(items, "content"), _TILE_SIDE).mapInArrow(reduced, LINKS))
+    weight = F.ceil(F.octet_length("item.excerpt") / _ORDINARY_BYTES)
+    return led.union(tiles(rest.join(items, "content"), _TILE_SIDE, weight).mapInArrow(reduced, LINKS))
 
 
 def _sharing_enough(wordings: DataFrame, settings: ParagraphSettings) -> DataFrame:
@@ -167,8 +183,8 @@ def _similar(meetings: pa.RecordBatch, settings: ParagraphSettings) -> np.ndarra
     return np.array(links, np.int64).reshape(-1, 2).T
 
 
-def _pasted_passages(floating: DataFrame, texts: DataFrame, settings: ParagraphSettings) -> DataFrame:
-    """Runs of floating paragraphs that an earlier document has, with an ``excerpt`` of that source around them."""
+def _pasted_runs(floating: DataFrame, settings: ParagraphSettings) -> DataFrame:
+    """Runs of floating paragraphs that an earlier document has. Their ``source`` span has a margin on both sides."""
     firsts = floating.groupBy("content").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
     shared = floating.join(lookup_table(firsts.where("last_id > source_id"), "shared-windows"), "content")
     shared = settle(shared.select("content", "doc_id", "start", "end", "source_id"), "window-places")
@@ -177,20 +193,19 @@ def _pasted_passages(floating: DataFrame, texts: DataFrame, settings: ParagraphS
 
     in_step = Window.partitionBy("doc_id", "source_id", "shift").orderBy("start")
     after_gap = F.coalesce(F.col("start") > F.lag("end").over(in_step), F.lit(True))
-    runs = (
+    source = F.struct(
+        F.col("source_id").alias("doc_id"),
+        F.expr("start + shift - n_before").alias("start"),
+        (F.col("end") + F.col("shift") + settings.margin).alias("end"),
+    )
+    return (
         copies.withColumn("shift", F.col("origin") - F.col("start"))
         .withColumn("run", F.count_if(after_gap).over(in_step))
         .groupBy("doc_id", "source_id", "shift", "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .withColumn("n_before", F.least(F.col("start") + F.col("shift"), F.lit(settings.margin)))
-        .withColumn("from_word", F.expr("start + shift - n_before"))
-        .withColumn("to_word", F.col("end") + F.col("shift") + settings.margin)
+        .select("doc_id", "start", "end", "n_before", source.alias("source"))
     )
-    runs = settle(runs, "pasted-runs")
-    source = ["source_id", "from_word", "to_word"]
-    excerpts = _excerpts(runs.select(*source).distinct().toDF("doc_id", "start", "end"), texts).toDF(*source, "excerpt")
-    quoted = runs.join(settle(excerpts, "source-excerpts"), source)
-    return quoted.select("doc_id", "start", "end", "source_id", "n_before", "excerpt")
 
 
 def _excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
