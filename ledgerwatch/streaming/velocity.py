@@ -42,11 +42,11 @@ def start_velocity_features(envelopes: DataFrame, job: StreamJob) -> StreamingQu
             if not last_seen.is_empty(batch_id):
                 known = checkpoint(last_seen.rows_for(arrivals, batch_id))
                 report_overtaken(join_customers(arrivals, known, "inner").where(arrival < known.latest), job, batch_id)
-                earlier = _earlier_arrivals(arrivals, known, output, batch_id)
+                earlier = checkpoint(_earlier_arrivals(arrivals, known, output, batch_id))
                 timeline = timeline.unionByName(earlier, allowMissingColumns=True)
                 for past in (known.select("customer_id", "latest"), timeline.select("customer_id", "batch_id")):
                     seen = seen.unionByName(past, allowMissingColumns=True)
-            output.append(_velocity(timeline), batch_id)
+            output.append(_velocity(timeline).repartitionByRange("customer_id", "message_id"), batch_id)
             summary = [F.max("latest").alias("latest"), F.min("batch_id").alias("first_batch")]
             last_seen.upsert(seen.groupBy("customer_id").agg(*summary), batch_id)
 
