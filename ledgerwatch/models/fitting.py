@@ -25,7 +25,9 @@ from ledgerwatch.sources.storage import checkpoint
 # A fit runs hundreds of short stages, so tasks must be worth starting, yet small enough to stay in memory.
 _MIN_TASK_ROWS = 6_000
 _MAX_TASK_ROWS = 400_000
-_USUAL_TASKS = 8
+
+# Fits run side by side. With few tasks each, boosting's short stages need not queue behind the forest's long ones.
+_USUAL_TASKS = 4
 
 # Each boosting stage lengthens the lineage that every task carries, and that a lost executor's rows must replay.
 _STAGES_PER_CHECKPOINT = 5
