@@ -10,52 +10,26 @@ another page copies or quotes it.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ledgerwatch.llm.host_repeats import PART, host_facts, with_facts
 from ledgerwatch.llm.html_blocks import Block, Zone, page_blocks
+from ledgerwatch.llm.html_runs import Blocks, ExtractionSettings, Facts, boilerplate
 from ledgerwatch.llm.staging import lookup_table
-from ledgerwatch.llm.words import (
-    SPACED_WORD,
-    Words,
-    count_between,
-    covered_by_windows,
-    small_slices,
-    suffix_ranks,
-    text_bytes,
-)
+from ledgerwatch.llm.words import count_between, small_slices, text_bytes
+from ledgerwatch.session import shuffle_partitions
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?([^/?#:]*)"
 _BLOCKS = pa.list_(pa.struct(zip(Block._fields, (pa.string(), pa.int64(), pa.int8(), pa.bool_(), pa.int32()))))
 
 
-@dataclass(frozen=True)
-class ExtractionSettings:
-    """When repeated text counts as boilerplate. A slot is a place in the markup that the pages have in common."""
-
-    # The shortest run of words and markup tokens that counts, and the share of a block that runs must cover.
-    run_tokens: int = 5
-    block_coverage: float = 0.7
-    # A slot belongs to the template from this share of repeated tokens.
-    slot_coverage: float = 0.5
-    # In the slot that holds the articles, text must be on this share of the pages, and on this many.
-    sitewide_share: float = 0.6
-    sitewide_pages: int = 3
-    # Inside an element that is marked as the article, the evidence of this many pages is needed.
-    marked_pages: int = 5
-    # A marked article that is repeated to this share is a copy of another, and stays whole.
-    copy_coverage: float = 0.9
-    # A larger host is dealt at random into parts of about this size, each with a suffix array of its own.
-    part_pages: int = 256
-    part_bytes: int = 4 << 20
-
-
 def extract_main_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSettings()) -> DataFrame:
     """One row per input row: ``page_id``, ``url``, ``text``, ``n_blocks``, ``n_repeated`` and ``n_kept``.
 
@@ -64,9 +38,20 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
     an address form one host. Pages with equal blocks, repeated rows among them, count as one page and get equal
     texts. Ids may be null, and no page is too long. Other columns are ignored; an empty table gives an empty one.
 
-    Only visible text is shuffled, once. All limits are shares of a part's pages, so a part sees the same template
-    as its whole host would.
+    Repeats are counted over all pages of a host, however large. Pages are parsed once and their visible text is
+    shuffled once. It stays cached as far as memory allows, and the rest is read from that shuffle again.
     """
+    parts = _parsed_parts(pages, settings).persist(StorageLevel.MEMORY_ONLY)
+    return with_facts(
+        parts,
+        host_facts(parts, settings),
+        lambda part, facts: _extract(part, facts, settings),
+        "page_id bigint, url string, text string, n_blocks bigint, n_repeated bigint, n_kept bigint",
+    )
+
+
+def _parsed_parts(pages: DataFrame, settings: ExtractionSettings) -> DataFrame:
+    """The pages' ``blocks`` and their hash, the ``version``, laid out in parts of hosts that fit into a task."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), _HOST, 1))
     hosted = pages.select("page_id", F.col("url").cast("string"), host.alias("host"), text_bytes("html"))
     needed = F.greatest(F.count("*") / settings.part_pages, F.sum(F.length("html")) / settings.part_bytes)
@@ -83,49 +68,17 @@ def extract_main_text(pages: DataFrame, settings: ExtractionSettings = Extractio
         "url",
         visible_blocks("html").alias("blocks"),
     )
-    return parsed.groupBy("host", "part").applyInArrow(
-        lambda part: _extract(part, settings),
-        "page_id bigint, url string, text string, n_blocks bigint, n_repeated bigint, n_kept bigint",
-    )
+    dealt = parsed.repartition(shuffle_partitions(pages.sparkSession), *PART).sortWithinPartitions(*PART)
+    return dealt.withColumn("version", F.xxhash64("blocks"))
 
 
 def _parse(documents: Sequence[bytes]) -> pa.Array:
     return pa.array([page_blocks(html.decode(errors="replace")) for html in documents], _BLOCKS)
 
 
-@dataclass(frozen=True)
-class _Blocks:
-    """The blocks of a part's pages, end to end. ``page`` numbers the rows, and ``version`` their distinct contents."""
-
-    texts: list[str]
-    bounds: np.ndarray
-    page: np.ndarray
-    version: np.ndarray
-    slot: np.ndarray
-    zone: np.ndarray
-    is_title: np.ndarray
-    shared_depth: np.ndarray
-
-    @classmethod
-    def of(cls, pages: pa.ListArray) -> "_Blocks":
-        texts, slot, *marks = pages.flatten().flatten()
-        texts, counts = texts.to_pylist(), pages.value_lengths().to_numpy()
-        bounds = np.concatenate([[0], np.cumsum(counts)])
-        seen = {}
-        versions = [seen.setdefault(tuple(texts[start:end]), len(seen)) for start, end in zip(bounds, bounds[1:])]
-        page = np.repeat(np.arange(len(pages)), counts)
-        slot = np.unique(slot.to_numpy(), return_inverse=True)[1]
-        marks = (mark.to_numpy(zero_copy_only=False) for mark in marks)
-        return cls(texts, bounds, page, np.array(versions)[page], slot, *marks)
-
-    def page_total(self, values: np.ndarray) -> np.ndarray:
-        """For each block, the sum of ``values`` over its page."""
-        return np.bincount(self.page, values)[self.page]
-
-
-def _extract(part: pa.Table, settings: ExtractionSettings) -> pa.Table:
-    blocks = _Blocks.of(part["blocks"].combine_chunks())
-    repeated, in_body = _boilerplate(blocks, settings) if blocks.texts else np.zeros((2, 0), bool)
+def _extract(part: pa.Table, facts: Facts, settings: ExtractionSettings) -> pa.Table:
+    blocks = Blocks.of(part)
+    repeated, in_body = boilerplate(blocks, facts, settings), blocks.in_body(facts)
     kept, texts = _within_article(blocks, ~repeated & (blocks.zone != Zone.FURNITURE)), []
     for page in map(slice, blocks.bounds, blocks.bounds[1:]):
         if Zone.ARTICLE not in blocks.zone[page][kept[page]]:
@@ -144,55 +97,7 @@ def _extract(part: pa.Table, settings: ExtractionSettings) -> pa.Table:
     )
 
 
-def _boilerplate(blocks: _Blocks, settings: ExtractionSettings) -> tuple[np.ndarray, np.ndarray]:
-    """Which blocks the host's template has put there, and which are in the slot that holds its articles."""
-    stream = [f"<{slot}> {text} </{slot}>".encode() for slot, text in zip(blocks.slot.tolist(), blocks.texts)]
-    tokens = Words.of(stream, SPACED_WORD)
-    n_tokens, owners = np.diff(tokens.bounds), tokens.owners()
-    spread = _pages_per_run(tokens.ids(), blocks.page[owners], blocks.version[owners], settings.run_tokens)
-
-    def tokens_on(n_pages: float) -> np.ndarray:
-        return count_between(covered_by_windows(spread >= n_pages, settings.run_tokens), tokens.bounds)
-
-    n_versions = len(np.unique(blocks.version))
-    marked, shared = blocks.zone >= Zone.MAIN, tokens_on(2)
-    sitewide = np.where(
-        marked,
-        tokens_on(max(settings.marked_pages, settings.sitewide_share * n_versions)),
-        tokens_on(max(settings.sitewide_pages, settings.sitewide_share * n_versions)),
-    )
-
-    # The articles are in the slot with the most text, when text that several pages share is counted once.
-    own_text = np.add.reduceat(1 / spread, tokens.bounds[:-1]) * (blocks.zone != Zone.FURNITURE) * ~blocks.is_title
-    in_body = blocks.slot == np.bincount(blocks.slot, own_text).argmax()
-    slot_share = np.bincount(blocks.slot, shared) / np.bincount(blocks.slot, n_tokens)
-    slot_pages = np.bincount(np.unique(np.stack([blocks.slot, blocks.version]), axis=1)[0])
-    in_template = ~in_body & (slot_share >= settings.slot_coverage)[blocks.slot]
-    in_template &= ~marked | (slot_pages >= settings.marked_pages)[blocks.slot]
-
-    is_copy = blocks.page_total(shared * in_body) >= settings.copy_coverage * blocks.page_total(n_tokens * in_body)
-    protected = marked & (blocks.is_title | (in_body & is_copy))
-    return (np.where(in_template, shared, sitewide) >= settings.block_coverage * n_tokens) & ~protected, in_body
-
-
-def _pages_per_run(tokens: np.ndarray, page: np.ndarray, version: np.ndarray, run_tokens: int) -> np.ndarray:
-    """For each token, the number of distinct pages that have the run which starts there.
-
-    Every longer repeat is a chain of such runs, so the suffixes need only be sorted to that depth.
-    """
-    ranks = suffix_ranks(tokens, run_tokens)
-    starts = np.arange(max(len(tokens) - run_tokens + 1, 0))
-    starts = starts[page[starts] == page[starts + run_tokens - 1]]
-    suffix_array = starts[np.argsort(ranks[starts] * (version.max() + 1) + version[starts])]
-    new_run = np.diff(ranks[suffix_array], prepend=-1) != 0
-    new_page = new_run | (np.diff(version[suffix_array], prepend=-1) != 0)
-    interval = np.cumsum(new_run) - 1
-    spread = np.ones(len(tokens))
-    spread[suffix_array] = np.bincount(interval, new_page)[interval]
-    return spread
-
-
-def _within_article(blocks: _Blocks, kept: np.ndarray) -> np.ndarray:
+def _within_article(blocks: Blocks, kept: np.ndarray) -> np.ndarray:
     """Narrow each page to its main element and then to its article, if that has a title or much of what is left."""
     sizes = np.array([len(text) for text in blocks.texts], np.int64)
     for zone in (Zone.MAIN, Zone.ARTICLE):

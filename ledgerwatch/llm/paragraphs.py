@@ -11,14 +11,13 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwatch.llm.hashing import doubling_steps, mixed, window_hashes, word_hashes
 from ledgerwatch.llm.words import SPACED_WORD, Words, small_slices, text_bytes
 
-_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HIGH_BITS = np.uint64(0xFFFFFFFF00000000)
 
 
@@ -63,7 +62,7 @@ def paragraphs(docs: DataFrame, settings: ParagraphSettings) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in small_slices(batch["text"])):
             words = Words.of([text.lower() for text in rows["text"].to_pylist()], SPACED_WORD)
-            hashes = _word_hashes(words)
+            hashes = word_hashes(words)
             for starts, ends, content, bands in (_lines(words, hashes, settings), _floating(words, hashes, settings)):
                 owner = np.searchsorted(words.bounds, starts, "right") - 1
                 span = (np.stack([starts, ends]) - words.bounds[owner]).astype(np.int32)
@@ -82,22 +81,22 @@ def _lines(words: Words, hashes: np.ndarray, settings: ParagraphSettings) -> tup
     n_shingles = ends - starts - settings.shingle_words + 1
     firsts = np.cumsum(n_shingles) - n_shingles
     place = np.arange(n_shingles.sum()) - np.repeat(firsts, n_shingles)
-    shingles = _window_hashes(hashes, settings.shingle_words)[np.repeat(starts, n_shingles) + place]
-    content = np.add.reduceat(_mixed(shingles + place.view(np.uint64)), firsts)
+    shingles = window_hashes(hashes, settings.shingle_words)[np.repeat(starts, n_shingles) + place]
+    content = np.add.reduceat(mixed(shingles + place.view(np.uint64)), firsts)
 
     keys = np.tile(np.arange(settings.n_bands, dtype=np.uint64), (len(starts), 1))
     for row in range(settings.n_bands * settings.rows_per_band):
         band, permutation = row % settings.n_bands, np.uint64(xxhash.xxh64_intdigest(b"", row) | 1)
-        keys[:, band] = _mixed(keys[:, band]) + np.minimum.reduceat(shingles * permutation, firsts)
+        keys[:, band] = mixed(keys[:, band]) + np.minimum.reduceat(shingles * permutation, firsts)
     offsets = np.arange(len(starts) + 1) * settings.n_bands
     return starts, ends, content, pa.ListArray.from_arrays(offsets, keys.ravel().view(np.int64))
 
 
 def _floating(words: Words, hashes: np.ndarray, settings: ParagraphSettings) -> tuple:
     """Of all windows in each stretch of ``sure_words``, the one with the lowest hash."""
-    windows = _window_hashes(hashes, settings.min_words)
+    windows = window_hashes(hashes, settings.min_words)
     lowest = windows & _HIGH_BITS | np.arange(len(windows), dtype=np.uint64)
-    for step in _doubling_steps(settings.margin + 1):
+    for step in doubling_steps(settings.margin + 1):
         lowest = np.minimum(lowest[:-step], lowest[step:])
     starts = np.unique(lowest[words.starts_window(settings.sure_words)[: len(lowest)]] & ~_HIGH_BITS).view(np.int64)
 
@@ -106,28 +105,3 @@ def _floating(words: Words, hashes: np.ndarray, settings: ParagraphSettings) ->
     needed[1:] = (np.diff(windows[starts]) != 0) | (np.diff(starts // (settings.margin + 1)) != 0)
     starts = starts[needed]
     return starts, starts + settings.min_words, windows[starts], pa.nulls(len(starts), pa.list_(pa.int64()))
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    encoded = pc.dictionary_encode(words.spellings())
-    distinct = map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(zero_copy_only=False))
-    return np.fromiter(distinct, np.uint64)[encoded.indices.to_numpy()]
-
-
-def _window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
-    """A hash of the ``width`` words from each place on, as far as that many are left."""
-    for step in _doubling_steps(width):
-        hashes = _mixed(hashes[:-step] * _ODD_MULTIPLIER + hashes[step:])
-    return hashes
-
-
-def _doubling_steps(width: int) -> Iterator[int]:
-    """The shifts by which windows of one place are combined with themselves into windows of ``width``."""
-    reach = 1
-    while reach < width:
-        yield min(reach, width - reach)
-        reach *= 2
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    return (values ^ values >> np.uint64(32)) * _ODD_MULTIPLIER

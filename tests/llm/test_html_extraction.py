@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from ledgerwatch.llm import queries
-from ledgerwatch.llm.html_extraction import ExtractionSettings, extract_main_text
+from ledgerwatch.llm.html_extraction import extract_main_text
+from ledgerwatch.llm.html_runs import ExtractionSettings
 from ledgerwatch.llm.words import suffix_ranks
 from tests.llm.corpus import SPREAD_OUT, bag, prose, stored_rows, table
 from tests.support import configured
@@ -55,6 +56,22 @@ def test_repeats_alone_find_the_template_and_spare_copied_articles(spark, part_p
     assert found == Counter(enumerate(map("\n\n".join, articles)))
 
 
+@pytest.mark.parametrize("part_pages", [1, 7, 1000])
+def test_repeats_are_counted_over_the_whole_host_however_it_is_cut(spark, part_pages):
+    sitewide, nearly_sitewide = prose("sitewide", 20), prose("nearly", 20)
+    rows, expected = [], Counter()
+    for n in range(30):
+        kept = article(n) + [nearly_sitewide] * (n < 17)
+        teaser = f'<div class="e">{prose(("teaser", n // 2), 15)}</div>'
+        page = unmarked_page("host", n, kept + [sitewide] * (n >= 12)) + teaser
+        # The copies of one page must not lift a text from 17 of the 30 pages to the 18 that make it sitewide.
+        for page_id in range(100, 140) if n == 0 else [n]:
+            rows.append((page_id, f"https://host.example/{page_id}", page))
+            expected[page_id, "\n\n".join(kept)] += 1
+    with configured(spark, SPREAD_OUT):
+        assert extracted(spark, rows, ExtractionSettings(part_pages=part_pages)) == expected
+
+
 def test_marked_articles_lose_a_sitewide_notice_but_not_a_copied_text(spark):
     def page(n, blocks, notice=""):
         body = f"<h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:])}"
