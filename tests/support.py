@@ -106,3 +106,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def lose_executor_storage(spark: SparkSession) -> None:
+    """Drop all cached blocks and shuffle outputs, as the loss of every executor would."""
+    for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
+        stored.unpersist(True)
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())

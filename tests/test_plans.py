@@ -13,7 +13,7 @@ from ledgerwatch.operators.customers import BUSY_ROWS_SETTING, CustomerRows
 from ledgerwatch.plans.catalog import jobs
 from ledgerwatch.sources.storage import stage
 from tests.comparison import assert_same_rows, rows_of
-from tests.support import configured, made_up_ledger
+from tests.support import configured, lose_executor_storage, made_up_ledger
 
 # Without coalescing or broadcasts, as at full size, an output partition shows what one task had to handle.
 AS_AT_SCALE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -88,10 +88,7 @@ def test_one_models_crowded_scores_are_ranked_by_all_tasks(spark):
 def test_result_can_be_computed_again_after_all_executor_storage_is_lost(spark, small_dir, name):
     result = jobs()[name](spark, small_dir)
     before = rows_of(result)
-    for stored in spark.sparkContext._jsc.getPersistentRDDs().values():
-        stored.unpersist(True)
-    environment = spark.sparkContext._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_executor_storage(spark)
     assert_same_rows(rows_of(result), before)
 
 
