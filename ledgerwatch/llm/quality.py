@@ -1,9 +1,13 @@
 """Quality rules: a text must compress about as well as prose of its length does.
 
 Repetitive text compresses too well and encoded data hardly at all. Both are measured on the whole document, and on
-fixed chunks, which show a bad stretch that the rest of the document would average away. No shuffle is needed.
+fixed chunks, which show a bad stretch that the rest of the document would average away. Ordinary words also hide
+repetitive filler between them, so a text that is dense with punctuation has that compressed on its own as well. No
+shuffle is needed.
 """
 
+import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +27,7 @@ from ledgerwatch.llm.words import (
 )
 
 _SYMBOLS = b"#*$%&|<>"
+_ALL_BUT_MARKS = bytes(range(256)).translate(None, string.punctuation.encode())
 _ZSTD_LEVEL = 3
 _REPORT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -51,8 +56,14 @@ class QualityRules:
     multibyte_allowance: float = 0.4
     chunk_bytes: int = 2_048
     max_bad_chunk_share: float = 0.3
-
-    def band(self, n_bytes: np.ndarray | int, multibyte_share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    # Punctuation is dense beyond both of these. It is filler if it then compresses to below the lowest ratio for its
+    # length, and its most frequent few marks make up most of it. Program code uses more kinds of marks than that.
+    max_marks_per_word: float = 0.5
+    max_mark_share: float = 0.07
+    filler_marks: int = 5
+    filler_share: float = 0.9
+
+    def band(self, n_bytes: np.ndarray | int, multibyte_share: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and the highest acceptable ratio."""
         sizes, lowest, highest = zip(*self.bands, strict=True)
         at, knots = np.log(n_bytes), np.log(sizes)
@@ -111,6 +122,7 @@ def _judge(texts: list[bytes], rules: QualityRules) -> pa.StructArray:
         "repetitive": ratio < lowest,
         "incompressible": ratio > highest,
         "bad_chunks": n_bad_chunks > rules.max_bad_chunk_share * n_chunks,
+        "filler": np.array([_has_filler(*text, rules, compress) for text in zip(texts, n_words.tolist())], bool),
     }
     reason = np.select(list(faults.values()), list(faults), "")
     report = {
@@ -129,6 +141,15 @@ def _judge(texts: list[bytes], rules: QualityRules) -> pa.StructArray:
     return pa.record_batch(report).to_struct_array()
 
 
+def _has_filler(text: bytes, n_words: int, rules: QualityRules, compress: Callable[[bytes], bytes]) -> bool:
+    marks = text.translate(None, _ALL_BUT_MARKS)
+    if len(marks) <= max(rules.max_marks_per_word * n_words, rules.max_mark_share * len(text)):
+        return False
+    n_frequent = np.sort(np.bincount(np.frombuffer(marks, np.uint8)))[-rules.filler_marks :].sum()
+    lowest, _ = rules.band(len(marks), 0)
+    return n_frequent > rules.filler_share * len(marks) and len(compress(marks)) < lowest * len(marks)
+
+
 def _duplicate_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))

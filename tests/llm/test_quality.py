@@ -50,11 +50,29 @@ def test_each_fault_is_named_and_limits_are_inclusive(spark):
     assert [(row.reason, row.kept) for row in verdicts] == [(reason, reason is None) for reason in texts.values()]
 
 
-def test_bands_keep_the_documents_labelled_good(spark, medium_dir):
+def test_filler_between_ordinary_words_is_rejected_but_dialogue_and_code_are_not(spark):
+    dice, words = random.Random(1), prose(6, 400).split()
+    statements = ("{} = {}({}, {})", "if ({} < {}[{}]) {};", "{}.{} += '{}' * {}", "# {}: {} / {} - {}", "{}|!{}_{}?{}")
+    lines = [words[start : start + 4] for start in range(0, len(words), 4)]
+    # The littered texts are made up for the test.
+    texts = {
+        " ".join(word + dice.choice(["~~", "!!!", "++"]) for word in words): "filler",
+        " :: ".join(words): "filler",
+        " :: ".join(words[:6]): None,
+        "\n".join(dice.choice(statements).format(*line) for line in lines): None,
+        "\n".join(f'"{prose((n, 1), 5)}," {prose((n, 2), 3)}.' for n in range(80)): None,
+    }
+    verdicts = assess_quality(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
+    assert [row.reason for row in verdicts] == list(texts.values())
+
+
+def test_bands_keep_the_documents_labelled_good_and_reject_most_others(spark, medium_dir):
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, medium_dir).collect()}
     labels = stored_rows(medium_dir, "labels", "doc_id", "quality")
     assert all(verdicts[doc_id].kept for doc_id, good in labels if good and not verdicts[doc_id].base_failed)
     assert not any(row.kept for row in verdicts.values() if row.base_failed)
+    left_to_bands = [verdicts[doc_id].kept for doc_id, good in labels if not good and not verdicts[doc_id].base_failed]
+    assert sum(left_to_bands) < len(left_to_bands) / 2
 
 
 def test_filter_keeps_whole_rows_and_accepts_an_empty_table(spark):
