@@ -24,10 +24,10 @@ _MAX_PASSES = 24
 def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None = "entity_kinds") -> DataFrame:
     """All rows and columns, with surrogates in ``text`` and the kind of each mention in ``kinds_column``, if given.
 
-    It finds mail addresses, secrets, IBANs, IP addresses, card, social security and phone numbers, and names that
+    It finds mail, street and IP addresses, secrets, IBANs, card, social security and phone numbers, and names that
     start with a title or a common given name. Once a document has named someone, each word of the name is also
-    replaced where it stands alone. The same key and corpus give the same result; keep the key, the query plans and
-    the shared folder, in which the mentions are staged, as private as the corpus.
+    replaced where it stands alone or in capitals. The same key and corpus give the same result; keep the key, the
+    query plans and the shared folder, in which the mentions are staged, as private as the corpus.
 
     A text without personal data, null and empty ones included, is returned as it was. Ids play no part, so they may
     be null, and repeated rows get equal results. A column named like ``kinds_column`` is replaced. An empty table
@@ -103,7 +103,7 @@ def _mention_parts(rows: DataFrame) -> DataFrame:
 
     names = F.filter("found", lambda mention: _kind_of(mention) == "name")
     words = F.array_distinct(F.flatten(F.transform(names, lambda name: cut(name, F.lit("name"), 2))))
-    bars = F.transform(words, lambda word: F.when(F.length(word) > 1, F.concat(F.lit("|"), word)))
+    bars = F.transform(words, lambda word: F.when(F.length(word) > 1, F.concat_ws("|", F.lit(""), word, F.upper(word))))
     mentions = F.when(F.col("known_names") == "", F.col("found")).otherwise(find(F.col("known_names")))
     mention, kind = F.col("mention"), F.col("kind")
     # An outer explode and a later filter keep the optimiser from searching each text once more, to see if it is empty.

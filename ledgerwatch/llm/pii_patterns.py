@@ -50,6 +50,7 @@ WORD_ALPHABETS = (
 _TITLE = r"(?:(?:Mrs?|Ms|Dr|Prof|Mme|Mlle|Srt?a|Sr)\.?|Miss|Herr|Frau|Madame|Monsieur|Señora?) "
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = f"(?:{'|'.join(name for names in GIVEN_NAMES.values() for name in names)})"
+_STREET_TYPE = "(?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St|Terrace)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 _SECRET_LABEL = r"""(?i:token|secret|passw(?:or)?d|(?:api|access|secret)[_-]?key)["']? {0,3}[:=] {0,3}"""
@@ -87,6 +88,7 @@ KINDS = (
         r"(?=[\d+(])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})",
         r"(\+\d{1,3}(?=\D)|\+\d|1(?=\D)|)(.+)",
     ),
+    Kind("street", rf"\d{{1,5}}+[A-Za-z]? (?:{_NAME} ){{1,3}}{_STREET_TYPE}"),
     Kind(
         "name",
         rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}})"

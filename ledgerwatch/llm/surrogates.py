@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.llm.pii_patterns import CODE_ALPHABETS, GENDERED_ENDING, GIVEN_NAMES, WORD_ALPHABETS
 
 _WITH_SEPARATORS = ("card", "iban", "national_id", "phone")
-_WITHOUT_CASE = ("email", "ipv6", "name")
+_WITHOUT_CASE = ("email", "ipv6", "name", "street")
 
 
 def identity_of(kind: Column, value: Column) -> Column:
@@ -63,17 +63,18 @@ def keyed_seed(key: str, *fields: Column) -> Column:
 
 
 def candidate(kind: Column, identity: Column, seed: Column, slack: int) -> Column:
-    """A stand-in of the same kind, script and shape, with valid check digits.
+    """A stand-in of the same kind, script and shape, with valid check digits and no house number that starts with 0.
 
     A shape may have too few free values for all its entities. ``slack`` then lengthens it by that many pairs of
     characters, or frees the lengths of an IPv4 address's numbers.
     """
     shape = F.concat(F.repeat(F.left(identity, F.lit(2)), slack), identity)
-    ending = F.regexp_extract(identity, rf"(?<=...){GENDERED_ENDING}$|\.[^.]+$", 0)
+    ending = F.regexp_extract(identity, rf"(?<=...){GENDERED_ENDING}$|[. ][^. ]+$", 0)
     stem = F.left(shape, F.length(shape) - F.length(ending))
+    wording = F.regexp_replace(F.concat(_scramble(stem, seed, WORD_ALPHABETS), ending), r"^0(?=\w* )", "1")
     code = _scramble(F.concat(identity, F.lit("00" * slack)), seed, CODE_ALPHABETS)
     return (
-        F.when(kind.isin("email", "name"), F.concat(_scramble(stem, seed, WORD_ALPHABETS), ending))
+        F.when(kind.isin("email", "name", "street"), wording)
         .when(kind == "card", _with_luhn_digit(F.concat(F.left(identity, F.lit(1)), F.substr(code, F.lit(3)))))
         .when(kind == "iban", _with_iban_digits(F.left(identity, F.lit(2)), F.substr(code, F.lit(5))))
         .when(kind == "ipv4", _address(identity, seed, slack))
