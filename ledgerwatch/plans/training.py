@@ -45,10 +45,11 @@ def standard_scale(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, test_from: str = TEST_PERIOD_START
 ) -> DataFrame:
     """Standardise the features of all labelled rows by the training period's statistics, saved as ``scaler``."""
+    folder = output_folder(spark, output_dir, "scaling")
     features = feature_table(read_ledger(spark, data_dir))
-    matrix = stage(feature_matrix(features, split=sampling.time_split(test_from)), "matrix")
+    matrix = write_table(feature_matrix(features, split=sampling.time_split(test_from)), f"{folder}/matrix")
     scaler = scaling.fit_scaler(matrix.where("split = 'train'"), MODEL_FEATURES)
-    write_table(scaling.scaler_table(spark, scaler), f"{output_folder(spark, output_dir, 'scaling')}/scaler")
+    write_table(scaling.scaler_table(spark, scaler), f"{folder}/scaler")
     return matrix.select("transaction_id", "split", *scaling.scaled_columns(scaler))
 
 
@@ -86,13 +87,14 @@ def logistic_coefficients(spark: SparkSession, data_dir: str, output_dir: str |
 
     The result is empty unless the ledger holds both classes.
     """
-    matrix = stage(feature_matrix(feature_table(read_ledger(spark, data_dir))), "matrix")
+    folder = output_folder(spark, output_dir, "logistic")
+    matrix = write_table(feature_matrix(feature_table(read_ledger(spark, data_dir))), f"{folder}/matrix")
     try:
         training = fitting.TrainingSet.of(matrix)
     except fitting.MissingClassError:
         return small_table(spark, [], _COEFFICIENT)
     bundle = fitting.fit_logistic(training)
-    bundle.save(spark, f"{output_folder(spark, output_dir, 'logistic')}/bundle")
+    bundle.save(spark, f"{folder}/bundle")
     return small_table(spark, bundle.coefficients(), _COEFFICIENT)
 
 
@@ -137,7 +139,7 @@ def out_of_time_backtest(
     """Train on earlier months and score later ones, with features that never look ahead; also writes ``metrics``."""
     folder = output_folder(spark, output_dir, "backtest")
     features = point_in_time_table(read_ledger(spark, data_dir))
-    matrix = stage(feature_matrix(features, split=sampling.time_split(test_from)), "matrix")
+    matrix = write_table(feature_matrix(features, split=sampling.time_split(test_from)), f"{folder}/matrix")
     bundles = fitting.fit_all(selection.training_rows(matrix), settings)
     scores = write_table(selection.holdout_scores(matrix, bundles.values()), f"{folder}/test_scores")
     write_table(ranking.model_metrics(scores), f"{folder}/metrics")
