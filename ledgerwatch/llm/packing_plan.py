@@ -7,9 +7,9 @@ places of the rounded ones, and whatever is left goes in by best fit, longest fi
 Sequences with equal contents are handled as one run, so neither the work nor the plan grows with the corpus.
 """
 
-from bisect import bisect_left, insort
-from collections import Counter
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -39,42 +39,51 @@ class _Run(NamedTuple):
 
 def plan_packing(counts: Mapping[int, int], capacity: int, large_share: float, n_groups: int) -> list[Placement]:
     """Place ``counts[length]`` pieces of each length. A piece is large above ``large_share`` of the capacity."""
-    plan = _Plan(capacity)
+    plan = _Plan(counts, capacity)
     large = {length: n for length, n in counts.items() if large_share * capacity < length < capacity}
-    groups = _linear_groups(large, n_groups)
-    sizes, demands = [max(group) for group in groups], [group.total() for group in groups]
+    sizes, demands = _linear_groups(large, n_groups)
+    unseated = sorted(large)
+    usual_small = _median({length: n for length, n in counts.items() if length <= large_share * capacity})
     for configuration, n_sequences in _configurations(sizes, demands, capacity):
-        plan.substitute([group for group, n in zip(groups, configuration, strict=True) for _ in range(n)], n_sequences)
+        seats = np.repeat(sizes, configuration).tolist()
+        spare = capacity - sum(seats)
+        plan.substitute(seats, n_sequences, unseated, keep_free=spare if spare >= usual_small else 0)
     for length in sorted(counts, reverse=True):
-        plan.best_fit(length, counts[length] - plan.n_placed[length])
+        plan.best_fit(length)
     return plan.placements
 
 
 class _Plan:
-    def __init__(self, capacity: int) -> None:
+    def __init__(self, counts: Mapping[int, int], capacity: int) -> None:
         self.placements: list[Placement] = []
-        self.n_placed: Counter[int] = Counter()
+        self._counts = counts
+        self._n_left = dict(counts)
         self._capacity = capacity
         self._n_sequences = 0
         self._by_room: list[_Run] = []
 
-    def substitute(self, seats: Sequence[Counter[int]], n_sequences: int) -> None:
-        """Open sequences, and fill each of their seats with the longest piece that the seat's group has left."""
-        runs = [self._open(n_sequences)]
-        for group in seats:
-            waiting, runs = runs, []
+    def substitute(self, seats: Sequence[int], n_sequences: int, unseated: list[int], keep_free: int) -> None:
+        """Open sequences with seats of rounded sizes, and fill them from the ascending lengths still ``unseated``.
+
+        A seat takes the longest piece that leaves room for the later seats, and ``keep_free`` for small pieces. What
+        rounding added is thus not lost in many narrow gaps, but gathers in a few that best fit can use.
+        """
+        runs, reserved = [self._open(n_sequences)], sum(seats) + keep_free
+        for size in seats:
+            waiting, runs, reserved = runs, [], reserved - size
             for run in waiting:
-                while run.count and group:
-                    length = max(group)
-                    filled, run = self._place(length, run, min(run.count, group[length]), 1)
-                    group -= Counter({length: filled.count})
+                while run.count and (n_fitting := bisect_right(unseated, run.room - reserved)):
+                    length = unseated[n_fitting - 1]
+                    filled, run = self._place(length, run, min(run.count, self._n_left[length]), 1)
+                    if not self._n_left[length]:
+                        del unseated[n_fitting - 1]
                     runs.append(filled)
                 runs.append(run)
         self._keep(*runs)
 
-    def best_fit(self, length: int, n_pieces: int) -> None:
-        """Put each piece into the fullest sequence that has room for it, or else into a new one."""
-        while n_pieces:
+    def best_fit(self, length: int) -> None:
+        """Put each piece that is left into the fullest sequence that has room for it, or else into a new one."""
+        while n_pieces := self._n_left[length]:
             tightest = bisect_left(self._by_room, (length,))
             if tightest < len(self._by_room):
                 run = self._by_room.pop(tightest)
@@ -82,7 +91,6 @@ class _Plan:
                 run = self._open(max(n_pieces // (self._capacity // length), 1))
             per_sequence = min(run.room // length, n_pieces)
             filled, rest = self._place(length, run, min(run.count, n_pieces // per_sequence), per_sequence)
-            n_pieces -= filled.count * per_sequence
             self._keep(filled, rest)
 
     def _open(self, count: int) -> _Run:
@@ -92,8 +100,9 @@ class _Plan:
     def _place(self, length: int, run: _Run, count: int, per_sequence: int) -> tuple[_Run, _Run]:
         """Add pieces to the first ``count`` sequences of a run, and return those and the others."""
         n_pieces, offset = count * per_sequence, self._capacity - run.room
-        self.placements.append(Placement(length, self.n_placed[length], n_pieces, run.first, per_sequence, offset))
-        self.n_placed[length] += n_pieces
+        first_rank = self._counts[length] - self._n_left[length]
+        self.placements.append(Placement(length, first_rank, n_pieces, run.first, per_sequence, offset))
+        self._n_left[length] -= n_pieces
         filled = _Run(run.room - per_sequence * length, run.first, count)
         return filled, _Run(run.room, run.first + count, run.count - count)
 
@@ -103,18 +112,30 @@ class _Plan:
                 insort(self._by_room, run)
 
 
-def _linear_groups(counts: Mapping[int, int], n_groups: int) -> list[Counter[int]]:
-    """Cut the pieces, longest first, into groups of equal cardinality. The last group may be smaller."""
+def _median(counts: Mapping[int, int]) -> int:
+    """The length of the middle piece; 0 if there is none."""
+    lengths = sorted(counts)
+    reached = list(accumulate(counts[length] for length in lengths))
+    return lengths[bisect_left(reached, reached[-1] / 2)] if lengths else 0
+
+
+def _linear_groups(counts: Mapping[int, int], n_groups: int) -> tuple[list[int], list[int]]:
+    """Cut the pieces, longest first, into groups of equal cardinality, of which the last may be smaller.
+
+    The result is each group's longest length and its number of pieces.
+    """
     cardinality = -(-sum(counts.values()) // n_groups)
-    groups, vacant = [], 0
+    sizes, demands, vacant = [], [], 0
     for length, left in sorted(counts.items(), reverse=True):
         while left:
             if not vacant:
-                groups.append(Counter())
+                sizes.append(length)
+                demands.append(0)
                 vacant = cardinality
-            groups[-1][length] = taken = min(left, vacant)
+            taken = min(left, vacant)
+            demands[-1] += taken
             left, vacant = left - taken, vacant - taken
-    return groups
+    return sizes, demands
 
 
 def _configurations(sizes: Sequence[int], demands: Sequence[int], capacity: int) -> Iterator[tuple[list[int], int]]:

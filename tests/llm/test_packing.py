@@ -78,7 +78,7 @@ def test_any_plan_places_every_piece_once(counts, n_groups, large_share):
         ranks += [(length, first_rank + n) for n in range(n_pieces)]
         places += [(first + n // per_sequence, offset + n % per_sequence * length, length) for n in range(n_pieces)]
     assert sorted(ranks) == sorted((length, rank) for length, n in counts.items() for rank in range(n))
-    count_sequences(places, 60)
+    assert {sequence for sequence, _, _ in places} == set(range(count_sequences(places, 60)))
 
 
 def test_configurations_solve_the_case_on_which_best_fit_alone_needs_eleven_ninths():
@@ -94,6 +94,12 @@ def test_plan_for_billions_of_pieces_is_small_and_tight():
     assert planned_sequences(counts) <= sum(length * n for length, n in counts.items()) / 4096 * 1.005
 
 
+def test_room_added_by_rounding_is_not_lost_when_no_piece_is_tiny():
+    dice = random.Random(2)
+    counts = Counter(min(int(dice.lognormvariate(6.4, 1.0)) + 40, 4096) for _ in range(100_000))
+    assert planned_sequences(counts) <= planned_sequences(counts, large_share=1) * 1.0005
+
+
 def test_places_ignore_partitioning_and_ties(spark):
     rows = [(n % 50 or None, 10 if n % 3 else n % 9 + 1) for n in range(300)]
     first = place_pieces(table(spark, rows, doc_id=pa.int64(), length=pa.int64()), 25)
