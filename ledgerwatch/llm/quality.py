@@ -2,10 +2,11 @@
 
 Repetitive text compresses too well and encoded data hardly at all. Both are measured on the whole document, and on
 fixed chunks, which show a bad stretch that the rest of the document would average away. Ordinary words also hide
-repetitive filler between them, so a text that is dense with punctuation has that compressed on its own as well. No
+repetitive filler between them, so a text that is dense with padding has that compressed on its own as well. No
 shuffle is needed.
 """
 
+import re
 import string
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ from ledgerwatch.llm.words import (
 
 _SYMBOLS = b"#*$%&|<>"
 _ALL_BUT_MARKS = bytes(range(256)).translate(None, string.punctuation.encode())
+_MARK = f"[{re.escape(string.punctuation)}]"
+# Marks that do not punctuate a sentence: those that stand alone, and runs of one mark.
+_PADDING = re.compile(rf"(?<!\S){_MARK}+(?!\S)|({_MARK})\1+".encode())
 _ZSTD_LEVEL = 3
 _REPORT = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -56,10 +60,10 @@ class QualityRules:
     multibyte_allowance: float = 0.4
     chunk_bytes: int = 2_048
     max_bad_chunk_share: float = 0.3
-    # Punctuation is dense beyond both of these. It is filler if it then compresses to below the lowest ratio for its
-    # length, and its most frequent few marks make up most of it. Program code uses more kinds of marks than that.
-    max_marks_per_word: float = 0.5
-    max_mark_share: float = 0.07
+    # Padding is dense beyond both of these. It is filler if it then compresses to below the lowest ratio for its
+    # length, and a few marks make up most of the text's punctuation. Program code uses more kinds of marks than that.
+    max_padding_per_word: float = 0.3
+    max_padding_share: float = 0.07
     filler_marks: int = 5
     filler_share: float = 0.9
 
@@ -142,12 +146,16 @@ def _judge(texts: list[bytes], rules: QualityRules) -> pa.StructArray:
 
 
 def _has_filler(text: bytes, n_words: int, rules: QualityRules, compress: Callable[[bytes], bytes]) -> bool:
-    marks = text.translate(None, _ALL_BUT_MARKS)
-    if len(marks) <= max(rules.max_marks_per_word * n_words, rules.max_mark_share * len(text)):
+    marks, n_allowed = text.translate(None, _ALL_BUT_MARKS), rules.max_padding_per_word * n_words
+    if len(marks) <= n_allowed:
+        return False
+    pads = [found[0] for found in _PADDING.finditer(text)]
+    padding = b" ".join(pads)
+    if len(pads) <= n_allowed or len(padding) <= rules.max_padding_share * len(text):
         return False
     n_frequent = np.sort(np.bincount(np.frombuffer(marks, np.uint8)))[-rules.filler_marks :].sum()
-    lowest, _ = rules.band(len(marks), 0)
-    return n_frequent > rules.filler_share * len(marks) and len(compress(marks)) < lowest * len(marks)
+    lowest, _ = rules.band(len(padding), 0)
+    return n_frequent > rules.filler_share * len(marks) and len(compress(padding)) < lowest * len(padding)
 
 
 def _duplicate_lines(text: bytes) -> int:

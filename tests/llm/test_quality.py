@@ -58,7 +58,9 @@ def test_filler_between_ordinary_words_is_rejected_but_dialogue_and_code_are_not
     texts = {
         " ".join(word + dice.choice(["~~", "!!!", "++"]) for word in words): "filler",
         " :: ".join(words): "filler",
+        " / ".join(word + dice.choice(["", "", ",", "."]) for word in words[:40]): "filler",
         " :: ".join(words[:6]): None,
+        "\n".join(f'"{first}, {second}?" {third} {fourth}.' for first, second, third, fourth in lines): None,
         "\n".join(dice.choice(statements).format(*line) for line in lines): None,
         "\n".join(f'"{prose((n, 1), 5)}," {prose((n, 2), 3)}.' for n in range(80)): None,
     }
