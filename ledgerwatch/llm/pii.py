@@ -87,12 +87,19 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _mention_pattern(known_names: Column) -> Column:
-    """Any mention, or one of a document's ``known_names``, which is a list of words that each follow a bar."""
-    return F.concat(F.lit(f"{WORD_START}(?:{ANY_MENTION}"), known_names, F.lit(f"){WORD_END}"))
+    """Any mention, or one of a document's ``known_names``, which is a list of words that each follow a bar.
+
+    That list may be long, so it is tried at capital letters only. It follows an alternative that never matches.
+    """
+    opening = rf"{WORD_START}(?:{ANY_MENTION}|(?=\p{{Lu}})(?:(?!)"
+    return F.concat(F.lit(opening), known_names, F.lit(f")){WORD_END}"))
 
 
 def _mention_parts(rows: DataFrame) -> DataFrame:
-    """One row per ``value`` to replace, with its entity, its place in the document and the ``lead`` that stays."""
+    """One row per ``value`` to replace, with its entity, its place in the document and the ``lead`` that stays.
+
+    Only a document's first mention carries its ``known_names``, so a long list of people takes linear space.
+    """
 
     def find(known_names: Column) -> Column:
         return F.regexp_extract_all("row.text", _mention_pattern(known_names), 0)
@@ -112,6 +119,7 @@ def _mention_parts(rows: DataFrame) -> DataFrame:
         .withColumn("known_names", F.array_join(bars, ""))
         .select("row_key", "known_names", F.posexplode_outer(mentions).alias("ordinal", "mention"))
         .where("mention is not null")
+        .withColumn("known_names", F.when(F.col("ordinal") == 0, F.col("known_names")))
         .withColumn("kind", _kind_of(mention))
         .withColumn("leads", cut(mention, kind, 1))
         .select("*", F.posexplode(cut(mention, kind, 2)).alias("part", "value"))
@@ -132,10 +140,11 @@ def _edits(parts: DataFrame) -> DataFrame:
     written = F.concat("lead", surrogates.written_like(F.col("kind"), F.col("surrogate"), F.col("value")))
     in_mention = F.sort_array(F.collect_set(F.struct("part", "written")))["written"]
     in_document = F.sort_array(F.collect_list(F.struct("ordinal", "kind", "replacement")))
+    known_names = F.max("known_names").alias("known_names")
     return (
         parts.select("row_key", "known_names", "ordinal", "kind", "part", written.alias("written"))
-        .groupBy("row_key", "known_names", "ordinal", "kind")
-        .agg(F.array_join(in_mention, "").alias("replacement"))
-        .groupBy("row_key", "known_names")
-        .agg(in_document["replacement"].alias("replacements"), in_document["kind"].alias("kinds"))
+        .groupBy("row_key", "ordinal", "kind")
+        .agg(known_names, F.array_join(in_mention, "").alias("replacement"))
+        .groupBy("row_key")
+        .agg(known_names, in_document["replacement"].alias("replacements"), in_document["kind"].alias("kinds"))
     )
