@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -100,7 +101,7 @@ def _read_record(members: _Members) -> Record:
         data += more
     head, _, body = data.partition(_BLANK_LINE)
     headers = _parse_headers(head)
-    if not head.startswith(b"WARC/") or not headers.get("content-length", "").isdecimal():
+    if not head.startswith(b"WARC/") or not re.fullmatch("[0-9]{1,19}", headers.get("content-length", "")):
         return Record(members.offset, "bad_header")
 
     length = int(headers["content-length"])

@@ -66,6 +66,7 @@ def test_damage_is_named_and_reading_goes_on():
         (gzip.compress(plain.replace(b"100004", b"100003")), "bad_length"),
         (gzip.compress(plain.replace(b"100004", b"100005")), "bad_length"),
         (gzip.compress(b"no record"), "bad_header"),
+        (gzip.compress(plain.replace(b"100004", b"9" * 5000)), "bad_header"),
         (good[:500] + b"flipped" + good[507:], "bad_gzip"),
         (b"junk \x1f\x8b\x08 junk", "bad_gzip"),
         (good[:40_000], "bad_gzip"),
