@@ -105,12 +105,17 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of ``docs`` goes, with a checksum in place of its ids. The folder defaults to TOKENIZER_DIR."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    """Where each piece of ``docs`` goes, with a checksum in place of its ids."""
+    pieces = training_pieces(docs, tokenizer_dir)
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of ``docs`` in pieces that each fit a sequence. The folder defaults to TOKENIZER_DIR."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut from each document the passages that an earlier one has too."""
     shortened = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
