@@ -5,15 +5,22 @@ return the columns that they were given, whatever their names. Every stage takes
 column, treats repeated rows alike unless it says otherwise, and turns an empty table into an empty one.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.decontamination import drop_contaminated
+from ledgerwatch.llm.packing import assemble_sequences, place_pieces
 from ledgerwatch.llm.pii import replace_personal_data
 from ledgerwatch.llm.quality import keep_good_documents
-from ledgerwatch.llm.queries import packing_manifest, read_corpus_table, surrogate_key
+from ledgerwatch.llm.queries import N_SHARDS, packing_manifest, read_corpus_table, surrogate_key, training_pieces
+from ledgerwatch.llm.sharding import assign_shards, write_shards
 from ledgerwatch.llm.simhash import drop_near_duplicates
 from ledgerwatch.llm.staging import settle
+from ledgerwatch.session import build_session
+from ledgerwatch.sources.storage import exists
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +60,34 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+    return _apply_stages(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, sf_dir: str, path: str, n_shards: int = N_SHARDS) -> None:
+    """Clean the documents as ``run`` does, and write their packed token ids in shuffled shards to a new ``path``."""
+    if exists(spark, path):
+        raise FileExistsError(f"{path} exists already, and is not replaced.")
+    pieces = training_pieces(_apply_stages(spark, sf_dir, STAGES[:-1]))
+    sequences = settle(assemble_sequences(place_pieces(pieces)), "corpus-sequences")
+    write_shards(assign_shards(sequences, n_shards, key="sequence_id"), path)
+
+
+def main() -> None:
+    """Run ``export`` from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into shards of packed training sequences.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    parser.add_argument("--shards", type=int, default=N_SHARDS, help="how many shards to write (default: %(default)s)")
+    arguments = parser.parse_args()
+    export(build_session(), arguments.data, arguments.output, arguments.shards)
+
+
+def _apply_stages(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, apply in STAGES:
+    for name, apply in stages:
         docs = settle(apply(spark, docs, sf_dir), f"corpus-{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main()
