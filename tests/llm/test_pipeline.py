@@ -1,7 +1,13 @@
+import os
+
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from ledgerwatch.llm.queries import END_OF_DOCUMENT_ID, TOKENIZER_FILE
 from ledgerwatch.llm.staging import settle
 from tests.llm.corpus import documents, odd_documents, prose, stored_rows
 
@@ -28,6 +34,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, small_dir):
     assert [row.doc_id for row in left["packing"] if row.piece == 0] == ids["pii"]
 
 
+def test_export_writes_the_tokens_of_the_kept_documents_and_replaces_nothing(spark, tmp_path):
+    clean, item = {n: prose(n, 150) for n in range(40)}, prose("item", 30)
+    unwanted = {100: clean[0], 101: "spam " * 200, 102: item, 103: None}
+    documents(spark, (clean | unwanted).items()).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, [(1, item)]).withColumnRenamed("doc_id", "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    corpus_pipeline.export(spark, str(tmp_path), f"{tmp_path}/train", n_shards=2)
+
+    sequences = spark.read.parquet(f"{tmp_path}/train").collect()
+    unpacked = sorted(
+        (doc_id, ids.tolist())
+        for row in sequences
+        for doc_id, ids in zip(row.doc_ids, np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:]), strict=True)
+    )
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    encodings = tokenizer.encode_batch(list(clean.values()), add_special_tokens=False)
+    assert unpacked == [(doc_id, [*encoding.ids, END_OF_DOCUMENT_ID]) for doc_id, encoding in zip(clean, encodings)]
+    assert sorted(2 * row.slot + row.shard for row in sequences) == list(range(len(sequences)))
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.export(spark, str(tmp_path), f"{tmp_path}/train")
+
+
 def test_run_accepts_empty_tables(spark, small_dir, tmp_path):
     for name in ("documents", "benchmark"):
         pq.write_table(pq.read_table(f"{small_dir}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
