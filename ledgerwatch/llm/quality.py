@@ -22,6 +22,7 @@ from ledgerwatch.llm.words import (
     Words,
     count_between,
     covered_by_windows,
+    prefer_small_batches,
     small_slices,
     suffix_ranks,
     text_bytes,
@@ -83,18 +84,22 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     ``too_short``; a very long one has the last band. A value on a limit passes. Other columns are ignored, and an
     empty table gives an empty one.
     """
+    prefer_small_batches(docs.sparkSession)
     return docs.select("doc_id", _report(rules).alias("report")).select("doc_id", "report.*")
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that ``assess_quality`` keeps, with all their columns."""
+    prefer_small_batches(docs.sparkSession)
     return docs.where(_report(rules)["kept"])
 
 
 def _report(rules: QualityRules) -> Column:
     @F.arrow_udf(_REPORT)
     def quality_report(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_judge(texts[part].to_pylist(), rules) for part in small_slices(texts)])
+        reports = [_judge(texts[part].to_pylist(), rules) for part in small_slices(texts)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(reports)
 
     return quality_report(text_bytes())
 

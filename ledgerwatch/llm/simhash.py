@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.llm.linking import LINKS, components, spanning_links, tiles
 from ledgerwatch.llm.staging import keyed_rows, lookup_table, row_key, settle
-from ledgerwatch.llm.words import text_bytes
+from ledgerwatch.llm.words import prefer_small_batches, text_bytes
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -94,6 +94,7 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, til
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """Each row's key and fingerprint, with the first row of its component. Copies are linked as one fingerprint."""
+    prefer_small_batches(docs.sparkSession)
     prints = docs.select("doc_id", row_key().alias("row_key"), fingerprint(shingle_words).alias("fingerprint"))
     prints = settle(prints, "fingerprints")
     precedence = F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row_key")

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm.words import SPACED_WORD, Words, small_slices, text_bytes
+from ledgerwatch.llm.words import BATCH_BYTES, SPACED_WORD, Words, prefer_small_batches, small_slices, text_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_BATCH_BYTES = 8 << 20
-_KNOWN_WORDS = 1_500_000
+_KNOWN_BYTES = 20 << 20
 _WORDS_PER_CALL = 256
 _DIVIDER = b" ^ "
 _ID_LISTS = pa.list_(pa.uint32())
@@ -34,6 +33,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
     and repeated rows stay as they are. Other columns are ignored, and an empty table gives an empty one. The file is
     read where the application starts and sent to the executors.
     """
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     ending, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), max_tokens * ID_TYPE.itemsize
 
@@ -46,10 +46,11 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
         # A worker keeps its copy of a broadcast value between tasks, and with it the words that it has encoded.
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
-        for rows in (batch[part] for batch in batches for part in small_slices(batch["text"], _BATCH_BYTES)):
+        for rows in (batch[part] for batch in batches for part in small_slices(batch["text"], BATCH_BYTES)):
             encoded = zip(rows["doc_id"].to_pylist(), shared.value["encoder"].encode(rows["text"]), strict=True)
             pieces = [piece for doc_id, ids in encoded for piece in cut(doc_id, ids + ending)]
             yield pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))
+            pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("bigint"), text_bytes()).mapInArrow(tokenize, from_arrow_schema(_PIECES))
 
@@ -81,7 +82,7 @@ class _Encoder:
             first += bounds[-1]
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. Words are remembered until there are enough; the frequent ones come early."""
+        """The ids of distinct words. The first ``_KNOWN_BYTES`` of them are remembered; frequent ones come early."""
         places, found, is_new = [], [], np.ones(len(words), bool)
         matches = pc.index_in(pa.chunked_array([known for known, _ in self._known], words.type), words)
         for known, ids in self._known:
@@ -92,7 +93,7 @@ class _Encoder:
         new_words = words.filter(is_new)
         calls = np.array_split(new_words.to_numpy(zero_copy_only=False), len(new_words) // _WORDS_PER_CALL + 1)
         new_ids = pa.concat_arrays(list(map(self._encode_each, calls)))
-        if len(new_words) and sum(len(known) for known, _ in self._known) < _KNOWN_WORDS:
+        if len(new_words) and sum(known.nbytes + ids.nbytes for known, ids in self._known) < _KNOWN_BYTES:
             self._known.append((new_words, new_ids))
         return pa.concat_arrays([*found, new_ids]).take(np.argsort(np.concatenate([*places, np.flatnonzero(is_new)])))
 

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Anything between ASCII white space.
@@ -19,7 +19,10 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # Digits, small ASCII letters and everything beyond ASCII.
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+BATCH_BYTES = 4 << 20
+
 _SLICE_BYTES = 1 << 19
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -37,6 +40,15 @@ def lower_words(pattern: str, name: str = "text") -> Column:
     return F.regexp_extract_all(lowered, F.lit(pattern), 0)
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python ``BATCH_BYTES`` at a time from now on, unless it has a limit of its own.
+
+    Several copies of a batch lie outside the executor's heap, and Spark's default size is made for short rows.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def small_slices(texts: pa.Array, n_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of whole texts of about ``n_bytes``; by default, work arrays then stay in the CPU's cache."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // n_bytes
