@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerwatch.llm import queries
+from ledgerwatch.llm import queries, tokenizing
 from ledgerwatch.llm.packing import LARGE_SHARE, N_GROUPS, assemble_sequences, place_pieces
 from ledgerwatch.llm.packing_plan import plan_packing
 from ledgerwatch.llm.tokenizing import token_pieces
@@ -70,6 +70,16 @@ def test_odd_documents_come_back_out_of_their_sequences(spark, name):
     assert unpacked == Counter((piece[0], piece[4]) for piece in brute_force(rows, tokenizer_file(name), 512))
 
 
+def test_remembered_words_stay_within_their_bytes_and_change_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_KNOWN_BYTES", 10_000)
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    encoder = tokenizing._Encoder(tokenizer.to_str())
+    for text in [f"the {'漢字' * 100}{n % 30}" for n in range(60)]:
+        (ids,) = encoder.encode(pa.array([text.encode()]))
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(words.nbytes + ids.nbytes for words, ids in encoder._known) < 15_000
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 60), st.integers(1, 40)), st.integers(1, 12), st.floats(0, 1))
 def test_any_plan_places_every_piece_once(counts, n_groups, large_share):

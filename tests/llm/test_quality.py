@@ -6,6 +6,7 @@ from collections import Counter
 from ledgerwatch.llm import queries, sql
 from ledgerwatch.llm.quality import assess_quality, keep_good_documents
 from tests.llm.corpus import assert_agrees_with_sql, bag, documents, odd_documents, prose, stored_rows
+from tests.support import configured
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -77,6 +78,15 @@ def test_bands_keep_the_documents_labelled_good_and_reject_most_others(spark, me
     assert sum(left_to_bands) < len(left_to_bands) / 2
 
 
+def test_texts_go_to_python_in_small_batches_unless_the_session_says_otherwise(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    assess_quality(documents(spark, []))
+    assert spark.conf.get(setting) == str(4 << 20)
+    with configured(spark, {setting: "1000"}):
+        assess_quality(documents(spark, []))
+        assert spark.conf.get(setting) == "1000"
+
+
 def test_filter_keeps_whole_rows_and_accepts_an_empty_table(spark):
     docs = documents(spark, odd_documents())
     kept = keep_good_documents(docs)
