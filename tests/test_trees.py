@@ -2,15 +2,15 @@
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerwatch.models import fitting
 from ledgerwatch.models.fitting import ModelSettings, TrainingSet
-from ledgerwatch.models.trees import binning, forest
+from ledgerwatch.models.trees import binning, boosting, forest
 from ledgerwatch.operators.scoring import with_history_inputs
-from tests.support import SMALL_MODELS
+from tests.support import SMALL_MODELS, lose_executor_storage
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +65,22 @@ def test_forest_scores_batches_as_mllib_scores_single_rows(rows):
 def test_bootstrap_copies_are_poisson_distributed():
     copies = forest._poisson_quantiles()
     assert (copies.mean(), copies.var(), (copies == 0).mean()) == pytest.approx((1, 1, np.exp(-1)), abs=1e-3)
+
+
+def test_boosting_equals_that_of_mllib_also_when_executor_storage_is_lost(spark, rows, monkeypatch):
+    training, grow_tree = TrainingSet.of(rows, ["amount", "hour", "online", "constant"]), boosting._grow_tree
+    expected = GBTClassifier(maxIter=6, stepSize=0.1, maxDepth=4, maxBins=128).fit(training.examples())
+
+    def grow_after_a_loss(*arguments):
+        lose_executor_storage(spark)
+        return grow_tree(*arguments)
+
+    monkeypatch.setattr(boosting, "_grow_tree", grow_after_a_loss)
+    monkeypatch.setattr(boosting, "_STAGES_PER_CHECKPOINT", 3)
+    boosted = fitting.fit_gradient_boosting(training, ModelSettings(boosting_stages=6)).model.stages[0]
+    assert scores(boosted, training) == pytest.approx(scores(expected, training), abs=1e-9)
+
+
+def test_boosting_is_the_same_to_the_last_bit_however_many_tasks_share_the_rows(rows, monkeypatch):
+    together, apart = scores_in_two_layouts(fitting.fit_gradient_boosting, rows, monkeypatch)
+    assert together == apart
