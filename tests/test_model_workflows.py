@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerwatch.models import MODEL_NAMES, fitting, observed, promotion, selection
+from ledgerwatch.models import MODEL_NAMES, fitting, observed, promotion, selection, validation
 from ledgerwatch.models.bundles import LogisticBundle, Term, load_bundle
 from ledgerwatch.operators.features import MODEL_FEATURES
 from ledgerwatch.plans import training
@@ -39,6 +39,18 @@ def test_each_fold_is_scored_by_fits_on_the_other_four(spark, small_dir, tmp_pat
     assert all(len(own) == 5 and statistics.mean(own) > 0.7 for own in aucs.values())
 
 
+def test_no_job_has_to_carry_the_models_of_all_folds(spark, tmp_path, monkeypatch):
+    matrix = made_up_ledger(spark, 100).selectExpr(
+        "transaction_id", "is_fraud AS label", *(f"amount AS {name}" for name in MODEL_FEATURES)
+    )
+    write_table = Mock(wraps=validation.write_table)
+    monkeypatch.setattr(validation, "write_table", write_table)
+    monkeypatch.setattr(validation, "fit_all", lambda *_: {"m": LogisticBundle("m", 0.0, [Term("amount", 0.01)])})
+    assert validation.out_of_fold_scores(matrix, str(tmp_path), n_folds=2).count() == 100
+    gathered = write_table.call_args.args[0]
+    assert "score" in spark.read.parquet(*gathered.inputFiles()).columns
+
+
 def test_cross_validation_needs_five_rows_of_each_class(spark, tmp_path):
     rows = [row | {"is_fraud": int(n < 4)} for n, row in enumerate(awkward.tables()[LEDGER])]
     with pytest.raises(fitting.MissingClassError, match="at least 5 rows"):
