@@ -18,6 +18,9 @@ from ledgerwatch.sources.storage import checkpoint
 MAX_GAP_SECONDS = 600
 MIN_BURST_TXNS = 3
 
+# A task sorts its rows in memory, so a larger ledger gets more tasks and not larger ones.
+_ROWS_PER_TASK = 500_000
+
 
 def velocity_bursts(ledger: DataFrame, max_gap: int = MAX_GAP_SECONDS, min_txns: int = MIN_BURST_TXNS) -> DataFrame:
     """Each customer's runs of at least ``min_txns`` rows with gaps of at most ``max_gap`` seconds."""
@@ -35,13 +38,16 @@ def velocity_bursts(ledger: DataFrame, max_gap: int = MAX_GAP_SECONDS, min_txns:
         money_total(F.col("amount_total")).alias("amount_total"),
     ]
 
+    customers = CustomerRows.split(singles, _ROWS_PER_TASK)
+
     def merge_into_runs(spans: DataFrame) -> DataFrame:
-        return _with_run(spans, max_gap).groupBy("customer_id", "run").agg(*merged).drop("run")
+        numbered = _with_run(spans.repartition(customers.n_tasks, "customer_id"), max_gap, min_txns)
+        return numbered.groupBy("customer_id", "run").agg(*merged).drop("run")
 
     def merge_by_way_of_slots(spans: DataFrame) -> DataFrame:
         return merge_into_runs(spans.groupBy("customer_id", _slot(max_gap).alias("slot")).agg(*merged))
 
-    runs = CustomerRows.split(singles).route(merge_into_runs, merge_by_way_of_slots).rows()
+    runs = customers.route(merge_into_runs, merge_by_way_of_slots).rows()
     return runs.where(F.col("n_txns") >= min_txns)
 
 
@@ -101,8 +107,14 @@ def _slot(seconds: int) -> Column:
     return micros - F.pmod(micros, F.lit(seconds * SECOND_MICROS))
 
 
-def _with_run(spans: DataFrame, max_gap: int) -> DataFrame:
-    """Number each customer's runs: a span opens a new one if it starts too long after the previous span ended."""
+def _with_run(spans: DataFrame, max_gap: int, min_txns: int) -> DataFrame:
+    """Number each customer's runs: a span opens a new one if it starts too long after the previous span ended.
+
+    Most spans are a whole run of fewer than ``min_txns`` rows. They are left out, or each would cost a group in memory.
+    """
     in_order = Window.partitionBy("customer_id").orderBy("burst_start")
     opens = F.col("burst_start") > add_seconds(F.lag("burst_end").over(in_order), max_gap)
-    return spans.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
+    closes = F.lead("burst_start").over(in_order) > add_seconds(F.col("burst_end"), max_gap)
+    too_short = flag(F.col("opens") & F.col("closes") & (F.col("n_txns") < min_txns))
+    marked = spans.withColumns({"opens": opens, "closes": closes})
+    return marked.where(too_short == 0).withColumn("run", F.count_if("opens").over(in_order))

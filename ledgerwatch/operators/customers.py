@@ -7,6 +7,7 @@ values, so the choice between them only ever changes the speed of a job, and can
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
@@ -73,21 +74,23 @@ class CustomerRows:
     busy: DataFrame | None
     busy_ids: list[str | None]
     max_task_rows: int
+    n_tasks: int
 
     @classmethod
-    def split(cls, rows: DataFrame) -> CustomerRows:
-        """Find the busy customers, of whom there are no more than shuffle partitions however large the table is.
+    def split(cls, rows: DataFrame, rows_per_task: float = math.inf) -> CustomerRows:
+        """Find the busy customers, of whom there are no more than ``n_tasks`` however large the table is.
 
+        That is the number of shuffle partitions, or as many more as keep the average task within ``rows_per_task``.
         ``rows`` is read more than once, so pass a stored or cached table if it is costly to compute.
         """
         spark, n_rows = rows.sparkSession, rows.count()
-        n_tasks = shuffle_partitions(spark)
+        n_tasks = max(shuffle_partitions(spark), math.ceil(n_rows / rows_per_task))
         limit = int(spark.conf.get(BUSY_ROWS_SETTING, None) or max(_MIN_BUSY_ROWS, n_rows // n_tasks))
         crowded = crowded_values(rows, "customer_id", limit).orderBy(F.desc("count"))
         ids = [row.customer_id for row in crowded.take(n_tasks)] if n_rows > limit else []
         if not ids:
-            return cls(rows, None, ids, limit)
-        return cls(rows.where(~_is_one_of(ids)), rows.where(_is_one_of(ids)), ids, limit)
+            return cls(rows, None, ids, limit, n_tasks)
+        return cls(rows.where(~_is_one_of(ids)), rows.where(_is_one_of(ids)), ids, limit, n_tasks)
 
     def route(self, ordinary: Callable[[DataFrame], DataFrame], busy: Callable[[DataFrame], DataFrame]) -> CustomerRows:
         """Transform each part by the plan that suits it."""
