@@ -8,6 +8,7 @@ from ledgerwatch.operators.features import feature_table
 from ledgerwatch.operators.ledger import real_changes
 from ledgerwatch.schemas import TRANSACTION
 from ledgerwatch.sources.batch_tables import UpsertTable
+from ledgerwatch.sources.lookups import sifted
 from ledgerwatch.sources.storage import stage
 
 # The one ledger column that the features leave out. With it, the stored table can stand in for the ledger.
@@ -18,7 +19,7 @@ class StoredFeatures:
     """The feature table in a folder. A refresh computes and writes only the customers whose history changes."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = UpsertTable(spark, path, ["customer_id"])
+        self._table = UpsertTable(spark, path, ["customer_id"], many_rows_per_key=True)
 
     def build_if_missing(self, ledger: DataFrame) -> None:
         """Write the features of the whole ledger, unless the folder already holds the table."""
@@ -28,15 +29,17 @@ class StoredFeatures:
     def refresh(self, updates: DataFrame) -> None:
         """Replace or add whole transactions, given as a stored table with one row per id. It is safe to repeat."""
         ledger = self._table.read().withColumnRenamed(_MERCHANT, "merchant_type").select(*TRANSACTION)
-        # Staged tables have a known size, so while deliveries are small the ledger is filtered without a shuffle.
-        changes = stage(real_changes(ledger, updates), "changes")
+        # Few stored transactions are delivered again, and only those that may be are shuffled by their ids.
+        candidates, others = sifted(ledger, updates, "transaction_id")
+        candidates = stage(candidates, "candidates")
+        changes = stage(real_changes(candidates, updates), "changes")
         if changes.isEmpty():
             return
         # A transaction that moves to another customer changes both histories.
         owners = changes.select(F.explode(F.array("customer_id", "previous_customer_id")).alias("customer_id"))
         customers = stage(owners.dropna().distinct(), "customers")
-        earlier = join_customers(ledger, customers, "left_semi")
-        histories = earlier.join(changes, "transaction_id", "left_anti").unionByName(changes.select(*TRANSACTION))
+        unchanged = others.unionByName(stage(candidates.join(changes, "transaction_id", "left_anti"), "unchanged"))
+        histories = join_customers(unchanged, customers, "left_semi").unionByName(changes.select(*TRANSACTION))
         self._write(stage(histories, "histories"), removed=customers)
 
     def read(self) -> DataFrame:

@@ -10,12 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.sources.lookups import key_ranges
-from ledgerwatch.sources.storage import is_complete, matching_paths, write_table
+from ledgerwatch.sources.lookups import key_ranges, sifted
+from ledgerwatch.sources.storage import is_complete, matching_paths, stage, write_table
 
 # The number under which a table's starting content is written, ahead of a stream's batch 0.
 INITIAL_BATCH = -1
 
+_MAX_BROADCAST_KEYS = 200_000
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -114,17 +116,26 @@ class UpsertTable:
     the batches to the newest of the ``snapshots``. After ``max_changes`` batches the next one also writes a new
     snapshot, from which on the older folders are no longer read. Key columns must not be null.
 
-    A table ``for_lookups`` has few rows per key and is kept sorted, so that ``rows_for`` skips most of it.
+    A table ``for_lookups`` has few rows per key and is kept sorted, so that ``rows_for`` skips most of it. In one
+    with ``many_rows_per_key``, readers compare the keys first, so that replaced rows are dropped without a shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 50, *, for_lookups: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        max_changes: int = 50,
+        *,
+        for_lookups: bool = False,
+        many_rows_per_key: bool = False,
     ) -> None:
         self._spark, self._path = spark, path
         self._snapshots = AppendTable(spark, f"{path}/snapshots", merge_every=None)
         self._sort_by = keys[0] if for_lookups else None
         self._keys = list(keys)
         self._max_changes = max_changes
+        self._many_rows_per_key = many_rows_per_key
 
     def is_empty(self, before: int | None = None) -> bool:
         """Whether no batch has been written yet."""
@@ -187,5 +198,11 @@ class UpsertTable:
         if len(change_ids) > 1:
             older = older.unionByName(stored(new_rows, change_ids[:-1]))
         outdated = [F.expr(f"old.{key} = new.{key}") for key in self._keys] + [F.expr("old.batch_id < new.batch_id")]
-        untouched = older.alias("old").join(stored(replaced_keys, change_ids).alias("new"), outdated, "left_anti")
+        replaced = stored(replaced_keys, change_ids).alias("new")
+        if self._many_rows_per_key and replaced.count() <= _MAX_BROADCAST_KEYS:
+            replaced = F.broadcast(replaced)
+        elif self._many_rows_per_key:
+            kept = older.select(*self._keys, "batch_id").distinct().alias("old").join(replaced, outdated, "left_anti")
+            older, _ = sifted(older, stage(kept, "kept-keys"), *self._keys)
+        untouched = older.alias("old").join(replaced, outdated, "left_anti")
         return untouched.unionByName(stored(new_rows, change_ids[-1:])).drop("batch_id")

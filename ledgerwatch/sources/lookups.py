@@ -1,17 +1,21 @@
 """Reading a few keys of a large Parquet table.
 
 A table that is sorted by its key has files, row groups and pages with narrow key ranges. Given a filter on such
-ranges, Spark's reader skips all others.
+ranges, Spark's reader skips all others. Any other table can be sifted while it is scanned, ahead of a join's shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.sources.storage import is_complete, write_table
+from ledgerwatch.sources.storage import is_complete, stage, write_table
 
 _MAX_RANGES = 100
 _MAX_PREFIX = 24
 
+# A sieve is broadcast, so its size is bounded. With more keys to a word, more rows are left for the join to tell apart.
+_KEYS_PER_WORD = 8
+_MAX_SIEVE_WORDS = 1_000_000
+
 
 def sorted_once(rows: DataFrame, key: str, path: str) -> DataFrame:
     """``rows`` as a table sorted by ``key``, which is written only if ``path`` does not hold it yet."""
@@ -42,6 +46,22 @@ def matching(table: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return table.where(key_ranges(wanted, key)).join(wanted.select(key).distinct(), key, "left_semi")
 
 
+def sifted(table: DataFrame, wanted: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``keys`` may occur in the stored table ``wanted``, and the rows whose keys certainly do not.
+
+    ``table`` is not shuffled. The sieve is a Bloom filter in which a key sets three bits of one 64-bit word.
+    """
+    hashed, n_words = F.xxhash64(*keys), min(wanted.count() // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)
+    word = F.pmod(F.shiftright(hashed, 18), F.lit(n_words))
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    sieve = stage(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")), "sieve")
+    tested = table.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return tested.where(passes).drop("_word", "_bits"), tested.where(~passes).drop("_word", "_bits")
+
+
 def _any_of(conditions: list[Column]) -> Column:
     """A balanced tree, because a long chain of alternatives overflows the optimiser's stack."""
     middle = len(conditions) // 2

@@ -1,5 +1,6 @@
 """Building small tables for tests."""
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -85,11 +86,27 @@ def run_selected(request: pytest.FixtureRequest, check: Callable[[str], None]) -
 
 def rows_read_by(spark: SparkSession, job_group: str) -> int:
     """How many rows the finished jobs of a group have read from files and caches."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, job_group))
+
+
+@contextmanager
+def recorded_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that holds, once the block has ended, the metrics of the stages that it ran."""
+    job_group, stages = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", job_group)
+    try:
+        yield stages
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages += _stages_of(spark, job_group)
+
+
+def _stages_of(spark: SparkSession, job_group: str) -> list:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
 
 
 @contextmanager
