@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ledgerwatch.models import fitting
 from ledgerwatch.models.fitting import ModelSettings, TrainingSet
 from ledgerwatch.models.trees import binning, boosting, forest
+from ledgerwatch.models.trees.tree import Tree
 from ledgerwatch.operators.scoring import with_history_inputs
 from tests.support import SMALL_MODELS, lose_executor_storage
 
@@ -84,3 +85,27 @@ def test_boosting_equals_that_of_mllib_also_when_executor_storage_is_lost(spark,
 def test_boosting_is_the_same_to_the_last_bit_however_many_tasks_share_the_rows(rows, monkeypatch):
     together, apart = scores_in_two_layouts(fitting.fit_gradient_boosting, rows, monkeypatch)
     assert together == apart
+
+
+def test_forest_finds_the_rows_of_only_the_smaller_of_each_pair_of_leaves():
+    bins, tree = (np.random.default_rng(0).random((10, 5001)) < 0.25).astype(np.uint8), Tree.root()
+    for feature in range(len(bins)):
+        histograms = np.tile([[3, 3], [1, 1]], (len(tree.growing), 1, 1, 1))
+        tree = tree.split(histograms, np.full((len(tree.growing), 1), feature), lambda _, above: above[..., 0])
+    leaves, everyone = np.unique(forest._smaller_siblings(tree)), np.packbits(np.ones(5001, bool))
+    members = tree.members(leaves, everyone, lambda feature, cut: np.packbits(bins[feature] > cut))
+    found, places = forest._placed(members, leaves, 5001)
+    assert len(leaves) == 512 and found.tolist() == np.flatnonzero(bins[-1]).tolist()
+    assert leaves[places].tolist() == tree.nodes_of(bins.__getitem__, 5001, len(bins))[found].tolist()
+
+
+def test_forest_is_the_same_when_executor_storage_is_lost_between_levels(spark, rows, monkeypatch):
+    training, grow_level = TrainingSet.of(rows, ["amount", "hour", "online", "constant"]), forest._grow_level
+    expected = scores(fitting.fit_random_forest(training, SMALL_MODELS).model, training)
+
+    def grow_after_a_loss(*arguments):
+        lose_executor_storage(spark)
+        return grow_level(*arguments)
+
+    monkeypatch.setattr(forest, "_grow_level", grow_after_a_loss)
+    assert scores(fitting.fit_random_forest(training, SMALL_MODELS).model, training) == expected
