@@ -109,3 +109,17 @@ def test_forest_is_the_same_when_executor_storage_is_lost_between_levels(spark,
 
     monkeypatch.setattr(forest, "_grow_level", grow_after_a_loss)
     assert scores(fitting.fit_random_forest(training, SMALL_MODELS).model, training) == expected
+
+
+def test_boosting_holds_rows_with_the_same_bins_and_label_once(rows, monkeypatch):
+    grow_tree, held = boosting._grow_tree, []
+
+    def grow_and_look(blocks, *arguments):
+        held.extend(blocks.collect())
+        return grow_tree(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow_tree", grow_and_look)
+    settings = ModelSettings(boosting_stages=1, boosting_bins=8)
+    fitting.fit_gradient_boosting(TrainingSet.of(rows, ["amount", "online"]), settings)
+    assert sum(len(block[1]) for block in held) <= 8 * 2 * 2
+    assert sum(block[2].sum() for block in held) == 3000
