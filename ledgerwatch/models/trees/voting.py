@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.models.trees.tree import pick
 
+_RANK_BITS = 32
+
 
 class Votes(NamedTuple):
     """All nodes of a forest. ``children`` has each node's right and then its left child; a leaf leads to itself."""
@@ -41,20 +44,46 @@ class Votes(NamedTuple):
 
     def probability(self, inputs: Column) -> Column:
         """The mean fraud share of the leaves that an array of ``inputs`` reaches."""
-        depth, level = 0, self.roots
-        while len(level := self.children[level[self.children[level, 0] != level]].ravel()):
-            depth += 1
+        shares = self._voter()
 
         def vote(batch: pa.Array) -> pa.Array:
-            rows, total = np.arange(len(batch)), np.zeros(len(batch))
-            values = batch.flatten().to_numpy().reshape(len(batch), -1).T.ravel()
-            columns = self.feature.astype(np.intp) * len(batch)
-            for root in self.roots:
-                nodes = np.full(len(batch), root)
-                for _ in range(depth):
-                    goes_left = pick(values, pick(columns, nodes) + rows) <= pick(self.threshold, nodes)
-                    nodes = pick(self.children, nodes + nodes + goes_left)
-                total += pick(self.fraud_share, nodes)
-            return pa.array(total / len(self.roots))
+            return pa.array(shares(batch.flatten().to_numpy().reshape(len(batch), -1)))
 
         return F.arrow_udf(vote, "double")(inputs)
+
+    def _voter(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from a matrix of inputs to each row's mean fraud share.
+
+        An input is ranked once among its feature's thresholds. A node's step holds its left child in the high bits,
+        and in the low bits a number that carries over into them, giving the right child, if too high a rank is added.
+        """
+        levels = [self.roots]
+        while len(splits := levels[-1][self.children[levels[-1], 0] != levels[-1]]):
+            levels.append(self.children[splits, ::-1].ravel())
+        order, n_trees, depth = np.concatenate(levels), len(self.roots), len(levels) - 1
+        feature, threshold, share = self.feature[order], self.threshold[order], self.fraud_share[order]
+        is_split, cuts = self.children[order, 0] != order, []
+        steps = np.where(is_split, n_trees + 2 * (is_split.cumsum() - 1), np.arange(len(order))) << _RANK_BITS
+        for place in range(feature.max() + 1):
+            own = is_split & (feature == place)
+            values, ranks = np.unique(threshold[own], return_inverse=True)
+            steps[own] += 2**_RANK_BITS - 1 - ranks
+            cuts.append(values)
+        rank_type = np.min_scalar_type(max(map(len, cuts)))
+
+        def shares(inputs: np.ndarray) -> np.ndarray:
+            rows, total = np.arange(len(inputs)), np.zeros(len(inputs))
+            ranked = np.array(list(map(np.searchsorted, cuts, inputs.T)), rank_type)
+            columns = feature.astype(np.intp) * len(inputs)
+            for root in range(n_trees):
+                nodes = (steps[root] + ranked[feature[root]].astype(np.int64)) >> _RANK_BITS
+                for _ in range(1, depth):
+                    cells = pick(columns, nodes)
+                    cells += rows
+                    nodes = pick(steps, nodes)
+                    nodes += pick(ranked, cells)
+                    nodes >>= _RANK_BITS
+                total += pick(share, nodes)
+            return total / n_trees
+
+        return shares

@@ -10,6 +10,7 @@ from ledgerwatch.models import fitting
 from ledgerwatch.models.fitting import ModelSettings, TrainingSet
 from ledgerwatch.models.trees import binning, boosting, forest
 from ledgerwatch.models.trees.tree import Tree
+from ledgerwatch.models.trees.voting import Votes
 from ledgerwatch.operators.scoring import with_history_inputs
 from tests.support import SMALL_MODELS, lose_executor_storage
 
@@ -123,3 +124,16 @@ def test_boosting_holds_rows_with_the_same_bins_and_label_once(rows, monkeypatch
     fitting.fit_gradient_boosting(TrainingSet.of(rows, ["amount", "online"]), settings)
     assert sum(len(block[1]) for block in held) <= 8 * 2 * 2
     assert sum(block[2].sum() for block in held) == 3000
+
+
+def test_ranked_inputs_go_left_up_to_a_threshold_and_stay_in_a_leaf():
+    votes = Votes(
+        roots=np.array([0, 5]),
+        feature=np.array([1, 1, 0, 0, 0, 0]),
+        threshold=np.array([2.0, 0.0, 0.0, 0.0, 0.0, 0.0]),
+        children=np.array([[4, 1], [3, 2], [2, 2], [3, 3], [4, 4], [5, 5]]),
+        fraud_share=np.array([0.0, 0.0, 0.0, 0.5, 1.0, 0.5]),
+    )
+    values = [-np.inf, -0.0, 0.0, 5e-324, 2.0, np.nextafter(2.0, 3.0), np.inf, np.nan]
+    shares = votes._voter()(np.column_stack([np.full(len(values), 9.0), values]))
+    assert shares.tolist() == [0.25, 0.25, 0.25, 0.5, 0.5, 0.75, 0.75, 0.75]
