@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -56,7 +56,7 @@ class MissingClassError(ValueError):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows laid out for iterative fits, with the class weights that balance them."""
+    """Training rows, with the class weights that balance them."""
 
     rows: DataFrame
     features: Sequence[str]
@@ -76,8 +76,12 @@ class TrainingSet:
             raise MissingClassError(f"Training needs both legitimate and fraud rows; rows per label: {found}.")
         n_rows = sum(row.n_train for row in classes)
         keyed = training.select("label", F.xxhash64("transaction_id").alias("_key"), *map(quoted, features))
-        rows = stage(keyed.repartition(_task_count(n_rows), "_key").sortWithinPartitions("_key"), "training")
-        return cls(rows, list(features), n_rows, {row.label: row.weight for row in classes})
+        return cls(keyed, list(features), n_rows, {row.label: row.weight for row in classes})
+
+    def in_key_order(self) -> TrainingSet:
+        """The same rows stored in a fixed order, for a fit whose sums are rounded. Those of the trees are exact."""
+        ordered = self.rows.repartition(_task_count(self.n_rows), "_key").sortWithinPartitions("_key")
+        return replace(self, rows=stage(ordered, "training"))
 
     def examples(self, inputs: Sequence[Column] | None = None) -> DataFrame:
         """``label``, class ``weight`` and the ``features`` vector, made of ``inputs`` or of the raw features."""
@@ -97,6 +101,7 @@ def fit_logistic(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTIN
     It minimises the weighted sum of log losses plus half the squared weights. MLlib averages the losses instead,
     and the class weights sum to the row count, so the penalty is divided by that count.
     """
+    training = training.in_key_order()
     scaler = fit_scaler(training.rows, training.features)
     learner = LogisticRegression(
         maxIter=settings.logistic_iterations, regParam=1 / training.n_rows, standardization=False, weightCol="weight"

@@ -23,7 +23,7 @@ from ledgerwatch.sources.storage import checkpoint
 from ledgerwatch.sources.tables import LEDGER, read_ledger
 from tests import awkward
 from tests.comparison import assert_same_rows, pairwise_auc, rows_of
-from tests.support import SMALL_MODELS, at, configured, write_tables
+from tests.support import SMALL_MODELS, at, configured, recorded_stages, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -220,3 +220,10 @@ def test_scaler_uses_the_population_deviation_and_zeroes_a_constant(spark):
     scaled = rows.select(scaling.scaled_columns(scaling.fit_scaler(rows, rows.columns))).collect()
     assert [row.varied for row in scaled] == pytest.approx([-(1.5**0.5), 0, 1.5**0.5])
     assert [row.constant for row in scaled] == [0, 0, 0]
+
+
+def test_training_rows_are_neither_shuffled_nor_stored_again(spark):
+    rows = spark.range(20_000).selectExpr("id AS transaction_id", "int(id % 7 = 0) AS label", "double(id) AS amount")
+    with recorded_stages(spark) as stages:
+        fitting.fit_random_forest(fitting.TrainingSet.of(rows, ["amount"]), SMALL_MODELS)
+    assert stages and sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages) < 2_000
