@@ -7,6 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from ledgerwatch.models import fitting
+from ledgerwatch.models.bundles import load_bundle
 from ledgerwatch.models.fitting import ModelSettings, TrainingSet
 from ledgerwatch.models.trees import binning, boosting, forest
 from ledgerwatch.models.trees.tree import Tree
@@ -137,3 +138,16 @@ def test_ranked_inputs_go_left_up_to_a_threshold_and_stay_in_a_leaf():
     values = [-np.inf, -0.0, 0.0, 5e-324, 2.0, np.nextafter(2.0, 3.0), np.inf, np.nan]
     shares = votes._voter()(np.column_stack([np.full(len(values), 9.0), values]))
     assert shares.tolist() == [0.25, 0.25, 0.25, 0.5, 0.5, 0.75, 0.75, 0.75]
+
+
+@pytest.mark.parametrize("depth", [4, 9])
+def test_reloaded_boosted_trees_score_batches_as_mllib_scores_single_rows(spark, rows, tmp_path, depth):
+    training = TrainingSet.of(rows, ["amount", "hour", "online"])
+    settings = ModelSettings(boosting_stages=3, boosting_depth=depth)
+    fitting.fit_gradient_boosting(training, settings).save(spark, str(tmp_path))
+    bundle = load_bundle(spark, str(tmp_path))
+    odd = rows.withColumn("amount", F.expr("if(transaction_id % 9 = 0, double('NaN'), amount)"))
+    scored = bundle.score(with_history_inputs(odd.withColumn("hour", F.expr("hour + 0.5")), bundle.features))
+    both = bundle.model.transform(scored.withColumn("features", array_to_vector(F.array(*bundle.features))))
+    batched, single = zip(*both.select("score", vector_to_array("probability")[1]).collect())
+    assert bundle.votes is not None and batched == pytest.approx(single, abs=1e-12)
