@@ -151,3 +151,18 @@ def test_reloaded_boosted_trees_score_batches_as_mllib_scores_single_rows(spark,
     both = bundle.model.transform(scored.withColumn("features", array_to_vector(F.array(*bundle.features))))
     batched, single = zip(*both.select("score", vector_to_array("probability")[1]).collect())
     assert bundle.votes is not None and batched == pytest.approx(single, abs=1e-12)
+
+
+def test_boosting_stores_its_rows_only_every_few_stages_and_grows_the_same_trees(rows, monkeypatch):
+    training, grow_tree, stored = TrainingSet.of(rows, ["amount", "hour", "online"]), boosting._grow_tree, set()
+    settings = ModelSettings(boosting_stages=8)
+
+    def grow_and_look(blocks, *arguments):
+        stored.add(blocks.id())
+        return grow_tree(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_grow_tree", grow_and_look)
+    seldom = scores(fitting.fit_gradient_boosting(training, settings).model, training)
+    assert len(stored) == 2
+    monkeypatch.setattr(boosting, "_STAGES_PER_STORE", 1)
+    assert scores(fitting.fit_gradient_boosting(training, settings).model, training) == seldom
