@@ -166,3 +166,16 @@ def test_boosting_stores_its_rows_only_every_few_stages_and_grows_the_same_trees
     assert len(stored) == 2
     monkeypatch.setattr(boosting, "_STAGES_PER_STORE", 1)
     assert scores(fitting.fit_gradient_boosting(training, settings).model, training) == seldom
+
+
+@pytest.mark.parametrize("fit", [fitting.fit_random_forest, fitting.fit_gradient_boosting])
+def test_features_reach_python_as_one_array_however_many_they_are(rows, monkeypatch, fit):
+    map_in_arrow, handed_over = type(rows).mapInArrow, []
+
+    def map_and_look(table, *arguments):
+        handed_over.append(table.dtypes)
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", map_and_look)
+    fit(TrainingSet.of(rows, ["amount", "hour", "online", "constant"]), SMALL_MODELS)
+    assert handed_over[0] == [("label", "int"), ("draw", "bigint"), ("features", "array<double>")]
