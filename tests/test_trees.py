@@ -179,3 +179,18 @@ def test_features_reach_python_as_one_array_however_many_they_are(rows, monkeypa
     monkeypatch.setattr(type(rows), "mapInArrow", map_and_look)
     fit(TrainingSet.of(rows, ["amount", "hour", "online", "constant"]), SMALL_MODELS)
     assert handed_over[0] == [("label", "int"), ("draw", "bigint"), ("features", "array<double>")]
+
+
+def test_all_fits_share_one_hand_over_of_the_features_and_equal_lone_fits(rows, monkeypatch):
+    training, map_in_arrow, handed_over = TrainingSet.of(rows, ["amount", "hour", "online"]), type(rows).mapInArrow, []
+
+    def map_and_look(table, *arguments):
+        handed_over.extend(table.columns)
+        return map_in_arrow(table, *arguments)
+
+    monkeypatch.setattr(type(rows), "mapInArrow", map_and_look)
+    bundles = fitting.fit_all(training, SMALL_MODELS)
+    assert handed_over.count("features") == 1
+    for fit in (fitting.fit_random_forest, fitting.fit_gradient_boosting):
+        alone = fit(training, SMALL_MODELS)
+        assert all(map(np.array_equal, alone.votes, bundles[alone.name].votes))
