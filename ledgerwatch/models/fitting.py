@@ -19,7 +19,7 @@ from ledgerwatch.models import GRADIENT_BOOSTING, LOGISTIC_REGRESSION, RANDOM_FO
 from ledgerwatch.models.bundles import Bundle, LogisticBundle, Term, TreeBundle
 from ledgerwatch.models.columns import cached_columns
 from ledgerwatch.models.logistic import fit_coefficients
-from ledgerwatch.models.scaling import fit_scaler
+from ledgerwatch.models.scaling import fit_block_scaler
 from ledgerwatch.models.trees.boosting import boost_trees
 from ledgerwatch.models.trees.forest import grow_forest
 from ledgerwatch.operators.features import MODEL_FEATURES
@@ -100,8 +100,8 @@ def fit_logistic(training: TrainingSet, settings: ModelSettings = DEFAULT_SETTIN
 
     It minimises the weighted sum of log losses plus half the squared weights.
     """
-    scaler = fit_scaler(training.rows, training.features)
     with training.columns(settings.seed) as columns:
+        scaler = fit_block_scaler(columns, training.features)
         intercept, weights = fit_coefficients(
             columns, training.n_rows, training.weights, list(scaler.values()), settings.logistic_iterations
         )

@@ -8,12 +8,15 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwatch.functions.text import quoted
+from ledgerwatch.models.columns import features_of
 from ledgerwatch.session import small_table
 
 
@@ -40,13 +43,30 @@ def fit_scaler(training: DataFrame, names: Sequence[str]) -> dict[str, Scaling]:
 
     def scaling(place: int) -> Scaling:
         mean, variance, lowest, highest = (float(found[name][place]) for name in ("mean", "variance", "min", "max"))
-        if lowest == highest:
-            return Scaling(lowest, 1.0)
-        return Scaling(mean, math.sqrt(variance * (found["count"] - 1) / found["count"]))
+        return _scaling(mean, variance * (found["count"] - 1) / found["count"], lowest, highest)
 
     return {name: scaling(place) for place, name in enumerate(names)}
 
 
+def fit_block_scaler(columns: RDD, names: Sequence[str]) -> dict[str, Scaling]:
+    """``fit_scaler`` for rows that are already cached as blocks of ``columns``, which spares a scan of their table."""
+
+    def summary(block: tuple) -> tuple:
+        features = features_of(block)
+        n, mean = features.shape[1], features.mean(axis=1)
+        return n, mean, np.square(features - mean[:, None]).sum(axis=1), features.min(axis=1), features.max(axis=1)
+
+    def merged(some: tuple, others: tuple) -> tuple:
+        (n, m), means, squares, lowest, highest = zip(some, others)
+        gap, share = means[1] - means[0], m / (n + m)
+        squares = sum(squares) + gap * gap * n * share
+        return n + m, means[0] + gap * share, squares, np.minimum(*lowest), np.maximum(*highest)
+
+    n_rows, means, squares, lowest, highest = columns.map(summary).reduce(merged)
+    found = np.column_stack([means, squares / n_rows, lowest, highest]).tolist()
+    return {name: _scaling(*figures) for name, figures in zip(names, found, strict=True)}
+
+
 def scaled_columns(scaler: Mapping[str, Scaling]) -> list[Column]:
     """The standardised features, under their own names."""
     return [F.expr(f"{scaling.sql(quoted(name))} AS {quoted(name)}") for name, scaling in scaler.items()]
@@ -56,3 +76,7 @@ def scaler_table(spark: SparkSession, scaler: Mapping[str, Scaling]) -> DataFram
     """A scaler as one row per feature, ready to be saved."""
     rows = [(name, scaling.mean, scaling.scale) for name, scaling in scaler.items()]
     return small_table(spark, rows, {"feature": "string", "mean": "double", "scale": "double"})
+
+
+def _scaling(mean: float, variance: float, lowest: float, highest: float) -> Scaling:
+    return Scaling(lowest, 1.0) if lowest == highest else Scaling(mean, math.sqrt(variance))

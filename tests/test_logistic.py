@@ -59,3 +59,13 @@ def test_descent_reaches_a_minimum_that_is_nearer_or_farther_than_its_first_step
         return 1 + steepness @ (point - lowest) ** 2, 2 * steepness * (point - lowest)
 
     assert minimise(loss_at, np.zeros(2), 100) == pytest.approx([lowest, lowest], abs=1e-6)
+
+
+def test_scaler_comes_from_the_cached_rows_and_equals_that_of_their_table(training):
+    far_from_zero = replace(training, rows=training.rows.withColumn("amount", F.expr("amount + 1e7")))
+    expected = fit_scaler(far_from_zero.rows, training.features)
+    with far_from_zero.columns(SMALL_MODELS.seed) as columns:
+        only_cached = replace(training, rows=training.rows.limit(0), cached={SMALL_MODELS.seed: columns})
+        terms = fit_logistic(only_cached, SMALL_MODELS).terms
+    for term, scaling in zip(terms, expected.values(), strict=True):
+        assert (term.scaling.mean, term.scaling.scale) == pytest.approx((scaling.mean, scaling.scale), rel=1e-10)
