@@ -13,7 +13,7 @@ from ledgerwatch.models.trees import binning, boosting, forest
 from ledgerwatch.models.trees.tree import Tree
 from ledgerwatch.models.trees.voting import Votes
 from ledgerwatch.operators.scoring import with_history_inputs
-from tests.support import SMALL_MODELS, lose_executor_storage
+from tests.support import SMALL_MODELS, configured, lose_executor_storage
 
 
 @pytest.fixture(scope="module")
@@ -194,3 +194,19 @@ def test_all_fits_share_one_hand_over_of_the_features_and_equal_lone_fits(rows,
     for fit in (fitting.fit_random_forest, fitting.fit_gradient_boosting):
         alone = fit(training, SMALL_MODELS)
         assert all(map(np.array_equal, alone.votes, bundles[alone.name].votes))
+
+
+def test_forest_builds_one_histogram_per_tree_and_task_however_many_blocks_it_has(spark, rows, monkeypatch):
+    training, settings = TrainingSet.of(rows, ["amount", "hour"]), ModelSettings(forest_trees=2, forest_depth=3)
+    expected = fitting.fit_random_forest(training, settings).votes
+    histograms, built = forest._histograms, spark.sparkContext.accumulator(0)
+
+    def build_and_count(*arguments):
+        built.add(1)
+        return histograms(*arguments)
+
+    monkeypatch.setattr(forest, "_histograms", build_and_count)
+    monkeypatch.setattr(forest, "_BATCHES_PER_BLOCK", 1)
+    with configured(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "10000"}):
+        votes = fitting.fit_random_forest(training, settings).votes
+    assert built.value == 2 * 3 and all(map(np.array_equal, votes, expected))
