@@ -161,10 +161,18 @@ def _history_by_slices(rows: DataFrame, tiebreak: str, past: Mapping[str, Past],
 
     For each age, a row leaves a marker, empty but for its values, at the instant it reaches that age. Markers sort
     ahead of rows at the same instant, so the markers before a row are exactly the rows that are old enough for it.
+    Clock ``slices`` never cut a tie, so frames that end with a row's ties or just before them need no markers there.
     """
-    ages = list(dict.fromkeys([None, *(measure.min_age for measure in past.values())]))
+    tie_reach = {} if slices is None else {0: Reach.CURRENT_ROW, 1: Reach.PREVIOUS_ROW}
+    marked_at = {name: None if measure.min_age in tie_reach else measure.min_age for name, measure in past.items()}
+
+    def running(name: str, measure: Past) -> Running:
+        reach = tie_reach.get(measure.min_age, Reach.PREVIOUS_ROW)
+        return Running(measure.fold, F.col(name), reach, whole_ties=measure.min_age in tie_reach)
+
+    ages = list(dict.fromkeys([None, *marked_at.values()]))
     age = F.col("_age")
-    values = (F.when(age.eqNullSafe(measure.min_age), measure.value).alias(name) for name, measure in past.items())
+    values = (F.when(age.eqNullSafe(marked_at[name]), measure.value).alias(name) for name, measure in past.items())
     other_columns = (quoted(name) for name in rows.columns if name not in ("customer_id", "_at"))
     events = rows.withColumn("_age", F.explode(F.lit(ages).cast("array<bigint>"))).select(
         "customer_id",
@@ -175,7 +183,7 @@ def _history_by_slices(rows: DataFrame, tiebreak: str, past: Mapping[str, Past],
     )
     history = with_running(
         events,
-        {name: Running(measure.fold, F.col(name), Reach.PREVIOUS_ROW) for name, measure in past.items()},
+        {name: running(name, measure) for name, measure in past.items()},
         keys=["customer_id"],
         order=["_at", "_is_row", tiebreak],
         slices=slices,

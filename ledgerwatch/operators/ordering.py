@@ -6,10 +6,10 @@ group sees one row per slice.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerwatch.session import shuffle_partitions
@@ -40,11 +40,16 @@ class Reach(Enum):
 
 @dataclass(frozen=True)
 class Running:
-    """``fold(value)`` from the first row of the group up to ``reach``. A sum over nothing is 0."""
+    """``fold(value)`` from the first row of the group up to ``reach``. A sum over nothing is 0.
+
+    With ``whole_ties``, rows that are equal in the first column of the order count as one row. That column must then
+    be a whole number, and no slice may end inside a tie.
+    """
 
     fold: Fold
     value: Column
     reach: Reach = Reach.CURRENT_ROW
+    whole_ties: bool = False
 
 
 def with_running(
@@ -72,7 +77,9 @@ def with_running(
     seeded = data_rows.withColumn("_is_data", F.lit(True)).unionByName(
         _carry_rows(valued, measures, keys).withColumn("_is_data", F.lit(False)), allowMissingColumns=True
     )
-    accumulated = _accumulate(_dealt_to_tasks(seeded), measures, ["_slice", "_task", *keys], ["_is_data", *order])
+    # A carry row is null in the columns of the order, so it comes first.
+    carry_first = [*order[:1], "_is_data", *order[1:]]
+    accumulated = _accumulate(_dealt_to_tasks(seeded), measures, ["_slice", "_task", *keys], carry_first)
     sums = [name for name, measure in measures.items() if measure.fold is Fold.SUM]
     return accumulated.where("_is_data").drop("_slice", "_task", "_is_data").fillna(0, sums)
 
@@ -105,7 +112,7 @@ def _carry_rows(valued: DataFrame, measures: Mapping[str, Running], keys: Sequen
         *(measure.fold.of(name).alias(name) for name, measure in measures.items())
     )
     carried = {
-        name: measure if measure.reach is Reach.LAST_ROW else replace(measure, reach=Reach.PREVIOUS_ROW)
+        name: measure if measure.reach is Reach.LAST_ROW else Running(measure.fold, measure.value, Reach.PREVIOUS_ROW)
         for name, measure in measures.items()
     }
     return _accumulate(totals, carried, keys, ["_slice"])
@@ -121,10 +128,11 @@ def _accumulate(
     valued: DataFrame, measures: Mapping[str, Running], keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Replace the column named after each measure by its running aggregate."""
-    window = Window.partitionBy(*keys).orderBy(*order)
-    return valued.withColumns(
-        {
-            name: measure.fold.of(name).over(window.rowsBetween(Window.unboundedPreceding, measure.reach.value))
-            for name, measure in measures.items()
-        }
-    )
+    window = Window.partitionBy(*keys)
+
+    def frame(measure: Running) -> WindowSpec:
+        if measure.whole_ties:
+            return window.orderBy(order[0]).rangeBetween(Window.unboundedPreceding, measure.reach.value)
+        return window.orderBy(*order).rowsBetween(Window.unboundedPreceding, measure.reach.value)
+
+    return valued.withColumns({name: measure.fold.of(name).over(frame(measure)) for name, measure in measures.items()})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.operators import baselines, features, merchants
 from ledgerwatch.operators.bursts import velocity_bursts
+from ledgerwatch.operators.customers import BUSY_ROWS_SETTING
 from ledgerwatch.operators.refresh import StoredFeatures
 from ledgerwatch.operators.trimming import trimmed_baseline
 from ledgerwatch.operators.unusual import most_unusual
@@ -18,7 +19,7 @@ from ledgerwatch.plans.sql import definition
 from ledgerwatch.sources.tables import CSV_LINES, LEDGER
 from tests import awkward
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
-from tests.support import add_rows, at, ledger_of, write_tables
+from tests.support import add_rows, at, configured, ledger_of, recorded_stages, write_tables
 
 DAY = timedelta(days=1)
 
@@ -179,3 +180,12 @@ def test_point_in_time_baselines_take_amounts_of_any_size(spark):
         rows_of(last.select("customer_id", "n_prior", "cust_mean_amount", "cust_std_amount")),
         ((name, len(amounts[name]), *baseline) for name, baseline in (expected | {"flat": (500.0, 400.0)}).items()),
     )
+
+
+def test_point_in_time_history_of_a_busy_customer_shuffles_one_marker_per_row(spark):
+    ledger = payments(spark, *(("A", f"2024-01-0{1 + n % 3} 0{n % 7}:00:0{n % 5}", float(n)) for n in range(600)))
+    by_window = features.point_in_time_table(ledger).collect()
+    with configured(spark, {BUSY_ROWS_SETTING: "100"}), recorded_stages(spark) as stages:
+        by_slices = features.point_in_time_table(ledger).collect()
+    assert sorted(by_slices) == sorted(by_window)
+    assert 2 * 600 <= max(stage.shuffleWriteRecords() for stage in stages) < 3 * 600
